@@ -47,13 +47,19 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Settings:
-    """One configuration of the detector. ``lateness`` and ``clock`` only concern streams."""
+    """One configuration of the detector. ``lateness``, ``clock`` and ``panes`` only concern streams.
+
+    With ``panes`` a stream sums up each stretch between two window starts once and builds its windows from
+    these sums. That is faster, but an event behind the lateness bound is then lost to all of its windows once
+    its pane has closed, not just to those that have closed themselves.
+    """
 
     windows: Windows = Windows()
     thresholds: Thresholds = Thresholds()
     kinds: tuple[str, ...] = DEFAULT_KINDS
     lateness: int = 5
     clock: Clock = Clock.EVENT
+    panes: bool = False
 
     def __post_init__(self) -> None:
         if not self.kinds or len(set(self.kinds) & set(ALL_KINDS)) != len(self.kinds):

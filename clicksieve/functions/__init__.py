@@ -1 +1 @@
-"""Column expressions: calendar arithmetic, measures, rules and the text form of an anomaly."""
+"""Expressions: calendar arithmetic, measures, rules and the text form of an anomaly."""

@@ -1,22 +1,15 @@
 """What counts as a click, and the aggregates that follow from it."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Only this exact type is a click. Anything else, a missing type too, is a display.
 IS_CLICK = "(event_type <=> 'click')"
 
+# Aggregates over events. The span is null without clicks.
+EVENT_COUNTS = (f"count_if({IS_CLICK}) AS clicks", f"count_if(NOT {IS_CLICK}) AS displays")
+CLICK_SPAN = (
+    f"min(if({IS_CLICK}, event_second, NULL)) AS first_click",
+    f"max(if({IS_CLICK}, event_second, NULL)) AS last_click",
+)
 
-def event_counts() -> list[Column]:
-    """Aggregates ``clicks`` and ``displays``."""
-    return [F.expr(f"count_if({IS_CLICK}) AS clicks"), F.expr(f"count_if(NOT {IS_CLICK}) AS displays")]
-
-
-def click_span() -> list[Column]:
-    """Aggregates ``first_click`` and ``last_click``, null without clicks."""
-    return [
-        F.expr(f"min(if({IS_CLICK}, event_second, NULL)) AS first_click"),
-        F.expr(f"max(if({IS_CLICK}, event_second, NULL)) AS last_click"),
-    ]
+# The same, over rows that already hold them.
+MERGED_COUNTS = ("sum(clicks) AS clicks", "sum(displays) AS displays")
+MERGED_SPAN = ("min(first_click) AS first_click", "max(last_click) AS last_click")

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``uid`` verbatim and ``value`` as its shortest decimal, such as ``(u1,0.5)`` or ``(u1,5.0E-4)``.
+ANOMALY_LINE = "concat('(', uid, ',', string(value), ')')"
+
 # The uid may hold anything, so it runs up to the last comma.
 LINE_PATTERN = r"(?s)\A\((.*),(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\)\z"
 
 
-def anomaly_line() -> Column:
-    """``uid`` verbatim and ``value`` as its shortest decimal, such as ``(u1,0.5)`` or ``(u1,5.0E-4)``."""
-    return F.expr("concat('(', uid, ',', string(value), ')')")
-
-
-def on_one_line(line: Column) -> Column:
+def on_one_line(line: str) -> Column:
     """Spell out line breaks as ``\\n`` and ``\\r``, so that a client cannot forge lines through its uid."""
     return F.replace(F.replace(line, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
 

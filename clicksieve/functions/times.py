@@ -1,44 +1,43 @@
 """Arithmetic on epoch seconds. Results are UTC whatever the session's time zone, and hold before 1970.
 
-Arguments are column names or SQL expressions.
+Arguments and results are SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+RECEIVED_SECOND = "unix_seconds(received_at)"
 
-def floor_to(second: str, step: int | str) -> Column:
+
+def floor_to(second: str, step: int | str) -> str:
     """The greatest multiple of ``step`` that is not above ``second``."""
-    return F.expr(f"({second}) - pmod({second}, {step})")
+    return f"(({second}) - pmod({second}, {step}))"
 
 
-def ceil_to(second: str, step: int | str) -> Column:
+def ceil_to(second: str, step: int | str) -> str:
     """The least multiple of ``step`` that is not below ``second``."""
-    return F.expr(f"({second}) + pmod(-({second}), {step})")
+    return f"(({second}) + pmod(-({second}), {step}))"
 
 
-def utc_date(second: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor(({second}) / {DAY})))")
+def utc_date(second: str) -> str:
+    return f"date_from_unix_date(int(floor(({second}) / {DAY})))"
 
 
-def hour_bucket(second: str) -> Column:
+def hour_bucket(second: str) -> str:
     """The name of the hourly output folder, ``yyyy-MM-dd--HH``."""
-    hour = F.expr(f"lpad(string(pmod({second}, {DAY}) div {HOUR}), 2, '0')")
-    return F.concat_ws("--", utc_date(second).cast("string"), hour)
+    return f"concat(string({utc_date(second)}), '--', lpad(string(pmod({second}, {DAY}) div {HOUR}), 2, '0'))"
 
 
-def epoch_second(timestamp: str, data_type: DataType) -> Column:
+def epoch_second(timestamp: str, data_type: DataType) -> str:
     """A timestamp rounded down to whole seconds; one without a time zone is read as UTC."""
     if isinstance(data_type, TimestampNTZType):
-        return F.expr(
-            f"unix_date(date({timestamp})) * {DAY}L"
-            f" + hour({timestamp}) * {HOUR} + minute({timestamp}) * {MINUTE} + second({timestamp})"
+        return (
+            f"(unix_date(date({timestamp})) * {DAY}L"
+            f" + hour({timestamp}) * {HOUR} + minute({timestamp}) * {MINUTE} + second({timestamp}))"
         )
-    return F.expr(f"unix_seconds({timestamp})")
+    return f"unix_seconds({timestamp})"

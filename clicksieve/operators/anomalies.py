@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
 from clicksieve.functions.events import IS_CLICK
+from clicksieve.functions.measures import CLICK_RATE
 from clicksieve.functions.rules import active_rules, needed_measures
 from clicksieve.operators.skew import join_lookup
 from clicksieve.operators.sliding import pane_start, panes_of_window
@@ -32,9 +33,10 @@ def anomalies_in(summaries: DataFrame, settings: Settings, keys: Sequence[str] =
 
 
 def rule_flags(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row per uid and window that the rules look at, with a boolean column per kind."""
+    """One row per uid and window with an event, with a boolean column per kind."""
     flags = [rule.fires(settings.thresholds).alias(rule.kind) for rule in active_rules(settings)]
-    return summaries_for(needed_measures(settings), events, settings.windows).select("uid", *WINDOW_FIELDS, *flags)
+    summaries = summaries_for([CLICK_RATE, *needed_measures(settings)], events, settings.windows)
+    return summaries.select("uid", *WINDOW_FIELDS, *flags)
 
 
 def detect_by_address(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -53,7 +55,7 @@ def mark_clicks(events: DataFrame, settings: Settings = Settings()) -> DataFrame
         .groupBy("uid", "pane")
         .agg(F.expr("int(count(*)) AS flagged_windows"))
     )
-    clicks = events.where(IS_CLICK).withColumn("pane", pane_start("event_second", settings.windows))
+    clicks = events.where(IS_CLICK).withColumn("pane", F.expr(pane_start("event_second", settings.windows)))
     return join_lookup(clicks, flagged_panes, ["uid", "pane"], "left").selectExpr(
         "uid",
         "event_second",

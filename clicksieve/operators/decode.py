@@ -7,6 +7,8 @@ they are strings.
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,25 @@ MEMBERS = {
     "impressionId": "impression_id",
 }
 
-_PLAIN_STRING = r'"([^"\\\x00-\x1f]*+)"'
-_PLAIN_INTEGER = "(0|[1-9][0-9]*+)"
+# The usual layout has just these members, with values that need no escapes. A class of listed characters is
+# matched by a table lookup, which is several times faster than ranges.
+_PLAIN_STRING = f'"([{ascii_letters}{digits} .:_-]*)"'
+_PLAIN_INTEGER = f"([1-9][{digits}]*)"
 _USUAL_MEMBERS = ", ?".join(
     f'"{member}": ?{_PLAIN_INTEGER if member == "timestamp" else _PLAIN_STRING}' for member in MEMBERS
 )
-# Matches every text, but fills its groups only for the usual layout without escapes.
+# Matches every text, but fills its groups only for the usual layout.
 _USUAL_OR_ANYTHING = rf"(?s)\A(?:\{{{_USUAL_MEMBERS}\}}|.*)\z"
 _IS_USUAL = f"usual[{list(MEMBERS).index('timestamp')}] != ''"
 
 # ``from_json`` stops after the first value and would overlook whatever follows it. The payload is therefore
 # parsed as the first item of a list whose second item, a seal made from its hash, must come right after it.
-_SEALED_TEXT = """concat('{"items":[', string(payload), ',{"seal":', string(xxhash64(payload)), '}]}')"""
-_SEALED_SCHEMA = f"items array<struct<{', '.join(f'{member} variant' for member in MEMBERS)}, seal bigint>>, bad string"
+_SEALED_TEXT = """concat('{"items":[', string(payload), ',{"seal":"', string(xxhash64(payload)), '"}]}')"""
+_SEALED_SCHEMA = f"items array<struct<{', '.join(f'{member} variant' for member in MEMBERS)}, seal string>>, bad string"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 _IS_SEALED_OBJECT = """
-    sealed.bad IS NULL AND size(sealed.items) = 2
-    AND get(sealed.items, 0) IS NOT NULL AND get(sealed.items, 1).seal <=> xxhash64(payload)"""
+    is_valid_utf8(string(payload)) AND sealed.bad IS NULL AND size(sealed.items) = 2
+    AND get(sealed.items, 0) IS NOT NULL AND get(sealed.items, 1).seal <=> string(xxhash64(payload))"""
 
 _REASON = """
     CASE WHEN nvl(length(payload), 0) = 0 THEN 'empty'
@@ -49,29 +53,30 @@ _REASON = """
 def parse(messages: DataFrame) -> DataFrame:
     """Add the five event columns and ``reason``: null for a valid message, otherwise its first fault.
 
-    Nearly all payloads have the usual layout, which one pattern validates and reads at a third of the cost
-    of the JSON parser. The parser takes all the others.
+    Nearly all payloads have the usual layout, which patterns validate and read at a fraction of the cost of
+    strict parsing. The JSON parser takes all the others.
     """
-    text = F.expr("string(payload)")
-    groups = '"'.join(f"${number}" for number in range(1, len(MEMBERS) + 1))
+    groups = ",".join(f"${number}" for number in range(1, len(MEMBERS) + 1))
+    usual = F.split(F.regexp_replace(F.expr("string(payload)"), _USUAL_OR_ANYTHING, groups), ",")
+    sealed = F.from_json(F.expr(f"if({_IS_USUAL}, NULL, {_SEALED_TEXT})"), F.lit(_SEALED_SCHEMA), _STANDARD_JSON)
     fields = ", ".join(f"{_member_value(member)} AS {column}" for member, column in MEMBERS.items())
-    is_object = f"is_valid_utf8(string(payload)) AND ({_IS_USUAL} OR {_IS_SEALED_OBJECT})"
-    unusual_text = F.expr(f"if({_IS_USUAL}, NULL, {_SEALED_TEXT})")
     return (
-        messages.withColumn("usual", F.split(F.regexp_replace(text, _USUAL_OR_ANYTHING, groups), '"'))
-        .withColumn("sealed", F.from_json(unusual_text, F.lit(_SEALED_SCHEMA), _STANDARD_JSON))
+        messages.withColumn("usual", usual)
+        .withColumn("sealed", sealed)
         # Filters are not pushed through a generator, so none of them parses the payload a second time.
-        .selectExpr(*messages.columns, f"inline(array(struct({fields}, {is_object} AS is_object)))")
+        .selectExpr("*", f"inline(array(struct({fields}, {_IS_USUAL} OR {_IS_SEALED_OBJECT} AS is_object)))")
         .selectExpr(*messages.columns, *MEMBERS.values(), f"{_REASON} AS reason")
     )
 
 
 def _member_value(member: str) -> str:
     """A member's value, or null unless it has the right JSON type. Variants keep that type visible."""
-    usual = f"usual[{list(MEMBERS).index(member)}]"
     parsed = f"get(sealed.items, 0).{member}"
     json_type = "BIGINT" if member == "timestamp" else "STRING"
-    value = f"CASE WHEN {_IS_USUAL} THEN {usual} WHEN schema_of_variant({parsed}) = '{json_type}' THEN string({parsed}) END"
+    value = f"""
+        CASE WHEN {_IS_USUAL} THEN usual[{list(MEMBERS).index(member)}]
+             WHEN schema_of_variant({parsed}) = '{json_type}' THEN string({parsed})
+        END"""
     return f"bigint(try_cast({value} AS int))" if member == "timestamp" else value
 
 

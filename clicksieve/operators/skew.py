@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 65536
+from clicksieve.session import shuffle_partitions
+
+COPIES_PER_CHUNK = 4096
+
+# How two partial totals, either of which may be null, make one.
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,66 +22,49 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     of the facts. It can only split when both sides come straight from a shuffle, which a lookup freshly
     aggregated on ``keys`` does not. Joining on a hash of the keys as well gives it that shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = facts.withColumn("key_hash", key_hash).join(
-        lookup.withColumn("key_hash", key_hash), ["key_hash", *keys], how
-    )
+    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+    joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["key_hash", *keys], how)
     return joined.drop("key_hash")
 
 
-def split_copies(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Cut each row's count of ``copies`` into numbered chunks and scatter these over all tasks.
+def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row as often as its column ``copies`` says, with ``copy_no`` counting from 1.
 
-    Use it before ``repeat_rows``, so that no task has to write out a flood by itself.
+    Counts are first cut into chunks and scattered, so that no task has to write out a flood by itself.
     """
-    others = [column for column in rows.columns if column != copies]
-    chunks = rows.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(0L, ({copies} - 1) div {chunk_size})) AS chunk_no"
-    )
-    chunks = chunks.selectExpr(*others, "chunk_no", f"least({chunk_size}, {copies} - chunk_no * {chunk_size}) AS {copies}")
+    chunks = rows.where(f"{copies} > 0").selectExpr("*", f"explode(sequence(1L, {copies}, {chunk_size}L)) AS chunk")
     # Chunks are tiny until they are repeated; a fixed number of partitions keeps them from being coalesced.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(tasks, *others, "chunk_no")
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row ``copies`` times, with ``copy_no`` counting from 1."""
-    return rows.selectExpr("*", f"explode(sequence(1L, {copies}, 1L)) AS copy_no")
+    scattered = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    numbers = f"sequence(chunk, least(chunk + {chunk_size - 1}, {copies}))"
+    return scattered.selectExpr(*rows.columns, f"explode({numbers}) AS copy_no")
 
 
 def with_running(
-    rows: DataFrame, merge: str, columns: Sequence[str], order: str, chunk: Column, keys: Sequence[str] = ()
+    rows: DataFrame, merge: str, columns: Sequence[str], order: str, chunk: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Running ``sum`` or ``max`` along an order that is too long for one task.
 
     Adds ``<column>_before`` over the key's earlier rows (null for the first) and ``<column>_overall``.
-    ``order`` is unique per key. ``chunk`` is a step function of it with a bounded number of values: chunks are
-    scanned in parallel, and only one total per chunk passes through a single task. ``rows`` is read twice.
+    ``order`` has no ties within a key. The column ``chunk`` rises with it in a bounded number of steps: chunks
+    are scanned in parallel, and only one total per chunk passes through a single task. ``rows`` is read twice.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    chunked = rows.withColumn("chunk", chunk)
-    merged = {column: F.expr(f"{merge}({column})") for column in columns}
-
-    all_chunks = Window.partitionBy(*keys).orderBy("chunk")
-    carried = (
-        chunked.groupBy(*keys, "chunk")
-        .agg(*(total.alias(column) for column, total in merged.items()))
-        .select(
-            *keys,
-            "chunk",
-            *(total.over(all_chunks.rowsBetween(*earlier)).alias(f"{column}_carried") for column, total in merged.items()),
-            *(
-                total.over(all_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(f"{column}_overall")
-                for column, total in merged.items()
-            ),
-        )
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    per_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    per_chunk = f"PARTITION BY {', '.join([*keys, chunk])}"
+
+    totals = rows.groupBy(*keys, chunk).agg(*(F.expr(f"{merge}({column}) AS {column}") for column in columns))
+    carried = totals.selectExpr(
+        *keys,
+        chunk,
+        *(f"{merge}({column}) OVER ({per_key} ORDER BY {chunk} {earlier}) AS {column}_carried" for column in columns),
+        *(f"{merge}({column}) OVER ({per_key}) AS {column}_overall" for column in columns),
     )
-
-    in_chunk = Window.partitionBy(*keys, "chunk").orderBy(order).rowsBetween(*earlier)
-    scanned = chunked.withColumns({f"{column}_inside": total.over(in_chunk) for column, total in merged.items()})
-    both = {"sum": "coalesce({0}_carried + {0}_inside, {0}_carried, {0}_inside)", "max": "greatest({0}_carried, {0}_inside)"}
-    return scanned.join(carried, [*keys, "chunk"]).selectExpr(
+    scanned = rows.selectExpr(
+        "*",
+        *(f"{merge}({column}) OVER ({per_chunk} ORDER BY {order} {earlier}) AS {column}_inside" for column in columns),
+    )
+    return scanned.join(carried, [*keys, chunk]).selectExpr(
         *rows.columns,
-        *(f"{both[merge].format(column)} AS {column}_before" for column in columns),
+        *(f"{_COMBINE[merge].format(f'{column}_carried', f'{column}_inside')} AS {column}_before" for column in columns),
         *(f"{column}_overall" for column in columns),
     )

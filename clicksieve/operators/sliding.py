@@ -10,9 +10,9 @@ its length alone, so a key with a third of all events weighs no more than any ot
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Windows
@@ -23,20 +23,12 @@ from clicksieve.schemas import WINDOW_FIELDS
 MIN_WINDOWS_PER_BLOCK = 8
 
 
-def first_window_start(second: str, windows: Windows) -> Column:
-    return ceil_to(f"{second} - {windows.size - 1}", windows.slide)
-
-
-def last_window_start(second: str, windows: Windows) -> Column:
-    return floor_to(second, windows.slide)
-
-
-def pane_start(second: str, windows: Windows) -> Column:
+def pane_start(second: str, windows: Windows) -> str:
     """The latest start or end of a window up to ``second``. All seconds of a pane lie in the same windows."""
-    latest_start = last_window_start(second, windows)
+    latest_start = floor_to(second, windows.slide)
     if windows.size % windows.slide == 0:
         return latest_start
-    return F.greatest(latest_start, floor_to(f"{second} - {windows.size}", windows.slide) + windows.size)
+    return f"greatest({latest_start}, {floor_to(f'{second} - {windows.size}', windows.slide)} + {windows.size})"
 
 
 def panes_of_window(windows: Windows) -> Column:
@@ -45,6 +37,13 @@ def panes_of_window(windows: Windows) -> Column:
     return F.concat(*(F.expr(f"sequence(window_start + {edge}, window_end - 1, {windows.slide}L)") for edge in edges))
 
 
+def in_windows(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Repeat each row for every window that holds its ``second``. For rows too few to be worth gathering."""
+    first, last = ceil_to(f"second - {windows.size - 1}", windows.slide), floor_to("second", windows.slide)
+    starts = rows.selectExpr("*", f"explode(sequence({first}, {last}, {windows.slide}L)) AS window_start")
+    return starts.selectExpr("*", f"window_start + {windows.size} AS window_end")
+
+
 class Blocks:
     """The block layout for some keys and one or more shapes of window.
 
@@ -64,38 +63,45 @@ class Blocks:
         return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").repartition(*self._keys)
 
     @property
-    def in_time_order(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy("second")
+    def in_time_order(self) -> str:
+        """The SQL clause that runs a window function along each block."""
+        return f"OVER (PARTITION BY {', '.join(self._keys)} ORDER BY second)"
 
     def spread(self, gathered: DataFrame) -> DataFrame:
         """Repeat each row for every window that holds it, adding ``window_start`` and ``window_end``."""
         return self._explode(self._with_window_range(gathered))
 
-    def aggregate(self, gathered: DataFrame, per_pane: Sequence[Column], per_window: Sequence[Column]) -> DataFrame:
-        """Aggregate rows per pane and panes per window, so that only the panes are repeated."""
+    def aggregate(
+        self,
+        gathered: DataFrame,
+        per_pane: Sequence[str],
+        per_window: Sequence[str] = (),
+        split_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Aggregate rows per pane and panes per window, so that only the panes are repeated.
+
+        ``per_window`` defaults to ``per_pane``. ``split_by`` keeps rows of a pane apart that their windows
+        must treat differently.
+        """
         shape = ["size", "slide"]
-        panes = self._with_window_range(gathered).groupBy(*self._keys, *shape, "first_start", "last_start")
-        windows = self._explode(panes.agg(*per_pane)).groupBy(*self._keys, *shape, *WINDOW_FIELDS)
-        return windows.agg(*per_window).drop("block", *(shape if len(self._shapes) == 1 else []))
-
-    def combine(self, gathered: DataFrame, merges: Mapping[str, str]) -> DataFrame:
-        """Reduce columns per window, each by the function given for it: ``sum``, ``min`` or ``max``."""
-        aggregates = [F.expr(f"{merge}({column}) AS {column}") for column, merge in merges.items()]
-        return self.aggregate(gathered, aggregates, aggregates)
+        panes = (
+            self._with_window_range(gathered)
+            .groupBy(*self._keys, *shape, "first_start", "last_start", *map(F.expr, split_by))
+            .agg(*map(F.expr, per_pane))
+        )
+        windows = self._explode(panes).groupBy(*self._keys, *shape, *WINDOW_FIELDS)
+        return windows.agg(*map(F.expr, per_window or per_pane)).drop("block", *(shape if len(self._shapes) == 1 else []))
 
     def _with_window_range(self, gathered: DataFrame) -> DataFrame:
         """Add the first and last start among the block's own windows that hold the row."""
         shapes = [(f"{shape.size}L AS size", f"{shape.slide}L AS slide") for shape in self._shapes]
         every_shape = ", ".join(f"struct({size}, {slide})" for size, slide in shapes)
         block_start = f"block * {self._length}"
+        first = ceil_to(f"greatest(second - size + 1, {block_start})", "slide")
+        last = floor_to(f"least(second, {block_start} + {self._length - 1})", "slide")
         return (
             gathered.selectExpr("*", *(shapes[0] if len(shapes) == 1 else [f"inline(array({every_shape}))"]))
-            .withColumns(
-                {
-                    "first_start": ceil_to(f"greatest(second - size + 1, {block_start})", "slide"),
-                    "last_start": floor_to(f"least(second, {block_start} + {self._length - 1})", "slide"),
-                }
-            )
+            .selectExpr("*", f"{first} AS first_start", f"{last} AS last_start")
             .where("first_start <= last_start")
         )
 

@@ -1,8 +1,8 @@
 """Summaries of a key's events per window, from which the measures are read.
 
 Counts and the click span merge in any order. Gaps and delays depend on neighbouring events, yet need no list
-of events and no sort per window: one ordered pass keeps running totals, like an odometer, and a window's sum
-is the difference between two readings. Totals only rise, so ``min`` and ``max`` pick those readings.
+of events and no sort per window: one ordered pass finds each second's neighbours, and a window only has to
+ask whether it reaches them.
 
 A click has a delay if its window holds two or more displays and the click is not after the last of them. The
 delay runs from the latest display strictly before the click. An *early* click, at or before the window's first
@@ -13,77 +13,91 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Windows
-from clicksieve.functions.events import IS_CLICK, click_span, event_counts
+from clicksieve.functions.events import CLICK_SPAN, EVENT_COUNTS, IS_CLICK, MERGED_COUNTS, MERGED_SPAN
 from clicksieve.functions.measures import MEASURES, Measure
+from clicksieve.functions.times import ceil_to, floor_to
 from clicksieve.operators.sliding import Blocks, pane_start
 from clicksieve.schemas import WINDOW_FIELDS
 
 BY_USER = ("uid",)
 
-COUNT_MERGES = {"clicks": "sum", "displays": "sum"}
-SPAN_MERGES = {"first_click": "min", "last_click": "max"}
-
-# What each second contributes to its windows: how a reading merges, and how it is taken.
-_READINGS = {
-    "clicks": ("sum", "clicks"),
-    "displays": ("sum", "displays"),
-    "first_click": ("min", "if(clicks > 0, second, NULL)"),
-    "last_click": ("max", "if(clicks > 0, second, NULL)"),
-    "squares_at_first_click": ("min", "if(clicks > 0, total_squares, NULL)"),
-    "squares_at_last_click": ("max", "if(clicks > 0, total_squares, NULL)"),
-    "clicks_at_start": ("min", "total_clicks - clicks"),
-    "elapsed_at_start": ("min", "total_elapsed - clicks * elapsed"),
-    "first_display_elapsed": ("min", "if(displays > 0, elapsed, NULL)"),
-    "clicks_at_first_display": ("min", "if(displays > 0, total_clicks, NULL)"),
-    "elapsed_at_first_display": ("min", "if(displays > 0, total_elapsed, NULL)"),
-    "delay_at_first_display": ("min", "if(displays > 0, total_delay, NULL)"),
-    "clicks_at_last_display": ("max", "if(displays > 0, total_clicks, NULL)"),
-    "delay_at_last_display": ("max", "if(displays > 0, total_delay, NULL)"),
-}
-_READING_MERGES = {name: merge for name, (merge, _) in _READINGS.items()}
-
-_EARLY_DELAY_SUM = """
-    elapsed_at_first_display - elapsed_at_start - (clicks_at_first_display - clicks_at_start) * first_display_elapsed"""
-_SUMS_BETWEEN_READINGS = (
-    "squares_at_last_click - squares_at_first_click AS gap_square_sum",
-    "if(displays >= 2, clicks_at_last_display - clicks_at_start, 0) AS timed_clicks",
-    f"delay_at_last_display - delay_at_first_display + ({_EARLY_DELAY_SUM}) AS delay_sum",
+CLICK_SECOND = "if(clicks > 0, second, NULL)"
+DISPLAY_SECOND = "if(displays > 0, second, NULL)"
+
+# The gap that leads up to a second's first click, or 0 if it is too long to lie inside any window.
+_GAP = "if(clicks > 0 AND second - previous_click < size, second - previous_click, 0)"
+
+# The window starts for which a click's neighbouring displays lie in the window too. Seconds without a click
+# add nothing to the delays, and go with the clicks whose neighbours are in their own pane.
+_REACH = (
+    f"{floor_to('if(clicks > 0, previous_display, second)', 'slide')} AS has_previous_until",
+    f"{ceil_to('next_display - size + 1', 'slide')} AS has_next_from",
+)
+_PER_PANE = (
+    *MERGED_COUNTS,
+    f"min({CLICK_SECOND}) AS first_click",
+    f"max({CLICK_SECOND}) AS last_click",
+    f"min({DISPLAY_SECOND}) AS first_display",
+    f"max({DISPLAY_SECOND}) AS last_display",
+    f"sum({_GAP} * {_GAP}) AS gap_squares",
+    f"min({CLICK_SECOND} - {_GAP}) AS first_gap_start",
+    "sum(clicks * (second - previous_display)) AS since_previous",
+    "sum(clicks * (second - next_display)) AS since_next",
+)
+
+# The gap that leads up to a window's first click starts outside the window.
+_ENTRY_GAP = "(min(first_click) - min(first_gap_start))"
+GAP_SQUARE_SUM = f"sum(gap_squares) - nvl({_ENTRY_GAP} * {_ENTRY_GAP}, 0) AS gap_square_sum"
+
+_PER_WINDOW = (
+    *MERGED_COUNTS,
+    *MERGED_SPAN,
+    "min(first_display) AS first_display",
+    "max(last_display) AS last_display",
+    GAP_SQUARE_SUM,
+    "if(sum(displays) >= 2, sum(if(window_start >= has_next_from, clicks, 0)), 0) AS timed_clicks",
+    """sum(CASE WHEN window_start >= has_next_from
+                THEN if(window_start <= has_previous_until, since_previous, since_next) END) AS delay_sum""",
 )
 
 
 def count_per_second(events: DataFrame, keys: Sequence[str] = BY_USER) -> DataFrame:
     """``clicks`` and ``displays`` per key and ``second``. Floods collapse before the shuffle."""
-    return events.groupBy(*keys, F.expr("event_second AS second")).agg(*event_counts())
+    return events.groupBy(*keys, F.expr("bigint(event_second) AS second")).agg(*map(F.expr, EVENT_COUNTS))
 
 
 def count_per_pane(events: DataFrame, windows: Windows, keys: Sequence[str] = BY_USER) -> DataFrame:
     """Counts and click span per key and pane; ``second`` is the pane's start."""
-    pane = pane_start("event_second", windows).alias("second")
-    return events.groupBy(*keys, pane).agg(*event_counts(), *click_span())
+    pane = F.expr(f"{pane_start('bigint(event_second)', windows)} AS second")
+    return events.groupBy(*keys, pane).agg(*map(F.expr, EVENT_COUNTS + CLICK_SPAN))
+
+
+def with_neighbours(gathered: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add the latest click and display strictly before each second, and the first display from it on."""
+    nearest = f"IGNORE NULLS {blocks.in_time_order}"
+    return gathered.selectExpr(
+        "*",
+        f"lag({CLICK_SECOND}) {nearest} AS previous_click",
+        f"lag({DISPLAY_SECOND}) {nearest} AS previous_display",
+        f"coalesce({DISPLAY_SECOND}, lead({DISPLAY_SECOND}) {nearest}) AS next_display",
+    )
 
 
 def plain_summaries(events: DataFrame, windows: Windows = Windows(), keys: Sequence[str] = BY_USER) -> DataFrame:
     """Counts and click span per key and window. Nothing is sorted."""
     blocks = Blocks(keys, windows)
-    return blocks.combine(blocks.gather(count_per_pane(events, windows, keys)), COUNT_MERGES | SPAN_MERGES)
+    return blocks.aggregate(blocks.gather(count_per_pane(events, windows, keys)), MERGED_COUNTS + MERGED_SPAN)
 
 
 def ordered_summaries(events: DataFrame, *shapes: Windows, keys: Sequence[str] = BY_USER) -> DataFrame:
     """Full summaries per key and window. Any number of window shapes share the two shuffles and the sort."""
     blocks = Blocks(keys, *shapes)
-    readings = _take_readings(blocks.gather(count_per_second(events, keys)), blocks.in_time_order)
-    return _subtract_readings(blocks.combine(readings, _READING_MERGES))
-
-
-def summarize_groups(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The full summary of each group of per-second counts, for rows that already know their window."""
-    readings = _take_readings(seconds, Window.partitionBy(*keys).orderBy("second"))
-    merged = [F.expr(f"{merge}({name}) AS {name}") for name, merge in _READING_MERGES.items()]
-    return _subtract_readings(readings.groupBy(*keys).agg(*merged))
+    seconds = with_neighbours(blocks.gather(count_per_second(events, keys)), blocks)
+    return blocks.aggregate(seconds, _PER_PANE, _PER_WINDOW, split_by=_REACH)
 
 
 def summaries_for(
@@ -100,43 +114,10 @@ def summaries_for(
 def all_measures(events: DataFrame, windows: Windows = Windows(), keys: Sequence[str] = BY_USER) -> DataFrame:
     """Counts and the four measures side by side, for every key and window with an event."""
     summaries = ordered_summaries(events, windows, keys=keys)
-    return summaries.select(*keys, *WINDOW_FIELDS, *COUNT_MERGES, *(measure.column() for measure in MEASURES))
+    return summaries.select(*keys, *WINDOW_FIELDS, "clicks", "displays", *(measure.column() for measure in MEASURES))
 
 
 def one_measure(measure: Measure, events: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """One measure as ``value``, for every uid and window in which it is defined."""
     values = summaries_for([measure], events, windows).select("uid", *WINDOW_FIELDS, measure.column("value"))
     return values.where("value IS NOT NULL")
-
-
-def _take_readings(seconds: DataFrame, in_time_order: WindowSpec) -> DataFrame:
-    """Sums of time are doubles: whole numbers stay exact up to 2^53, and no flood can overflow them."""
-    before = in_time_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    distances = seconds.withColumns(
-        {
-            "origin": F.expr("min(second)").over(before),
-            "previous_click": F.expr("max(if(clicks > 0, second, NULL))").over(before),
-            "previous_display": F.expr("max(if(displays > 0, second, NULL))").over(before),
-        }
-    ).selectExpr(
-        *seconds.columns,
-        "nvl(double(second - origin), 0) AS elapsed",
-        "nvl(double(second - previous_click), 0) AS gap",
-        "nvl(double(second - previous_display), 0) AS delay",
-    )
-    totals = distances.withColumns(
-        {
-            "total_clicks": F.expr("sum(clicks)").over(so_far),
-            "total_elapsed": F.expr("sum(clicks * elapsed)").over(so_far),
-            "total_delay": F.expr("sum(clicks * delay)").over(so_far),
-            "total_squares": F.expr("sum(if(clicks > 0, gap * gap, 0))").over(so_far),
-        }
-    )
-    labels = [column for column in seconds.columns if column not in _READINGS]
-    return totals.selectExpr(*labels, *(f"{reading} AS {name}" for name, (_, reading) in _READINGS.items()))
-
-
-def _subtract_readings(merged: DataFrame) -> DataFrame:
-    labels = [column for column in merged.columns if column not in _READINGS]
-    return merged.selectExpr(*labels, *COUNT_MERGES, *SPAN_MERGES, *_SUMS_BETWEEN_READINGS)

@@ -3,6 +3,7 @@
 EVENT_FIELDS = ("uid", "event_type", "event_second", "ip", "impression_id")
 POSITION_FIELDS = ("topic", "partition_no", "log_offset")
 WINDOW_FIELDS = ("window_start", "window_end")
+USER_WINDOW_FIELDS = ("uid", *WINDOW_FIELDS)
 
 EVENT = "uid string, event_type string, event_second bigint, ip string, impression_id string"
 POSITION = "topic string, partition_no bigint, log_offset bigint"
@@ -18,3 +19,5 @@ CANDIDATE_SETTING = (
 )
 
 ANOMALY = f"{USER_WINDOW}, kind string, value double"
+WINDOW_VALUE = f"{USER_WINDOW}, value double"
+QUARANTINED_MESSAGE = f"{POSITION}, received_at timestamp, payload binary, reason string, received_date date"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block, except those that the session sets itself."""
@@ -34,3 +38,9 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def listing_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """On one machine, list many folders directly. The Spark job that does so on a cluster would be slower."""
+    direct = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+    return session_defaults(spark, direct if is_local(spark) else {})

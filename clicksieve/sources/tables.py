@@ -27,7 +27,7 @@ def read_events(spark: SparkSession, data_dir: str, key: str = "uid") -> DataFra
 def read_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general site log, as events keyed by ``user_id``."""
     log = spark.read.parquet(table_path(data_dir, "events")).where("user_id IS NOT NULL AND ts IS NOT NULL")
-    return log.select("user_id", "event_type", epoch_second("ts", log.schema["ts"].dataType).alias("event_second"))
+    return log.selectExpr("user_id", "event_type", f"{epoch_second('ts', log.schema['ts'].dataType)} AS event_second")
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.where("is_bot IS NOT NULL")
 
 
+def read_training_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts that may be learned from. The held-out ones are kept for judging what was learned."""
+    return read_verdicts(spark, data_dir).where("NOT held_out")
+
+
 def read_candidate_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed configurations of the detector, unusable drafts included."""
     return spark.read.schema(schemas.CANDIDATE_SETTING).parquet(table_path(data_dir, "detector_settings"))

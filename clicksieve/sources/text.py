@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from clicksieve.functions.lines import is_anomaly_line, line_uid, line_value
+from clicksieve.session import listing_defaults
+
 
 def read_dumps(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """JSON-lines dumps as undecoded messages: the ``file`` and one ``payload`` per line."""
@@ -16,12 +19,21 @@ def read_dumps(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` of the files ``<root>/<kind>/<bucket>/<file_name>``, with those three names."""
-    return _lines_under(spark.read, root)
+    with listing_defaults(spark):
+        return _lines_under(spark.read, root)
 
 
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like ``read_lines``, following the folder as files appear."""
-    return _lines_under(spark.readStream, root)
+    with listing_defaults(spark):
+        return _lines_under(spark.readStream, root)
+
+
+def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``(uid,value)`` lines as typed rows with their kind and bucket, and all other lines unchanged."""
+    well_formed = is_anomaly_line("line")
+    typed = lines.where(well_formed).select("kind", "bucket", line_uid("line").alias("uid"), line_value("line").alias("value"))
+    return typed, lines.where(~well_formed)
 
 
 def _lines_under(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:

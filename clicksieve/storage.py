@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from copy import copy
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ PARALLEL_RENAMES = 8
 class StoragePath:
     """A file or folder on a Hadoop file system with atomic rename, as Spark's checkpoints also require."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | StoragePath):
         self._location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -49,6 +49,15 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, never replacing one."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def move_to(self, target: StoragePath) -> None:
         """Rename, never replacing anything."""
         destination = target._path
@@ -58,6 +67,10 @@ class StoragePath:
         if not self._fs.rename(self._path, destination):
             raise OSError(f"cannot move {self} to {target}")
 
+    def discard(self) -> None:
+        """Remove a folder. Only for folders that the caller has made itself in this run."""
+        self._fs.delete(self._path, True)
+
     @contextmanager
     def draft(self) -> Iterator[StoragePath]:
         """A new hidden subfolder to write into. What has not been moved out by the end is discarded."""
@@ -65,7 +78,7 @@ class StoragePath:
         try:
             yield draft
         finally:
-            self._fs.delete(draft._path, True)
+            draft.discard()
 
 
 def for_each_name(folder: StoragePath, action: Callable[[str], None]) -> None:
