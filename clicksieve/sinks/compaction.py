@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.config import RollingPolicy
-from clicksieve.sinks.lines import FOLDER_FIELDS, write_lines
+from clicksieve.sinks.lines import file_stem, write_lines
 from clicksieve.sources.text import stream_lines
 from clicksieve.storage import StoragePath, cached
 from clicksieve.streaming.runner import run_each_batch
@@ -20,7 +20,7 @@ def compact_lines(spark: SparkSession, source: str, target: str, max_bytes: int
     """
 
     def merge(lines: DataFrame, batch_id: int) -> None:
-        named = lines.selectExpr(*FOLDER_FIELDS, f"'{batch_id:06}' AS series", "line", "xxhash64(file_name) AS salt")
+        named = lines.selectExpr(file_stem(f"'{batch_id:06}'"), "line", "xxhash64(file_name) AS salt")
         with cached(named):
             write_lines(named, target, batch_id, max_bytes)
 

@@ -20,7 +20,6 @@ from clicksieve.storage import StoragePath, for_each_name
 
 FOLDER_FIELDS = ["kind", "bucket"]
 
-_SERIES = [*FOLDER_FIELDS, "series"]
 _LINE_BYTES = "(octet_length(line) + 1L)"
 
 
@@ -29,20 +28,27 @@ def as_lines(anomalies: DataFrame) -> DataFrame:
     return anomalies.selectExpr("*", f"{hour_bucket('window_end')} AS bucket", f"{ANOMALY_LINE} AS line")
 
 
-def write_anomaly_lines(anomalies: DataFrame, root: str, batch_id: int, rolling: RollingPolicy = RollingPolicy()) -> None:
+def file_stem(*labels: str) -> str:
+    """The path that the files of one series share, from ``kind``, ``bucket`` and SQL expressions for its name."""
+    return f"concat_ws('/', kind, bucket, concat_ws('-', 'part', {', '.join(labels)})) AS stem"
+
+
+def write_anomaly_lines(
+    anomalies: DataFrame, root: str, batch_id: int, rolling: RollingPolicy = RollingPolicy()
+) -> None:
     """Append one batch of stored anomalies as ``(uid,value)`` lines. Repeating a batch adds nothing."""
     lines = as_lines(anomalies).withColumn("line", on_one_line("line"))
+    labels = [f"'{batch_id:06}'"]
     if rolling.cut_backlog:
         lines = join_lookup(lines, _opening_times(lines, rolling), [*FOLDER_FIELDS, "window_end"])
-    series = f"concat('{batch_id:06}-', string(opened))" if rolling.cut_backlog else f"'{batch_id:06}'"
-    lines = lines.selectExpr(*FOLDER_FIELDS, f"{series} AS series", "line", "window_end AS salt")
-    write_lines(lines, root, batch_id, rolling.max_bytes)
+        labels.append("string(opened)")
+    write_lines(lines.selectExpr(file_stem(*labels), "line", "window_end AS salt"), root, batch_id, rolling.max_bytes)
 
 
 def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> None:
-    """Append each ``line`` to the files ``<kind>/<bucket>/part-<series>-*.txt``.
+    """Write each ``line`` to a file ``<stem>-*.txt``. No file with more than one line exceeds ``max_bytes``.
 
-    Equal lines with different values of ``salt`` can go to different tasks. ``lines`` is read twice.
+    Equal lines with different values of ``salt`` can go to different tasks. ``lines`` is read more than once.
     """
     output = StoragePath(lines.sparkSession, root)
     batch = output / f"_batches/{batch_id}"
@@ -63,25 +69,25 @@ def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> N
 
 
 def _assign_files(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """Name each line's ``file``. A series that fits takes one file; no file with two lines exceeds the limit.
+    """Name each line's ``file``, and bring the lines of a file into one task.
 
-    A larger series is dealt into shards of about one file, each written by a task of its own, and a shard that
-    turns out too long rolls over.
+    A series that fits takes one file. A larger one is dealt into shards of about one file each, and a shard
+    that turns out too long rolls over.
     """
-    sizes = lines.groupBy(*_SERIES).agg(
+    tasks = shuffle_partitions(lines.sparkSession)
+    (total_bytes,) = lines.selectExpr(f"nvl(sum({_LINE_BYTES}), 0)").first()
+    if total_bytes <= max_bytes:
+        return lines.selectExpr("concat(stem, '-0-0.txt') AS file", "line").repartition(tasks, "file")
+
+    sizes = lines.groupBy("stem").agg(
         F.expr(f"ceil(sum({_LINE_BYTES}) / {max_bytes}) AS shards"),
         F.expr(f"greatest({max_bytes} - max({_LINE_BYTES}) + 1, 1) AS roll_at"),
     )
-    shard = [*_SERIES, "shard"]
-    sharded = (
-        join_lookup(lines, sizes, _SERIES)
-        .selectExpr("*", "pmod(xxhash64(line, salt), shards) AS shard")
-        .repartition(shuffle_partitions(lines.sparkSession), *shard)
-    )
-    written = f"sum({_LINE_BYTES}) OVER (PARTITION BY {', '.join(shard)} ORDER BY line ROWS UNBOUNDED PRECEDING)"
+    sharded = join_lookup(lines, sizes, ["stem"]).selectExpr("*", "pmod(xxhash64(line, salt), shards) AS shard")
+    written = f"sum({_LINE_BYTES}) OVER (PARTITION BY stem, shard ORDER BY line ROWS UNBOUNDED PRECEDING)"
     roll = f"if(shards = 1, 0, ({written} - {_LINE_BYTES}) div roll_at)"
-    name = f"concat_ws('-', 'part', series, string(shard), string({roll}))"
-    return sharded.selectExpr(f"concat(kind, '/', bucket, '/', {name}, '.txt') AS file", "line")
+    file = f"concat(stem, '-', string(shard), '-', string({roll}), '.txt') AS file"
+    return sharded.repartition(tasks, "stem", "shard").selectExpr(file, "line")
 
 
 def _opening_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
