@@ -18,9 +18,12 @@ from clicksieve.functions.times import DAY
 # The longest stretch of event time that one tally may cover.
 TALLY_SECONDS = DAY
 
-# A frequent-items summary with a counter for every possible item never drops one, which makes it an exact
-# histogram that tasks can fill separately and merge. Items sort a second's clicks before its displays.
-TALLY = f"approx_top_k(event_second * 2L + if({IS_CLICK}, 0, 1), {2 * TALLY_SECONDS}, {2 * TALLY_SECONDS})"
+# What a tally counts. Items sort by time, and a second's clicks before its displays.
+TALLY_ITEM = f"event_second * 2L + if({IS_CLICK}, 0, 1) AS item"
+
+# A frequent-items summary with a counter for every possible item never drops one. Despite the function's name
+# this is an exact histogram, and the only one among the built-in aggregates that tasks can fill and merge.
+TALLY = f"approx_top_k(item, {2 * TALLY_SECONDS}, {2 * TALLY_SECONDS}) AS tally"
 
 
 class _Digest(NamedTuple):

@@ -16,12 +16,12 @@ RECEIVED_SECOND = "unix_seconds(received_at)"
 
 def floor_to(second: str, step: int | str) -> str:
     """The greatest multiple of ``step`` that is not above ``second``."""
-    return f"(({second}) - pmod({second}, {step}))"
+    return f"(bigint({second}) - pmod({second}, {step}))"
 
 
 def ceil_to(second: str, step: int | str) -> str:
     """The least multiple of ``step`` that is not below ``second``."""
-    return f"(({second}) + pmod(-({second}), {step}))"
+    return f"(({second}) + pmod(-bigint({second}), {step}))"
 
 
 def utc_date(second: str) -> str:

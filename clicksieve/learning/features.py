@@ -10,25 +10,31 @@ from clicksieve.functions.events import IS_CLICK
 from clicksieve.functions.measures import CLICK_RATE, MEAN_DELAY, MEAN_GAP, gap_variance
 from clicksieve.operators.summaries import ordered_summaries
 
+# Each event is summed once per window. Shares count two ordinary events extra, so that one click proves little.
+_PRIOR = 2 * Windows().size // Windows().slide
+
+
+def _share_of_clicks(in_windows_where: str) -> str:
+    return f"sum(if({in_windows_where}, clicks, 0)) / (sum(clicks) + {_PRIOR})"
+
+
 # Aggregates over a user's windows. All are made of whole-number sums, so they do not depend on row order.
+# Plain volume is left out: it would make a user with hardly any traffic look like nobody the model has seen.
 BOT_FEATURES = {
-    "log_clicks": "ln(1 + sum(clicks))",
-    "log_displays": "ln(1 + sum(displays))",
-    "log_windows": "ln(count(*))",
     "log_peak_clicks": "ln(1 + max(clicks))",
-    "click_share": "sum(clicks) / (sum(clicks + displays) + 12)",
-    "high_rate_share": f"sum(if({CLICK_RATE.formula} > 0.3, clicks, 0)) / (sum(clicks) + 12)",
-    "rapid_share": f"sum(if(clicks >= 2 AND {MEAN_GAP.formula} < 2, clicks, 0)) / (sum(clicks) + 12)",
-    "instant_share": f"sum(if(abs({MEAN_DELAY.formula}) < 2, clicks, 0)) / (sum(clicks) + 12)",
-    "steady_share": f"sum(if(clicks >= 3 AND {gap_variance('clicks - 1')} < 1, clicks, 0)) / (sum(clicks) + 12)",
-    "unprompted_share": "sum(greatest(clicks - displays, 0)) / (sum(clicks) + 12)",
+    "click_share": f"sum(clicks) / (sum(clicks + displays) + {_PRIOR})",
+    "unprompted_share": f"sum(greatest(clicks - displays, 0)) / (sum(clicks) + {_PRIOR})",
+    "high_rate_share": _share_of_clicks(f"{CLICK_RATE.formula} > 0.3"),
+    "rapid_share": _share_of_clicks(f"clicks >= 2 AND {MEAN_GAP.formula} < 2"),
+    "instant_share": _share_of_clicks(f"abs({MEAN_DELAY.formula}) < 2"),
+    "steady_share": _share_of_clicks(f"clicks >= 3 AND {gap_variance('clicks - 1')} < 1"),
 }
 
 BEHAVIOUR_FEATURES = ("log_events", "click_share", "rapid_share")
 
 
 def bot_features(events: DataFrame) -> DataFrame:
-    """One row per uid with ``BOT_FEATURES``. Shares count two ordinary events extra, so one click proves little."""
+    """One row per uid with ``BOT_FEATURES``."""
     features = (F.expr(f"{formula} AS {name}") for name, formula in BOT_FEATURES.items())
     return ordered_summaries(events, Windows()).groupBy("uid").agg(*features)
 

@@ -7,9 +7,9 @@ they are strings.
 
 from __future__ import annotations
 
-from string import ascii_letters, digits
+from string import ascii_lowercase, digits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The members of a message, in the order in which producers usually write them, and the columns they fill.
@@ -21,25 +21,25 @@ MEMBERS = {
     "impressionId": "impression_id",
 }
 
-# The usual layout has just these members, with values that need no escapes. A class of listed characters is
-# matched by a table lookup, which is several times faster than ranges.
-_PLAIN_STRING = f'"([{ascii_letters}{digits} .:_-]*)"'
-_PLAIN_INTEGER = f"([1-9][{digits}]*)"
-_USUAL_MEMBERS = ", ?".join(
-    f'"{member}": ?{_PLAIN_INTEGER if member == "timestamp" else _PLAIN_STRING}' for member in MEMBERS
-)
-# Matches every text, but fills its groups only for the usual layout.
-_USUAL_OR_ANYTHING = rf"(?s)\A(?:\{{{_USUAL_MEMBERS}\}}|.*)\z"
+# The usual layout has just these members, with plain values, and is always valid. A class of listed characters
+# is matched by a table lookup, which is faster than several ranges.
+_PLAIN_STRING = f'"([{ascii_lowercase}{digits}.:-]*)"'
+_PLAIN_SECOND = "(1[0-9]{9}|20[0-9]{8})"
+_USUAL_MEMBERS = (f'"{member}": ?{_PLAIN_SECOND if member == "timestamp" else _PLAIN_STRING}' for member in MEMBERS)
+_USUAL_LAYOUT = rf"\A\{{{', ?'.join(_USUAL_MEMBERS)}\}}\z"
 _IS_USUAL = f"usual[{list(MEMBERS).index('timestamp')}] != ''"
 
-# ``from_json`` stops after the first value and would overlook whatever follows it. The payload is therefore
-# parsed as the first item of a list whose second item, a seal made from its hash, must come right after it.
-_SEALED_TEXT = """concat('{"items":[', string(payload), ',{"seal":"', string(xxhash64(payload)), '"}]}')"""
-_SEALED_SCHEMA = f"items array<struct<{', '.join(f'{member} variant' for member in MEMBERS)}, seal string>>, bad string"
+# ``from_json`` reads a value of any type as a string, and overlooks whatever follows the first value. So every
+# string of the payload, names included, first gets a leading underscore, which tells true strings from the rest.
+# The payload is then parsed as the first item of a list whose second item has a name without the underscore:
+# no payload can forge that seal, and it is only found if the payload is a single value.
+_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_BEFORE_PAYLOAD, _AFTER_PAYLOAD = '{"items":[', ',{"seal":true}]}'
+_ITEM = f"struct<{', '.join(f'_{member} string' for member in MEMBERS)}, seal boolean>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 _IS_SEALED_OBJECT = """
-    is_valid_utf8(string(payload)) AND sealed.bad IS NULL AND size(sealed.items) = 2
-    AND get(sealed.items, 0) IS NOT NULL AND get(sealed.items, 1).seal <=> string(xxhash64(payload))"""
+    is_valid_utf8(string(payload)) AND sealed.bad IS NULL
+    AND get(sealed.items, 0) IS NOT NULL AND get(sealed.items, 1).seal IS TRUE"""
 
 _REASON = """
     CASE WHEN nvl(length(payload), 0) = 0 THEN 'empty'
@@ -53,33 +53,19 @@ _REASON = """
 def parse(messages: DataFrame) -> DataFrame:
     """Add the five event columns and ``reason``: null for a valid message, otherwise its first fault.
 
-    Nearly all payloads have the usual layout, which patterns validate and read at a fraction of the cost of
-    strict parsing. The JSON parser takes all the others.
+    Nearly all payloads have the usual layout, which one pattern validates and reads at a fraction of the cost
+    of strict parsing. The JSON parser takes all the others.
     """
-    groups = ",".join(f"${number}" for number in range(1, len(MEMBERS) + 1))
-    usual = F.split(F.regexp_replace(F.expr("string(payload)"), _USUAL_OR_ANYTHING, groups), ",")
-    sealed = F.from_json(F.expr(f"if({_IS_USUAL}, NULL, {_SEALED_TEXT})"), F.lit(_SEALED_SCHEMA), _STANDARD_JSON)
     fields = ", ".join(f"{_member_value(member)} AS {column}" for member, column in MEMBERS.items())
     return (
-        messages.withColumn("usual", usual)
-        .withColumn("sealed", sealed)
+        messages.withColumn("usual", _usual_values(F.expr("string(payload)")))
+        .withColumn("sealed", _sealed_parse(F.expr(f"if({_IS_USUAL}, NULL, string(payload))")))
         # Filters are not pushed through a generator, so none of them parses the payload a second time.
         .selectExpr("*", f"inline(array(struct({fields}, {_IS_USUAL} OR {_IS_SEALED_OBJECT} AS is_object)))")
         .selectExpr(*messages.columns, *MEMBERS.values(), f"{_REASON} AS reason")
     )
 
 
-def _member_value(member: str) -> str:
-    """A member's value, or null unless it has the right JSON type. Variants keep that type visible."""
-    parsed = f"get(sealed.items, 0).{member}"
-    json_type = "BIGINT" if member == "timestamp" else "STRING"
-    value = f"""
-        CASE WHEN {_IS_USUAL} THEN usual[{list(MEMBERS).index(member)}]
-             WHEN schema_of_variant({parsed}) = '{json_type}' THEN string({parsed})
-        END"""
-    return f"bigint(try_cast({value} AS int))" if member == "timestamp" else value
-
-
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     """The valid messages with their event columns in place of the payload.
 
@@ -93,4 +79,25 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The messages that cannot be decoded, unchanged, each with its ``reason``."""
-    return parse(messages).where("reason IS NOT NULL").select(*messages.columns, "reason")
+    unusual = messages.where(~F.expr("nvl(string(payload), '')").rlike(_USUAL_LAYOUT))
+    return parse(unusual).where("reason IS NOT NULL").select(*messages.columns, "reason")
+
+
+def _usual_values(text: Column) -> Column:
+    """The five values of a text in the usual layout, and five empty strings for any other."""
+    groups = ",".join(f"${number}" for number in range(1, len(MEMBERS) + 1))
+    return F.split(F.regexp_replace(text, rf"{_USUAL_LAYOUT}|\A(?s:.*)", groups), ",")
+
+
+def _sealed_parse(text: Column) -> Column:
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"_$1')
+    sealed = F.concat(F.lit(_BEFORE_PAYLOAD), marked, F.lit(_AFTER_PAYLOAD))
+    return F.from_json(sealed, F.lit(f"items array<{_ITEM}>, bad string"), _STANDARD_JSON)
+
+
+def _member_value(member: str) -> str:
+    """A member's value, or null unless it has the right JSON type."""
+    usual, parsed = f"usual[{list(MEMBERS).index(member)}]", f"get(sealed.items, 0)._{member}"
+    if member == "timestamp":
+        return f"bigint(try_cast(if({_IS_USUAL}, {usual}, {parsed}) AS int))"
+    return f"CASE WHEN {_IS_USUAL} THEN {usual} WHEN startswith({parsed}, '_') THEN substr({parsed}, 2) END"

@@ -22,7 +22,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     of the facts. It can only split when both sides come straight from a shuffle, which a lookup freshly
     aggregated on ``keys`` does not. Joining on a hash of the keys as well gives it that shuffle.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+    types = dict(lookup.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)}) AS key_hash"
     joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["key_hash", *keys], how)
     return joined.drop("key_hash")
 

@@ -23,12 +23,16 @@ from clicksieve.schemas import WINDOW_FIELDS
 MIN_WINDOWS_PER_BLOCK = 8
 
 
+def last_closed_start(second: str, windows: Windows) -> str:
+    """The start of the latest window that has ended by ``second``."""
+    return floor_to(f"{second} - {windows.size}L", windows.slide)
+
+
 def pane_start(second: str, windows: Windows) -> str:
     """The latest start or end of a window up to ``second``. All seconds of a pane lie in the same windows."""
     latest_start = floor_to(second, windows.slide)
-    if windows.size % windows.slide == 0:
-        return latest_start
-    return f"greatest({latest_start}, {floor_to(f'{second} - {windows.size}', windows.slide)} + {windows.size})"
+    latest_end = f"{last_closed_start(second, windows)} + {windows.size}"
+    return f"greatest({latest_start}, {latest_end})" if windows.size % windows.slide else latest_start
 
 
 def panes_of_window(windows: Windows) -> Column:

@@ -72,7 +72,7 @@ def count_per_second(events: DataFrame, keys: Sequence[str] = BY_USER) -> DataFr
 
 def count_per_pane(events: DataFrame, windows: Windows, keys: Sequence[str] = BY_USER) -> DataFrame:
     """Counts and click span per key and pane; ``second`` is the pane's start."""
-    pane = F.expr(f"{pane_start('bigint(event_second)', windows)} AS second")
+    pane = F.expr(f"{pane_start('event_second', windows)} AS second")
     return events.groupBy(*keys, pane).agg(*map(F.expr, EVENT_COUNTS + CLICK_SPAN))
 
 

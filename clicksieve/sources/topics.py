@@ -5,9 +5,10 @@ Every reader returns ``topic``, ``partition_no``, ``log_offset``, ``received_at`
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ TOPIC_TABLES = {"clicks": "click_messages", "displays": "display_messages"}
 # The consumer group under which the detector has committed its offsets.
 DETECTOR_GROUP = "test"
 
+# How Spark's Kafka source spells the beginning of a partition.
+EARLIEST_OFFSET = -2
+
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_topics(lambda table: spark.read.schema(schemas.TOPIC_FILE).parquet(table_path(data_dir, table)))
@@ -54,18 +58,32 @@ class Broker:
     """A Kafka connection; needs the ``spark-sql-kafka-0-10`` package.
 
     ``starting_offsets`` only applies to a job's first start. After that its checkpoint holds the position.
+    A partition with more than ``messages_per_task`` waiting is read by several tasks.
     """
 
     servers: str = "localhost:9092"
     topics: tuple[str, ...] = tuple(TOPIC_TABLES)
     starting_offsets: str = "earliest"
+    messages_per_task: int = 1_000_000
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
+    def starting_at(self, positions: DataFrame, partitions: Mapping[str, int]) -> Broker:
+        """The same connection, taking over at a consumer group's ``next_offset`` in each partition.
+
+        ``partitions`` gives each topic's number of partitions; those without a position start at the beginning.
+        """
+        offsets = {topic: dict.fromkeys(range(partitions[topic]), EARLIEST_OFFSET) for topic in self.topics}
+        for topic, partition, offset in positions.select("topic", "partition_no", "next_offset").collect():
+            if partition in offsets.get(topic, ()):
+                offsets[topic][partition] = offset
+        return replace(self, starting_offsets=json.dumps(offsets))
+
     def options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.starting_offsets,
+            "maxRecordsPerPartition": str(self.messages_per_task),
             **self.extra_options,
         }
 

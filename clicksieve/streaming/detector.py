@@ -24,6 +24,8 @@ from clicksieve.storage import StoragePath
 from clicksieve.streaming.runner import Job, run_each_batch
 from clicksieve.streaming.windows import detect_in_stream
 
+INVALID_POLICIES = ("quarantine", "skip", "fail")
+
 
 def start_detection(
     messages: DataFrame,
@@ -39,8 +41,8 @@ def start_detection(
     ``every`` is the trigger interval of a live run; without it the job works off what is waiting and ends.
     ``on_invalid`` is ``quarantine``, ``skip`` or ``fail``. ``drain`` closes all wall-clock windows at the end.
     """
-    if on_invalid not in ("quarantine", "skip", "fail"):
-        raise ValueError(f"on_invalid must be quarantine, skip or fail, got {on_invalid!r}")
+    if on_invalid not in INVALID_POLICIES:
+        raise ValueError(f"on_invalid must be one of {INVALID_POLICIES}, got {on_invalid!r}")
     if every and every > rolling.interval:
         raise ValueError(f"a trigger every {every} seconds cannot close files within {rolling.interval} seconds")
     if every and drain:

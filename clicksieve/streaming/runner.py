@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.session import is_local, listing_defaults, session_defaults
 
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives outside the heap and only its changes are uploaded. Aggregates with object buffers would start
 # sorting their input after 128 groups; their buffers here are small, so many more may stay in a hash map.
 STREAM_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
@@ -70,5 +71,10 @@ def run_each_batch(
 
 
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition is a state store of its own, so one machine gets one per core rather than 200."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    """One machine gets a state store per core rather than 200, and commits by its file system's plain rename."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
+    }

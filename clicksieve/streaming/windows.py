@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Clock, Settings, Windows
+from clicksieve.functions import timelines
 from clicksieve.functions.events import CLICK_SPAN, EVENT_COUNTS, IS_CLICK, MERGED_COUNTS, MERGED_SPAN
 from clicksieve.functions.measures import Measure
 from clicksieve.functions.rules import needed_measures
-from clicksieve.functions.timelines import SUMS_OF_DIGEST, TALLY, TALLY_SECONDS, digest_of_stretches, digest_of_tally
 from clicksieve.operators.anomalies import anomalies_in
 from clicksieve.streaming.clock import clock_shift, with_clock
 
@@ -26,42 +26,46 @@ def detect_in_stream(events: DataFrame, settings: Settings = Settings(), drain:
     return anomalies_in(stream_summaries(needed_measures(settings), events, settings, drain), settings)
 
 
-def stream_summaries(measures: Sequence[Measure], events: DataFrame, settings: Settings, drain: bool = False) -> DataFrame:
+def stream_summaries(
+    measures: Sequence[Measure], events: DataFrame, settings: Settings, drain: bool = False
+) -> DataFrame:
     """Per uid and window, the cheapest summary from which ``measures`` can be read."""
-    windows = settings.windows
-    ordered = any(measure.ordered for measure in measures)
     keep = IS_CLICK if all(measure.clicks_only for measure in measures) else "true"
-    rows = with_clock(events, settings, keep, drain).selectExpr("*", f"floor(event_second / {TALLY_SECONDS}) AS stretch")
-
-    # Unless short windows are cut by event time, their events can lie further apart than one tally covers.
-    in_stretches = ordered and (settings.clock is not Clock.EVENT or windows.size > TALLY_SECONDS)
-    keys = ["uid", "stretch"] if in_stretches else ["uid"]
-    of_events = [*EVENT_COUNTS, *CLICK_SPAN, *([f"{TALLY} AS tally"] if ordered else [])]
-    of_panes = [*MERGED_COUNTS, *MERGED_SPAN, *(["flatten(collect_list(tally)) AS tally"] if ordered else [])]
-    if settings.panes:
-        pane = gcd(windows.size, windows.slide)
-        panes = rows.groupBy(time_window("clock", Windows(pane, pane)), *keys).agg(*map(F.expr, of_events))
-        rows = panes.groupBy(time_window("window", windows), *keys).agg(*map(F.expr, of_panes))
-    else:
-        rows = rows.groupBy(time_window("clock", windows), *keys).agg(*map(F.expr, of_events))
-
+    timed = with_clock(events, settings, keep, drain)
     start = f"(unix_seconds(window.start) - {clock_shift(settings)})"
-    if ordered:
-        rows = rows.selectExpr("*", f"{digest_of_tally('tally', origin=start)} AS digest")
-    if in_stretches:
-        digest = f"{digest_of_stretches('collect_list(struct(stretch, digest))')} AS digest"
-        rows = rows.groupBy("window", "uid").agg(*map(F.expr, [*MERGED_COUNTS, *MERGED_SPAN, digest]))
-    return rows.selectExpr(
-        "uid",
-        f"{start} AS window_start",
-        f"{start} + {windows.size} AS window_end",
-        "clicks",
-        "displays",
-        "first_click",
-        "last_click",
-        *(SUMS_OF_DIGEST if ordered else []),
-    )
+    window = [f"{start} AS window_start", f"{start} + {settings.windows.size} AS window_end"]
+    plain = ["uid", *window, "clicks", "displays", "first_click", "last_click"]
+    if any(measure.ordered for measure in measures):
+        return _digests(timed, settings, origin=start).selectExpr(*plain, *timelines.SUMS_OF_DIGEST)
+    return _aggregate_windows(timed, settings, ["uid"]).selectExpr(*plain)
 
 
 def time_window(time: str, windows: Windows) -> Column:
     return F.window(time, f"{windows.size} seconds", f"{windows.slide} seconds")
+
+
+def _aggregate_windows(timed: DataFrame, settings: Settings, keys: Sequence[str], tally: bool = False) -> DataFrame:
+    """Counts, click span and optionally a tally per ``window`` and key, from the events or by way of panes."""
+    of_events = [*EVENT_COUNTS, *CLICK_SPAN, *([timelines.TALLY] if tally else [])]
+    if not settings.panes:
+        return timed.groupBy(time_window("clock", settings.windows), *keys).agg(*map(F.expr, of_events))
+    of_panes = [*MERGED_COUNTS, *MERGED_SPAN, *(["flatten(collect_list(tally)) AS tally"] if tally else [])]
+    pane = gcd(settings.windows.size, settings.windows.slide)
+    panes = timed.groupBy(time_window("clock", Windows(pane, pane)), *keys).agg(*map(F.expr, of_events))
+    return panes.groupBy(time_window("window", settings.windows), *keys).agg(*map(F.expr, of_panes))
+
+
+def _digests(timed: DataFrame, settings: Settings, origin: str) -> DataFrame:
+    """Counts, click span and the ``digest`` of the events in time order, per ``window`` and uid."""
+    items = timed.selectExpr("*", timelines.TALLY_ITEM)
+    digest = timelines.digest_of_tally("tally", origin)
+    if settings.clock is Clock.EVENT and settings.windows.size <= timelines.TALLY_SECONDS:
+        tallies = _aggregate_windows(items, settings, ["uid"], tally=True)
+        return tallies.selectExpr("*", f"if(clicks > 0, {digest}, NULL) AS digest")
+
+    # The events of such a window can lie further apart than one tally covers, so each stretch gets its own.
+    items = items.selectExpr("*", f"floor(event_second / {timelines.TALLY_SECONDS}) AS stretch")
+    tallies = _aggregate_windows(items, settings, ["uid", "stretch"], tally=True)
+    combined = timelines.digest_of_stretches("collect_list(struct(stretch, digest))")
+    stretches = tallies.selectExpr("*", f"{digest} AS digest").groupBy("window", "uid")
+    return stretches.agg(*map(F.expr, [*MERGED_COUNTS, *MERGED_SPAN, f"{combined} AS digest"]))

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from clicksieve import Clock, Settings, Windows
 from clicksieve.config import ALL_KINDS
-from clicksieve.functions.timelines import TALLY, TALLY_SECONDS
+from clicksieve.functions.timelines import TALLY, TALLY_ITEM, TALLY_SECONDS
 from clicksieve.plans import streams
 from clicksieve.sinks.quarantine import read_quarantine
 from clicksieve.sources.topics import stream_messages
@@ -56,7 +56,7 @@ def test_a_tally_stays_exact_when_every_second_is_filled(spark):
     events = spark.range(6 * TALLY_SECONDS, numPartitions=8).selectExpr(
         f"id % {TALLY_SECONDS} AS event_second", f"if(id < 3 * {TALLY_SECONDS}, 'click', 'display') AS event_type"
     )
-    entries = events.selectExpr(f"{TALLY} AS tally").selectExpr("inline(tally)")
+    entries = events.selectExpr(TALLY_ITEM).selectExpr(TALLY).selectExpr("inline(tally)")
     assert rows_of(entries.groupBy("count").count()) == [(3, 2 * TALLY_SECONDS)]
 
 

@@ -79,7 +79,7 @@ def test_live_measures_update_open_windows_and_leave_closed_hours_alone(spark, i
 
     found = streams.live_measures_upsert_stream(spark, inbox.path, output)
     assert_same_rows(found, [row[:7] for row in brute_force.measure_rows(first + second)])
-    assert len([file for file in file_states(output) if "2025-03-12--22" in str(file)]) == 1
+    assert {file.parent.parent.name for file in file_states(output) if "2025-03-12--22" in str(file)} == {"version=0"}
 
 
 def test_the_cooldown_and_the_alert_numbers_survive_a_restart(spark, inbox, output):
