@@ -40,6 +40,9 @@ CLICK_RATE = Measure("ctr", "try_divide(clicks, displays)", ordered=False, click
 MEAN_GAP = Measure("avg_time_diff", "try_divide(last_click - first_click, clicks)", ordered=False, clicks_only=True)
 GAP_SPREAD = Measure("var_time_diff", f"if(clicks = 1, -1D, {gap_variance('clicks')})", ordered=True, clicks_only=True)
 
+# The mean gap where there is one to speak of: null for a single click, and for clicks all in one second.
+POSITIVE_GAP = f"nullif({MEAN_GAP.formula}, 0)"
+
 MEAN_DELAY = Measure("avg_click_delay", "try_divide(delay_sum, timed_clicks)", ordered=True, clicks_only=False)
 
 MEASURES = (CLICK_RATE, MEAN_GAP, GAP_SPREAD, MEAN_DELAY)

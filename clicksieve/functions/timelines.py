@@ -52,6 +52,7 @@ class _Digest(NamedTuple):
         bridged_clicks = f"double({self.trailing_clicks} + {later.early_clicks})"
         bridged_delays = f"{self.trailing_times} + {later.early_times} - {bridged_clicks} * {self.last_display}"
         still_early, still_trailing = f"{self.first_display} IS NULL", f"{later.first_display} IS NULL"
+        new_delays = f"if({still_early} OR {still_trailing}, 0D, {bridged_delays})"
         return _Digest(
             first_click=f"coalesce({self.first_click}, {later.first_click})",
             last_click=f"coalesce({later.last_click}, {self.last_click})",
@@ -62,9 +63,7 @@ class _Digest(NamedTuple):
             early_times=f"{self.early_times} + if({still_early}, {later.early_times}, 0D)",
             trailing_clicks=f"{later.trailing_clicks} + if({still_trailing}, {self.trailing_clicks}, 0L)",
             trailing_times=f"{later.trailing_times} + if({still_trailing}, {self.trailing_times}, 0D)",
-            inner_delays=(
-                f"{self.inner_delays} + ({later.inner_delays} + if({still_early} OR {still_trailing}, 0D, {bridged_delays}))"
-            ),
+            inner_delays=f"{self.inner_delays} + ({later.inner_delays} + {new_delays})",
         )
 
     def as_struct(self) -> str:
@@ -84,7 +83,8 @@ def digest_of_tally(tally: str, origin: str) -> str:
         trailing_clicks="entry.count",
         trailing_times=times,
     )
-    after_clicks, after_displays = (_Digest.held_in("so_far").followed_by(step).as_struct() for step in (clicks, displays))
+    so_far = _Digest.held_in("so_far")
+    after_clicks, after_displays = so_far.followed_by(clicks).as_struct(), so_far.followed_by(displays).as_struct()
     step = f"(so_far, entry) -> if((entry.item & 1) = 0, {after_clicks}, {after_displays})"
     return f"aggregate(sort_array({tally}), {_Digest().as_struct()}, {step})"
 

@@ -34,7 +34,8 @@ class BotModel:
         bots, people = examples.selectExpr("count_if(is_bot)", "count_if(NOT is_bot)").first()
         if not bots or not people:
             return cls(log((bots + 1) / (people + 2)), {})
-        labelled = examples.select(F.expr("double(is_bot) AS label"), array_to_vector(F.array(*BOT_FEATURES)).alias("features"))
+        vector = array_to_vector(F.array(*BOT_FEATURES))
+        labelled = examples.select(F.expr("double(is_bot) AS label"), vector.alias("features"))
         fitted = LogisticRegression(regParam=REGULARISATION).fit(labelled)
         weights = (round(float(weight), WEIGHT_DIGITS) for weight in fitted.coefficients.toArray())
         return cls(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(BOT_FEATURES, weights)))

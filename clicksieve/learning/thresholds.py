@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import CLICK_GAP, CTR, Windows
 from clicksieve.functions.events import EVENT_COUNTS
-from clicksieve.functions.measures import CLICK_RATE, MEAN_GAP
+from clicksieve.functions.measures import CLICK_RATE, POSITIVE_GAP
+from clicksieve.operators.frames import of_users
 from clicksieve.operators.skew import with_running
 from clicksieve.operators.summaries import plain_summaries
 from clicksieve.storage import materialize
@@ -19,6 +20,9 @@ from clicksieve.storage import materialize
 # A rate that equals the threshold on paper must not be removed because of rounding.
 ROUNDING_SLACK = 1e-12
 
+# Scores are ranked in parallel, in chunks of this many per unit of their asinh.
+SCORE_CHUNKS = 256
+
 _TRIMMING_STEP = pa.schema(
     {
         "round_no": pa.int32(),
@@ -44,22 +48,29 @@ def trim_click_rates(events: DataFrame, min_displays: int = 10, deviations: floa
         .groupBy(CLICK_RATE.column("rate"))
         .agg(F.expr("count(*) AS uids"))
     )
-    # Moments are taken around the least rate, which is never removed, so equal rates have no spread at all.
     (least,) = rates.agg(F.min("rate")).first()
-    excess, weight = F.col("rate") - (least or 0.0), F.col("uids")
+    if least is None:
+        return events.sparkSession.createDataFrame(_TRIMMING_STEP.empty_table())
+
+    # Moments are taken around the least rate, which is never removed, so equal rates have no spread at all.
+    excess, weight = F.col("rate") - least, F.col("uids")
     moments = F.sum(weight), F.sum(weight * excess) / F.sum(weight), F.sum(weight * excess * excess) / F.sum(weight)
 
-    steps, limit = [], inf
-    for number in count(1):
+    def describe(limit: float) -> tuple[int, float, float, float]:
         uids, first, second = rates.where(F.col("rate") <= limit).agg(*moments).first()
-        if steps:
-            steps[-1]["removed"] = steps[-1]["uids"] - uids
-        if not uids or (steps and not steps[-1]["removed"]):
-            return events.sparkSession.createDataFrame(pa.Table.from_pylist(steps, _TRIMMING_STEP))
         mean, deviation = least + first, sqrt(max(second - first * first, 0.0))
-        threshold = mean + deviations * deviation
-        steps.append({"round_no": number, "uids": uids, "mean_ctr": mean, "stddev_ctr": deviation, "threshold": threshold})
+        return uids, mean, deviation, mean + deviations * deviation
+
+    steps, limit, current = [], inf, describe(inf)
+    for number in count(1):
+        uids, _, _, threshold = current
         limit = min(limit, threshold * (1 + ROUNDING_SLACK))
+        remaining = describe(limit)
+        removed = uids - remaining[0]
+        steps.append((number, *current, removed))
+        if not removed:
+            return events.sparkSession.createDataFrame(pa.table(list(zip(*steps)), schema=_TRIMMING_STEP))
+        current = remaining
 
 
 def best_thresholds(events: DataFrame, verdicts: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -67,25 +78,27 @@ def best_thresholds(events: DataFrame, verdicts: DataFrame, windows: Windows = W
 
     A user's score is their most extreme window. Every distinct score is tried, by running totals along them.
     """
-    scores = (
-        plain_summaries(events, windows)
+    scores = materialize(
+        plain_summaries(of_users(events, verdicts), windows)
         .groupBy("uid")
-        .agg(F.expr(f"max({CLICK_RATE.formula}) AS {CTR}"), F.expr(f"min(nullif({MEAN_GAP.formula}, 0)) AS {CLICK_GAP}"))
+        .agg(F.expr(f"max({CLICK_RATE.formula}) AS {CTR}"), F.expr(f"min({POSITIVE_GAP}) AS {CLICK_GAP}"))
         .join(verdicts, "uid")
         .unpivot("is_bot", [CTR, CLICK_GAP], "kind", "threshold")
-    )
-    # ``leniency`` orders the scores from the first to be flagged to the last; missing ones come at the very end.
-    leniency = f"if(kind = '{CTR}', -threshold, threshold)"
-    candidates = materialize(
-        scores.groupBy("kind", "threshold")
+        .groupBy("kind", "threshold")
         .agg(F.expr("count(*) AS uids"), F.expr("count_if(is_bot) AS bots"))
-        .selectExpr("*", f"{leniency} AS leniency", f"nvl(floor(asinh({leniency}) * 256), double('inf')) AS chunk")
+    )
+    (all_bots,) = scores.where(F.col("kind") == CTR).selectExpr("nvl(sum(bots), 0)").first()
+
+    # ``leniency`` orders the scores from the first to be flagged to the last.
+    candidates = (
+        scores.where("threshold IS NOT NULL")
+        .selectExpr("*", f"if(kind = '{CTR}', -threshold, threshold) AS leniency")
+        .selectExpr("*", f"floor(asinh(leniency) * {SCORE_CHUNKS}) AS chunk")
     )
     return (
         with_running(candidates, "sum", ["uids", "bots"], order="leniency", chunk="chunk", keys=["kind"])
-        .where("threshold IS NOT NULL")
         .selectExpr("*", "nvl(uids_before, 0) + uids AS flagged", "nvl(bots_before, 0) + bots AS caught")
         .groupBy("kind")
-        .agg(F.expr("max(struct(2 * caught / (flagged + bots_overall) AS f1, -flagged AS fewest, threshold)) AS best"))
+        .agg(F.expr(f"max(struct(2 * caught / (flagged + {all_bots}) AS f1, -flagged AS fewest, threshold)) AS best"))
         .selectExpr("kind", "best.threshold", "best.f1", "-best.fewest AS flagged")
     )

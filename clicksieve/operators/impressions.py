@@ -1,6 +1,7 @@
 """Rules that relate a click to the displays of the same impression.
 
-A bot may replay one impression without end, so events are first reduced to one row per impression and second.
+A bot may replay a single impression without end. Clicks are therefore reduced to one row per impression and
+second, and no task has to take all seconds of an impression.
 """
 
 from __future__ import annotations
@@ -10,19 +11,31 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
 from clicksieve.functions.events import IS_CLICK
+from clicksieve.functions.times import DAY, floor_to
+from clicksieve.operators.skew import join_lookup, with_running
 from clicksieve.operators.sliding import Blocks, pane_start
 from clicksieve.operators.summaries import BY_USER, DISPLAY_SECOND, count_per_second
-from clicksieve.schemas import WINDOW_FIELDS
+from clicksieve.schemas import USER_WINDOW_FIELDS
+from clicksieve.storage import materialize
 
-BY_IMPRESSION = ("uid", "impression_id")
+BY_IMPRESSION = ["uid", "impression_id"]
 
 
 def impression_delays(events: DataFrame) -> DataFrame:
-    """``clicks`` per impression and ``second``, with their ``delay`` since its latest display up to then."""
-    seconds = count_per_second(events.where("impression_id IS NOT NULL"), BY_IMPRESSION)
-    shown = f"max({DISPLAY_SECOND}) OVER (PARTITION BY uid, impression_id ORDER BY second ROWS UNBOUNDED PRECEDING)"
-    timed = seconds.selectExpr(*BY_IMPRESSION, "second", "clicks", f"second - {shown} AS delay")
-    return timed.where("clicks > 0 AND delay IS NOT NULL")
+    """``clicks`` per impression and ``second``, with their ``delay`` since its latest display up to then.
+
+    Most impressions are never clicked, and drop out before anything is put in order.
+    """
+    known = events.where("impression_id IS NOT NULL")
+    clicks, displays = known.where(IS_CLICK), known.where(f"NOT {IS_CLICK}")
+    answered = join_lookup(displays, clicks.select(*BY_IMPRESSION).distinct(), BY_IMPRESSION, "left_semi")
+    seconds = materialize(count_per_second(clicks.unionByName(answered), BY_IMPRESSION))
+    marked = seconds.selectExpr("*", f"{DISPLAY_SECOND} AS shown", f"{floor_to('second', DAY)} AS day")
+    return (
+        with_running(marked, "max", ["shown"], order="second", chunk="day", keys=BY_IMPRESSION)
+        .selectExpr(*BY_IMPRESSION, "second", "clicks", "second - coalesce(shown, shown_before) AS delay")
+        .where("clicks > 0 AND delay IS NOT NULL")
+    )
 
 
 def quick_responses(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -30,22 +43,18 @@ def quick_responses(events: DataFrame, settings: Settings = Settings()) -> DataF
     panes = (
         impression_delays(events)
         .groupBy("uid", F.expr(f"{pane_start('second', settings.windows)} AS second"))
-        .agg(F.expr("sum(clicks) AS matched_clicks"), F.expr("sum(clicks * double(delay)) AS delay_sum"))
+        .agg(F.expr("sum(clicks) AS clicks"), F.expr("sum(clicks * double(delay)) AS delay_sum"))
     )
     blocks = Blocks(BY_USER, settings.windows)
-    sums = blocks.aggregate(blocks.gather(panes), ["sum(matched_clicks) AS matched_clicks", "sum(delay_sum) AS delay_sum"])
-    means = sums.selectExpr("uid", *WINDOW_FIELDS, "matched_clicks", "delay_sum / matched_clicks AS value")
+    sums = blocks.aggregate(blocks.gather(panes), ["sum(clicks) AS clicks", "sum(delay_sum) AS delay_sum"])
+    means = sums.selectExpr(*USER_WINDOW_FIELDS, "clicks AS matched_clicks", "delay_sum / clicks AS value")
     return means.where(F.col("value") < settings.thresholds.delay_below)
 
 
 def unshown_clicks(events: DataFrame) -> DataFrame:
     """The uids that click on ads which were never shown to them, or not yet, with counts of each case."""
-    first_displays = (
-        events.where(f"NOT {IS_CLICK} AND impression_id IS NOT NULL")
-        .groupBy(*BY_IMPRESSION)
-        .agg(F.expr("min(event_second) AS first_display"))
-    )
-    clicks = count_per_second(events.where(IS_CLICK), BY_IMPRESSION)
+    displays = events.where(f"NOT {IS_CLICK}")
+    first_displays = displays.groupBy(*BY_IMPRESSION).agg(F.expr("min(event_second) AS first_display"))
     cases = {
         "clicks": "true",
         "no_impression": "impression_id IS NULL",
@@ -53,7 +62,7 @@ def unshown_clicks(events: DataFrame) -> DataFrame:
         "before_display": "second < first_display",
     }
     return (
-        clicks.join(first_displays, list(BY_IMPRESSION), "left")
+        join_lookup(count_per_second(events.where(IS_CLICK), BY_IMPRESSION), first_displays, BY_IMPRESSION, "left")
         .groupBy("uid")
         .agg(*(F.expr(f"sum(if({case}, clicks, 0)) AS {name}") for name, case in cases.items()))
         .where("never_shown > 0 OR before_display > 0")

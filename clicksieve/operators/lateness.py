@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from clicksieve.config import Settings, Windows
 from clicksieve.functions.events import EVENT_COUNTS, MERGED_COUNTS
 from clicksieve.functions.times import DAY, HOUR, MINUTE, RECEIVED_SECOND, floor_to
+from clicksieve.operators.frames import total_rows
 from clicksieve.operators.skew import with_running
-from clicksieve.operators.sliding import Blocks, pane_start
+from clicksieve.operators.sliding import Blocks, last_closed_start, pane_start
 from clicksieve.operators.summaries import BY_USER
+from clicksieve.schemas import USER_WINDOW_FIELDS
 from clicksieve.storage import materialize
 
 CANDIDATE_BOUNDS = (0, 5, 30, 300, 1800, 7200)
@@ -33,7 +35,7 @@ def with_newest_before(events: DataFrame) -> DataFrame:
     arrivals = events.selectExpr("*", f"{floor_to(RECEIVED_SECOND, TICK_SECONDS)} AS tick")
     on_step = F.expr("tick = step_tick AND received_at >= since AND (until IS NULL OR received_at < until)")
     return arrivals.join(materialize(_staircase(arrivals)), on_step).selectExpr(
-        *events.columns, "if(received_at = since, below, height) AS newest_before"
+        *events.columns, "bigint(if(received_at = since, below, height)) AS newest_before"
     )
 
 
@@ -49,56 +51,56 @@ def _staircase(arrivals: DataFrame) -> DataFrame:
         F.expr("min(since) AS since"),
         F.expr("if(every(event_second_before IS NOT NULL), min(event_second_before), NULL) AS below"),
     )
-    return steps.selectExpr(
-        "tick AS step_tick", "since", "lead(since) OVER (PARTITION BY hour, tick ORDER BY since) AS until", "below", "height"
-    )
+    until = "lead(since) OVER (PARTITION BY hour, tick ORDER BY since)"
+    return steps.selectExpr("tick AS step_tick", "since", f"{until} AS until", "below", "height")
+
+
+def _last_missed(watermark: str, windows: Windows) -> str:
+    """The start of the latest window that ended before the event, or had closed when it arrived."""
+    closed = last_closed_start(f"greatest({watermark}, event_second)", windows)
+    return f"least({closed}, {floor_to('event_second', windows.slide)})"
 
 
-def windows_lost(watermark: str, windows: Windows) -> str:
+def _windows_lost(watermark: str, windows: Windows) -> str:
     """How many windows of ``event_second`` end at or before ``watermark``; none if that is null."""
-    last_closed_start = f"least(greatest({watermark}, event_second) - {windows.size}, event_second)"
-    start_before_first = f"event_second - {windows.size}"
-    return f"(({floor_to(last_closed_start, windows.slide)} - {floor_to(start_before_first, windows.slide)}) div {windows.slide})"
+    return f"(({_last_missed(watermark, windows)} - {last_closed_start('event_second', windows)}) div {windows.slide})"
 
 
 def late_events(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The events that arrived behind their watermark, with how far behind and how many windows they missed."""
+    watermark = f"newest_before - {settings.lateness}"
     return (
         with_newest_before(events)
-        .selectExpr("uid", "event_type", "event_second", "received_at", f"newest_before - {settings.lateness} AS watermark")
+        .selectExpr("uid", "event_type", "event_second", "received_at", f"{watermark} AS watermark")
         .where("event_second < watermark")
         .selectExpr(
             "*",
             "watermark - event_second AS seconds_late",
-            f"int({windows_lost('watermark', settings.windows)}) AS windows_lost",
+            f"int({_windows_lost('watermark', settings.windows)}) AS windows_lost",
         )
     )
 
 
-def losses_by_bound(events: DataFrame, bounds: Sequence[int] = CANDIDATE_BOUNDS, windows: Windows = Windows()) -> DataFrame:
+def losses_by_bound(
+    events: DataFrame, bounds: Sequence[int] = CANDIDATE_BOUNDS, windows: Windows = Windows()
+) -> DataFrame:
     """For each lateness bound: the events that lose some window, those that lose all, and the windows lost."""
     last_end = f"{floor_to('event_second', windows.slide)} + {windows.size}"
 
-    def outcome(bound: int) -> str:
-        lost = windows_lost(f"newest_before - {bound}", windows)
-        return f"""struct({bound} AS bound_seconds, count(*) AS events, count_if({lost} > 0) AS events_hit,
-                          count_if(newest_before - {bound} >= {last_end}) AS events_lost,
-                          nvl(sum({lost}), 0) AS windows_lost)"""
+    def losses(bound: int) -> str:
+        lost = _windows_lost(f"newest_before - {bound}", windows)
+        return f"""{bound} AS bound_seconds, count(*) AS events, count_if({lost} > 0) AS events_hit,
+            count_if(newest_before - {bound} >= {last_end}) AS events_lost, nvl(sum({lost}), 0) AS windows_lost"""
 
-    outcomes = with_newest_before(events).selectExpr(f"array({', '.join(map(outcome, bounds))}) AS outcomes")
-    return outcomes.selectExpr("inline(outcomes)")
+    return total_rows(with_newest_before(events), map(losses, bounds))
 
 
 def ctr_live_and_full(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The click-through anomalies of a run that drops late events beside those of the complete data."""
     windows, limit = settings.windows, settings.thresholds.ctr_above
-    lost = windows_lost(f"newest_before - {settings.lateness}", windows)
-    last_missed = f"{floor_to(f'event_second - {windows.size}', windows.slide)} + {lost} * {windows.slide}"
-    panes = (
-        with_newest_before(events)
-        .groupBy("uid", F.expr(f"{pane_start('event_second', windows)} AS second"), F.expr(f"{last_missed} AS last_missed"))
-        .agg(*map(F.expr, EVENT_COUNTS))
-    )
+    pane = F.expr(f"{pane_start('event_second', windows)} AS second")
+    last_missed = F.expr(f"{_last_missed(f'newest_before - {settings.lateness}', windows)} AS last_missed")
+    panes = with_newest_before(events).groupBy("uid", pane, last_missed).agg(*map(F.expr, EVENT_COUNTS))
     in_time = "FILTER (WHERE window_start > last_missed)"
     blocks = Blocks(BY_USER, windows)
     rates = blocks.aggregate(
@@ -112,12 +114,11 @@ def ctr_live_and_full(events: DataFrame, settings: Settings = Settings()) -> Dat
     )
     live, full = F.col("live_value") > limit, F.col("full_value") > limit
     outcome = F.when(live & full, "both").when(full, "missed").otherwise("false_alarm")
-    return rates.where(live | full).withColumn("outcome", outcome)
+    return rates.where(live | full).select(*USER_WINDOW_FIELDS, "live_value", "full_value", outcome.alias("outcome"))
 
 
 def watermark_by_minute(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per minute of arrival: the watermark at its end, how far that lags, and the newest closed window's end."""
-    size, slide = settings.windows.size, settings.windows.slide
     minutes = (
         events.groupBy(F.expr(f"{floor_to(RECEIVED_SECOND, MINUTE)} AS minute_start"))
         .agg(F.expr("count(*) AS events"), F.expr("max(event_second) AS newest"))
@@ -129,6 +130,6 @@ def watermark_by_minute(events: DataFrame, settings: Settings = Settings()) -> D
         .selectExpr(
             "*",
             f"minute_start + {MINUTE} - watermark AS lag_seconds",
-            f"{floor_to(f'watermark - {size}', slide)} + {size} AS closed_until",
+            f"{last_closed_start('watermark', settings.windows)} + {settings.windows.size} AS closed_until",
         )
     )

@@ -50,10 +50,9 @@ def components(edges: DataFrame) -> DataFrame:
     renamings = []
     for seed in count():
         neighbours = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        ranked = {end: f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)" for end in "ab"}
-        renaming = materialize(
-            neighbours.groupBy(F.expr("a AS node")).agg(F.expr(f"min(least({ranked['a']}, {ranked['b']})).name AS label"))
-        )
+        ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)" for end in "ab")
+        label = F.expr(f"min(least({ranked})).name AS label")
+        renaming = materialize(neighbours.groupBy(F.expr("a AS node")).agg(label))
         renamings.append(renaming)
         for end, other in ("ab", "ba"):
             edges = edges.join(renaming.toDF(end, "label"), end).selectExpr(other, f"label AS {end}")
@@ -63,7 +62,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
-        labels = renaming.join(labels.toDF("label", "final"), "label", "left").selectExpr("node", "nvl(final, label) AS label")
+        followed = renaming.join(labels.toDF("label", "final"), "label", "left")
+        labels = followed.selectExpr("node", "nvl(final, label) AS label")
     return labels
 
 

@@ -11,8 +11,11 @@ from clicksieve.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 4096
 
-# How two partial totals, either of which may be null, make one.
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+# How the total of earlier chunks and the total inside a chunk, either of which may be null, make one.
+_COMBINE = {
+    "sum": "coalesce({column}_carried + {column}_inside, {column}_carried, {column}_inside)",
+    "max": "greatest({column}_carried, {column}_inside)",
+}
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,27 +48,21 @@ def with_running(
 ) -> DataFrame:
     """Running ``sum`` or ``max`` along an order that is too long for one task.
 
-    Adds ``<column>_before`` over the key's earlier rows (null for the first) and ``<column>_overall``.
-    ``order`` has no ties within a key. The column ``chunk`` rises with it in a bounded number of steps: chunks
-    are scanned in parallel, and only one total per chunk passes through a single task. ``rows`` is read twice.
+    Adds ``<column>_before`` over the key's earlier rows; null for the first. ``order`` has no ties within a key,
+    and the column ``chunk`` rises with it in a bounded number of steps. Chunks are scanned in parallel, and only
+    one total per chunk passes through a single task. ``rows`` is read twice.
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     per_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    per_chunk = f"PARTITION BY {', '.join([*keys, chunk])}"
-
-    totals = rows.groupBy(*keys, chunk).agg(*(F.expr(f"{merge}({column}) AS {column}") for column in columns))
-    carried = totals.selectExpr(
-        *keys,
-        chunk,
-        *(f"{merge}({column}) OVER ({per_key} ORDER BY {chunk} {earlier}) AS {column}_carried" for column in columns),
-        *(f"{merge}({column}) OVER ({per_key}) AS {column}_overall" for column in columns),
-    )
-    scanned = rows.selectExpr(
-        "*",
-        *(f"{merge}({column}) OVER ({per_chunk} ORDER BY {order} {earlier}) AS {column}_inside" for column in columns),
-    )
-    return scanned.join(carried, [*keys, chunk]).selectExpr(
-        *rows.columns,
-        *(f"{_COMBINE[merge].format(f'{column}_carried', f'{column}_inside')} AS {column}_before" for column in columns),
-        *(f"{column}_overall" for column in columns),
+    earlier_chunks = f"OVER ({per_key} ORDER BY {chunk} {earlier})"
+    earlier_in_chunk = f"OVER (PARTITION BY {', '.join([*keys, chunk])} ORDER BY {order} {earlier})"
+
+    carried = (
+        rows.groupBy(*keys, chunk)
+        .agg(*(F.expr(f"{merge}({column}) AS {column}") for column in columns))
+        .selectExpr(*keys, chunk, *(f"{merge}({column}) {earlier_chunks} AS {column}_carried" for column in columns))
+        .dropna("all", subset=[f"{column}_carried" for column in columns])
     )
+    scanned = rows.selectExpr("*", *(f"{merge}({column}) {earlier_in_chunk} AS {column}_inside" for column in columns))
+    before = (f"{_COMBINE[merge].format(column=column)} AS {column}_before" for column in columns)
+    return scanned.join(carried, [*keys, chunk], "left").selectExpr(*rows.columns, *before)

@@ -49,10 +49,7 @@ def in_windows(rows: DataFrame, windows: Windows) -> DataFrame:
 
 
 class Blocks:
-    """The block layout for some keys and one or more shapes of window.
-
-    With several shapes, results carry ``size`` and ``slide`` to tell them apart.
-    """
+    """The block layout for some keys and one or more shapes of window, told apart by ``size`` and ``slide``."""
 
     def __init__(self, keys: Sequence[str], *shapes: Windows):
         self._keys = [*keys, "block"]
@@ -94,7 +91,7 @@ class Blocks:
             .agg(*map(F.expr, per_pane))
         )
         windows = self._explode(panes).groupBy(*self._keys, *shape, *WINDOW_FIELDS)
-        return windows.agg(*map(F.expr, per_window or per_pane)).drop("block", *(shape if len(self._shapes) == 1 else []))
+        return windows.agg(*map(F.expr, per_window or per_pane)).drop("block")
 
     def _with_window_range(self, gathered: DataFrame) -> DataFrame:
         """Add the first and last start among the block's own windows that hold the row."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import CLICK_DELAY, CLICK_GAP, CTR, Windows
 from clicksieve.functions.events import EVENT_COUNTS, IS_CLICK, MERGED_COUNTS
-from clicksieve.functions.measures import CLICK_RATE, MEAN_DELAY, MEAN_GAP
+from clicksieve.functions.measures import CLICK_RATE, MEAN_DELAY, POSITIVE_GAP
 from clicksieve.functions.times import HOUR, floor_to, utc_date
+from clicksieve.operators.frames import total_rows
 from clicksieve.operators.sliding import in_windows, pane_start
 from clicksieve.operators.summaries import ordered_summaries
 
@@ -49,19 +50,19 @@ def hourly_click_rates(events: DataFrame) -> DataFrame:
     )
 
 
-def measure_percentiles(events: DataFrame, windows: Windows = Windows(), percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def measure_percentiles(
+    events: DataFrame, windows: Windows = Windows(), percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Approximate percentiles of click rate, positive mean gap and mean delay over all uids and windows."""
-    formulas = {CTR: CLICK_RATE.formula, CLICK_GAP: f"nullif({MEAN_GAP.formula}, 0)", CLICK_DELAY: MEAN_DELAY.formula}
+    formulas = {CTR: CLICK_RATE.formula, CLICK_GAP: POSITIVE_GAP, CLICK_DELAY: MEAN_DELAY.formula}
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketches = ", ".join(
-        f"""struct('{kind}' AS kind, count({formula}) AS n,
-                   percentile_approx({formula}, array({shares}), {QUANTILE_ACCURACY}) AS quantiles)"""
+    sketches = (
+        f"""'{kind}' AS kind, count({formula}) AS n,
+            percentile_approx({formula}, array({shares}), {QUANTILE_ACCURACY}) AS quantiles"""
         for kind, formula in formulas.items()
     )
     return (
-        ordered_summaries(events, windows)
-        .selectExpr(f"array({sketches}) AS kinds")
-        .selectExpr("inline(kinds)")
+        total_rows(ordered_summaries(events, windows), sketches)
         .selectExpr("kind", "n", "posexplode(quantiles) AS (position, value)")
         .selectExpr("kind", f"array({', '.join(map(str, percentiles))})[position] AS pct", "n", "value")
     )

@@ -5,19 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULT_KINDS, Settings, Windows
 from clicksieve.functions.rules import RULES
 from clicksieve.operators.anomalies import rule_flags
+from clicksieve.operators.frames import no_rows, of_users, total_rows
 from clicksieve.operators.summaries import ordered_summaries, plain_summaries
 
 CTR_PERCENTS = tuple(range(5, 101, 5))
 
-# This many window shapes share one pass over the events.
-SHAPES_PER_PASS = 16
+# This many pairs of a setting and a rule share one pass over the events.
+TRIALS_PER_PASS = 64
+
+_TRIAL_RESULT = "setting_id bigint, kind string, anomalies bigint, uids bigint"
 
 _REJECTION = """
     CASE WHEN window_seconds IS NULL OR slide_seconds IS NULL THEN 'window or slide is missing'
@@ -26,39 +30,53 @@ _REJECTION = """
     END"""
 
 
+class _Trial(NamedTuple):
+    windows: Windows
+    setting_id: int
+    kind: str
+    threshold: float
+
+
 def rejected_candidates(candidates: DataFrame) -> DataFrame:
     """The candidate settings that cannot be run, each with the ``reason``."""
     return candidates.selectExpr("*", f"{_REJECTION} AS reason").where("reason IS NOT NULL")
 
 
-def sweep(events: DataFrame, candidates: DataFrame) -> DataFrame:
+def sweep(events: DataFrame, candidates: DataFrame, trials_per_pass: int = TRIALS_PER_PASS) -> DataFrame:
     """``anomalies`` and distinct ``uids`` for every usable candidate setting and each rule it switches on.
 
-    Settings with the same windows share their summaries, and all shapes of window share the shuffles.
+    The settings are configuration and become constants of the plan, so no event is repeated per setting.
     """
-    usable = candidates.where(f"{_REJECTION} IS NULL").withColumnsRenamed({"window_seconds": "size", "slide_seconds": "slide"})
-    rules = [RULES[kind] for kind in DEFAULT_KINDS]
-    shapes = sorted(Windows(*row) for row in usable.select("size", "slide").distinct().collect())
+    thresholds = ", ".join(f"'{kind}', {RULES[kind].threshold}" for kind in DEFAULT_KINDS)
+    trials = (
+        candidates.where(f"{_REJECTION} IS NULL")
+        .selectExpr("*", f"stack({len(DEFAULT_KINDS)}, {thresholds}) AS (kind, threshold)")
+        .where("threshold IS NOT NULL")
+        .selectExpr("struct(window_seconds, slide_seconds)", "setting_id", "kind", "threshold")
+    )
+    by_shape = sorted(_Trial(Windows(*shape), *rest) for shape, *rest in trials.collect())
+    passes = (_run_trials(events, some) for some in batched(by_shape, trials_per_pass))
+    return reduce(DataFrame.unionByName, passes, no_rows(events.sparkSession, _TRIAL_RESULT))
 
-    def summaries(some: Sequence[Windows]) -> DataFrame:
-        found = ordered_summaries(events, *some)
-        return found if len(some) > 1 else found.selectExpr("*", f"{some[0].size}L AS size", f"{some[0].slide}L AS slide")
 
-    windows = reduce(DataFrame.unionByName, map(summaries, batched(shapes or [Windows()], SHAPES_PER_PASS)))
-    totals = (
-        windows.join(usable, ["size", "slide"])
-        .groupBy("setting_id", "uid")
-        .agg(*(F.count_if(rule.fires_at(F.col(rule.threshold))).alias(rule.kind) for rule in rules))
-        .groupBy("setting_id")
-        .agg(*(F.expr(f"struct(sum({kind}) AS anomalies, count_if({kind} > 0) AS uids) AS {kind}") for kind in DEFAULT_KINDS))
+def _run_trials(events: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
+    """One pass over the events: trials with the same windows share their summaries, and all share the shuffles."""
+
+    def flags(trial: _Trial) -> Column:
+        own_windows = F.expr(f"size = {trial.windows.size} AND slide = {trial.windows.slide}")
+        return own_windows & RULES[trial.kind].fires_at(trial.threshold)
+
+    per_user = (
+        ordered_summaries(events, *sorted({trial.windows for trial in trials}))
+        .groupBy("uid")
+        .agg(*(F.count_if(flags(trial)).alias(f"flagged_{number}") for number, trial in enumerate(trials)))
     )
-    per_rule = ", ".join(f"'{rule.kind}', {rule.threshold}, {rule.kind}" for rule in rules)
-    return (
-        usable.join(totals, "setting_id", "left")
-        .selectExpr("setting_id", f"stack({len(rules)}, {per_rule}) AS (kind, threshold, flagged)")
-        .where("threshold IS NOT NULL")
-        .selectExpr("setting_id", "kind", "nvl(flagged.anomalies, 0) AS anomalies", "nvl(flagged.uids, 0) AS uids")
+    totals = (
+        f"""{trial.setting_id}L AS setting_id, '{trial.kind}' AS kind,
+            nvl(sum(flagged_{number}), 0) AS anomalies, count_if(flagged_{number} > 0) AS uids"""
+        for number, trial in enumerate(trials)
     )
+    return total_rows(per_user, totals)
 
 
 def ctr_curve(events: DataFrame, windows: Windows = Windows(), percents: Sequence[int] = CTR_PERCENTS) -> DataFrame:
@@ -72,37 +90,31 @@ def ctr_curve(events: DataFrame, windows: Windows = Windows(), percents: Sequenc
             *(F.expr(f"count_if(100 * clicks > {percent} * displays) AS above_{percent}") for percent in percents),
         )
     )
-    points = ", ".join(
-        f"""struct({percent} AS threshold_percent, nvl(sum(above_{percent}), 0) AS flagged_windows,
-                   count_if(above_{percent} > 0) AS flagged_uids,
-                   try_divide(sum(above_{percent}), sum(windows)) AS flagged_share)"""
+    points = (
+        f"""{percent} AS threshold_percent, nvl(sum(above_{percent}), 0) AS flagged_windows,
+            count_if(above_{percent} > 0) AS flagged_uids,
+            try_divide(sum(above_{percent}), sum(windows)) AS flagged_share"""
         for percent in percents
     )
-    return per_user.selectExpr(f"array({points}) AS points").selectExpr("inline(points)")
+    return total_rows(per_user, points)
 
 
 def evaluate_rules(events: DataFrame, verdicts: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For each rule, and for ``any`` of them: the bots and people that it flags and passes."""
     flagged = (
-        rule_flags(events, settings)
+        rule_flags(of_users(events, verdicts), settings)
         .groupBy("uid")
         .agg(*(F.expr(f"any({kind}) AS {kind}") for kind in settings.kinds))
     )
     tests = {kind: kind for kind in settings.kinds} | {"any": f"({' OR '.join(settings.kinds)})"}
-    tallies = ", ".join(
-        f"""struct('{kind}' AS kind,
-                   count_if(is_bot AND {test}) AS bots_flagged, count_if(is_bot AND NOT {test}) AS bots_missed,
-                   count_if(NOT is_bot AND {test}) AS people_flagged,
-                   count_if(NOT is_bot AND NOT {test}) AS people_passed)"""
+    tallies = (
+        f"""'{kind}' AS kind,
+            count_if(is_bot AND {test}) AS bots_flagged, count_if(is_bot AND NOT {test}) AS bots_missed,
+            count_if(NOT is_bot AND {test}) AS people_flagged, count_if(NOT is_bot AND NOT {test}) AS people_passed"""
         for kind, test in tests.items()
     )
-    return (
-        flagged.join(verdicts, "uid")
-        .selectExpr(f"array({tallies}) AS tallies")
-        .selectExpr("inline(tallies)")
-        .selectExpr(
-            "*",
-            "try_divide(bots_flagged, bots_flagged + bots_missed) AS bot_recall",
-            "try_divide(bots_flagged, bots_flagged + people_flagged) AS bot_precision",
-        )
+    return total_rows(flagged.join(verdicts, "uid"), tallies).selectExpr(
+        "*",
+        "try_divide(bots_flagged, bots_flagged + bots_missed) AS bot_recall",
+        "try_divide(bots_flagged, bots_flagged + people_flagged) AS bot_precision",
     )

@@ -16,8 +16,18 @@ from clicksieve.sources.tables import ARCHIVE, read_archive, read_events, table_
 from clicksieve.sources.topics import read_messages
 from clicksieve.storage import materialize, new_folder
 
-EVENT_TABLE = Layout(f"{schemas.ARCHIVED_EVENT}, origin string", schemas.EVENT_FIELDS, "event_date", utc_date("event_second"))
-CTR_ANOMALY_TABLE = Layout(schemas.WINDOW_VALUE, ("uid", "window_start"), "date", utc_date("window_end"))
+EVENT_TABLE = Layout(
+    schema=f"{schemas.ARCHIVED_EVENT}, origin string",
+    keys=schemas.EVENT_FIELDS,
+    partition_name="event_date",
+    partition_value=utc_date("event_second"),
+)
+CTR_ANOMALY_TABLE = Layout(
+    schema=schemas.WINDOW_VALUE,
+    keys=("uid", "window_start"),
+    partition_name="date",
+    partition_value=utc_date("window_end"),
+)
 
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,11 @@ def archive_anomalies(spark: SparkSession, data_dir: str, settings: Settings = S
 
 
 def anomaly_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings(), variance: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = Settings(),
+    variance: bool = True,
 ) -> DataFrame:
     """Store the archive's anomalies by kind and hour. Another run replaces the partitions that it fills."""
     anomalies = archive_anomalies(spark, data_dir, settings.with_variance() if variance else settings)
@@ -49,7 +53,9 @@ def anomaly_text_export(
     return as_lines(anomalies).select(*FOLDER_FIELDS, "line")
 
 
-def replay_dumps(spark: SparkSession, folders: Sequence[str], rejects: str, settings: Settings = Settings()) -> DataFrame:
+def replay_dumps(
+    spark: SparkSession, folders: Sequence[str], rejects: str, settings: Settings = Settings()
+) -> DataFrame:
     """The anomalies in folders of JSON lines. Lines that cannot be decoded go to the new folder ``rejects``."""
     messages = read_dumps(spark, folders)
     invalid_messages(messages).write.parquet(rejects)

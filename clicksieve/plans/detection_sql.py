@@ -7,7 +7,8 @@ ANOMALY_BACKFILL = f"""
     SELECT *, {sql.bucket_of("window_end")} AS bucket FROM ({sql.anomalies(ARCHIVE_WINDOWS, *sql.RULES)})"""
 
 _SHORTEST_SCIENTIFIC = """
-    list_filter([printf('%.' || digits || 'E', value) FOR digits IN range(1, 17)], lambda text: text::DOUBLE = value)[1]"""
+    list_filter([printf('%.' || digits || 'E', value) FOR digits IN range(1, 17)],
+                lambda text: text::DOUBLE = value)[1]"""
 ANOMALY_TEXT_EXPORT = f"""
     SELECT kind, {sql.bucket_of("window_end")} AS bucket,
            '(' || uid || ',' ||
@@ -16,7 +17,8 @@ ANOMALY_TEXT_EXPORT = f"""
            END || ')' AS line
     FROM ({ARCHIVE_ANOMALIES})"""
 
-DEDUPLICATED_ANOMALIES = sql.anomalies(sql.windowed(f"SELECT DISTINCT * EXCLUDE (received_at) FROM ({ARCHIVED_EVENTS})"))
+_DISTINCT_EVENTS = f"SELECT DISTINCT * EXCLUDE (received_at) FROM ({ARCHIVED_EVENTS})"
+DEDUPLICATED_ANOMALIES = sql.anomalies(sql.windowed(_DISTINCT_EVENTS))
 
 _ADDRESS_WINDOWS = sql.windowed(f"{sql.ARCHIVE} WHERE ip IS NOT NULL AND event_second IS NOT NULL")
 IP_ANOMALIES = f"""

@@ -44,7 +44,9 @@ def window_click_gap_variance(spark: SparkSession, data_dir: str, windows: Windo
     return one_measure(GAP_SPREAD, read_events(spark, data_dir), windows)
 
 
-def window_measures(spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = Windows()) -> DataFrame:
+def window_measures(
+    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = Windows()
+) -> DataFrame:
     """Store all four measures per user and window, partitioned by the date on which the window ends."""
     measures = all_measures(read_events(spark, data_dir), windows)
     return _store_by_date(measures, output or new_folder(spark, "measures"), "window_end")

@@ -34,7 +34,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     """Store every message that cannot be decoded, for repair and replay, and list them with their reasons."""
     output = output or new_folder(spark, "quarantine")
     quarantine(invalid_messages(read_messages(spark, data_dir)), output)
-    return read_quarantine(spark, output).selectExpr(*POSITION_FIELDS, "reason", "bigint(length(payload)) AS payload_bytes")
+    stored = read_quarantine(spark, output)
+    return stored.selectExpr(*POSITION_FIELDS, "reason", "bigint(length(payload)) AS payload_bytes")
 
 
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def topic_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         decode(read_messages(spark, data_dir))
         .groupBy("topic", "event_type")
         .agg(F.expr("count(*) AS messages"), F.expr("count(DISTINCT uid) AS uids"))
-        .selectExpr("*", f"if({IS_CLICK}, 'click', 'display') AS counts_as", f"{IS_CLICK} != (topic = 'clicks') AS misrouted")
+        .selectExpr("*", f"if({IS_CLICK}, 'click', 'display') AS counts_as")
+        .selectExpr("*", f"{IS_CLICK} != (topic = 'clicks') AS misrouted")
     )
 
 
@@ -69,7 +71,8 @@ def resume_from_committed_offsets(
     runs = StoragePath(spark, output or new_folder(spark, "consumer"))
     earlier = runs.names()
     recorded = read_table(spark, schemas.OFFSET_COMMIT, *(runs / name / "commits" for name in earlier))
-    positions = materialize(offsets.committed_positions(read_offset_commits(spark, data_dir).unionByName(recorded), group))
+    commits = read_offset_commits(spark, data_dir).unionByName(recorded)
+    positions = materialize(offsets.committed_positions(commits, group))
 
     unread = offsets.unread_messages(read_messages(spark, data_dir), positions)
     run = runs / f"run={max((int(name.removeprefix('run=')) for name in earlier), default=0) + 1}"

@@ -20,7 +20,9 @@ def anomaly_kind_overlap(spark: SparkSession, data_dir: str, settings: Settings
     return reports.kind_overlap(rule_flags(read_events(spark, data_dir), settings), settings.kinds)
 
 
-def daily_top_suspects(spark: SparkSession, data_dir: str, settings: Settings = Settings(), places: int = 20) -> DataFrame:
+def daily_top_suspects(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), places: int = 20
+) -> DataFrame:
     """The daily queue for manual checks: the users with the most anomalies."""
     return reports.top_suspects(detect(read_events(spark, data_dir), settings), places)
 

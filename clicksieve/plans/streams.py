@@ -110,7 +110,9 @@ def ingest_events_stream(spark: SparkSession, data_dir: str, output: str | None
     return read_ingested(spark, output).groupBy("event_date", "event_type").agg(*map(F.expr, figures))
 
 
-def dedupe_events_stream(spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = DAY) -> DataFrame:
+def dedupe_events_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = DAY
+) -> DataFrame:
     """The topics' events without redelivered and re-sent copies, remembered for ``horizon`` seconds."""
     output = output or new_folder(spark, "dedupe")
     start_deduplication(stream_messages(spark, data_dir), output, horizon).wait()

@@ -37,14 +37,17 @@ CTR_THRESHOLD_CURVE = f"""
 _JUDGED_USERS = f"SELECT * FROM uid_reviews WHERE is_bot IS NOT NULL AND uid IN (SELECT uid FROM ({ARCHIVED_EVENTS}))"
 
 RULE_EVALUATION = f"""
-    WITH caught AS (SELECT uid, list_append(list(DISTINCT kind), 'any') AS kinds FROM ({ARCHIVE_ANOMALIES}) GROUP BY uid),
+    WITH caught AS (
+        SELECT uid, list_append(list(DISTINCT kind), 'any') AS kinds FROM ({ARCHIVE_ANOMALIES}) GROUP BY uid
+    ),
     judged AS (
         SELECT kind, is_bot, list_contains(kinds, kind) IS TRUE AS flagged
         FROM unnest(['ctr', 'avg_time_diff', 'click_delay', 'any']) AS rules(kind)
         LEFT JOIN (({_JUDGED_USERS}) LEFT JOIN caught USING (uid)) ON true
     )
     SELECT kind,
-           count(*) FILTER (is_bot AND flagged) AS bots_flagged, count(*) FILTER (is_bot AND NOT flagged) AS bots_missed,
+           count(*) FILTER (is_bot AND flagged) AS bots_flagged,
+           count(*) FILTER (is_bot AND NOT flagged) AS bots_missed,
            count(*) FILTER (NOT is_bot AND flagged) AS people_flagged,
            count(*) FILTER (NOT is_bot AND NOT flagged) AS people_passed,
            bots_flagged / nullif(bots_flagged + bots_missed, 0) AS bot_recall,

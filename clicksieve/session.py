@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(app_name: str = "clicksieve") -> SparkSession:
     """A session for the command line. Master, memory and shuffle partitions come from ``spark-submit``."""
@@ -29,15 +34,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block, except those that the session sets itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply SQL settings for the duration of a block, except those that the session sets itself.
+
+    Streams call this from threads of their own, so a setting stays until the last block that needs it ends.
+    """
+    with _lock:
+        applied = [key for key in defaults if (spark, key) in _blocks_using or spark.conf.get(key, None) is None]
+        for key in applied:
+            _blocks_using[spark, key] += 1
+            spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lock:
+            for key in applied:
+                _blocks_using[spark, key] -= 1
+                if not _blocks_using[spark, key]:
+                    del _blocks_using[spark, key]
+                    spark.conf.unset(key)
 
 
 def listing_defaults(spark: SparkSession) -> AbstractContextManager[None]:

@@ -60,12 +60,9 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Just the partitions that the keys of ``rows`` fall in."""
-        if not self._versions:
-            return self.read()
-        values = rows.selectExpr(f"string({self._layout.partition_value})").distinct().collect()
-        return self._read(f"{self._layout.partition_name}={value}" for (value,) in values)
+        return self._read(self._partitions_of(rows)) if self._versions else self.read()
 
-    def upsert(self, changes: DataFrame, version: int | None = None, delete_where: str | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
         """Insert or replace rows, one per key. Changes that meet ``delete_where`` remove their key instead.
 
         A stream passes its batch id as ``version``, so that a replayed batch changes nothing.
@@ -74,18 +71,24 @@ class KeyedTable:
         if version < self.version:
             raise ValueError(f"{self._root} is at version {self.version}; version {version} is from another history")
         with self._root.draft() as draft:
-            staged = self._write(changes, draft / "changes")
-            touched = staged.names()
-            if version == self.version or not touched:
-                return
-            if delete_where or self._versions.keys() & touched:
-                changes = read_table(self._spark, self._layout.schema, *(staged / name for name in touched))
+            touched = set()
+            if self._versions:
+                changes.write.parquet(str(draft / "changes"))
+                changes = read_table(self._spark, self._layout.schema, draft / "changes")
+                touched = self._partitions_of(changes)
+                if version == self.version or not touched:
+                    return
+            rows = changes.where(f"({delete_where}) IS NOT TRUE")
+            if touched:
                 same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._layout.keys))
                 kept = self._read(touched).alias("old").join(changes.alias("new"), same_key, "left_anti")
-                added = changes.where(f"({delete_where or 'false'}) IS NOT TRUE")
-                staged = self._write(kept.unionByName(added), draft / "merged")
-            untouched = {name: held for name, held in self._versions.items() if name not in touched}
-            self._publish(staged, version, untouched | dict.fromkeys(staged.names(), version))
+                rows = kept.unionByName(rows)
+
+            staged, name = draft / "rows", self._layout.partition_name
+            write_partitioned(rows.selectExpr("*", f"{self._layout.partition_value} AS {name}"), staged, [name])
+            untouched = {partition: held for partition, held in self._versions.items() if partition not in touched}
+            if version > self.version:
+                self._publish(staged, version, untouched | dict.fromkeys(staged.names(), version))
 
     def _publish(self, staged: StoragePath, version: int, versions: dict[str, int]) -> None:
         """Make ``staged`` the current version, then drop this writer's own versions that nobody can still need."""
@@ -97,14 +100,13 @@ class KeyedTable:
         self._written_here = (self._written_here & needed) | {version}
         self.version, self._versions = version, versions
 
-    def _write(self, rows: DataFrame, folder: StoragePath) -> StoragePath:
-        name, value = self._layout.partition_name, self._layout.partition_value
-        write_partitioned(rows.selectExpr("*", f"{value} AS {name}"), folder, [name])
-        return folder
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        values = rows.selectExpr(f"string({self._layout.partition_value})").distinct().collect()
+        return {f"{self._layout.partition_name}={value}" for (value,) in values}
 
     def _read(self, partitions: Iterable[str]) -> DataFrame:
-        held = sorted(self._versions.keys() & partitions)
-        return read_table(self._spark, self._layout.schema, *(self._folder(self._versions[name]) / name for name in held))
+        folders = (self._folder(self._versions[name]) / name for name in sorted(self._versions.keys() & partitions))
+        return read_table(self._spark, self._layout.schema, *folders)
 
     def _folder(self, version: int) -> StoragePath:
         return self._root / f"version={version}"

@@ -97,8 +97,9 @@ def _opening_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
     """
     open_file = "try_element_at(files, -1)"
     fits = f"due - {open_file}.opened < {rolling.max_age} AND due - {open_file}.window_end <= {rolling.max_idle}"
+    opened = f"if({fits}, {open_file}.opened, due)"
     files = f"""aggregate(
         sort_array(collect_set(window_end)),
         CAST(array() AS array<struct<window_end bigint, opened bigint>>),
-        (files, due) -> array_append(files, struct(due AS window_end, if({fits}, {open_file}.opened, due) AS opened)))"""
+        (files, due) -> array_append(files, struct(due AS window_end, {opened} AS opened)))"""
     return lines.groupBy(*FOLDER_FIELDS).agg(F.expr(f"{files} AS files")).selectExpr(*FOLDER_FIELDS, "inline(files)")

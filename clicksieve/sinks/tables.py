@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicksieve.operators.frames import no_rows
 from clicksieve.session import listing_defaults, session_defaults
 from clicksieve.storage import StoragePath, cached, for_each_name
 
@@ -18,12 +19,12 @@ _PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1
 def read_table(spark: SparkSession, schema: StructType | str, *folders: str | StoragePath) -> DataFrame:
     """The rows stored in the folders; none if no folder is given."""
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     with listing_defaults(spark):
         return spark.read.schema(schema).parquet(*map(str, folders))
 
 
-def write_partitioned(rows: DataFrame, folder: str | StoragePath, by: Sequence[str], mode: str = "errorifexists") -> None:
+def write_partitioned(rows: DataFrame, folder: str | StoragePath, by: Sequence[str], mode: str = "error") -> None:
     """Write few files per partition: small partitions share a task, and a large one is split over several."""
     with session_defaults(rows.sparkSession, _PARALLEL_WRITES):
         writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")

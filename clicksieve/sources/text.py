@@ -32,8 +32,8 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
 def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``(uid,value)`` lines as typed rows with their kind and bucket, and all other lines unchanged."""
     well_formed = is_anomaly_line("line")
-    typed = lines.where(well_formed).select("kind", "bucket", line_uid("line").alias("uid"), line_value("line").alias("value"))
-    return typed, lines.where(~well_formed)
+    uid, value = line_uid("line").alias("uid"), line_value("line").alias("value")
+    return lines.where(well_formed).select("kind", "bucket", uid, value), lines.where(~well_formed)
 
 
 def _lines_under(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:

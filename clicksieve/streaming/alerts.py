@@ -11,6 +11,7 @@ from clicksieve import schemas
 from clicksieve.config import CTR, Settings
 from clicksieve.functions.times import DAY, floor_to
 from clicksieve.operators.decode import decode
+from clicksieve.operators.frames import no_rows
 from clicksieve.sinks.keyed import KeyedTable, Layout
 from clicksieve.sinks.tables import append_batch, read_table
 from clicksieve.storage import StoragePath, materialize
@@ -29,7 +30,7 @@ def pick_alerts(anomalies: DataFrame, earlier: DataFrame, days_per_step: int = D
     """The anomalies that start at or after the end of their uid's previous alert, numbered on from ``earlier``."""
     day = F.expr(floor_to("window_start", DAY))
     days = sorted(start for (start,) in anomalies.select(day).distinct().collect())
-    alerts = read_table(anomalies.sparkSession, ALERT)
+    alerts = no_rows(anomalies.sparkSession, ALERT)
     for step in batched(days, days_per_step):
         previous = last_alerts(earlier.unionByName(alerts, allowMissingColumns=True))
         picked = _pick(anomalies.where(day.between(step[0], step[-1])), previous)

@@ -37,8 +37,8 @@ def with_clock(events: DataFrame, settings: Settings, keep: str = "true", drain:
     timed = events.selectExpr("*", f"{reading} AS clock", f"{keep} AS keep")
     if settings.clock is Clock.WALL:
         lead = settings.windows.size + settings.lateness if drain else 0
-        pulse = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        beats = pulse.selectExpr(f"timestampadd(SECOND, {lead}, {reading}) AS clock", "false AS keep")
+        pulse = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        beats = pulse.load().selectExpr(f"timestampadd(SECOND, {lead}, {reading}) AS clock", "false AS keep")
         timed = timed.unionByName(beats, allowMissingColumns=True)
     # No clock reads year 1. Naming it keeps the filter from being pushed below the watermark.
     watermarked = timed.withWatermark("clock", f"{settings.lateness} seconds")

@@ -30,7 +30,9 @@ def live_measures_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/live_measures", LAYOUT)
 
 
-def start_live_measures(messages: DataFrame, output: str, settings: Settings = Settings(), every: int | None = None) -> Job:
+def start_live_measures(
+    messages: DataFrame, output: str, settings: Settings = Settings(), every: int | None = None
+) -> Job:
     """Upsert the counts, click rate and mean click gap of every window that a trigger changes."""
     # Panes only pass their sums on once they close, which is the wait that this job avoids.
     summaries = stream_summaries(LIVE_MEASURES, decode(messages), replace(settings, panes=False))

@@ -50,7 +50,11 @@ def impression_matches(events: DataFrame, max_delay: int = MAX_DELAY, lateness:
 
 
 def start_matching(
-    messages: DataFrame, output: str, max_delay: int = MAX_DELAY, lateness: int = MATCH_LATENESS, every: int | None = None
+    messages: DataFrame,
+    output: str,
+    max_delay: int = MAX_DELAY,
+    lateness: int = MATCH_LATENESS,
+    every: int | None = None,
 ) -> Job:
     """Append each distinct match once to ``matches``, as soon as both of its events have arrived."""
 

@@ -14,6 +14,7 @@ from clicksieve.streaming.windows import detect_in_stream
 
 LAYOUT = Layout.by_user("uid string, kind string, anomalies bigint, first_seen bigint, last_seen bigint", "uid", "kind")
 
+_ONE_WINDOW = ("1L AS anomalies", "window_end AS first_seen", "window_end AS last_seen")
 _MERGED = ("sum(anomalies) AS anomalies", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
 
 
@@ -26,7 +27,7 @@ def start_registry(messages: DataFrame, output: str, settings: Settings = Settin
     table = registry_table(messages.sparkSession, output)
 
     def register(anomalies: DataFrame, batch_id: int) -> None:
-        found = anomalies.selectExpr(*LAYOUT.keys, "1L AS anomalies", "window_end AS first_seen", "window_end AS last_seen")
+        found = anomalies.selectExpr(*LAYOUT.keys, *_ONE_WINDOW)
         known = table.read_near(found).join(found, list(LAYOUT.keys), "left_semi")
         table.upsert(known.unionByName(found).groupBy(*LAYOUT.keys).agg(*map(F.expr, _MERGED)), batch_id)
 

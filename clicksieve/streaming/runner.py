@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksieve.session import is_local, listing_defaults, session_defaults
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
+_RENAMING_FILE_MANAGER = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives outside the heap and only its changes are uploaded. Aggregates with object buffers would start
@@ -76,5 +77,5 @@ def _local_defaults(spark: SparkSession) -> dict[str, str]:
         return {}
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager",
+        "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_FILE_MANAGER,
     }

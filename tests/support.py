@@ -75,7 +75,9 @@ class Event(NamedTuple):
         return json.dumps(members | {"ip": self.ip, "impressionId": self.impression_id}).encode()
 
 
-def visit(uid: str, clicks: Iterable[int] = (), displays: Iterable[int] = (), at: int = MIDNIGHT, **fields) -> list[Event]:
+def visit(
+    uid: str, clicks: Iterable[int] = (), displays: Iterable[int] = (), at: int = MIDNIGHT, **fields
+) -> list[Event]:
     """One user's events, at seconds counted from ``at``."""
     timed = [("click", second) for second in clicks] + [("display", second) for second in displays]
     return [Event(uid, event_type, at + second, **fields) for event_type, second in timed]
@@ -109,7 +111,11 @@ class Inbox:
     def deliver(self, items: Iterable[Event | bytes | None], topic: str = "displays") -> list[tuple]:
         """Append events or raw payloads at new offsets, and return the rows so that they can be redelivered."""
         rows = [
-            (0, next(self._offsets), *((item.received_at, item.payload) if isinstance(item, Event) else (instant(0), item)))
+            (
+                0,
+                next(self._offsets),
+                *((item.received_at, item.payload) if isinstance(item, Event) else (instant(0), item)),
+            )
             for item in items
         ]
         self.redeliver(rows, topic)
@@ -132,7 +138,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        plain = (column.cast("timestamp[us]") if pa.types.is_timestamp(column.type) else column for column in result.columns)
+        plain = (
+            column.cast("timestamp[us]") if pa.types.is_timestamp(column.type) else column for column in result.columns
+        )
         result = zip(*(column.to_pylist() for column in plain))
     return sorted(map(tuple, result), key=lambda row: [(value is None, value) for value in row])
 

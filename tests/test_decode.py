@@ -72,7 +72,9 @@ INVALID = {
         timed(b"017"),
         timed(b"NaN"),
     ],
-    "bad_event_type": [b"{}", changed(b"eventType", b"eventtype"), changed(b'"click"', b"null"), changed(b'"click"', b"true")],
+    "bad_event_type": [
+        b"{}", changed(b"eventType", b"eventtype"), changed(b'"click"', b"null"), changed(b'"click"', b"true")
+    ],
     "bad_uid": [changed(b'"u1"', b"12"), changed(b'"u1"', b"null"), changed(b'"uid":"u1"', b'"sdk":{"uid":"u1"}')],
     "bad_timestamp": [
         timed(text) for text in (b"null", b'"17"', b"17.0", b"17.5", b"1e3", b"2147483648", b"-2147483649", b"9" * 50)
@@ -122,7 +124,9 @@ def test_invalid_payload(parsed, reason, payload):
 
 def test_damaged_payloads_are_judged_like_a_standard_parser_does(spark):
     random, payloads = Random(1), set()
-    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \n\x00\x7f\xc3-+.0eE/'] + [b"", b"", b"null", b'"x":1,', "é".encode()]
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \n\x00\x7f\xc3-+.0eE/'] + [
+        b"", b"", b"null", b'"x":1,', "é".encode()
+    ]
     while len(payloads) < 20000:
         payload = USUAL
         for _ in range(random.randint(1, 3)):

@@ -18,7 +18,18 @@ from clicksieve.sinks.quarantine import read_quarantine
 from clicksieve.sources.topics import stream_messages
 from clicksieve.streaming.detector import read_anomalies, start_detection
 from tests import brute_force
-from tests.support import MIDNIGHT, Event, all_lines, assert_same_rows, failing_rename, file_states, instant, rows_of, text_files, visit
+from tests.support import (
+    MIDNIGHT,
+    Event,
+    all_lines,
+    assert_same_rows,
+    failing_rename,
+    file_states,
+    instant,
+    rows_of,
+    text_files,
+    visit,
+)
 
 ALL_RULES = Settings(kinds=ALL_KINDS)
 CTR_ONLY = Settings().only("ctr")
@@ -48,8 +59,12 @@ def test_events_in_several_micro_batches_match_brute_force(spark, inbox, output,
 def test_arrival_time_cuts_the_windows_while_event_time_is_measured(spark, inbox, output, panes):
     events = brute_force.random_events(seed=8)
     inbox.deliver([*events, MUCH_LATER])
-    found = streams.anomaly_detection_stream(spark, inbox.path, output, replace(ALL_RULES, clock=Clock.ARRIVAL, panes=panes))
-    assert_same_rows(found, brute_force.anomaly_rows(events, ALL_RULES, lambda event: int(event.received_at.timestamp())))
+    found = streams.anomaly_detection_stream(
+        spark, inbox.path, output, replace(ALL_RULES, clock=Clock.ARRIVAL, panes=panes)
+    )
+    assert_same_rows(
+        found, brute_force.anomaly_rows(events, ALL_RULES, lambda event: int(event.received_at.timestamp()))
+    )
 
 
 def test_a_tally_stays_exact_when_every_second_is_filled(spark):
@@ -64,7 +79,9 @@ def test_a_window_closes_when_event_time_is_five_seconds_past_its_end(spark, inb
     inbox.deliver(visit("bot", clicks=[0, 1]) + visit("other", displays=[304]))
     assert streams.click_gap_anomaly_stream(spark, inbox.path, output).isEmpty()
     inbox.deliver(visit("other", displays=[305]), topic="clicks")
-    assert rows_of(streams.click_gap_anomaly_stream(spark, inbox.path, output)) == [("bot", MIDNIGHT - 1500, MIDNIGHT + 300, 0.5)]
+    assert rows_of(streams.click_gap_anomaly_stream(spark, inbox.path, output)) == [
+        ("bot", MIDNIGHT - 1500, MIDNIGHT + 300, 0.5)
+    ]
 
 
 @pytest.mark.parametrize("panes, kept", [(False, {"4": 6, "1000": 3, "1505": 1}), (True, {"4": 6})])
@@ -143,7 +160,9 @@ def test_rolling_lists_files_of_at_most_ten_minutes(spark, inbox, output):
     assert rows_of(files) == [("ctr", MIDNIGHT + due, 2, 20) for due in (300, 900, 1500)]
 
 
-@pytest.mark.parametrize("options", [{"every": 301}, {"on_invalid": "ignore"}, {"drain": True}, {"drain": True, "every": 5}])
+@pytest.mark.parametrize(
+    "options", [{"every": 301}, {"on_invalid": "ignore"}, {"drain": True}, {"drain": True, "every": 5}]
+)
 def test_contradictory_options_are_refused(spark, inbox, output, options):
     with pytest.raises(ValueError):
         start_detection(stream_messages(spark, inbox.path), output, **options)

@@ -17,7 +17,12 @@ from tests.support import MIDNIGHT, Event, frame, instant, rows_of
 def events() -> list[Event]:
     random = Random(1)
     crowd = [
-        Event(f"user-{random.randrange(9000)}", random.choice(brute_force.TYPES), MIDNIGHT + random.randrange(900), f"ip-{number}")
+        Event(
+            f"user-{random.randrange(9000)}",
+            random.choice(brute_force.TYPES),
+            MIDNIGHT + random.randrange(900),
+            f"ip-{number}",
+        )
         for number in range(40000)
     ]
     return [*crowd, *brute_force.random_events(seed=1), Event("", None, 10**6, None), Event("", "click", 10**7, "")]
@@ -60,7 +65,9 @@ def test_audience_estimates(spark, events):
 
 def test_heavy_clickers_among_far_more_users_than_counters(spark):
     clicks = [Event(f"light-{number}", "click", MIDNIGHT) for number in range(100000)]
-    clicks += [Event(f"heavy-{count}", "click", MIDNIGHT) for count in (*range(100, 400, 7), 50000) for _ in range(count)]
+    clicks += [
+        Event(f"heavy-{count}", "click", MIDNIGHT) for count in (*range(100, 400, 7), 50000) for _ in range(count)
+    ]
     clicks += [Event("", "click", MIDNIGHT - 1)]
     Random(1).shuffle(clicks)
     exact = Counter((instant(click.event_second).date(), click.uid) for click in clicks)

@@ -19,7 +19,10 @@ from tests.support import Event, assert_same_rows, frame, rows_of, run_sql, visi
 
 def ranking_quality(scores: dict[str, float], verdicts: list[tuple[str, bool]]) -> float:
     """The share of pairs of a bot and a person in which the bot scores higher, ties counting half."""
-    bots, people = (np.array([scores[uid] for uid, is_bot in verdicts if is_bot == side and uid in scores]) for side in (True, False))
+    bots, people = (
+        np.array([scores[uid] for uid, is_bot in verdicts if is_bot == side and uid in scores])
+        for side in (True, False)
+    )
     return float(np.mean(np.sign(bots[:, None] - people[None, :]) + 1) / 2)
 
 
@@ -27,7 +30,9 @@ def small_population() -> list[Event]:
     random, events = Random(1), [Event(None, "click", 5), Event("no time", "click", None), Event("", None, 0)]
     for number in range(60):
         displays = random.sample(range(1500), 25)
-        events += visit(f"person-{number}", [shown + random.randint(4, 20) for shown in displays[: random.randint(0, 4)]], displays)
+        events += visit(
+            f"person-{number}", [shown + random.randint(4, 20) for shown in displays[: random.randint(0, 4)]], displays
+        )
     for number in range(4):
         events += visit(f"bot-{number}", range(1, 60 + number), range(0, 60, 3))
     return events
@@ -45,7 +50,9 @@ class TestClassifier:
         training = [("bot-0", True, False), ("bot-1", True, False), ("bot-2", None, False)]
         training += [(f"person-{number}", False, False) for number in range(20)]
         one = write_tables(tmp_path / "one", ad_events=events, uid_reviews=[*training, ("bot-3", True, True)])
-        other = write_tables(tmp_path / "other", ad_events=events[::-1], uid_reviews=[*training, ("bot-3", False, True)])
+        other = write_tables(
+            tmp_path / "other", ad_events=events[::-1], uid_reviews=[*training, ("bot-3", False, True)]
+        )
 
         scores = rows_of(models.bot_classifier(spark, one, output))
         assert [uid for uid, _, predicted_bot in scores if predicted_bot] == [f"bot-{number}" for number in range(4)]
@@ -56,7 +63,9 @@ class TestClassifier:
     @pytest.mark.parametrize("verdicts", [[], [("a", False, False)]])
     def test_without_known_bots_nobody_is_predicted_to_be_one(self, spark, tmp_path, verdicts):
         data_dir = write_tables(tmp_path, ad_events=visit("a", [0]) + visit("b", [0, 1]), uid_reviews=verdicts)
-        assert rows_of(models.bot_classifier(spark, data_dir).select("uid", "predicted_bot")) == [("a", False), ("b", False)]
+        assert rows_of(models.bot_classifier(spark, data_dir).select("uid", "predicted_bot")) == [
+            ("a", False), ("b", False)
+        ]
 
 
 class TestClusters:
@@ -82,7 +91,9 @@ class TestClusters:
 
     @pytest.mark.parametrize("volumes, clusters", [([], 0), ([2, 2], 1), ([1, 1, 5, 30], 3)])
     def test_fewer_distinct_users_than_clusters(self, spark, tmp_path, volumes, clusters):
-        events = [event for number, volume in enumerate(volumes) for event in visit(str(number), displays=range(volume))]
+        events = [
+            event for number, volume in enumerate(volumes) for event in visit(str(number), displays=range(volume))
+        ]
         found = models.behaviour_clusters(spark, write_tables(tmp_path, ad_events=events)).collect()
         assert (len(found), len({row.cluster_no for row in found})) == (len(volumes), clusters)
 

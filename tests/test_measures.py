@@ -76,7 +76,9 @@ def test_only_the_exact_type_is_a_click(spark):
     assert set(rows_of(all_measures(frame(spark, events)).select("clicks", "displays"))) == {(1, 5)}
 
 
-@pytest.mark.parametrize("second, first_start", [(MIDNIGHT, MIDNIGHT - 1500), (MIDNIGHT - 1, MIDNIGHT - 1800), (-1, -1800)])
+@pytest.mark.parametrize(
+    "second, first_start", [(MIDNIGHT, MIDNIGHT - 1500), (MIDNIGHT - 1, MIDNIGHT - 1800), (-1, -1800)]
+)
 def test_an_event_lies_in_six_half_open_windows(spark, second, first_start):
     windows = plain_summaries(frame(spark, [Event("u", "click", second)])).select("window_start", "window_end")
     assert rows_of(windows) == [(start, start + 1800) for start in range(first_start, first_start + 1800, 300)]
@@ -95,7 +97,9 @@ class TestRandomTraffic:
         groups = brute_force.by_window(events, windows).items()
         gaps = [(*key, *pair) for key, (clicks, _) in groups for pair in zip(clicks, brute_force.gaps(clicks))]
         delays = [
-            (*key, click, shown, click - shown) for key, seconds in groups for click, shown in brute_force.timed_clicks(*seconds)
+            (*key, click, shown, click - shown)
+            for key, seconds in groups
+            for click, shown in brute_force.timed_clicks(*seconds)
         ]
         assert_same_rows(click_gaps(frame(spark, events), windows), gaps)
         assert_same_rows(click_delays(frame(spark, events), windows), delays)
@@ -104,11 +108,17 @@ class TestRandomTraffic:
         settings = Settings(windows)
         anomalous = {row[:3] for row in brute_force.anomaly_rows(events, settings)}
         expected = [
-            (click.uid, click.event_second, sum(uid == click.uid and a <= click.event_second < b for uid, a, b in anomalous))
+            (
+                click.uid,
+                click.event_second,
+                sum(uid == click.uid and a <= click.event_second < b for uid, a, b in anomalous),
+            )
             for click in events
             if click.event_type == "click"
         ]
-        assert_same_rows(mark_clicks(frame(spark, events), settings).select("uid", "event_second", "flagged_windows"), expected)
+        assert_same_rows(
+            mark_clicks(frame(spark, events), settings).select("uid", "event_second", "flagged_windows"), expected
+        )
 
 
 @pytest.mark.parametrize("kinds", [*((kind,) for kind in ALL_KINDS), ALL_KINDS], ids="+".join)

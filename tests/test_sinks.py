@@ -37,7 +37,9 @@ class TestLines:
         rows = [(uid, 0, (number - 4) / 7e3) for number, uid in enumerate(ODD_UIDS)]
         write_anomaly_lines(anomalies(spark, rows), output, batch_id=0)
         typed, malformed = split_anomaly_lines(read_lines(spark, output))
-        assert rows_of(typed) == sorted(("ctr", "2025-03-13--00", uid.replace("\n", "\\n"), value) for uid, _, value in rows)
+        assert rows_of(typed) == sorted(
+            ("ctr", "2025-03-13--00", uid.replace("\n", "\\n"), value) for uid, _, value in rows
+        )
         assert malformed.isEmpty()
 
     def test_a_repeated_batch_adds_nothing_and_a_new_one_does(self, spark, output):
@@ -58,7 +60,9 @@ class TestLines:
         files = [[0, 200, 400, 599], [600, 900], [1201, 1300], [3500], [3600]]
         rows = [(str(due), due, 1.0) for file in files for due in file]
         write_anomaly_lines(anomalies(spark, rows), output, 0, RollingPolicy(cut_backlog=True))
-        assert [set(lines) for lines in text_files(output).values()] == [{f"({due},1.0)" for due in file} for file in files]
+        assert [set(lines) for lines in text_files(output).values()] == [
+            {f"({due},1.0)" for due in file} for file in files
+        ]
 
     def test_import_sets_malformed_lines_aside(self, spark, output):
         # These lines are corrupted on purpose.
@@ -87,7 +91,9 @@ class TestCompaction:
         compact_lines(spark, source, output)
         assert len(compacted) == 6
         assert (file_states(source), file_states(output)) == (originals, compacted)
-        assert rows_of(read_lines(spark, output).drop("file_name")) == rows_of(read_lines(spark, source).drop("file_name"))
+        assert rows_of(read_lines(spark, output).drop("file_name")) == rows_of(
+            read_lines(spark, source).drop("file_name")
+        )
 
     def test_an_interrupted_run_is_completed_and_later_files_are_added(self, spark, source, output):
         with failing_rename("output/ctr", after=1), pytest.raises(Exception, match="storage is unavailable"):
@@ -108,8 +114,12 @@ class TestKeyedTable:
         table = KeyedTable(spark, output, self.LAYOUT)
         assert table.is_new and table.read().isEmpty()
         self.upsert(spark, table, [(1, "a", 1), (1, None, 1), (2, "a", 1), (3, "a", 1)])
-        self.upsert(spark, table, [(1, None, 2), (2, "a", None), (4, "a", 2), (5, "a", None)], delete_where="amount IS NULL")
-        assert rows_of(KeyedTable(spark, output, self.LAYOUT).read()) == [(1, "a", 1), (1, None, 2), (3, "a", 1), (4, "a", 2)]
+        self.upsert(
+            spark, table, [(1, None, 2), (2, "a", None), (4, "a", 2), (5, "a", None)], delete_where="amount IS NULL"
+        )
+        assert rows_of(KeyedTable(spark, output, self.LAYOUT).read()) == [
+            (1, "a", 1), (1, None, 2), (3, "a", 1), (4, "a", 2)
+        ]
         assert len(list(Path(output).glob("*/part=3"))) == 1
 
     def test_a_replayed_version_is_ignored_and_an_older_one_refused(self, spark, output):
@@ -125,5 +135,7 @@ class TestKeyedTable:
         table = KeyedTable(spark, output, self.LAYOUT)
         for day, amount in [(2, 1), (1, 2), (1, 3), (1, 4)]:
             self.upsert(spark, table, [(day, "a", amount)])
-        assert sorted(folder.name for folder in Path(output).iterdir()) == [f"version={number}" for number in (0, 1, 3, 4)]
+        assert sorted(folder.name for folder in Path(output).iterdir()) == [
+            f"version={number}" for number in (0, 1, 3, 4)
+        ]
         assert rows_of(table.read()) == [(1, "a", 4), (2, "a", 1)]

@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
+from importlib.util import find_spec
 
 import pytest
 
-from clicksieve import plans
+from clicksieve.cli import jobs
 from tests.datasets import write_awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
+JOBS = jobs()
 
-def defined_jobs():
-    """Each job with the constant of the same name in the SQL module beside it."""
-    modules = {module.name: import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__)}
-    for name, jobs in modules.items():
-        definitions = modules.get(f"{name}_sql")
-        for job in filter(callable, vars(jobs).values()):
-            if job.__module__ == jobs.__name__ and hasattr(definitions, job.__name__.upper()):
-                yield pytest.param(job, getattr(definitions, job.__name__.upper()), id=job.__name__)
+# A job's definition is the constant of the same name in the SQL module beside it.
+DEFINITIONS = {
+    name: definition
+    for name, job in JOBS.items()
+    if find_spec(f"{job.__module__}_sql")
+    and (definition := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, samples, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(samples / "sf0.01")
-    write = write_awkward_tables if request.param == "awkward" else write_tables
-    return write(tmp_path_factory.mktemp(request.param))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, tmp_path_factory):
+    """All selected comparisons, running side by side: one tiny job leaves most cores idle."""
+    folders = {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], DEFINITIONS[name])
 
-@pytest.mark.parametrize("job, definition", list(defined_jobs()))
-def test_job_matches_its_definition(spark, data_dir, job, definition):
-    assert_matches_sql(job(spark, data_dir), data_dir, definition)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()

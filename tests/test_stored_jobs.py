@@ -12,7 +12,17 @@ from clicksieve import Settings, Thresholds
 from clicksieve.plans import archive, detection, measures, messages, tuning
 from tests import brute_force
 from tests.datasets import SETTINGS
-from tests.support import MIDNIGHT, all_lines, assert_same_rows, failing_rename, file_states, instant, rows_of, visit, write_tables
+from tests.support import (
+    MIDNIGHT,
+    all_lines,
+    assert_same_rows,
+    failing_rename,
+    file_states,
+    instant,
+    rows_of,
+    visit,
+    write_tables,
+)
 
 DAY = 86400
 
@@ -31,7 +41,9 @@ def test_a_backfill_replaces_its_own_partitions_only(spark, tmp_path, output):
     detection.anomaly_backfill(spark, first_day, output)
     detection.anomaly_backfill(spark, next_day, output, variance=False)
     table = detection.anomaly_backfill(spark, first_day, output, Settings(thresholds=Thresholds(ctr_above=1.5)))
-    assert rows_of(table.groupBy("uid", "kind").count()) == [("a", "ctr", 6), ("a", "var_time_diff", 6), ("c", "ctr", 6)]
+    assert rows_of(table.groupBy("uid", "kind").count()) == [
+        ("a", "ctr", 6), ("a", "var_time_diff", 6), ("c", "ctr", 6)
+    ]
     assert folders(output, "kind=*/*") == [
         "kind=ctr/bucket=2025-03-13--00",
         "kind=ctr/bucket=2025-03-14--00",
@@ -85,7 +97,10 @@ def test_resuming_records_where_it_got_to(spark, tmp_path, output):
     def resume(count):
         commits = [("billing", "clicks", 0, 2, instant(4e9)), ("test", "clicks", 0, 99, instant(0))]
         data_dir = write_tables(tmp_path, click_messages=as_messages(visit("a", range(count))), offset_commits=commits)
-        return sorted(row.log_offset for row in messages.resume_from_committed_offsets(spark, data_dir, output, "billing").collect())
+        return sorted(
+            row.log_offset
+            for row in messages.resume_from_committed_offsets(spark, data_dir, output, "billing").collect()
+        )
 
     assert resume(4) == [2, 3]
     assert resume(4) == []
@@ -105,7 +120,9 @@ def test_a_merge_only_rewrites_the_dates_it_changes(spark, tmp_path, output):
 
 
 def test_late_messages_insert_update_and_withdraw_anomalies_once(spark, tmp_path, output):
-    old = [event for uid in ("updated", "deleted", "unchanged") for event in visit(uid, [0], [0])] + visit("inserted", [0])
+    old = [event for uid in ("updated", "deleted", "unchanged") for event in visit(uid, [0], [0])] + visit(
+        "inserted", [0]
+    )
     late = visit("updated", [1]) + visit("deleted", displays=range(9)) + visit("inserted", displays=[1])
     data_dir = write_tables(tmp_path, ad_events=old, display_messages=as_messages(late))
 

@@ -63,7 +63,9 @@ def test_matching_works_in_either_order_and_forgets_old_events(spark, inbox, out
     def matches():
         return rows_of(streams.impression_match_stream(spark, inbox.path, output).select("uid", "delay"))
 
-    inbox.deliver(visit("a", clicks=[1798, 1799, 3599, 3600]) + visit("b", [12], [10]) + visit("c", [1], [1], impression_id=None))
+    inbox.deliver(
+        visit("a", clicks=[1798, 1799, 3599, 3600]) + visit("b", [12], [10]) + visit("c", [1], [1], impression_id=None)
+    )
     assert matches() == [("b", 2)]
     inbox.deliver(visit("a", displays=[1799, 1799]) + visit("b", [12, 13]) + visit("later", displays=[DAY]))
     assert matches() == [("a", 0), ("a", 1800), ("b", 2), ("b", 3)]
