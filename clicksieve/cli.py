@@ -15,9 +15,8 @@ import clicksieve
 from clicksieve import plans
 from clicksieve.config import ALL_KINDS, Clock, RollingPolicy, Settings, Thresholds, Windows
 from clicksieve.plans.detection import replay_dumps
-from clicksieve.plans.files import import_anomaly_lines
+from clicksieve.plans.files import compact_anomaly_files, import_anomaly_lines
 from clicksieve.session import build_session
-from clicksieve.sinks.compaction import compact_lines
 from clicksieve.sources.topics import Broker, stream_messages
 from clicksieve.streaming.detector import INVALID_POLICIES, start_detection
 
@@ -82,8 +81,8 @@ def _import(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return import_anomaly_lines(spark, arguments.lines, arguments.rejects)
 
 
-def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    compact_lines(spark, arguments.lines, arguments.output)
+def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return compact_anomaly_files(spark, arguments.lines, arguments.output)
 
 
 def _defaults(function: Callable) -> dict[str, object]:
@@ -127,7 +126,7 @@ def _parser() -> ArgumentParser:
     detect.add_argument("--every", type=int, help="trigger interval in seconds; without it, catch up and end")
     detect.add_argument("--lateness", type=int, help="seconds that a window stays open past its end")
     detect.add_argument("--clock", type=Clock, metavar="|".join(clock.value for clock in Clock))
-    detect.add_argument("--panes", action="store_const", const=True, help="faster, but stricter on late events")
+    detect.add_argument("--panes", action="store_const", const=True, help="for dense, punctual traffic")
     detect.add_argument("--on-invalid", choices=INVALID_POLICIES, default="quarantine")
     detect.add_argument("--max-file-bytes", dest="max_bytes", type=int)
     detect.set_defaults(action=_detect)
@@ -150,7 +149,7 @@ def _parser() -> ArgumentParser:
     reader.add_argument("--rejects", required=True, help="new folder for malformed lines")
     reader.set_defaults(action=_import)
 
-    compact = commands.add_parser("compact", help="merge small anomaly files into large ones")
+    compact = commands.add_parser("compact", parents=[result], help="merge small anomaly files into large ones")
     compact.add_argument("lines", help="folder of anomaly lines")
     compact.add_argument("--output", required=True, help="folder for the merged files; reuse it to continue")
     compact.set_defaults(action=_compact)

@@ -50,8 +50,8 @@ class Settings:
     """One configuration of the detector. ``lateness``, ``clock`` and ``panes`` only concern streams.
 
     With ``panes`` a stream sums up each stretch between two window starts once and builds its windows from
-    these sums. That is faster, but an event behind the lateness bound is then lost to all of its windows once
-    its pane has closed, not just to those that have closed themselves.
+    these sums. That saves work where users have many events per pane, but a late event is then lost to all of
+    its windows once its pane has closed, not just to those that have closed themselves.
     """
 
     windows: Windows = Windows()

@@ -21,9 +21,7 @@ def is_anomaly_line(line: str) -> Column:
     return F.col(line).rlike(LINE_PATTERN)
 
 
-def line_uid(line: str) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, 1)
-
-
-def line_value(line: str) -> Column:
-    return F.regexp_extract(line, LINE_PATTERN, 2).try_cast("double")
+def line_fields(line: str) -> Column:
+    """The ``uid`` and ``value`` of an anomaly line."""
+    uid, value = (F.regexp_extract(line, LINE_PATTERN, group) for group in (1, 2))
+    return F.struct(uid.alias("uid"), value.try_cast("double").alias("value"))

@@ -71,7 +71,8 @@ def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each uid connected to a source uid: the fewest ``hops`` to one, and the least such source as ``nearest``.
 
     A breadth-first search that runs until no new uid is reached. Links go both ways, so a neighbour of one
-    level is new unless it lies in that level or the one before.
+    level is new unless it lies in that level or the one before. Each step is stored, so a small one is broadcast
+    and costs a scan of the shared addresses rather than a shuffle.
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs)
@@ -79,6 +80,7 @@ def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     shared = materialize(join_lookup(pairs, shared_ips, ["ip"]))
 
     folder, schema = new_folder(spark, "hops"), "uid string, nearest string"
+    least_source = F.expr("min(nearest) AS nearest")
     level = pairs.join(sources, "uid", "left_semi").selectExpr("uid", "uid AS nearest").distinct()
     for hops in count():
         level.write.parquet(f"{folder}/hops={hops}")
@@ -86,6 +88,5 @@ def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
         if level.isEmpty():
             return spark.read.schema(f"{schema}, hops int").parquet(folder).select("uid", "hops", "nearest")
         known = spark.read.schema(schema).parquet(*{f"{folder}/hops={back}" for back in (hops, max(hops - 1, 0))})
-        addresses = shared.join(level, "uid").groupBy("ip").agg(F.expr("min(nearest) AS nearest"))
-        reached = join_lookup(shared, addresses, ["ip"]).groupBy("uid").agg(F.expr("min(nearest) AS nearest"))
-        level = reached.join(known, "uid", "left_anti")
+        addresses = materialize(shared.join(level, "uid").groupBy("ip").agg(least_source))
+        level = shared.join(addresses, "ip").groupBy("uid").agg(least_source).join(known, "uid", "left_anti")

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import Windows
 from clicksieve.functions.times import DAY, ceil_to, floor_to
-from clicksieve.schemas import WINDOW_FIELDS
 
 # A block is at least this many windows long, which limits the share of rows that go to two blocks.
 MIN_WINDOWS_PER_BLOCK = 8
 
+_WINDOW_STARTS = "explode(sequence(first_start, last_start, slide)) AS window_start"
+_WINDOW_END = "window_start + size AS window_end"
+
 
 def last_closed_start(second: str, windows: Windows) -> str:
     """The start of the latest window that has ended by ``second``."""
@@ -70,7 +72,7 @@ class Blocks:
 
     def spread(self, gathered: DataFrame) -> DataFrame:
         """Repeat each row for every window that holds it, adding ``window_start`` and ``window_end``."""
-        return self._explode(self._with_window_range(gathered))
+        return self._with_window_range(gathered).selectExpr("*", _WINDOW_STARTS).selectExpr("*", _WINDOW_END)
 
     def aggregate(
         self,
@@ -84,14 +86,14 @@ class Blocks:
         ``per_window`` defaults to ``per_pane``. ``split_by`` keeps rows of a pane apart that their windows
         must treat differently.
         """
-        shape = ["size", "slide"]
+        keys = [*self._keys, "size", "slide"]
         panes = (
             self._with_window_range(gathered)
-            .groupBy(*self._keys, *shape, "first_start", "last_start", *map(F.expr, split_by))
+            .groupBy(*keys, "first_start", "last_start", *map(F.expr, split_by))
             .agg(*map(F.expr, per_pane))
         )
-        windows = self._explode(panes).groupBy(*self._keys, *shape, *WINDOW_FIELDS)
-        return windows.agg(*map(F.expr, per_window or per_pane)).drop("block")
+        windows = panes.selectExpr("*", _WINDOW_STARTS).groupBy(*keys, "window_start")
+        return windows.agg(*map(F.expr, per_window or per_pane)).selectExpr("*", _WINDOW_END)
 
     def _with_window_range(self, gathered: DataFrame) -> DataFrame:
         """Add the first and last start among the block's own windows that hold the row."""
@@ -105,8 +107,3 @@ class Blocks:
             .selectExpr("*", f"{first} AS first_start", f"{last} AS last_start")
             .where("first_start <= last_start")
         )
-
-    @staticmethod
-    def _explode(ranged: DataFrame) -> DataFrame:
-        starts = ranged.selectExpr("*", "explode(sequence(first_start, last_start, slide)) AS window_start")
-        return starts.selectExpr("*", "window_start + size AS window_end")

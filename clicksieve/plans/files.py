@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.lines import line_fields
 from clicksieve.operators.reports import line_totals
-from clicksieve.sources.text import read_lines, split_anomaly_lines
+from clicksieve.sinks.compaction import compact_lines
+from clicksieve.sinks.lines import FOLDER_FIELDS
+from clicksieve.sources.text import list_files, read_lines, split_anomaly_lines
 
 
 def import_anomaly_lines(spark: SparkSession, root: str, rejects: str) -> DataFrame:
@@ -16,6 +21,23 @@ def import_anomaly_lines(spark: SparkSession, root: str, rejects: str) -> DataFr
     return line_totals(anomalies)
 
 
+def compact_anomaly_files(
+    spark: SparkSession, source: str, target: str, fields: Callable[[str], Column] = line_fields
+) -> DataFrame:
+    """Merge the files under ``source`` into ``target``, and sum up each bucket there to show that nothing is lost.
+
+    ``fields`` reads the uid and value of a line; the compaction itself takes lines of any form.
+    """
+    compact_lines(spark, source, target)
+    before, after = (
+        list_files(spark, root).groupBy(*FOLDER_FIELDS).agg(F.count("*").alias(name))
+        for root, name in ((source, "files_before"), (target, "files_after"))
+    )
+    totals = ("count(*) AS anomalies", "count(DISTINCT fields.uid) AS uids", "sum(fields.value) AS value_sum")
+    buckets = read_lines(spark, target).withColumn("fields", fields("line")).groupBy(*FOLDER_FIELDS)
+    return buckets.agg(*map(F.expr, totals)).join(before, FOLDER_FIELDS, "left").join(after, FOLDER_FIELDS)
+
+
 def list_anomaly_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per finished file under ``root``, with its numbers of lines and bytes."""
     return (

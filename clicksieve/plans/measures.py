@@ -11,7 +11,7 @@ from clicksieve.operators import evidence
 from clicksieve.operators.rollup import measures_from_slots, roll_up
 from clicksieve.operators.summaries import all_measures, one_measure, plain_summaries
 from clicksieve.schemas import USER_WINDOW_FIELDS
-from clicksieve.sinks.tables import replace_partitions
+from clicksieve.sinks.tables import read_table, write_partitioned
 from clicksieve.sources.tables import read_events, read_site_events
 from clicksieve.storage import new_folder
 
@@ -47,13 +47,13 @@ def window_click_gap_variance(spark: SparkSession, data_dir: str, windows: Windo
 def window_measures(
     spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = Windows()
 ) -> DataFrame:
-    """Store all four measures per user and window, partitioned by the date on which the window ends."""
+    """Store all four measures per user and window in a new table, by the date on which the window ends."""
     measures = all_measures(read_events(spark, data_dir), windows)
     return _store_by_date(measures, output or new_folder(spark, "measures"), "window_end")
 
 
 def five_minute_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a five-minute summary per user, by date, from which longer windows can be measured."""
+    """Store a five-minute summary per user in a new table, by date, from which longer windows can be measured."""
     return _store_by_date(roll_up(read_events(spark, data_dir)), output or new_folder(spark, "rollup"), "slot_start")
 
 
@@ -85,4 +85,5 @@ def window_click_delays(spark: SparkSession, data_dir: str, windows: Windows = W
 
 
 def _store_by_date(rows: DataFrame, folder: str, second: str) -> DataFrame:
-    return replace_partitions(rows.selectExpr("*", f"{utc_date(second)} AS date"), folder, ["date"]).drop("date")
+    write_partitioned(rows.selectExpr("*", f"{utc_date(second)} AS date"), folder, ["date"])
+    return read_table(rows.sparkSession, rows.schema, folder).drop("date")

@@ -29,13 +29,13 @@ def anomaly_detection_stream(
     """The whole job: both topics in, a folder per kind of anomaly out, and invalid messages set aside."""
     output = output or new_folder(spark, "detection")
     start_detection(stream_messages(spark, data_dir), output, settings).wait()
-    return read_anomalies(spark, output).drop("batch")
+    return read_anomalies(spark, output).drop("run_no")
 
 
 def anomaly_detection_panes(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """The whole job with all four rules, built from panes: faster, for traffic that keeps the lateness bound."""
+    """The whole job with all four rules, built from panes, for dense traffic that keeps the lateness bound."""
     return anomaly_detection_stream(spark, data_dir, output, replace(settings.with_variance(), panes=True))
 
 
@@ -52,7 +52,7 @@ def anomaly_detection_wall_clock(
     """The whole job with windows cut by the machine's clock; those still open at the end are closed early."""
     output = output or new_folder(spark, "detection")
     start_detection(stream_messages(spark, data_dir), output, replace(settings, clock=Clock.WALL), drain=True).wait()
-    return read_anomalies(spark, output).drop("batch")
+    return read_anomalies(spark, output).drop("run_no")
 
 
 def ctr_anomaly_stream(
@@ -62,6 +62,12 @@ def ctr_anomaly_stream(
     return _one_rule(spark, data_dir, output, settings.only(CTR))
 
 
+def ctr_anomalies_by_run(spark: SparkSession, data_dir: str, output: str, settings: Settings = Settings()) -> DataFrame:
+    """Start or resume the click-through rule, and list the anomalies of all runs with the run that found each."""
+    ctr_anomaly_stream(spark, data_dir, output, settings)
+    return read_anomalies(spark, output).drop("kind")
+
+
 def click_gap_anomaly_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
@@ -156,4 +162,4 @@ def suspect_registry_stream(
 def _one_rule(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> DataFrame:
     output = output or new_folder(spark, "detection")
     start_detection(stream_messages(spark, data_dir), output, settings, on_invalid="skip").wait()
-    return read_anomalies(spark, output).drop("kind", "batch")
+    return read_anomalies(spark, output).drop("kind", "run_no")

@@ -65,15 +65,16 @@ def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: s
         for_each_name(draft, publish)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> str:
-    """Add one micro-batch to a table as a whole, unless it is already there, and return its subfolder.
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> str | None:
+    """Add one micro-batch to a table as a whole, unless it is already there; return its subfolder if it has rows.
 
     A replayed batch is computed all the same, because that is what commits the state of its stream.
     """
-    table = StoragePath(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    table = StoragePath(spark, folder)
     target = table / f"batch={batch_id}"
     with table.draft() as draft:
-        rows.write.parquet(str(draft))
-        if not target.exists():
-            draft.move_to(target)
-    return str(target)
+        rows.write.parquet(str(draft / "rows"))
+        if not target.exists() and not read_table(spark, rows.schema, draft / "rows").isEmpty():
+            (draft / "rows").move_to(target)
+    return str(target) if target.exists() else None

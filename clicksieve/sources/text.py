@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from clicksieve.functions.lines import is_anomaly_line, line_uid, line_value
+from clicksieve.functions.lines import is_anomaly_line, line_fields
 from clicksieve.session import listing_defaults
 
+_FILE_NAMES = (
+    "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS kind",
+    "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS bucket",
+    "_metadata.file_name",
+)
+
 
 def read_dumps(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """JSON-lines dumps as undecoded messages: the ``file`` and one ``payload`` per line."""
@@ -29,17 +35,18 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
         return _lines_under(spark.readStream, root)
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``kind``, ``bucket`` and ``file_name`` of every file under ``root``, without opening any."""
+    with listing_defaults(spark):
+        return spark.read.load(str(root), format="binaryFile", recursiveFileLookup=True).selectExpr(*_FILE_NAMES)
+
+
 def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``(uid,value)`` lines as typed rows with their kind and bucket, and all other lines unchanged."""
     well_formed = is_anomaly_line("line")
-    uid, value = line_uid("line").alias("uid"), line_value("line").alias("value")
-    return lines.where(well_formed).select("kind", "bucket", uid, value), lines.where(~well_formed)
+    typed = lines.where(well_formed).withColumn("fields", line_fields("line"))
+    return typed.select("kind", "bucket", "fields.*"), lines.where(~well_formed)
 
 
 def _lines_under(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    return reader.text(str(root), recursiveFileLookup=True).selectExpr(
-        "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS kind",
-        "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS bucket",
-        "_metadata.file_name",
-        "value AS line",
-    )
+    return reader.text(str(root), recursiveFileLookup=True).selectExpr(*_FILE_NAMES, "value AS line")

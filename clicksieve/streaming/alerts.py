@@ -62,8 +62,9 @@ def start_alerts(messages: DataFrame, output: str, settings: Settings = Settings
     latest = KeyedTable(spark, f"{output}/last_alerts", LAST_ALERTS)
 
     def raise_alerts(anomalies: DataFrame, batch_id: int) -> None:
-        stored = append_batch(pick_alerts(anomalies, latest.read_near(anomalies)), f"{output}/alerts", batch_id)
-        latest.upsert(last_alerts(read_table(spark, ALERT, stored)), batch_id)
+        alerts = pick_alerts(anomalies, latest.read_near(anomalies))
+        if stored := append_batch(alerts, f"{output}/alerts", batch_id):
+            latest.upsert(last_alerts(read_table(spark, ALERT, stored)), batch_id)
 
     StoragePath(spark, f"{output}/alerts").make_folder()
     return store_anomalies(detect_in_stream(decode(messages), settings.only(CTR)), output, raise_alerts, every)

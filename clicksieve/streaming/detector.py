@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicksieve import schemas
 from clicksieve.config import RollingPolicy, Settings
@@ -65,11 +66,13 @@ def store_anomalies(
     A batch that is replayed after a stop is passed on again, with the same id and the very same rows.
     """
     spark = anomalies.sparkSession
+    runs = StoragePath(spark, f"{output}/checkpoints/runs")
+    run_no = len(runs.names()) + 1
+    (runs / str(run_no)).make_folder()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = read_table(spark, schemas.ANOMALY, append_batch(batch, f"{output}/anomalies", batch_id))
-        if not stored.isEmpty():
-            then(stored, batch_id)
+        if stored := append_batch(batch.withColumn("run_no", F.lit(run_no)), f"{output}/anomalies", batch_id):
+            then(read_table(spark, schemas.ANOMALY, stored), batch_id)
 
     StoragePath(spark, f"{output}/anomalies").make_folder()
     return run_each_batch(anomalies, store, f"{output}/checkpoints/anomalies", every)
@@ -86,5 +89,5 @@ def start_quarantine(messages: DataFrame, output: str, every: int | None = None)
 
 
 def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
-    """The anomalies found so far, each with the ``batch`` that closed its window."""
-    return read_table(spark, f"{schemas.ANOMALY}, batch bigint", f"{output}/anomalies")
+    """The anomalies found so far, each with the ``run_no``, from 1, of the run that closed its window."""
+    return read_table(spark, f"{schemas.ANOMALY}, run_no int", f"{output}/anomalies").drop("batch")

@@ -20,7 +20,7 @@ STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 

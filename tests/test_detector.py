@@ -52,7 +52,7 @@ def test_events_in_several_micro_batches_match_brute_force(spark, inbox, output,
     for delivery in batched([*events, MUCH_LATER], 400):
         inbox.deliver(delivery)
     start_detection(stream_messages(spark, inbox.path, files_per_trigger=1), output, settings).wait()
-    assert_same_rows(read_anomalies(spark, output).drop("batch"), brute_force.anomaly_rows(events, settings))
+    assert_same_rows(read_anomalies(spark, output).drop("run_no"), brute_force.anomaly_rows(events, settings))
 
 
 @pytest.mark.parametrize("panes", [False, True])
@@ -96,6 +96,14 @@ def test_a_late_event_counts_in_the_windows_that_are_still_open(spark, inbox, ou
     assert job.late_rows() > 0
 
 
+def test_open_windows_keep_their_counts_across_a_stop_and_closed_ones_stay_as_they_are(spark, inbox, output):
+    inbox.deliver(visit("bot", [0], [0]) + visit("other", displays=[605]))
+    streams.ctr_anomalies_by_run(spark, inbox.path, output)
+    inbox.deliver([*visit("bot", clicks=[1]), MUCH_LATER])
+    found = streams.ctr_anomalies_by_run(spark, inbox.path, output)
+    assert [row[3:] for row in rows_of(found)] == [(1.0, 1)] * 2 + [(2.0, 2)] * 4
+
+
 def test_output_folders_and_restarts(spark, inbox, output):
     inbox.deliver([*visit("bot", clicks=[3001], displays=[3000]), b"made-up junk"])
     streams.anomaly_detection_stream(spark, inbox.path, output)
