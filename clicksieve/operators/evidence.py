@@ -1,4 +1,4 @@
-"""The single gaps, delays and seconds behind the measures, for people who have to judge an anomaly."""
+"""The single gaps, delays and seconds behind the measures, for people who have to check an anomaly."""
 
 from __future__ import annotations
 

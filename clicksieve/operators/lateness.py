@@ -13,47 +13,16 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import Settings, Windows
 from clicksieve.functions.events import EVENT_COUNTS, MERGED_COUNTS
-from clicksieve.functions.times import DAY, HOUR, MINUTE, RECEIVED_SECOND, floor_to
+from clicksieve.functions.times import DAY, MINUTE, RECEIVED_SECOND, floor_to
+from clicksieve.operators.arrivals import with_newest_before
 from clicksieve.operators.frames import total_rows
 from clicksieve.operators.skew import with_running
 from clicksieve.operators.sliding import Blocks, last_closed_start, pane_start
 from clicksieve.operators.summaries import BY_USER
 from clicksieve.schemas import USER_WINDOW_FIELDS
-from clicksieve.storage import materialize
 
 CANDIDATE_BOUNDS = (0, 5, 30, 300, 1800, 7200)
 
-TICK_SECONDS = 10
-
-
-def with_newest_before(events: DataFrame) -> DataFrame:
-    """Add ``newest_before``, the greatest event time of all earlier arrivals; null for the earliest.
-
-    The events are not sorted for this. Their running maximum is a staircase with about one step per second,
-    however dense the traffic. It is built from aggregates, and each event looks its step up within its tick.
-    """
-    arrivals = events.selectExpr("*", f"{floor_to(RECEIVED_SECOND, TICK_SECONDS)} AS tick")
-    on_step = F.expr("tick = step_tick AND received_at >= since AND (until IS NULL OR received_at < until)")
-    return arrivals.join(materialize(_staircase(arrivals)), on_step).selectExpr(
-        *events.columns, "bigint(if(received_at = since, below, height)) AS newest_before"
-    )
-
-
-def _staircase(arrivals: DataFrame) -> DataFrame:
-    """Per tick, the stretches of arrival time over which the running maximum, formerly ``below``, is ``height``."""
-    first_seen = (
-        arrivals.groupBy("tick", "event_second")
-        .agg(F.expr("min(received_at) AS since"))
-        .selectExpr("*", f"{floor_to('tick', HOUR)} AS hour")
-    )
-    running = with_running(first_seen, "max", ["event_second"], order="since, event_second DESC", chunk="hour")
-    steps = running.groupBy("hour", "tick", F.expr("greatest(event_second, event_second_before) AS height")).agg(
-        F.expr("min(since) AS since"),
-        F.expr("if(every(event_second_before IS NOT NULL), min(event_second_before), NULL) AS below"),
-    )
-    until = "lead(since) OVER (PARTITION BY hour, tick ORDER BY since)"
-    return steps.selectExpr("tick AS step_tick", "since", f"{until} AS until", "below", "height")
-
 
 def _last_missed(watermark: str, windows: Windows) -> str:
     """The start of the latest window that ended before the event, or had closed when it arrived."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import CLICK_DELAY, CLICK_GAP, CTR, GAP_VARIANCE, Clock, RollingPolicy, Settings
 from clicksieve.functions.times import DAY
 from clicksieve.plans.files import list_anomaly_files
+from clicksieve.sinks.lines import with_file_times
 from clicksieve.sources.topics import stream_messages
 from clicksieve.storage import new_folder
 from clicksieve.streaming.alerts import read_alerts, start_alerts
@@ -96,11 +97,10 @@ def anomaly_file_rolling(
     settings: Settings = Settings(),
     rolling: RollingPolicy = RollingPolicy(),
 ) -> DataFrame:
-    """The whole job with files cut by age, idleness and size; lists the finished files and when each was opened."""
+    """The whole job with files cut by age, idleness and size; lists the finished files with their times."""
     output = output or new_folder(spark, "rolling")
     start_detection(stream_messages(spark, data_dir), output, settings, replace(rolling, cut_backlog=True)).wait()
-    files = list_anomaly_files(spark, f"{output}/lines")
-    return files.withColumn("opened", F.regexp_extract("file_name", r"^part-\d+-(-?\d+)-\d+-\d+", 1).try_cast("bigint"))
+    return with_file_times(list_anomaly_files(spark, f"{output}/lines"))
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -71,6 +71,7 @@ class KeyedTable:
         if version < self.version:
             raise ValueError(f"{self._root} is at version {self.version}; version {version} is from another history")
         with self._root.draft() as draft:
+            # Merging reads the changes several times, so they are stored first. A first load goes straight in.
             touched = set()
             if self._versions:
                 changes.write.parquet(str(draft / "changes"))

@@ -21,6 +21,7 @@ from clicksieve.storage import StoragePath, for_each_name
 FOLDER_FIELDS = ["kind", "bucket"]
 
 _LINE_BYTES = "(octet_length(line) + 1L)"
+_TIMED_FILE = r"^part-\d+-(-?\d+)-(-?\d+)-\d+-\d+\.txt$"
 
 
 def as_lines(anomalies: DataFrame) -> DataFrame:
@@ -40,11 +41,19 @@ def write_anomaly_lines(
     lines = as_lines(anomalies).withColumn("line", on_one_line("line"))
     labels = [f"'{batch_id:06}'"]
     if rolling.cut_backlog:
-        lines = join_lookup(lines, _opening_times(lines, rolling), [*FOLDER_FIELDS, "window_end"])
-        labels.append("string(opened)")
+        lines = join_lookup(lines, _file_times(lines, rolling), [*FOLDER_FIELDS, "window_end"])
+        labels += ["string(opened)", "string(closed)"]
     write_lines(lines.selectExpr(file_stem(*labels), "line", "window_end AS salt"), root, batch_id, rolling.max_bytes)
 
 
+def with_file_times(files: DataFrame) -> DataFrame:
+    """Add ``opened`` and ``closed`` from the ``file_name`` of files that were cut by time; null for others."""
+    times = {"opened": 1, "closed": 2}
+    return files.withColumns(
+        {name: F.regexp_extract("file_name", _TIMED_FILE, group).try_cast("bigint") for name, group in times.items()}
+    )
+
+
 def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> None:
     """Write each ``line`` to a file ``<stem>-*.txt``. No file with more than one line exceeds ``max_bytes``.
 
@@ -90,8 +99,8 @@ def _assign_files(lines: DataFrame, max_bytes: int) -> DataFrame:
     return sharded.repartition(tasks, "stem", "shard").selectExpr(file, "line")
 
 
-def _opening_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
-    """For each time at which lines fall due, the end of their window, when their file was ``opened``.
+def _file_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
+    """For each time at which lines fall due, the end of their window, when their file is opened and closed.
 
     A bucket is one hour, so it has at most 3600 such times.
     """
@@ -102,4 +111,10 @@ def _opening_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
         sort_array(collect_set(window_end)),
         CAST(array() AS array<struct<window_end bigint, opened bigint>>),
         (files, due) -> array_append(files, struct(due AS window_end, {opened} AS opened)))"""
-    return lines.groupBy(*FOLDER_FIELDS).agg(F.expr(f"{files} AS files")).selectExpr(*FOLDER_FIELDS, "inline(files)")
+    last_line = "max(window_end) OVER (PARTITION BY kind, bucket, opened)"
+    return (
+        lines.groupBy(*FOLDER_FIELDS)
+        .agg(F.expr(f"{files} AS files"))
+        .selectExpr(*FOLDER_FIELDS, "inline(files)")
+        .selectExpr("*", f"least(opened + {rolling.max_age}, {last_line} + {rolling.max_idle}) AS closed")
+    )

@@ -59,6 +59,8 @@ def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: s
                 write_partitioned(rows.join(nearby, list(keys), "left_anti").select(*rows.columns), draft, [by_date])
 
         def publish(partition: str) -> None:
+            if partition not in partitions:
+                (draft / partition).move_to(table / partition)
             for name in (draft / partition).names():
                 (draft / partition / name).move_to(table / partition / name)
 

@@ -37,8 +37,12 @@ def samples() -> Path:
 
 
 @pytest.fixture
-def inbox(tmp_path) -> Inbox:
-    return Inbox(tmp_path / "inbox")
+def inbox(spark, tmp_path):
+    """Topics to stream from. A handful of messages gets two state stores rather than eight."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield Inbox(tmp_path / "inbox")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 @pytest.fixture

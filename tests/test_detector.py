@@ -162,10 +162,11 @@ def test_wall_clock_windows_close_without_further_messages(spark, inbox, output)
     assert all_lines(f"{output}/lines") == ["(bot,1.0)"] * 2
 
 
-def test_rolling_lists_files_of_at_most_ten_minutes(spark, inbox, output):
-    inbox.deliver([*visit("bot", [0], [0]), MUCH_LATER])
-    files = streams.anomaly_file_rolling(spark, inbox.path, output).select("kind", "opened", "line_count", "bytes")
-    assert rows_of(files) == [("ctr", MIDNIGHT + due, 2, 20) for due in (300, 900, 1500)]
+def test_rolling_closes_files_after_ten_minutes_or_five_idle_ones(spark, inbox, output):
+    inbox.deliver([*visit("bot", [0], [300]), MUCH_LATER])
+    files = streams.anomaly_file_rolling(spark, inbox.path, output)
+    timed = files.selectExpr(f"opened - {MIDNIGHT}", "closed - opened", "line_count", "bytes")
+    assert rows_of(timed) == [(600, 600, 2, 20), (1200, 600, 2, 20), (1800, 300, 1, 10)]
 
 
 @pytest.mark.parametrize(
