@@ -50,9 +50,7 @@ class BotModel:
         """Add the model to a folder of models, as its newest."""
         models = StoragePath(spark, folder)
         number = max((int(name.removesuffix(".json")) for name in models.names()), default=0) + 1
-        with models.draft() as draft:
-            (draft / "model").write_text(json.dumps(asdict(self), indent=2))
-            (draft / "model").move_to(models / f"{number:06}.json")
+        models.add_text_file(f"{number:06}.json", json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BotModel:

@@ -10,7 +10,7 @@ from clicksieve import schemas
 from clicksieve.config import CTR, Settings
 from clicksieve.functions.events import MERGED_COUNTS
 from clicksieve.functions.rules import RULES
-from clicksieve.functions.times import RECEIVED_SECOND, utc_date
+from clicksieve.functions.times import HOUR, RECEIVED_SECOND, utc_date
 from clicksieve.operators.sliding import Blocks
 from clicksieve.operators.summaries import BY_USER, count_per_pane
 from clicksieve.schemas import EVENT_FIELDS, USER_WINDOW_FIELDS
@@ -81,7 +81,8 @@ def arrival_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 def revised_ctr_anomalies(old_events: DataFrame, new_events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every window with a new event, judged on all its events: ``value`` is null where it is not anomalous.
 
-    Only the old counts within reach of a uid's new events are spread over windows.
+    Of the old events, only the hours around new ones are shuffled, and only the counts within reach of the same
+    uid's new events are spread over windows.
     """
     windows = settings.windows
     stretch = f"floor(second / {windows.size})"
@@ -90,7 +91,7 @@ def revised_ctr_anomalies(old_events: DataFrame, new_events: DataFrame, settings
     )
     reach = new.selectExpr("uid", f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch")
     old = (
-        count_per_pane(old_events, windows)
+        count_per_pane(_near_in_time(old_events, new, 2 * windows.size), windows)
         .selectExpr("*", f"{stretch} AS stretch", "false AS touched")
         .join(reach, ["uid", "stretch"], "left_semi")
     )
@@ -100,6 +101,14 @@ def revised_ctr_anomalies(old_events: DataFrame, new_events: DataFrame, settings
     return counts.select(*USER_WINDOW_FIELDS, RULES[CTR].abnormal_value(settings.thresholds).alias("value"))
 
 
+def _near_in_time(events: DataFrame, marks: DataFrame, distance: int) -> DataFrame:
+    """The events in hours that come within ``distance`` of some mark's ``second``."""
+    around = f"sequence(floor((second - {distance}) / {HOUR}), floor((second + {distance}) / {HOUR}))"
+    # 32-bit times span 1.2 million hours, which bounds the broadcast.
+    hours = F.broadcast(marks.selectExpr(f"explode({around}) AS hour").distinct())
+    return events.join(hours, F.expr(f"floor(event_second / {HOUR}) = hour"), "left_semi")
+
+
 def anomaly_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
     """The revised windows whose ``value`` differs from the stored one. A null value withdraws an anomaly."""
     compared = revised.join(stored.withColumnRenamed("value", "old_value"), list(USER_WINDOW_FIELDS), "left")

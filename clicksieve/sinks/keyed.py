@@ -93,7 +93,7 @@ class KeyedTable:
 
     def _publish(self, staged: StoragePath, version: int, versions: dict[str, int]) -> None:
         """Make ``staged`` the current version, then drop this writer's own versions that nobody can still need."""
-        (staged / _CONTENTS).write_text(json.dumps(versions))
+        staged.add_text_file(_CONTENTS, json.dumps(versions))
         staged.move_to(self._folder(version))
         needed = {self.version, *self._versions.values(), *versions.values()}
         for superseded in self._written_here - needed:

@@ -17,7 +17,6 @@ from clicksieve.sinks.tables import append_batch, read_table
 from clicksieve.storage import StoragePath, materialize
 from clicksieve.streaming.detector import store_anomalies
 from clicksieve.streaming.runner import Job
-from clicksieve.streaming.windows import detect_in_stream
 
 ALERT = f"{schemas.WINDOW_VALUE}, alert_no int"
 LAST_ALERTS = Layout.by_user("uid string, window_end bigint, alert_no int", "uid")
@@ -67,7 +66,7 @@ def start_alerts(messages: DataFrame, output: str, settings: Settings = Settings
             latest.upsert(last_alerts(read_table(spark, ALERT, stored)), batch_id)
 
     StoragePath(spark, f"{output}/alerts").make_folder()
-    return store_anomalies(detect_in_stream(decode(messages), settings.only(CTR)), output, raise_alerts, every)
+    return store_anomalies(decode(messages), output, settings.only(CTR), raise_alerts, every)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The time that drives a stream: a timestamp column ``clock`` with a watermark.
 
 Spark's watermark starts at 1970 and would drop earlier events as late, though clients with unset clocks send
-them. Event times are therefore moved forward by a fixed shift, which results take off again.
+them. Event times are therefore moved forward by a fixed shift, which results take off again. Only Spark's
+progress reports show it: their watermark is about 68 years ahead.
 """
 
 from __future__ import annotations

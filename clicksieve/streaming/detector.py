@@ -53,22 +53,26 @@ def start_detection(
         write_anomaly_lines(anomalies, f"{output}/lines", batch_id, rolling)
 
     StoragePath(messages.sparkSession, f"{output}/lines").make_folder()
-    anomalies = detect_in_stream(decode(messages, strict=on_invalid == "fail"), settings, drain)
-    job = store_anomalies(anomalies, output, write_lines, every)
+    events = decode(messages, strict=on_invalid == "fail")
+    job = store_anomalies(events, output, settings, write_lines, every, drain)
     return job + start_quarantine(messages, output, every) if on_invalid == "quarantine" else job
 
 
 def store_anomalies(
-    anomalies: DataFrame, output: str, then: Callable[[DataFrame, int], None], every: int | None = None
+    events: DataFrame,
+    output: str,
+    settings: Settings,
+    then: Callable[[DataFrame, int], None],
+    every: int | None = None,
+    drain: bool = False,
 ) -> Job:
-    """Append streamed anomalies to the Parquet table, ``then`` pass on each stored batch that holds any.
+    """Append the anomalies of a stream to the Parquet table, ``then`` pass on each stored batch that holds any.
 
     A batch that is replayed after a stop is passed on again, with the same id and the very same rows.
     """
-    spark = anomalies.sparkSession
-    runs = StoragePath(spark, f"{output}/checkpoints/runs")
-    run_no = len(runs.names()) + 1
-    (runs / str(run_no)).make_folder()
+    spark = events.sparkSession
+    anomalies = detect_in_stream(events, settings, drain)
+    run_no = _record_run(StoragePath(spark, f"{output}/checkpoints/runs"), settings)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if stored := append_batch(batch.withColumn("run_no", F.lit(run_no)), f"{output}/anomalies", batch_id):
@@ -91,3 +95,13 @@ def start_quarantine(messages: DataFrame, output: str, every: int | None = None)
 def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
     """The anomalies found so far, each with the ``run_no``, from 1, of the run that closed its window."""
     return read_table(spark, f"{schemas.ANOMALY}, run_no int", f"{output}/anomalies").drop("batch")
+
+
+def _record_run(runs: StoragePath, settings: Settings) -> int:
+    """Number this run. Thresholds and lateness may change between runs, but not what shapes the open windows."""
+    shape = f"{settings.windows}, kinds={sorted(settings.kinds)}, clock={settings.clock.value}, panes={settings.panes}"
+    earlier = runs.names()
+    if earlier and (first := (runs / earlier[0]).read_text()) != shape:
+        raise ValueError(f"the open windows were built with {first}; use a new output folder for {shape}")
+    runs.add_text_file(str(len(earlier) + 1), shape)
+    return len(earlier) + 1

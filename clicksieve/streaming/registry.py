@@ -10,7 +10,6 @@ from clicksieve.operators.decode import decode
 from clicksieve.sinks.keyed import KeyedTable, Layout
 from clicksieve.streaming.detector import store_anomalies
 from clicksieve.streaming.runner import Job
-from clicksieve.streaming.windows import detect_in_stream
 
 LAYOUT = Layout.by_user("uid string, kind string, anomalies bigint, first_seen bigint, last_seen bigint", "uid", "kind")
 
@@ -31,4 +30,4 @@ def start_registry(messages: DataFrame, output: str, settings: Settings = Settin
         known = table.read_near(found).join(found, list(LAYOUT.keys), "left_semi")
         table.upsert(known.unionByName(found).groupBy(*LAYOUT.keys).agg(*map(F.expr, _MERGED)), batch_id)
 
-    return store_anomalies(detect_in_stream(decode(messages), settings), output, register, every)
+    return store_anomalies(decode(messages), output, settings, register, every)

@@ -10,7 +10,7 @@ from itertools import batched
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicksieve import Clock, Settings, Windows
+from clicksieve import Clock, Settings, Thresholds, Windows
 from clicksieve.config import ALL_KINDS
 from clicksieve.functions.timelines import TALLY, TALLY_ITEM, TALLY_SECONDS
 from clicksieve.plans import streams
@@ -135,6 +135,16 @@ def test_a_failure_while_writing_loses_and_repeats_nothing(spark, inbox, output,
     assert all_lines(f"{output}/lines") == sorted(f"({uid},0.5)" for uid, *_ in expected)
 
 
+def test_a_restart_may_change_thresholds_but_not_windows(spark, inbox, output):
+    inbox.deliver(visit("mild", [0], [0, 1]) + visit("wild", [0], [0]))
+    streams.ctr_anomaly_stream(spark, inbox.path, output)
+    inbox.deliver([MUCH_LATER])
+    with pytest.raises(ValueError, match="use a new output folder"):
+        streams.ctr_anomaly_stream(spark, inbox.path, output, Settings(Windows(600, 300)))
+    found = streams.ctr_anomaly_stream(spark, inbox.path, output, Settings(thresholds=Thresholds(ctr_above=0.5)))
+    assert {row.uid for row in found.collect()} == {"wild"}
+
+
 def test_an_invalid_message_can_fail_the_job(spark, inbox, output):
     inbox.deliver([*visit("user", displays=[0]), b"made-up junk"])
     with pytest.raises(StreamingQueryException, match="topic displays, partition 0, offset 1"):
@@ -151,12 +161,15 @@ def test_the_wall_clock_puts_a_backlog_into_the_six_windows_of_now(spark, inbox,
     assert_same_rows(found, brute_force.anomaly_rows(events, clock=lambda event: newest_start))
 
 
-def test_wall_clock_windows_close_without_further_messages(spark, inbox, output):
+def test_wall_clock_windows_close_without_further_messages_also_after_a_restart(spark, inbox, output):
     inbox.deliver(visit("bot", [0], [0]))
     settings = replace(CTR_ONLY, windows=Windows(2, 1), clock=Clock.WALL, lateness=0)
+    start_detection(stream_messages(spark, inbox.path), output, settings, on_invalid="skip").wait()
+    assert all_lines(f"{output}/lines") == []
+
     job = start_detection(stream_messages(spark, inbox.path), output, settings, every=1, on_invalid="skip")
     deadline = time.time() + 120
-    while len(all_lines(f"{output}/lines")) < 2 and time.time() < deadline:
+    while len(all_lines(f"{output}/lines")) < 2 and job.queries[0].isActive and time.time() < deadline:
         time.sleep(0.2)
     job.stop()
     assert all_lines(f"{output}/lines") == ["(bot,1.0)"] * 2
