@@ -13,7 +13,7 @@ from clicksieve.storage import materialize
 
 MAX_ITERATIONS = 300
 
-# A start that leaves a cluster empty is rare; this many are tried.
+# A start is poor if it leaves a cluster empty or explains less than half of the spread. This many are tried.
 STARTS = 5
 
 
@@ -23,17 +23,17 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> DataFram
     Many users share their features, so the model is fitted to the distinct points, weighted by their users.
     """
     rows = materialize(rows)
-    spreads = rows.selectExpr(*(f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in features)).first()
-    point = array_to_vector(F.array(*(F.col(name) / spread for name, spread in zip(features, spreads))))
-    distinct = materialize(rows.groupBy(*features).count().sortWithinPartitions(*features))
-    clusters = min(clusters, distinct.count())
-    if clusters < 2:
+    spreads = rows.selectExpr(*(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in features)).first()
+    scaled = [F.col(name) / spread for name, spread in zip(features, spreads) if spread]
+    if not scaled or clusters == 1:
         return rows.withColumn("cluster_no", F.lit(0))
 
-    weighted = distinct.select(point.alias("features"), "count")
+    point = array_to_vector(F.array(*scaled))
+    distinct = materialize(rows.groupBy(*features).count().sortWithinPartitions(*features))
+    points, users = distinct.selectExpr("count(*)", "sum(count)").first()
+    kmeans = KMeans(k=min(clusters, points), weightCol="count", predictionCol="cluster_no", maxIter=MAX_ITERATIONS)
     for seed in range(STARTS):
-        kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed)
-        model = kmeans.fit(weighted)
-        if all(model.summary.clusterSizes):
+        model = kmeans.setSeed(seed).fit(distinct.select(point.alias("features"), "count"))
+        if all(model.summary.clusterSizes) and model.summary.trainingCost <= users * len(scaled) / 2:
             break
     return model.transform(rows.withColumn("features", point)).drop("features")

@@ -19,7 +19,7 @@ _FILE_NAMES = (
 
 def read_dumps(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """JSON-lines dumps as undecoded messages: the ``file`` and one ``payload`` per line."""
-    lines = spark.read.text(list(folders), recursiveFileLookup=True)
+    lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file", "binary(value) AS payload")
 
 
@@ -49,4 +49,4 @@ def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _lines_under(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    return reader.text(str(root), recursiveFileLookup=True).selectExpr(*_FILE_NAMES, "value AS line")
+    return reader.text(str(root), lineSep="\n", recursiveFileLookup=True).selectExpr(*_FILE_NAMES, "value AS line")

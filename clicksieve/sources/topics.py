@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicksieve import schemas
 from clicksieve.sources.tables import table_path
+from clicksieve.storage import StoragePath
 
 # Each topic, and the table that holds its messages when they are read from files.
 TOPIC_TABLES = {"clicks": "click_messages", "displays": "display_messages"}
@@ -38,6 +39,8 @@ def stream_messages(spark: SparkSession, data_dir: str, files_per_trigger: int |
     """
 
     def follow(table: str) -> DataFrame:
+        if not StoragePath(spark, table_path(data_dir, table)).exists():
+            raise FileNotFoundError(table_path(data_dir, table))
         reader = spark.readStream.schema(schemas.TOPIC_FILE)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)

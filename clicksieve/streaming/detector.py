@@ -40,7 +40,8 @@ def start_detection(
     """Run the detector on a stream of messages, from a broker or from files.
 
     ``every`` is the trigger interval of a live run; without it the job works off what is waiting and ends.
-    ``on_invalid`` is ``quarantine``, ``skip`` or ``fail``. ``drain`` closes all wall-clock windows at the end.
+    ``on_invalid`` is ``quarantine``, ``skip`` or ``fail``. ``drain`` makes this the last run of a wall-clock job:
+    it closes all windows after one micro-batch, so the source must not limit what a trigger takes.
     """
     if on_invalid not in INVALID_POLICIES:
         raise ValueError(f"on_invalid must be one of {INVALID_POLICIES}, got {on_invalid!r}")
@@ -72,7 +73,7 @@ def store_anomalies(
     """
     spark = events.sparkSession
     anomalies = detect_in_stream(events, settings, drain)
-    run_no = _record_run(StoragePath(spark, f"{output}/checkpoints/runs"), settings)
+    run_no = _record_run(StoragePath(spark, f"{output}/checkpoints/runs"), settings, drain)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if stored := append_batch(batch.withColumn("run_no", F.lit(run_no)), f"{output}/anomalies", batch_id):
@@ -97,11 +98,11 @@ def read_anomalies(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{schemas.ANOMALY}, run_no int", f"{output}/anomalies").drop("batch")
 
 
-def _record_run(runs: StoragePath, settings: Settings) -> int:
+def _record_run(runs: StoragePath, settings: Settings, drain: bool) -> int:
     """Number this run. Thresholds and lateness may change between runs, but not what shapes the open windows."""
     shape = f"{settings.windows}, kinds={sorted(settings.kinds)}, clock={settings.clock.value}, panes={settings.panes}"
-    earlier = runs.names()
-    if earlier and (first := (runs / earlier[0]).read_text()) != shape:
-        raise ValueError(f"the open windows were built with {first}; use a new output folder for {shape}")
-    runs.add_text_file(str(len(earlier) + 1), shape)
-    return len(earlier) + 1
+    earlier = len(runs.names())
+    if earlier and (last := (runs / str(earlier)).read_text()) != shape:
+        raise ValueError(f"the last run ({last}) cannot be resumed with {shape}; use a new output folder")
+    runs.add_text_file(str(earlier + 1), "drained" if drain else shape)
+    return earlier + 1

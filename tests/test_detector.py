@@ -159,6 +159,13 @@ def test_the_wall_clock_puts_a_backlog_into_the_six_windows_of_now(spark, inbox,
     newest_start = max(start for _, start, *_ in found)
     assert started - 300 < newest_start <= time.time()
     assert_same_rows(found, brute_force.anomaly_rows(events, clock=lambda event: newest_start))
+    with pytest.raises(ValueError, match="drained"):
+        streams.anomaly_detection_wall_clock(spark, inbox.path, output)
+
+
+def test_a_missing_topic_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="click_messages"):
+        stream_messages(spark, str(tmp_path))
 
 
 def test_wall_clock_windows_close_without_further_messages_also_after_a_restart(spark, inbox, output):

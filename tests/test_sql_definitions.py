@@ -23,6 +23,21 @@ DEFINITIONS = {
 }
 
 
+def test_only_estimated_learned_and_clock_dependent_jobs_lack_a_definition():
+    assert JOBS.keys() - DEFINITIONS.keys() == {
+        "anomaly_detection_wall_clock",
+        "anomaly_file_rolling",
+        "ctr_anomalies_by_run",
+        "heavy_clickers_approx",
+        "measure_quantiles_approx",
+        "window_audience_approx",
+        "behaviour_clusters",
+        "bot_classifier",
+        "outlier_scores",
+        "stored_model_scores",
+    }
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, samples, tmp_path_factory):
     """All selected comparisons, running side by side: one tiny job leaves most cores idle."""
@@ -35,7 +50,7 @@ def comparisons(request, spark, samples, tmp_path_factory):
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], DEFINITIONS[name])
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
