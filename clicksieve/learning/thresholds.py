@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import CLICK_GAP, CTR, Windows
 from clicksieve.functions.events import EVENT_COUNTS
 from clicksieve.functions.measures import CLICK_RATE, POSITIVE_GAP
-from clicksieve.operators.frames import of_users
-from clicksieve.operators.skew import with_running
+from clicksieve.operators.skew import of_users, with_running
 from clicksieve.operators.summaries import plain_summaries
 from clicksieve.storage import materialize
 

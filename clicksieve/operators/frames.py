@@ -5,12 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most 8-byte hashes that are sent to every executor.
-MAX_BROADCAST_USERS = 2_000_000
-
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops it from any plan."""
@@ -21,14 +17,3 @@ def total_rows(rows: DataFrame, totals: Iterable[str]) -> DataFrame:
     """One row for each SQL list of aggregates in ``totals``, from a single pass, even over no rows."""
     structs = ", ".join(f"struct({aggregates})" for aggregates in totals)
     return rows.selectExpr(f"array({structs}) AS totals").selectExpr("inline(totals)")
-
-
-def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_USERS) -> DataFrame:
-    """Save work for a later join to ``users`` by dropping the events of most other uids at the scan.
-
-    With more than ``limit`` users that would cost a shuffle of its own, and all events are kept.
-    """
-    if users.count() > limit:
-        return events
-    hashes = F.broadcast(users.selectExpr("xxhash64(uid) AS uid_hash"))
-    return events.join(hashes, F.expr("xxhash64(uid) = uid_hash"), "left_semi")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clicksieve.config import DEFAULT_KINDS, Settings, Windows
 from clicksieve.functions.rules import RULES
 from clicksieve.operators.anomalies import rule_flags
-from clicksieve.operators.frames import no_rows, of_users, total_rows
+from clicksieve.operators.frames import no_rows, total_rows
+from clicksieve.operators.skew import of_users
 from clicksieve.operators.summaries import ordered_summaries, plain_summaries
 
 CTR_PERCENTS = tuple(range(5, 101, 5))

@@ -46,7 +46,7 @@ class KeyedTable:
         self._root = StoragePath(spark, folder)
         self.version = max((int(name.removeprefix("version=")) for name in self._root.names()), default=-1)
         self._versions: dict[str, int] = {}
-        self._written_here: set[int] = set()
+        self._written_here: dict[int, StoragePath] = {}
         if not self.is_new:
             self._versions = json.loads((self._folder(self.version) / _CONTENTS).read_text())
 
@@ -94,11 +94,10 @@ class KeyedTable:
     def _publish(self, staged: StoragePath, version: int, versions: dict[str, int]) -> None:
         """Make ``staged`` the current version, then drop this writer's own versions that nobody can still need."""
         staged.add_text_file(_CONTENTS, json.dumps(versions))
-        staged.move_to(self._folder(version))
-        needed = {self.version, *self._versions.values(), *versions.values()}
-        for superseded in self._written_here - needed:
-            self._folder(superseded).discard()
-        self._written_here = (self._written_here & needed) | {version}
+        self._written_here[version] = staged.move_to(self._folder(version))
+        needed = {version, *versions.values(), self.version, *self._versions.values()}
+        for superseded in self._written_here.keys() - needed:
+            self._written_here.pop(superseded).discard()
         self.version, self._versions = version, versions
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:

@@ -61,12 +61,12 @@ def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> N
     """
     output = StoragePath(lines.sparkSession, root)
     batch = output / f"_batches/{batch_id}"
-    staged = batch / "files"
     is_new = not batch.exists()
     if is_new:
         with output.draft() as draft:
             _assign_files(lines, max_bytes).write.partitionBy("file").text(str(draft / "files"))
-            draft.move_to(batch)
+            batch = draft.move_to(batch)
+    staged = batch / "files"
 
     def publish(partition: str) -> None:
         for name in (staged / partition).names():

@@ -45,24 +45,32 @@ def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: s
     date and ``time_column``: only the stored keys of the same dates and range of time are read.
     """
     table = StoragePath(rows.sparkSession, folder)
-    table.make_folder()
     partitions = set(table.names())
+    if not partitions:
+        _append(rows, table, by_date)
+        return
+    with cached(rows):
+        # Arrow keeps the time zone of instants, which would be ambiguous as local times.
+        extent = rows.agg(F.collect_set(by_date), F.min(time_column), F.max(time_column)).toArrow()
+        dates, first, last = extent.to_pylist()[0].values()
+        if dates:
+            overlap = sorted(partitions & {f"{by_date}={date}" for date in dates})
+            stored = read_table(rows.sparkSession, rows.schema, *(table / name for name in overlap))
+            nearby = stored.where(F.col(time_column).between(first, last))
+            _append(rows.join(nearby, list(keys), "left_anti").select(*rows.columns), table, by_date)
+
+
+def _append(rows: DataFrame, table: StoragePath, by: str) -> None:
+    """Write aside and move the files in. Spark's own append would also commit what a killed attempt left behind."""
     with table.draft() as draft:
-        if not partitions:
-            write_partitioned(rows, draft, [by_date])
-        else:
-            with cached(rows):
-                dates, first, last = rows.agg(F.collect_set(by_date), F.min(time_column), F.max(time_column)).first()
-                overlap = sorted(partitions & {f"{by_date}={date}" for date in dates})
-                stored = read_table(rows.sparkSession, rows.schema, *(table / name for name in overlap))
-                nearby = stored.where(F.col(time_column).between(first, last))
-                write_partitioned(rows.join(nearby, list(keys), "left_anti").select(*rows.columns), draft, [by_date])
+        write_partitioned(rows, draft, [by])
 
         def publish(partition: str) -> None:
-            if partition not in partitions:
+            if (table / partition).exists():
+                for name in (draft / partition).names():
+                    (draft / partition / name).move_to(table / partition / name)
+            else:
                 (draft / partition).move_to(table / partition)
-            for name in (draft / partition).names():
-                (draft / partition / name).move_to(table / partition / name)
 
         for_each_name(draft, publish)
 

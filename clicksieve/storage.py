@@ -21,6 +21,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str | StoragePath):
         self._location = str(location).rstrip("/")
+        self._from_draft = False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,9 +29,12 @@ class StoragePath:
         return self._location
 
     def __truediv__(self, name: str) -> StoragePath:
-        child = copy(self)
-        child._location = f"{self._location}/{name}"
-        return child
+        return self._at(f"{self._location}/{name}")
+
+    def _at(self, location: str) -> StoragePath:
+        other = copy(self)
+        other._location = location
+        return other
 
     @property
     def _path(self):
@@ -60,28 +64,32 @@ class StoragePath:
                 stream.write(text.encode())
             (draft / name).move_to(self / name)
 
-    def move_to(self, target: StoragePath) -> None:
-        """Rename, never replacing anything."""
+    def move_to(self, target: StoragePath) -> StoragePath:
+        """Rename, never replacing anything, and return this path at its new place."""
         destination = target._path
         if self._fs.exists(destination):
             raise FileExistsError(str(target))
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path, destination):
             raise OSError(f"cannot move {self} to {target}")
-
-    def discard(self) -> None:
-        """Remove a folder. Only for folders that the caller has made itself in this run."""
-        self._fs.delete(self._path, True)
+        return self._at(str(target))
 
     @contextmanager
     def draft(self) -> Iterator[StoragePath]:
         """A new hidden subfolder to write into. What has not been moved out by the end is discarded."""
         draft = self / f"_draft-{uuid4().hex}"
+        draft._from_draft = True
         try:
             yield draft
         finally:
             draft.discard()
 
+    def discard(self) -> None:
+        """Remove a draft of this run, or something that was moved out of one. Nothing else can be removed."""
+        if not self._from_draft:
+            raise PermissionError(f"{self} was not made by this run")
+        self._fs.delete(self._path, True)
+
 
 def for_each_name(folder: StoragePath, action: Callable[[str], None]) -> None:
     """Run a file-system action on every entry of a folder, several at a time: each mostly waits on storage."""

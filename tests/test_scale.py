@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.frames import of_users
-from clicksieve.operators.skew import join_lookup, repeat_rows, with_running
+from clicksieve.operators.skew import join_lookup, of_users, repeat_rows, with_running
 from clicksieve.plans import detection, measures, messages, reports, tuning
 from clicksieve.session import session_defaults
 from clicksieve.storage import materialize, new_folder

@@ -12,6 +12,7 @@ from clicksieve.sinks.compaction import compact_lines
 from clicksieve.sinks.keyed import KeyedTable, Layout
 from clicksieve.sinks.lines import write_anomaly_lines
 from clicksieve.sources.text import read_lines, split_anomaly_lines
+from clicksieve.storage import StoragePath
 from tests.brute_force import ODD_UIDS
 from tests.support import MIDNIGHT, all_lines, failing_rename, file_states, rows_of, text_files
 
@@ -27,6 +28,18 @@ def write_file(path: str, lines: list[str]) -> None:
     Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def test_only_what_began_as_a_draft_can_be_removed(spark, output):
+    write_file(f"{output}/theirs/file.txt", ["kept"])
+    root = StoragePath(spark, output)
+    with root.draft() as draft:
+        draft.add_text_file("note", "made in this run")
+        ours = draft.move_to(root / "ours")
+    ours.discard()
+    with pytest.raises(PermissionError):
+        (root / "theirs").discard()
+    assert root.names() == ["theirs"]
+
+
 class TestLines:
     def test_values_take_their_shortest_form(self, spark, output):
         texts = ["2.0", "-0.25", "0.0", "0.001", "5.0E-4", "9999999.5", "1.0E7", "-1.7418E9", "0.3333333333333333"]
