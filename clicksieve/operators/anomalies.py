@@ -13,7 +13,7 @@ from clicksieve.config import Settings
 from clicksieve.functions.events import IS_CLICK
 from clicksieve.functions.measures import CLICK_RATE
 from clicksieve.functions.rules import active_rules, needed_measures
-from clicksieve.operators.skew import join_lookup
+from clicksieve.operators.skew import join_salted
 from clicksieve.operators.sliding import pane_start, panes_of_window
 from clicksieve.operators.summaries import BY_USER, plain_summaries, summaries_for
 from clicksieve.schemas import WINDOW_FIELDS
@@ -56,7 +56,7 @@ def mark_clicks(events: DataFrame, settings: Settings = Settings()) -> DataFrame
         .agg(F.expr("int(count(*)) AS flagged_windows"))
     )
     clicks = events.where(IS_CLICK).withColumn("pane", F.expr(pane_start("event_second", settings.windows)))
-    return join_lookup(clicks, flagged_panes, ["uid", "pane"], "left").selectExpr(
+    return join_salted(clicks, flagged_panes, ["uid", "pane"], "left").selectExpr(
         "uid",
         "event_second",
         "impression_id",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.times import HOUR, floor_to
-from clicksieve.operators.skew import with_running
+from clicksieve.operators.skew import broadcast_if_small, with_running
 from clicksieve.storage import materialize
 
 # Arrival times are in microseconds here.
@@ -29,9 +29,9 @@ def with_newest_before(events: DataFrame) -> DataFrame:
     steps = materialize(_staircase(arrivals))
     crowded_ticks = materialize(steps.where("parts > 1").select("tick", "parts").distinct())
     return (
-        arrivals.join(crowded_ticks, "tick", "left")
+        arrivals.join(broadcast_if_small(crowded_ticks), "tick", "left")
         .selectExpr("*", f"{_part_of('arrival')} AS part")
-        .join(steps.drop("parts"), ["tick", "part"])
+        .join(broadcast_if_small(steps.drop("parts")), ["tick", "part"])
         .where("arrival >= since AND arrival < until")
         .selectExpr(*events.columns, "bigint(if(arrival = since, below, height)) AS newest_before")
     )

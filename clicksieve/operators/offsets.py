@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.decode import parse
-from clicksieve.operators.skew import join_lookup
+from clicksieve.operators.skew import broadcast_if_small, join_lookup
 from clicksieve.schemas import POSITION_FIELDS
 from clicksieve.storage import materialize
 
@@ -32,7 +32,8 @@ def committed_positions(commits: DataFrame, group: str) -> DataFrame:
 
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Every message from its partition's position on, once and decoded; invalid ones have null fields."""
-    waiting = messages.join(positions, BY_PARTITION, "left").where("nvl(log_offset >= next_offset, true)")
+    placed = messages.join(broadcast_if_small(positions), BY_PARTITION, "left")
+    waiting = placed.where("nvl(log_offset >= next_offset, true)")
     fields = (f"if(reason IS NULL, {field}, NULL) AS {field}" for field in ("uid", "event_type", "event_second"))
     return parse(waiting.select(*POSITION_FIELDS, "payload")).selectExpr(*POSITION_FIELDS, *fields).distinct()
 

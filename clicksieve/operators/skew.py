@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 4096
 
-# The most 8-byte hashes that are sent to every executor.
-MAX_BROADCAST_USERS = 2_000_000
+# The most rows of a few dozen bytes each that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A key is hot from a thousandth of all rows and 100,000 rows on, and is then spread up to 1024 ways.
+MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 100_000
+HOT_KEY_WAYS = 1024
 
 # How the total of earlier chunks and the total inside a chunk, either of which may be null, make one.
 _COMBINE = {
@@ -21,6 +26,11 @@ _COMBINE = {
 }
 
 
+def broadcast_if_small(stored: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has at most ``limit``; otherwise it is shuffled."""
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts that may have hot keys to a lookup with one row per key.
 
@@ -28,13 +38,35 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     of the facts. It can only split when both sides come straight from a shuffle, which a lookup freshly
     aggregated on ``keys`` does not. Joining on a hash of the keys as well gives it that shuffle.
     """
+    key_hash = _key_hash(lookup, keys).alias("key_hash")
+    return facts.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """Like ``join_lookup``, for raw events: copies compress so well that adaptive execution overlooks a flood.
+
+    A pass without a shuffle finds the hot keys. Their facts are salted by the task that read them, and only
+    their rows of the lookup are repeated.
+    """
+    key_hash = _key_hash(lookup, keys)
+    hashes = facts.select(key_hash.alias("key_hash"))
+    total, top = hashes.selectExpr("count(*)", f"approx_top_k(key_hash, {MAX_HOT_KEYS})").first()
+    is_hot = key_hash.isin([item for item, rows in top if rows >= max(total / MAX_HOT_KEYS, min_hot_rows)])
+    ways = F.when(is_hot, HOT_KEY_WAYS).otherwise(1)
+    facts = facts.withColumns({"key_hash": key_hash, "way": F.spark_partition_id() % ways})
+    lookup = lookup.select("*", key_hash.alias("key_hash"), F.explode(F.sequence(F.lit(0), ways - 1)).alias("way"))
+    return facts.join(lookup, ["key_hash", "way", *keys], how).drop("key_hash", "way")
+
+
+def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is the same on both sides of a join, even if their integer keys differ in width."""
     types = dict(lookup.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)}) AS key_hash"
-    joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
 
 
-def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_USERS) -> DataFrame:
+def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Save work for a later join to ``users`` by dropping the events of most other uids at the scan.
 
     With more than ``limit`` users that would cost a shuffle of its own, and all events are kept.

@@ -185,10 +185,10 @@ def failing_rename(target_holds: str, after: int = 0) -> Iterator[None]:
     """Make storage fail for renames to matching paths, once ``after`` of them have succeeded."""
     move, attempts = StoragePath.move_to, count()
 
-    def unreliable(path: StoragePath, target: StoragePath) -> None:
+    def unreliable(path: StoragePath, target: StoragePath) -> StoragePath:
         if target_holds in str(target) and next(attempts) >= after:
             raise OSError("storage is unavailable")
-        move(path, target)
+        return move(path, target)
 
     with patch.object(StoragePath, "move_to", unreliable):
         yield

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.operators.skew import join_lookup, of_users, repeat_rows, with_running
+from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salted, of_users, repeat_rows, with_running
 from clicksieve.plans import detection, measures, messages, reports, tuning
 from clicksieve.session import session_defaults
 from clicksieve.storage import materialize, new_folder
@@ -74,6 +74,20 @@ def test_a_hot_key_is_split_when_joined_to_a_fresh_aggregate(large):
     assert rows_of(joined.groupBy("count").agg(F.count("*"))) == [(1, 19999), (40001, 40001)]
 
 
+def test_a_flood_of_copies_is_joined_by_many_tasks(large):
+    large.conf.set("spark.sql.adaptive.enabled", False)
+    facts = large.range(60000, numPartitions=64).selectExpr("if(id % 3 > 0, 0, nullif(id, 3)) AS key")
+    lookup = large.range(0, 60000, 2).selectExpr("id AS key", "id = 0 AS is_flood")
+    joined = join_salted(facts, lookup, ["key"], "left", min_hot_rows=100)
+    assert rows_of(joined.groupBy("is_flood").count()) == [(False, 9999), (True, 40001), (None, 10000)]
+    assert max(rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 15000
+
+
+def test_a_lookup_is_only_broadcast_up_to_the_limit(large):
+    small, too_large = (large.range(9).join(broadcast_if_small(large.range(5), limit), "id") for limit in (5, 4))
+    assert "Broadcast" in final_plan(small) and "Broadcast" not in final_plan(too_large)
+
+
 def test_a_flood_of_copies_is_written_out_by_many_tasks(spark):
     counts = spark.sql("SELECT * FROM VALUES ('flood', 100001L), ('single', 1L), ('none', 0L) AS t(name, copies)")
     repeated = repeat_rows(counts, "copies", chunk_size=1000)
