@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from clicksieve import RollingPolicy, Settings, Windows
-from clicksieve.cli import main
+from clicksieve.cli import jobs, main
 from clicksieve.operators.decode import decode
 from clicksieve.operators.offsets import committed_positions
 from clicksieve.sources.topics import Broker, from_kafka_records
@@ -19,6 +21,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "window_ctr: Clicks per display, for every user and window with a display." in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == jobs().keys()
+
+
 def test_a_job_runs_with_the_given_settings(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, ad_events=visit("a", [0, 0], [0, 1]) + visit("b", [0], [0, 1]))
     flags = "--window 60 --slide 60 --ctr-above 0.5 --kinds ctr".split()
