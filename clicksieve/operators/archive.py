@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampNTZType, TimestampType
 
 from clicksieve import schemas
 from clicksieve.config import CTR, Settings
@@ -16,6 +16,9 @@ from clicksieve.operators.summaries import BY_USER, count_per_pane
 from clicksieve.schemas import EVENT_FIELDS, USER_WINDOW_FIELDS
 from clicksieve.storage import materialize
 
+# The stored types that each type of the event schema can be read from.
+_READABLE_AS = {"string": StringType, "bigint": IntegralType, "timestamp": (TimestampType, TimestampNTZType)}
+
 
 def check_schema(found: StructType) -> None:
     """Raise ``ValueError``, naming every event column that is missing or of the wrong type."""
@@ -23,10 +26,9 @@ def check_schema(found: StructType) -> None:
     faults = []
     for expected in StructType.fromDDL(schemas.ARCHIVED_EVENT):
         actual = types.get(expected.name)
-        both_integers = isinstance(actual, IntegralType) and isinstance(expected.dataType, IntegralType)
         if actual is None:
             faults.append(f"{expected.name} is missing")
-        elif actual != expected.dataType and not both_integers:
+        elif not isinstance(actual, _READABLE_AS[expected.dataType.simpleString()]):
             faults.append(f"{expected.name} is {actual.simpleString()}, not {expected.dataType.simpleString()}")
     if faults:
         raise ValueError(f"the archive does not fit the event schema: {'; '.join(faults)}")

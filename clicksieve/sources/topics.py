@@ -67,7 +67,7 @@ class Broker:
     servers: str = "localhost:9092"
     topics: tuple[str, ...] = tuple(TOPIC_TABLES)
     starting_offsets: str = "earliest"
-    messages_per_task: int = 1_000_000
+    messages_per_task: int = 100_000
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def starting_at(self, positions: DataFrame, partitions: Mapping[str, int]) -> Broker:

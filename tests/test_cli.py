@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from clicksieve import RollingPolicy, Settings, Windows
 from clicksieve.cli import jobs, main
-from clicksieve.operators.decode import decode
 from clicksieve.operators.offsets import committed_positions
-from clicksieve.sources.topics import Broker, from_kafka_records
+from clicksieve.sources.topics import Broker
 from tests.support import MIDNIGHT, Event, all_lines, frame, instant, rows_of, visit, write_tables
 
 
@@ -75,10 +75,20 @@ def test_a_broker_takes_over_at_the_committed_positions(spark):
     assert json.loads(options["startingOffsets"]) == {"clicks": {"0": -2, "1": 40}, "displays": {"0": -2}}
 
 
-def test_kafka_records_decode_like_stored_messages(spark):
+def test_the_detector_runs_on_kafka_records(spark, tmp_path, output):
+    """Made-up records in a folder stand in for the broker."""
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = spark.createDataFrame([(None, Event("a", "click", 7).payload, "clicks", 3, 40, instant(9))], schema)
-    events = decode(from_kafka_records(records))
-    assert rows_of(events.selectExpr("topic", "partition_no", "log_offset", "unix_seconds(received_at)", "uid")) == [
-        ("clicks", 3, 40, 9, "a")
-    ]
+    payloads = [event.payload for event in visit("bot", [0], [0]) + visit("other", displays=[305])] + [b"junk"]
+    records = [(None, payload, "clicks", 3, offset, instant(9)) for offset, payload in enumerate(payloads, 40)]
+    spark.createDataFrame(records, schema).write.parquet(f"{tmp_path}/records")
+    session = Mock()
+    reader = session.readStream.format.return_value
+    reader.options.return_value.load.return_value = spark.readStream.schema(schema).parquet(f"{tmp_path}/records")
+
+    flags = "--broker broker.example:9092 --broker-option startingOffsets=latest --kinds ctr".split()
+    main(["detect", "--output", output, *flags], session)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert reader.options.call_args.kwargs["startingOffsets"] == "latest"
+    assert all_lines(f"{output}/lines") == ["(bot,1.0)"]
+    quarantined = spark.read.parquet(f"{output}/quarantine")
+    assert rows_of(quarantined.select("topic", "partition_no", "log_offset")) == [("clicks", 3, 43)]
