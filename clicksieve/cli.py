@@ -52,7 +52,9 @@ def _detect(spark: SparkSession, arguments: Namespace) -> None:
     else:
         messages = stream_messages(spark, arguments.data)
     settings, rolling = _settings(arguments, Settings()), _adjusted(RollingPolicy(), arguments)
-    start_detection(messages, arguments.output, settings, rolling, arguments.every, arguments.on_invalid).wait()
+    job = start_detection(messages, arguments.output, settings, rolling, arguments.every, arguments.on_invalid).wait()
+    if late_rows := job.late_rows():
+        print(f"dropped {late_rows} late updates to windows that had closed")
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:

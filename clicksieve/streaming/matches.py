@@ -35,7 +35,7 @@ def impression_matches(events: DataFrame, max_delay: int = MAX_DELAY, lateness:
         with_clock(events, settings, keep="impression_id IS NOT NULL")
         .select("*", time_window("clock", settings.windows))
         .where(f"{IS_CLICK} OR unix_seconds(clock) < unix_seconds(window.start) + {max_delay}")
-        .groupBy("window", "uid", "impression_id")
+        .groupBy("impression_id", "uid", "window")
         .agg(
             F.expr(f"collect_set(if({IS_CLICK}, event_second, NULL)) AS clicks"),
             F.expr(f"collect_set(if({IS_CLICK}, NULL, event_second)) AS displays"),

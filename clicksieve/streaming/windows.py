@@ -48,11 +48,11 @@ def _aggregate_windows(timed: DataFrame, settings: Settings, keys: Sequence[str]
     """Counts, click span and optionally a tally per ``window`` and key, from the events or by way of panes."""
     of_events = [*EVENT_COUNTS, *CLICK_SPAN, *([timelines.TALLY] if tally else [])]
     if not settings.panes:
-        return timed.groupBy(time_window("clock", settings.windows), *keys).agg(*map(F.expr, of_events))
+        return timed.groupBy(*keys, time_window("clock", settings.windows)).agg(*map(F.expr, of_events))
     of_panes = [*MERGED_COUNTS, *MERGED_SPAN, *(["flatten(collect_list(tally)) AS tally"] if tally else [])]
     pane = gcd(settings.windows.size, settings.windows.slide)
-    panes = timed.groupBy(time_window("clock", Windows(pane, pane)), *keys).agg(*map(F.expr, of_events))
-    return panes.groupBy(time_window("window", settings.windows), *keys).agg(*map(F.expr, of_panes))
+    panes = timed.groupBy(*keys, time_window("clock", Windows(pane, pane))).agg(*map(F.expr, of_events))
+    return panes.groupBy(*keys, time_window("window", settings.windows)).agg(*map(F.expr, of_panes))
 
 
 def _digests(timed: DataFrame, settings: Settings, origin: str) -> DataFrame:
@@ -67,5 +67,5 @@ def _digests(timed: DataFrame, settings: Settings, origin: str) -> DataFrame:
     items = items.selectExpr("*", f"floor(event_second / {timelines.TALLY_SECONDS}) AS stretch")
     tallies = _aggregate_windows(items, settings, ["uid", "stretch"], tally=True)
     combined = timelines.digest_of_stretches("collect_list(struct(stretch, digest))")
-    stretches = tallies.selectExpr("*", f"{digest} AS digest").groupBy("window", "uid")
+    stretches = tallies.selectExpr("*", f"{digest} AS digest").groupBy("uid", "window")
     return stretches.agg(*map(F.expr, [*MERGED_COUNTS, *MERGED_SPAN, f"{combined} AS digest"]))

@@ -13,7 +13,7 @@ from clicksieve import RollingPolicy, Settings, Windows
 from clicksieve.cli import jobs, main
 from clicksieve.operators.offsets import committed_positions
 from clicksieve.sources.topics import Broker
-from tests.support import MIDNIGHT, Event, all_lines, frame, instant, rows_of, visit, write_tables
+from tests.support import MIDNIGHT, all_lines, frame, instant, rows_of, visit, write_tables
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -39,6 +39,12 @@ def test_options_must_fit_the_job(spark, command):
         main(["run", *command.split(), "--data", "unused"], spark)
 
 
+def test_replay_shows_the_anomalies_of_a_dump(spark, tmp_path, output, capsys):
+    (tmp_path / "dump.json").write_bytes(b"\r\n".join(event.payload for event in visit("bot", [0], [0])))
+    main(["replay", str(tmp_path), "--rejects", output, "--window", "300"], spark)
+    assert f"|bot|  {MIDNIGHT}|{MIDNIGHT + 300}| ctr|  1.0|" in capsys.readouterr().out
+
+
 def test_detect_then_compact_then_import(spark, inbox, output):
     inbox.deliver(visit("bot", [0], [0]) + visit("other", displays=[120]))
     flags = "--window 120 --slide 60 --lateness 0 --kinds ctr --on-invalid skip".split()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicksieve import Settings, Thresholds
+from clicksieve.operators.tuning import sweep
 from clicksieve.plans import archive, detection, measures, messages, tuning
 from tests import brute_force
 from tests.datasets import SETTINGS
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     failing_rename,
     file_states,
+    frame,
     instant,
     rows_of,
     visit,
@@ -149,3 +151,8 @@ def test_the_sweep_reports_the_settings_it_rejects(spark, tmp_path, caplog):
         "setting 8 (draft) is rejected: slide is not positive",
         "setting 9 (draft) is rejected: window or slide is missing",
     ]
+
+
+def test_the_sweep_gives_the_same_in_several_passes(spark):
+    events, candidates = frame(spark, brute_force.random_events(seed=1)), frame(spark, SETTINGS, "detector_settings")
+    assert_same_rows(sweep(events, candidates, trials_per_pass=5), sweep(events, candidates))
