@@ -86,6 +86,28 @@ def ctr_live_and_full(events: DataFrame, settings: Settings = Settings()) -> Dat
     return rates.where(live | full).select(*USER_WINDOW_FIELDS, "live_value", "full_value", outcome.alias("outcome"))
 
 
+def fast_clocks(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The uids whose events lead their arrival by more than the lateness bound, and what that costs everybody.
+
+    When a watermark stems from the time of such an event, the windows lost to it are put down to the uid that
+    sent that time first; on ties to the least uid.
+    """
+    ahead = events.selectExpr("*", f"event_second - {RECEIVED_SECOND} AS lead").where(f"lead > {settings.lateness}")
+    first_sender = F.expr("min(struct(received_at, uid)).uid AS uid")
+    senders = ahead.groupBy(F.expr("event_second AS newest_before")).agg(first_sender)
+    lost = _windows_lost(f"newest_before - {settings.lateness}", settings.windows)
+    damage = (
+        with_newest_before(events)
+        .groupBy("newest_before")
+        .agg(F.expr(f"count_if({lost} > 0) AS events_hit"), F.expr(f"sum({lost}) AS windows_lost"))
+        .join(senders, "newest_before")
+        .groupBy("uid")
+        .agg(F.expr("sum(events_hit) AS events_hit"), F.expr("sum(windows_lost) AS windows_lost"))
+    )
+    clocks = ahead.groupBy("uid").agg(F.expr("count(*) AS events_ahead"), F.expr("max(lead) AS max_lead"))
+    return clocks.join(damage, "uid", "left").fillna(0)
+
+
 def watermark_by_minute(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per minute of arrival: the watermark at its end, how far that lags, and the newest closed window's end."""
     minutes = (

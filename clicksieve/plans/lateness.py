@@ -27,3 +27,8 @@ def late_drop_ctr_impact(spark: SparkSession, data_dir: str, settings: Settings
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """How many events each candidate lateness bound would lose, in part or entirely."""
     return lateness.losses_by_bound(read_events(spark, data_dir), windows=windows)
+
+
+def fast_clock_report(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The users whose fast clocks push the watermark ahead, and how many events lose windows because of each."""
+    return lateness.fast_clocks(read_events(spark, data_dir), settings)

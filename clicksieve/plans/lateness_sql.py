@@ -38,3 +38,15 @@ WATERMARK_DELAY_TRADEOFF = " UNION ALL ".join(
         FROM (SELECT {_WINDOWS_LOST} AS lost FROM (SELECT *, newest - {bound} AS watermark FROM ({_ARRIVALS})))"""
     for bound in (0, 5, 30, 300, 1800, 7200)
 )
+
+FAST_CLOCK_REPORT = f"""
+    WITH ahead AS (SELECT *, event_second - {RECEIVED_SECOND} AS lead FROM ({ARCHIVED_EVENTS}) WHERE lead > 5),
+    senders AS (SELECT DISTINCT ON (newest) event_second AS newest, uid AS sender FROM ahead ORDER BY received_at, uid),
+    losses AS (
+        SELECT sender, {_WINDOWS_LOST} AS lost
+        FROM (SELECT *, newest - 5 AS watermark FROM ({_ARRIVALS})) JOIN senders USING (newest)
+    )
+    SELECT uid, count(*) AS events_ahead, max(lead) AS max_lead,
+           (SELECT count(*) FROM losses WHERE sender = uid AND lost > 0) AS events_hit,
+           (SELECT coalesce(sum(lost), 0)::BIGINT FROM losses WHERE sender = uid) AS windows_lost
+    FROM ahead GROUP BY uid"""
