@@ -57,11 +57,15 @@ class StoragePath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
     def add_text_file(self, name: str, text: str) -> None:
         """Create a small file in this folder. It appears complete or not at all, and never replaces another."""
         with self.draft() as draft:
-            with closing(self._fs.create((draft / name)._path)) as stream:
-                stream.write(text.encode())
+            (draft / name).write_bytes(text.encode())
             (draft / name).move_to(self / name)
 
     def move_to(self, target: StoragePath) -> StoragePath:
