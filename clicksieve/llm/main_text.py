@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -82,34 +81,29 @@ class ContentModel:
     weights: np.ndarray
     edge_scores: np.ndarray
 
+    def blocks(self, htmls: list[str]) -> list[list[tuple[str, float]]]:
+        """For each page, every block of text with the probability that it is content."""
+        pages = [parse(html) for html in htmls]
+        trees = _trees(pages)
+        by_node = trees["features"].flatten()
+        numbers = pc.index_in(by_node.flatten(), pa.array(self.features)).fill_null(-1).to_numpy()
+        scores = np.bincount(by_node.value_parent_indices().to_numpy(), np.append(self.weights, 0)[numbers])
+        content = Forest.of(trees).marginals(scores, self.edge_scores).nodes[:, 1].tolist()
+        return [
+            [(node.text, content[root + node.number]) for node in page.nodes if node.text]
+            for page, root in zip(pages, trees["parents"].offsets.to_pylist())
+        ]
+
 
 def fit_content_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> ContentModel:
     """Learn from at most ``max_examples`` labelled pages: ``html``, and its main ``text`` with one block per line."""
     examples = examples.select(whole_text("html"), whole_text()).withColumn("pick", F.xxhash64("html", "text"))
     picks = examples.select("pick").distinct().orderBy("pick").limit(max_examples)
     sample = examples.join(F.broadcast(picks), "pick").dropDuplicates(["pick"])
-    trees = map_chunks(sample, _label, f"pick long, {_TREE}, content array<int>", _CHUNK_BYTES).toArrow().sort_by("pick")
+    trees = map_chunks(sample, _label, f"pick long, {_TREE}, content array<int>", _CHUNK_BYTES).toArrow()
     if not trees.num_rows:
         raise ValueError("there is no labelled page to learn from")
-
-    forest, content = Forest.of(trees), pc.list_flatten(trees["content"]).to_numpy()
-    by_node = pc.list_flatten(trees["features"]).combine_chunks()
-    owners, encoded = by_node.value_parent_indices().to_numpy(), by_node.flatten().dictionary_encode()
-    numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-    children = np.concatenate([np.zeros(0, int), *forest.levels[1:]])
-    observed_edges = np.zeros((EDGE_KINDS, 2, 2))
-    np.add.at(observed_edges, (forest.edge_kinds[children], content[forest.parents[children]], content[children]), 1)
-    observed = np.append(np.bincount(numbers, content[owners], size), observed_edges)
-    of_kind = np.eye(EDGE_KINDS)[:, forest.edge_kinds]
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        found = forest.marginals(np.bincount(owners, weights[numbers]), weights[size:].reshape(-1, 2, 2))
-        expected = np.append(np.bincount(numbers, found.nodes[owners, 1], size), of_kind @ found.edges.reshape(-1, 4))
-        loss = found.log_partition - weights @ observed + _PENALTY / 2 * (weights @ weights)
-        return loss, expected - observed + _PENALTY * weights
-
-    weights = minimise(objective, len(observed), tolerance=1e-4)
-    return ContentModel(encoded.dictionary.to_pylist(), weights[:size], weights[size:].reshape(-1, 2, 2))
+    return _fit(trees.sort_by("pick"))
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> DataFrame:
@@ -121,16 +115,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     """
 
     def extract(chunk: pa.RecordBatch) -> Columns:
-        parsed = [parse(html) for html in chunk["html"].to_pylist()]
-        trees = _trees(parsed)
-        by_node = trees["features"].flatten()
-        numbers = pc.index_in(by_node.flatten(), pa.array(model.features)).fill_null(-1).to_numpy()
-        scores = np.bincount(by_node.value_parent_indices().to_numpy(), np.append(model.weights, 0)[numbers])
-        content = iter(Forest.of(trees).marginals(scores, model.edge_scores).nodes[:, 1].tolist())
-        kept = [
-            [(node.text, p) for node, p in zip(page.nodes, islice(content, len(page.nodes))) if node.text and p > threshold]
-            for page in parsed
-        ]
+        scored = model.blocks(chunk["html"].to_pylist())
+        kept = [[(text, marginal) for text, marginal in blocks if marginal > threshold] for blocks in scored]
         return {
             "page_id": chunk["page_id"],
             "url": chunk["url"],
@@ -142,6 +128,28 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     return map_chunks(pages, extract, "page_id long, url string, text string, marginals array<float>", _CHUNK_BYTES)
 
 
+def _fit(trees: pa.Table) -> ContentModel:
+    """The potentials under which each feature and pair of states is expected as often as it was observed."""
+    forest, content = Forest.of(trees), pc.list_flatten(trees["content"]).to_numpy()
+    by_node = pc.list_flatten(trees["features"]).combine_chunks()
+    owners, encoded = by_node.value_parent_indices().to_numpy(), by_node.flatten().dictionary_encode()
+    numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+    children = np.concatenate([np.zeros(0, int), *forest.levels[1:]])
+    observed_edges = np.zeros((EDGE_KINDS, 2, 2))
+    np.add.at(observed_edges, (forest.edge_kinds[children], content[forest.parents[children]], content[children]), 1)
+    observed = np.append(np.bincount(numbers, content[owners], size), observed_edges)
+    of_kind = np.eye(EDGE_KINDS)[:, forest.edge_kinds]
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        found = forest.marginals(np.bincount(owners, weights[numbers]), weights[size:].reshape(-1, 2, 2))
+        expected = np.append(np.bincount(numbers, found.nodes[owners, 1], size), of_kind @ found.edges.reshape(-1, 4))
+        loss = found.log_partition - weights @ observed + _PENALTY / 2 * (weights @ weights)
+        return loss, expected - observed + _PENALTY * weights
+
+    weights = minimise(objective, len(observed), tolerance=1e-4)
+    return ContentModel(encoded.dictionary.to_pylist(), weights[:size], weights[size:].reshape(-1, 2, 2))
+
+
 def _trees(pages: list[Page]) -> dict[str, pa.Array]:
     columns = {"parents": [], "depths": [], "edge_kinds": [], "features": []}
     for page in pages:

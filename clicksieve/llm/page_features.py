@@ -8,7 +8,7 @@ from functools import lru_cache
 
 from clicksieve.llm.dom import HEADINGS, Node, Page
 
-# Elements, and words in class names, ids and roles, with which sites commonly mark the parts of a page.
+# Elements, titles, and words in class names, ids and roles, with which sites commonly mark the parts of a page.
 _MARGIN_TAGS = {"aside", "dialog", "fieldset", "footer", "form", "menu", "nav", "search"}
 _MARGIN_WORDS = re.compile(
     r"\b(?:ads?|ad(?:box|slot|sense|unit|sbygoogle)|advert\w*|alert\w*|author|banner|bio|breadcrumbs?|byline|comments?"
@@ -18,6 +18,12 @@ _MARGIN_WORDS = re.compile(
     r"|search|shar(?:e|ing)|side|sidebar|signup|skip|social|sponsor\w*|subscri\w+|tags|teasers?|toolbar|topbar"
     r"|trending|widgets?)\b"
 )
+_MARGIN_TITLE = re.compile(
+    r"(?:\d+ |reader |user )?(?:[ck]omm?ent(?:s|are|aires|arios)?|replies|responses|leave a (?:comment|reply)|advertisement"
+    r"|sponsored|most (?:popular|read)|(?:more|related|recommended)(?: articles| news| posts| stories)?)(?: \(\d+\)|:)?",
+    re.IGNORECASE,
+)
+_WRAPPER_TAGS = {"article", "div", "form", "section", "table", "td"}
 _HEAD_WORDS = re.compile(r"\b(?:head|header|masthead)\b")
 _STORY_WORDS = re.compile(r"\b(?:article|entry|post|story)\b")
 _MAIN_WORDS = re.compile(r"\b(?:content|main)\b")
@@ -35,36 +41,49 @@ EDGE_KINDS = 4
 def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     """The features of each node, and the kind of its edge to its parent: text or element, in a new zone or not."""
     nodes = page.nodes
-    roles = [_role(node.tag, node.names) for node in nodes]
-    chars, links = _totals(nodes, [len(node.text) for node in nodes]), _totals(nodes, [node.link_chars for node in nodes])
+    chars = _totals(nodes, [len(node.text) for node in nodes])
+    links = _totals(nodes, [node.link_chars for node in nodes])
+    roles = ["margin" if _has_margin_title(node) else _role(node.tag, node.names) for node in nodes]
     headline = _headline(page, _zones(nodes, roles))
-    for wrapper in _wrappers(nodes, roles, headline, chars, links):
-        roles[wrapper.number] = ""
-    zones = _zones(nodes, roles)
-    in_item = _within(nodes, _repeated_items(nodes, chars))
-    prose = [0 if zones[n.number] in ("margin", "head") else len(n.text) - n.link_chars for n in nodes]
-    body = _densest(nodes, [0 if item else length for length, item in zip(prose, in_item)])
-    opening = _opening(nodes, headline, prose, in_item) or body
+    zones = _zones(nodes, _roles_around(headline, nodes, roles, chars))
+
+    in_item = _within(nodes, _repeated_items(nodes, chars) - set(_ancestors(headline)))
+    prose = [
+        0 if zone in ("margin", "head") or item or 2 * node.link_chars > len(node.text) else len(node.text)
+        for node, zone, item in zip(nodes, zones, in_item)
+    ]
+    paragraphs = _paragraphs(nodes)
+    body = _densest(paragraphs, prose)
+    lead = _lead(nodes, headline or body, prose)
+    opening = _common_ancestor(headline, lead)
     in_body, in_opening, in_headline = (_within(nodes, {node}) for node in (body, opening, headline))
-    marked = next((zone for zone in ("story", "main") if any(z == zone and p for z, p in zip(zones, prose))), "")
+    zones_with_prose = {zone for zone, length in zip(zones, prose) if length}
+    marked = next((zone for zone in ("story", "main") if zone in zones_with_prose), "")
+    # An element that begins with the headline is likely to end with the article.
+    fit = "none" if not opening else "loose" if any(n.text for n in nodes[opening.number : headline.number]) else "tight"
 
     features, edges = [], []
     for at, node in enumerate(nodes):
-        block = node.parent if node.text else node
-        zone, linked = zones[at], 3 * links[at] // (chars[at] + 1)
+        block, zone = node.parent if node.text else node, zones[at]
         place = "headline" if in_headline[at] else "before" if at < (headline or body).number else "after"
-        where = f"{place}/{in_opening[at]:d}{in_body[at]:d}"
-        around = 3 * links[block.parent.number] // (chars[block.parent.number] + 1) if block.parent else 0
-        observed = (
-            f"tag={block.tag}",
-            f"zone={zone}/{marked}",
-            f"zone={zone}/{place}/{block.tag in HEADINGS:d}",
-            f"size={min(chars[at].bit_length(), 10)}/{zone == 'story':d}",
-            f"links={linked}{around}/{block.tag == 'p' or block.tag in HEADINGS:d}",
-            f"item={in_item[at]:d}/{zone == 'story':d}",
-            f"where={where}/{zone}/{headline is None:d}",
-        )
-        features.append([f"{'text' if node.text else 'block'}:{name}" for name in observed])
+        where = f"{place}/{fit}/{in_opening[at]:d}"
+        linked = 3 * links[at] // (chars[at] + 1)
+        if node.text:
+            around = (block.parent or block).number
+            observed = [
+                f"text in {block.tag}",
+                f"text zone={zone}/{marked}",
+                f"text zone={zone}/{place}/{block.tag in HEADINGS:d}",
+                f"text size={min(chars[at].bit_length() // 2, 4)}/{zone == 'story':d}{in_opening[at] or in_body[at]:d}",
+                f"text links={linked}{3 * links[around] // (chars[around] + 1)}/{block.tag == 'p':d}",
+                f"text item={in_item[at]:d}/{zone == 'story':d}{in_opening[at]:d}",
+                f"text where={where}/{in_body[at]:d}",
+                f"text where={where}/{zone}",
+                f"text where={where}/{_kinship(paragraphs[at], paragraphs[lead.number]) if lead else 'no lead'}",
+            ]
+        else:
+            observed = [f"block role={roles[at]}", f"block links={linked}/{len(node.children) > 1:d}{chars[at] > 0:d}"]
+        features.append(observed)
         edges.append(2 * bool(node.text) + (node.parent is not None and zone != zones[node.parent.number]))
     return features, edges
 
@@ -83,6 +102,12 @@ def _role(tag: str, names: str) -> str:
     return "main" if tag == "main" or _MAIN_WORDS.search(words) else ""
 
 
+def _has_margin_title(node: Node) -> bool:
+    first = node.children[0] if node.children and node.tag not in ("root", "body") else None
+    title = first.children[0].text if first and first.tag in HEADINGS and first.children else ""
+    return bool(title and _MARGIN_TITLE.fullmatch(title))
+
+
 def _zones(nodes: list[Node], roles: list[str]) -> list[str]:
     """The role that governs each node: a margin governs all inside it, and a story's head is not the site's."""
     zones = [""]
@@ -130,20 +155,24 @@ def _headline(page: Page, zones: list[str]) -> Node | None:
     return best.parent if best and merit(best) > 1 + 2 * (best.link_chars > 0) else None
 
 
-def _wrappers(nodes: list[Node], roles: list[str], headline: Node | None, chars: list[int], links: list[int]) -> list[Node]:
-    """Elements that are named like margins but enclose the article, such as a form around a whole page."""
-    main = next((node for node in nodes if node.tag == "main"), None)
-    holds_most = [node for node in nodes if 10 * (chars[node.number] - links[node.number]) > 9 * (chars[0] - links[0])]
-    enclosing = _ancestors(main) + [node for node in holds_most if 10 * chars[node.number] > 9 * chars[0] and not headline]
-    below_article = False
-    for node in _ancestors(headline):
-        below_article |= node.tag == "article"
-        if below_article or 2 * chars[node.number] > chars[0]:
-            enclosing.append(node)
-    return [node for node in enclosing if roles[node.number] in ("margin", "head") and node.tag in _WRAPPER_TAGS]
-
+def _roles_around(headline: Node | None, nodes: list[Node], roles: list[str], chars: list[int]) -> list[str]:
+    """The roles once the headline is known.
 
-_WRAPPER_TAGS = {"article", "div", "form", "section", "table", "td"}
+    What encloses the article is no margin whatever it is called, such as a form around a whole page. And if the
+    headline is in an ``article`` element, the other ones are teasers or replies.
+    """
+    roles, above, around_article = list(roles), _ancestors(headline), False
+    wrappers = _ancestors(next((node for node in nodes if node.tag == "main"), None))
+    for node in above:
+        around_article |= node.tag == "article"
+        if around_article or 2 * chars[node.number] > chars[0]:
+            wrappers.append(node)
+    for node in wrappers:
+        if roles[node.number] in ("margin", "head") and node.tag in _WRAPPER_TAGS:
+            roles[node.number] = "story" if node.tag == "article" else ""
+    for node in {node for node in nodes if around_article and node.tag == "article"}.difference(above):
+        roles[node.number] = "margin"
+    return roles
 
 
 def _repeated_items(nodes: list[Node], chars: list[int]) -> set[Node]:
@@ -163,20 +192,41 @@ def _repeated_items(nodes: list[Node], chars: list[int]) -> set[Node]:
     return items
 
 
-def _densest(nodes: list[Node], prose: list[int]) -> Node:
+def _paragraphs(nodes: list[Node]) -> list[Node]:
+    """For each node, the largest paragraph, list or mere wrapping that it lies in."""
+    tops = [nodes[0]]
+    for node in nodes[1:]:
+        outer = node.parent
+        is_inside_text = outer.tag in _FLOW or len(outer.children) == 1 and outer.tag not in _LISTINGS
+        tops.append(tops[outer.number] if is_inside_text and outer.parent else node)
+    return tops
+
+
+def _densest(paragraphs: list[Node], prose: list[int]) -> Node:
     """The element with the most prose in paragraphs of its own."""
-    for node in reversed(nodes[1:]):
-        if node.tag in _FLOW or len(node.children) == 1:
-            prose[node.parent.number] += prose[node.number]
-            prose[node.number] = 0
-    return nodes[prose.index(max(prose))]
-
-
-def _opening(nodes: list[Node], headline: Node | None, prose: list[int], in_item: list[bool]) -> Node | None:
-    """The smallest element that holds the headline and the first paragraph after it."""
-    above = set(_ancestors(headline))
-    for node in nodes[headline.number :] if headline else ():
-        is_paragraph = node.text and node.parent.tag not in HEADINGS and (node.parent.tag == "p" or len(node.text) >= 50)
-        if is_paragraph and 2 * prose[node.number] > len(node.text) and not in_item[node.number]:
-            return next(ancestor for ancestor in _ancestors(node) if ancestor in above)
+    totals = Counter({paragraphs[0]: 0})
+    for paragraph, length in zip(paragraphs, prose):
+        if length:
+            totals[paragraph.parent] += length
+    return totals.most_common(1)[0][0]
+
+
+def _lead(nodes: list[Node], start: Node, prose: list[int]) -> Node | None:
+    """The first paragraph of prose from ``start`` on."""
+    for node in nodes[start.number :]:
+        if prose[node.number] and node.parent.tag not in HEADINGS and (node.parent.tag == "p" or len(node.text) >= 50):
+            return node
     return None
+
+
+def _common_ancestor(first: Node | None, second: Node | None) -> Node | None:
+    above_first = set(_ancestors(first))
+    return next((node for node in _ancestors(second) if node in above_first), None)
+
+
+def _kinship(paragraph: Node, lead: Node) -> str:
+    """How close a paragraph's place in the tree is to that of the leading one, and whether it is set like prose."""
+    own, leads = paragraph.parent, lead.parent
+    is_twin = own.parent is leads.parent and (own.tag, own.names) == (leads.tag, leads.names)
+    is_alike = paragraph.tag in _FLOW or (paragraph.tag, paragraph.names) == (lead.tag, lead.names)
+    return f"{'beside' if own is leads else 'in twin' if is_twin else 'elsewhere'}/{is_alike:d}"

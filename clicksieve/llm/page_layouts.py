@@ -21,6 +21,7 @@ _MARKS = {
     "sidebar": ("aside", "sidebar"),
     "form": ("form", "newsletter"),
     "related": ("nav", "related"),
+    "comments": ("section", "comments"),
     "byline": ("footer", "byline"),
     "footer": ("footer", "footer"),
     "main": ("main", "content"),
@@ -28,6 +29,15 @@ _MARKS = {
     "story head": ("header", "post-header"),
 }
 
+# Ways to arrange the top of a page, its two columns and its bottom.
+_FRAMES = (
+    "{}{}{}{}",
+    "{}<div>{}{}</div>{}",
+    "{}<table><tr><td>{}<td>{}</table>{}",
+    "<div><div>{}</div>{}{}<div>{}</div></div>",
+    "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>",
+)
+
 
 def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """``count`` different pages as ``html`` with their main ``text``; the same ones for the same seed."""
@@ -53,10 +63,12 @@ class _Layout:
             middle = self._part("main", middle)
         columns = [middle, self._sometimes(0.6, self._part("sidebar", self._teaser() + self._links("")))]
         self._random.shuffle(columns)
-        frame = self._random.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"])
         footer = self._part("footer", self._sometimes(0.5, self._links("")) + self._blurb(""))
+        bottom, frame = self._some_of(footer, self._blurb("notice")), self._random.choice(_FRAMES)
+        if frame.startswith("<") and self._chance(0.5):
+            top, bottom = site, self._words(2, 12)
         title = self._random.choice([headline, f"{headline} | {site}", f"{site}: {headline}", site])
-        body = top + frame.format(*columns) + self._some_of(footer, self._blurb("notice"))
+        body = frame.format(top, *columns, bottom)
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n".join(self._lines)
 
     def _article(self, headline: str) -> str:
@@ -69,9 +81,9 @@ class _Layout:
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"])
         sections = [self._section(paragraph, number > 0) for number in range(self._random.choice([1, 1, 1, 2, 4]))]
         body = "".join(map(self._random.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"]).format, sections))
-        if self._chance(0.1):
-            return head + self._part("story", body)
-        return self._part("story", head + body + self._sometimes(0.15, self._comments("named")))
+        if self._chance(0.15):
+            return self._random.choice([head, self._part("", head)]) + self._random.choice([body, self._part("story", body)])
+        return self._part("story", head + body + self._sometimes(0.15, self._comments()))
 
     def _section(self, paragraph: str, titled: bool) -> str:
         blocks = [f"<h2>{self._line(1, 8)}</h2>"] if titled else []
@@ -108,7 +120,7 @@ class _Layout:
         linked = self._random.randint(1, 5) if self._chance(0.2) and most > 3 else 0
         return f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
 
-    def _comments(self, style: str | None = None) -> str:
+    def _comments(self) -> str:
         item = self._random.choice(
             [
                 "<div><div>{}</div><p>{}</p></div>",
@@ -120,8 +132,10 @@ class _Layout:
             ]
         )
         items = "".join(item.format(self._words(1, 4), self._words(3, 90)) for _ in range(self._random.randint(1, 6)))
-        name = self._words(1, 1) if (style or self._random.choice(self._styles)) == "plain" else "comments"
-        return f'<section class="{name}">{self._sometimes(0.6, f"<h3>{self._words(1, 3)}</h3>")}{items}</section>'
+        style, heading = self._random.choice(self._styles), self._random.choice(["<h2>{}</h2>", "<h3>{}</h3>"])
+        if style == "semantic":
+            return f"<section>{heading.format('Comments')}{items}</section>"
+        return self._part("comments", self._sometimes(0.6, heading.format(self._words(1, 3))) + items, style)
 
     def _links(self, part: str) -> str:
         frame, item = self._random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<div>{}</div>")])
