@@ -38,7 +38,7 @@ _SLACK = 1e-9
 class Nearness:
     """When two texts are linked, and how candidates are sought. Words are compared in lower case.
 
-    Linked texts share at least ``shingle_similarity`` of their shingles (Jaccard, counting repeats), and align
+    Linked texts share at least ``shingle_similarity`` of their distinct shingles (Jaccard), and align
     with at most a share ``1 - edit_similarity`` of the longer one's words edited. A pair whose shared shingles
     keep their order escapes all sketches with probability about ``(1 - similarity ** sample) ** sketches``: with
     the defaults three in a million at the threshold, and up to one in 200 for texts of under ten words.
@@ -61,7 +61,7 @@ def near_duplicate_classes(
     once (see ``one_row_per_id``), and other columns are ignored.
     """
     texts = one_row_per_id(texts_of(documents))
-    schema = "doc_id long, digest binary, size long, sketches array<long>"
+    schema = "doc_id long, digest binary, size long, shingles long, sketches array<long>"
     sketched = store(map_chunks(texts, partial(_sketch, nearness), schema))
     circles = store(_circles(sketched, words_per_tile))
 
@@ -70,7 +70,7 @@ def near_duplicate_classes(
     links = _links_in_tiles(tiles, texts, nearness)
     classes = store(classes_of(links))
 
-    undecided = _undecided(circles, classes, texts, nearness)
+    undecided = _undecided(circles, classes, sketched, texts, nearness)
     if undecided is not None:
         more_links = _links_in_tiles(store(_all_tiles(undecided, 4 * words_per_tile)), texts, nearness)
         classes = classes_of(links.unionByName(more_links))
@@ -100,7 +100,9 @@ def _circles(sketched: DataFrame, words_per_tile: int) -> DataFrame:
     return join_lookup(members, ways, ["pivot"])
 
 
-def _undecided(circles: DataFrame, classes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame | None:
+def _undecided(
+    circles: DataFrame, classes: DataFrame, sketched: DataFrame, texts: DataFrame, nearness: Nearness
+) -> DataFrame | None:
     """The members of crowded circles between which links may still be missing; None if there are none.
 
     A common passage crowds a circle with documents that are otherwise unlike. Most of them have too many shingles
@@ -118,7 +120,8 @@ def _undecided(circles: DataFrame, classes: DataFrame, texts: DataFrame, nearnes
 
     shingles = map_chunks(with_ids(texts, members), partial(_shingle_occurrences, nearness), OCCURRENCE)
     shared = recurring(shingles).groupBy("doc_id").agg(F.count("*").alias("shared"))
-    return store(members.join(shared, "doc_id").where(f"shared >= {nearness.shingle_similarity - _SLACK}D * size"))
+    linkable = shared.join(sketched, "doc_id").where(f"shared >= {nearness.shingle_similarity - _SLACK}D * shingles")
+    return store(members.join(linkable, "doc_id", "left_semi"))
 
 
 def _all_tiles(members: DataFrame, words_per_block: int) -> DataFrame:
@@ -161,12 +164,13 @@ def _sketch(nearness: Nearness, chunk: pa.RecordBatch) -> Columns:
         "doc_id": chunk["doc_id"],
         "digest": [xxh3_128_digest(text) for text in words],
         "size": np.diff(shingles.bounds),
+        "shingles": np.add.reduceat(shingles.labels == 0, shingles.bounds[:-1], dtype=np.int64),
         "sketches": pa.FixedSizeListArray.from_arrays(values.ravel(), nearness.sketches),
     }
 
 
 def _shingle_occurrences(nearness: Nearness, chunk: pa.RecordBatch) -> Columns:
-    _, shingles = _read(chunk["text"], nearness)
+    shingles = _read(chunk["text"], nearness)[1].distinct()
     owners = owners_of(shingles.bounds)
     positions = np.arange(len(owners)) - shingles.bounds[owners]
     return occurrences(shingles.hashes, chunk["doc_id"].to_numpy()[owners], positions)
@@ -180,7 +184,8 @@ def _connect(nearness: Nearness, tile: pa.Table) -> Columns:
     """
     tile = tile.sort_by("doc_id")
     class_ids = tile["class_id"].to_numpy()
-    words, shingles = _read(tile["text"].combine_chunks(), nearness)
+    words, labelled = _read(tile["text"].combine_chunks(), nearness)
+    shingles = labelled.distinct()
     sizes, least_share = np.diff(shingles.bounds), nearness.shingle_similarity - _SLACK
     _, numbers, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
     is_shared = holders[numbers] > 1

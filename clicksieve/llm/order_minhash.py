@@ -20,6 +20,12 @@ class Shingles(NamedTuple):
 
     hashes: np.ndarray
     bounds: np.ndarray
+    labels: np.ndarray
+
+    def distinct(self) -> Shingles:
+        """Only the first occurrence of a shingle in each text."""
+        first = self.labels == 0
+        return Shingles(self.hashes[first], bounds_of(first)[self.bounds], self.labels[first])
 
 
 def labelled_shingles(word_hashes: np.ndarray, word_counts: np.ndarray, length: int) -> Shingles:
@@ -29,7 +35,8 @@ def labelled_shingles(word_hashes: np.ndarray, word_counts: np.ndarray, length:
     bounds = padded_bounds - (length - 1) * np.arange(len(padded_bounds))
     owners = owners_of(bounds)
     hashes = run_hashes(padded, length)[np.arange(len(owners)) + (length - 1) * owners]
-    return Shingles(combine(hashes, _times_seen_before(combine(hashes, owners))), bounds)
+    labels = _times_seen_before(combine(hashes, owners))
+    return Shingles(combine(hashes, labels), bounds, labels)
 
 
 def sketches(shingles: Shingles, count: int, sample: int) -> np.ndarray:

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -29,11 +28,10 @@ def edit_distance(left: list, right: list) -> int:
 
 def classes_by_brute_force(texts: list[str]) -> dict[int, int]:
     words = [text.lower().split() for text in texts]
-    shingles = [Counter(tuple(each[at : at + 5]) for at in range(max(len(each) - 4, 1))) for each in words]
+    shingles = [{tuple(each[at : at + 5]) for at in range(max(len(each) - 4, 1))} for each in words]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        common = sum(min(shingles[a][key], shingles[b][key]) for key in shingles[a].keys() & shingles[b].keys())
-        if classes[a] != classes[b] and 5 * common >= 4 * (shingles[a].total() + shingles[b].total() - common):
+        if classes[a] != classes[b] and 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b]):
             if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if each == high else each for each in classes]
