@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 300
 
-# A start is poor if it leaves a cluster empty or explains less than half of the spread. This many are tried.
+# So many starts are tried until one is sound.
 STARTS = 5
 
 
@@ -21,6 +24,7 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> DataFram
     """Add ``cluster_no`` by k-means, with each feature scaled to a standard deviation of 1.
 
     Many users share their features, so the model is fitted to the distinct points, weighted by their users.
+    If no start is sound, the best one is kept and its faults are logged.
     """
     rows = materialize(rows)
     spreads = rows.selectExpr(*(f"if(min({name}) < max({name}), stddev_pop({name}), 0)" for name in features)).first()
@@ -32,8 +36,22 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int) -> DataFram
     distinct = materialize(rows.groupBy(*features).count().sortWithinPartitions(*features))
     points, users = distinct.selectExpr("count(*)", "sum(count)").first()
     kmeans = KMeans(k=min(clusters, points), weightCol="count", predictionCol="cluster_no", maxIter=MAX_ITERATIONS)
+    total_spread, models = users * len(scaled), []
     for seed in range(STARTS):
-        model = kmeans.setSeed(seed).fit(distinct.select(point.alias("features"), "count"))
-        if all(model.summary.clusterSizes) and model.summary.trainingCost <= users * len(scaled) / 2:
+        models.append(kmeans.setSeed(seed).fit(distinct.select(point.alias("features"), "count")))
+        if not _faults(models[-1], total_spread):
             break
-    return model.transform(rows.withColumn("features", point)).drop("features")
+    best = min(models, key=lambda model: (len(_faults(model, total_spread)), model.summary.trainingCost))
+    if faults := _faults(best, total_spread):
+        logger.warning("the best of %d starts %s", STARTS, " and ".join(faults))
+    return best.transform(rows.withColumn("features", point)).drop("features")
+
+
+def _faults(model: KMeansModel, total_spread: float) -> list[str]:
+    summary = model.summary
+    checks = {
+        "leaves a cluster empty": not all(summary.clusterSizes),
+        f"leaves {summary.trainingCost / total_spread:.0%} of the spread": summary.trainingCost > total_spread / 2,
+        f"has not settled after {MAX_ITERATIONS} iterations": summary.numIter >= MAX_ITERATIONS,
+    }
+    return [fault for fault, applies in checks.items() if applies]

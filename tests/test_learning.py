@@ -9,7 +9,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
+from clicksieve.learning.clusters import cluster
 from clicksieve.learning.features import BEHAVIOUR_FEATURES, behaviour_features
 from clicksieve.learning.thresholds import trim_click_rates
 from clicksieve.plans import models
@@ -89,6 +91,22 @@ class TestClusters:
         assert np.mean(nearest == numbers) >= 0.98
         assert ((points - means[numbers]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
+    def test_the_best_of_unsound_starts_is_kept_and_reported(self, spark, caplog, monkeypatch):
+        points = np.random.default_rng(0).normal(size=(200, 3))
+        rows, fit, costs = spark.createDataFrame(points.tolist(), "x double, y double, z double"), KMeans.fit, []
+
+        def recording_fit(kmeans, dataset):
+            model = fit(kmeans, dataset)
+            costs.append(model.summary.trainingCost)
+            return model
+
+        monkeypatch.setattr(KMeans, "fit", recording_fit)
+        found = cluster(rows, rows.columns, clusters=2).toPandas()
+        scaled = found[rows.columns] / points.std(axis=0)
+        cost = ((scaled - scaled.groupby(found["cluster_no"]).transform("mean")) ** 2).to_numpy().sum()
+        assert cost == pytest.approx(min(costs)) and min(costs) < max(costs)
+        assert caplog.messages == [f"the best of 5 starts leaves {cost / 600:.0%} of the spread"]
+
     @pytest.mark.parametrize("volumes, clusters", [([], 0), ([2, 2], 1), ([1, 1, 5, 30], 3)])
     def test_fewer_distinct_users_than_clusters(self, spark, tmp_path, volumes, clusters):
         events = [
