@@ -6,15 +6,20 @@ An address with n users stands for n^2 links. These are never listed: the graph
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.events import IS_CLICK
-from clicksieve.operators.skew import join_lookup
+from clicksieve.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from clicksieve.storage import materialize, new_folder
 
+# Stored pairs are sorted by so many shards of their key, which lets a lookup skip most of their files.
+SHARDS = 4096
+
 
 def click_addresses(events: DataFrame) -> DataFrame:
     """The distinct pairs of a ``uid`` and an ``ip`` that it clicked from, without placeholders for either."""
@@ -55,14 +60,14 @@ def components(edges: DataFrame) -> DataFrame:
         renaming = materialize(neighbours.groupBy(F.expr("a AS node")).agg(label))
         renamings.append(renaming)
         for end, other in ("ab", "ba"):
-            edges = edges.join(renaming.toDF(end, "label"), end).selectExpr(other, f"label AS {end}")
+            edges = join_lookup(edges, renaming.toDF(end, "label"), [end]).selectExpr(other, f"label AS {end}")
         edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
-        followed = renaming.join(labels.toDF("label", "final"), "label", "left")
+        followed = join_lookup(renaming, labels.toDF("label", "final"), ["label"], "left")
         labels = followed.selectExpr("node", "nvl(final, label) AS label")
     return labels
 
@@ -70,23 +75,73 @@ def components(edges: DataFrame) -> DataFrame:
 def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     """Each uid connected to a source uid: the fewest ``hops`` to one, and the least such source as ``nearest``.
 
-    A breadth-first search that runs until no new uid is reached. Links go both ways, so a neighbour of one
-    level is new unless it lies in that level or the one before. Each step is stored, so a small one is broadcast
-    and costs a scan of the shared addresses rather than a shuffle.
+    A breadth-first search over the addresses, which runs until no new one is reached. Only *bridges*, the users of
+    several shared addresses, can lead on, so the search never sees the others: they take their distance from
+    their addresses at the end. Whenever half of the bridges have been crossed, these are dropped.
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs)
-    shared_ips = pairs.groupBy("ip").count().where("count > 1").select("ip")
-    shared = materialize(join_lookup(pairs, shared_ips, ["ip"]))
+    of_sources = materialize(join_lookup(pairs, sources.select("uid"), ["uid"], "left_semi"))
+    shared = materialize(join_lookup(pairs, _repeated(pairs, "ip"), ["ip"]))
+    bridges, crossed = _Bridges(join_lookup(shared, _repeated(shared, "uid"), ["uid"])), []
 
-    folder, schema = new_folder(spark, "hops"), "uid string, nearest string"
-    least_source = F.expr("min(nearest) AS nearest")
-    level = pairs.join(sources, "uid", "left_semi").selectExpr("uid", "uid AS nearest").distinct()
-    for hops in count():
+    folder, schema = new_folder(spark, "hops"), "ip string, nearest string"
+    level = of_sources.groupBy("ip").agg(F.expr("min(uid) AS nearest"))
+    for hops in count(1):
         level.write.parquet(f"{folder}/hops={hops}")
-        level = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if level.isEmpty():
-            return spark.read.schema(f"{schema}, hops int").parquet(folder).select("uid", "hops", "nearest")
-        known = spark.read.schema(schema).parquet(*{f"{folder}/hops={back}" for back in (hops, max(hops - 1, 0))})
-        addresses = materialize(shared.join(level, "uid").groupBy("ip").agg(least_source))
-        level = shared.join(addresses, "ip").groupBy("uid").agg(least_source).join(known, "uid", "left_anti")
+        addresses = _Frontier.of(spark.read.schema(schema).parquet(f"{folder}/hops={hops}"), "ip")
+        if not addresses.size:
+            break
+        crossed.append(_Frontier.of(materialize(bridges.step(addresses)), "uid"))
+        # Links go both ways, so an address is new unless it lies in this level or the one before.
+        known = spark.read.schema(schema).parquet(*{f"{folder}/hops={back}" for back in (hops, max(hops - 1, 1))})
+        level = bridges.step(crossed[-1]).join(known, "ip", "left_anti")
+        if 2 * sum(users.size for users in crossed) > bridges.size:
+            bridges, crossed = bridges.without(crossed), []
+
+    reached = spark.read.schema(f"{schema}, hops int").parquet(folder)
+    routes = join_lookup(shared, reached, ["ip"]).unionByName(of_sources.selectExpr("*", "uid AS nearest", "0 AS hops"))
+    return routes.groupBy("uid").agg(F.expr("min(struct(hops, nearest)) AS best")).select("uid", "best.*")
+
+
+def _repeated(pairs: DataFrame, key: str) -> DataFrame:
+    return pairs.groupBy(key).count().where("count > 1").select(key)
+
+
+def _shard(key: str) -> str:
+    return f"int(pmod(xxhash64({key}), {SHARDS}))"
+
+
+class _Frontier(NamedTuple):
+    """Stored uids or ips, as ``key`` says, each with its ``nearest`` source."""
+
+    rows: DataFrame
+    key: str
+    size: int
+    shards: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> _Frontier:
+        return cls(rows, key, *rows.selectExpr("count(*)", f"collect_set({_shard(key)})").first())
+
+
+class _Bridges:
+    """Pairs stored twice, in the order of their uids' shards and of their addresses' shards."""
+
+    def __init__(self, pairs: DataFrame):
+        self._by = {}
+        for key in ("uid", "ip"):
+            sharded = pairs.selectExpr("uid", "ip", f"{_shard(key)} AS shard")
+            self._by[key] = pairs = materialize(sharded.hint("rebalance", "shard").sortWithinPartitions("shard"))
+        self.size = self._by["uid"].select("uid").distinct().count()
+
+    def step(self, frontier: _Frontier) -> DataFrame:
+        """The other ends of the frontier's pairs, each with its least source. Only the frontier's shards are read."""
+        pairs = self._by[frontier.key].where(f"shard IN ({', '.join(map(str, frontier.shards)) or 'NULL'})")
+        small = frontier.size <= MAX_BROADCAST_ROWS
+        joined = join_lookup(pairs, F.broadcast(frontier.rows) if small else frontier.rows, [frontier.key])
+        return joined.groupBy("ip" if frontier.key == "uid" else "uid").agg(F.expr("min(nearest) AS nearest"))
+
+    def without(self, crossed: list[_Frontier]) -> _Bridges:
+        users = reduce(DataFrame.union, (frontier.rows.select("uid") for frontier in crossed))
+        return _Bridges(join_lookup(self._by["uid"], users, ["uid"], "left_anti"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from clicksieve.operators import links
 from clicksieve.operators.links import click_addresses, hops_from, rings
 from tests.support import Event, assert_same_rows, frame
 
@@ -25,6 +26,16 @@ def test_rings_follow_long_chains_and_keep_crowded_addresses(spark):
     )
 
 
+def test_hops_cross_a_crowded_address_and_a_chain_without_any_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(links, "MAX_BROADCAST_ROWS", -1)
+    crowd = [(f"crowd-{number:04}", "chain-ip-2") for number in range(5000)]
+    found = hops_from(pairs(session, chain("chain", 9) + crowd), frame(session, [("chain-0000",)], "uid_reviews"))
+    expected = [(f"chain-{hops:04}", hops) for hops in range(9)] + [(uid, 2) for uid, _ in crowd]
+    assert_same_rows(found, [(*row, "chain-0000") for row in expected])
+
+
 def test_hops_lead_to_the_nearest_source_and_the_least_on_ties(spark):
     sources = frame(spark, [("chain-0000",), ("chain-0024",), ("alone",), ("never clicked",)], "uid_reviews")
     expected = [(f"chain-{n:04}", min(n, 24 - n), "chain-0000" if n <= 12 else "chain-0024") for n in range(25)]
