@@ -22,25 +22,30 @@ TICK = 10 * SECOND
 STEPS_PER_PART = 16
 
 
-def with_newest_before(events: DataFrame) -> DataFrame:
-    """Add ``newest_before``, the greatest event time of all strictly earlier arrivals; null for the earliest."""
+def with_newest_before(events: DataFrame, **others: str) -> DataFrame:
+    """Add ``newest_before``, the greatest event time of all strictly earlier arrivals; null for the earliest.
+
+    Each of the ``others`` names a further column, and the SQL expression whose greatest earlier value it holds.
+    """
     arrival = "unix_micros(received_at)"
-    arrivals = events.selectExpr("*", f"{arrival} AS arrival", f"{floor_to(arrival, TICK)} AS tick")
-    steps = materialize(_staircase(arrivals))
-    crowded_ticks = materialize(steps.where("parts > 1").select("tick", "parts").distinct())
-    return (
-        arrivals.join(broadcast_if_small(crowded_ticks), "tick", "left")
-        .selectExpr("*", f"{_part_of('arrival')} AS part")
-        .join(broadcast_if_small(steps.drop("parts")), ["tick", "part"])
-        .where("arrival >= since AND arrival < until")
-        .selectExpr(*events.columns, "bigint(if(arrival = since, below, height)) AS newest_before")
-    )
+    result = arrivals = events.selectExpr("*", f"{arrival} AS arrival", f"{floor_to(arrival, TICK)} AS tick")
+    for name, second in {"newest_before": "event_second", **others}.items():
+        steps = materialize(_staircase(arrivals, second))
+        crowded_ticks = materialize(steps.where("parts > 1").select("tick", "parts").distinct())
+        result = (
+            result.join(broadcast_if_small(crowded_ticks), "tick", "left")
+            .selectExpr("*", f"{_part_of('arrival')} AS part")
+            .join(broadcast_if_small(steps.drop("parts")), ["tick", "part"])
+            .where("arrival >= since AND arrival < until")
+            .selectExpr(*result.columns, f"bigint(if(arrival = since, below, height)) AS {name}")
+        )
+    return result.drop("arrival", "tick")
 
 
-def _staircase(arrivals: DataFrame) -> DataFrame:
+def _staircase(arrivals: DataFrame, second: str) -> DataFrame:
     """The steps in each tick and part: an arrival at ``since`` takes the maximum from ``below`` to ``height``."""
     first_seen = (
-        arrivals.groupBy("tick", F.expr("event_second AS newest"))
+        arrivals.groupBy("tick", F.expr(f"{second} AS newest"))
         .agg(F.expr("min(arrival) AS since"))
         .selectExpr("*", f"{floor_to('tick', HOUR * SECOND)} AS hour")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import Settings, Windows
 from clicksieve.functions.events import EVENT_COUNTS, MERGED_COUNTS
-from clicksieve.functions.times import DAY, MINUTE, RECEIVED_SECOND, floor_to
+from clicksieve.functions.times import DAY, EARLIEST_SECOND, MINUTE, RECEIVED_SECOND, floor_to
 from clicksieve.operators.arrivals import with_newest_before
 from clicksieve.operators.frames import total_rows
 from clicksieve.operators.skew import with_running
@@ -89,15 +89,19 @@ def ctr_live_and_full(events: DataFrame, settings: Settings = Settings()) -> Dat
 def fast_clocks(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The uids whose events lead their arrival by more than the lateness bound, and what that costs everybody.
 
-    When a watermark stems from the time of such an event, the windows lost to it are put down to the uid that
-    sent that time first; on ties to the least uid.
+    A window is charged if it would still have been open under a watermark built without such events. It is put
+    down to the uid that first sent the time from which the real watermark stems; on ties to the least uid.
     """
-    ahead = events.selectExpr("*", f"event_second - {RECEIVED_SECOND} AS lead").where(f"lead > {settings.lateness}")
+    lead = f"event_second - {RECEIVED_SECOND}"
+    ahead = events.selectExpr("*", f"{lead} AS lead").where(f"lead > {settings.lateness}")
     first_sender = F.expr("min(struct(received_at, uid)).uid AS uid")
     senders = ahead.groupBy(F.expr("event_second AS newest_before")).agg(first_sender)
-    lost = _windows_lost(f"newest_before - {settings.lateness}", settings.windows)
+    really, anyway = (
+        _windows_lost(f"{newest} - {settings.lateness}", settings.windows) for newest in ("newest_before", "newest_sound")
+    )
+    lost = f"{really} - {anyway}"
     damage = (
-        with_newest_before(events)
+        with_newest_before(events, newest_sound=f"if({lead} > {settings.lateness}, {EARLIEST_SECOND}L, event_second)")
         .groupBy("newest_before")
         .agg(F.expr(f"count_if({lost} > 0) AS events_hit"), F.expr(f"sum({lost}) AS windows_lost"))
         .join(senders, "newest_before")

@@ -3,10 +3,8 @@
 from clicksieve.plans import common_sql as sql
 from clicksieve.plans.common_sql import ARCHIVED_EVENTS, RECEIVED_SECOND
 
-_ARRIVALS = f"""
-    SELECT *, max(event_second) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              AS newest
-    FROM ({ARCHIVED_EVENTS})"""
+_EARLIER = "OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ARRIVALS = f"SELECT *, max(event_second) {_EARLIER} AS newest FROM ({ARCHIVED_EVENTS})"
 
 _WINDOW_ENDS = f"range({sql.floor_to('event_second', 300)} + 1800, event_second, -300)"
 _WINDOWS_LOST = f"len(list_filter({_WINDOW_ENDS}, lambda window_end: window_end <= watermark))"
@@ -42,9 +40,13 @@ WATERMARK_DELAY_TRADEOFF = " UNION ALL ".join(
 FAST_CLOCK_REPORT = f"""
     WITH ahead AS (SELECT *, event_second - {RECEIVED_SECOND} AS lead FROM ({ARCHIVED_EVENTS}) WHERE lead > 5),
     senders AS (SELECT DISTINCT ON (newest) event_second AS newest, uid AS sender FROM ahead ORDER BY received_at, uid),
+    watermarks AS (
+        SELECT *, max(event_second) FILTER (event_second - {RECEIVED_SECOND} <= 5) {_EARLIER} - 5 AS sound
+        FROM ({_ARRIVALS})
+    ),
     losses AS (
-        SELECT sender, {_WINDOWS_LOST} AS lost
-        FROM (SELECT *, newest - 5 AS watermark FROM ({_ARRIVALS})) JOIN senders USING (newest)
+        SELECT sender, len(list_filter({_WINDOW_ENDS}, lambda e: e <= newest - 5 AND coalesce(e > sound, true))) AS lost
+        FROM watermarks JOIN senders USING (newest)
     )
     SELECT uid, count(*) AS events_ahead, max(lead) AS max_lead,
            (SELECT count(*) FROM losses WHERE sender = uid AND lost > 0) AS events_hit,

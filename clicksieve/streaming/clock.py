@@ -12,8 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from clicksieve.config import Clock, Settings
-
-EARLIEST_SECOND = -(2**31)
+from clicksieve.functions.times import EARLIEST_SECOND
 
 
 def clock_shift(settings: Settings) -> int:
