@@ -66,6 +66,15 @@ class _Digest(NamedTuple):
             inner_delays=f"{self.inner_delays} + ({later.inner_delays} + {new_delays})",
         )
 
+    def later_by(self, seconds: str) -> _Digest:
+        """The same events, with their times counted from an origin so many seconds earlier."""
+        moments = ("first_click", "last_click", "first_display", "last_display")
+        return self._replace(
+            **{field: f"({getattr(self, field)} + {seconds})" for field in moments},
+            early_times=f"({self.early_times} + {self.early_clicks} * double({seconds}))",
+            trailing_times=f"({self.trailing_times} + {self.trailing_clicks} * double({seconds}))",
+        )
+
     def as_struct(self) -> str:
         return f"struct({', '.join(f'{value} AS {field}' for field, value in self._asdict().items())})"
 
@@ -89,9 +98,12 @@ def digest_of_tally(tally: str, origin: str) -> str:
     return f"aggregate(sort_array({tally}), {_Digest().as_struct()}, {step})"
 
 
-def digest_of_stretches(stretches: str) -> str:
-    """Combine an array of (``stretch``, ``digest``) pairs with one origin, in the order of ``stretch``."""
-    step = _Digest.held_in("so_far").followed_by(_Digest.held_in("entry.digest")).as_struct()
+def digest_of_stretches(stretches: str, offset: str = "0L") -> str:
+    """Combine an array of (``stretch``, ``digest``) pairs, in the order of ``stretch``.
+
+    ``offset`` is how far the origin of an ``entry`` lies after the origin of the result.
+    """
+    step = _Digest.held_in("so_far").followed_by(_Digest.held_in("entry.digest").later_by(offset)).as_struct()
     return f"aggregate(sort_array({stretches}), {_Digest().as_struct()}, (so_far, entry) -> {step})"
 
 

@@ -7,6 +7,7 @@ uid with a third of the traffic thus costs its state store no more than any othe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,13 @@ def stream_summaries(
     """Per uid and window, the cheapest summary from which ``measures`` can be read."""
     keep = IS_CLICK if all(measure.clicks_only for measure in measures) else "true"
     timed = with_clock(events, settings, keep, drain)
-    start = f"(unix_seconds(window.start) - {clock_shift(settings)})"
+    start = _window_start(settings)
     window = [f"{start} AS window_start", f"{start} + {settings.windows.size} AS window_end"]
     plain = ["uid", *window, "clicks", "displays", "first_click", "last_click"]
     if any(measure.ordered for measure in measures):
-        return _digests(timed, settings, origin=start).selectExpr(*plain, *timelines.SUMS_OF_DIGEST)
+        # Most windows have no click, and are spared the fold.
+        digests = _digests(timed, settings).withColumn("digest", F.expr("if(clicks > 0, digest, NULL)"))
+        return digests.selectExpr(*plain, *timelines.SUMS_OF_DIGEST)
     return _aggregate_windows(timed, settings, ["uid"]).selectExpr(*plain)
 
 
@@ -44,24 +47,41 @@ def time_window(time: str, windows: Windows) -> Column:
     return F.window(time, f"{windows.size} seconds", f"{windows.slide} seconds")
 
 
+def _window_start(settings: Settings) -> str:
+    return f"(unix_seconds(window.start) - {clock_shift(settings)})"
+
+
+def _pane_settings(settings: Settings) -> Settings:
+    """The settings whose windows are the panes of the given ones."""
+    pane = gcd(settings.windows.size, settings.windows.slide)
+    return replace(settings, windows=Windows(pane, pane), panes=False)
+
+
 def _aggregate_windows(timed: DataFrame, settings: Settings, keys: Sequence[str], tally: bool = False) -> DataFrame:
     """Counts, click span and optionally a tally per ``window`` and key, from the events or by way of panes."""
-    of_events = [*EVENT_COUNTS, *CLICK_SPAN, *([timelines.TALLY] if tally else [])]
     if not settings.panes:
+        of_events = [*EVENT_COUNTS, *CLICK_SPAN, *([timelines.TALLY] if tally else [])]
         return timed.groupBy(*keys, time_window("clock", settings.windows)).agg(*map(F.expr, of_events))
     of_panes = [*MERGED_COUNTS, *MERGED_SPAN, *(["flatten(collect_list(tally)) AS tally"] if tally else [])]
-    pane = gcd(settings.windows.size, settings.windows.slide)
-    panes = timed.groupBy(*keys, time_window("clock", Windows(pane, pane))).agg(*map(F.expr, of_events))
+    panes = _aggregate_windows(timed, _pane_settings(settings), keys, tally)
     return panes.groupBy(*keys, time_window("window", settings.windows)).agg(*map(F.expr, of_panes))
 
 
-def _digests(timed: DataFrame, settings: Settings, origin: str) -> DataFrame:
+def _digests(timed: DataFrame, settings: Settings) -> DataFrame:
     """Counts, click span and the ``digest`` of the events in time order, per ``window`` and uid."""
+    origin = _window_start(settings)
+    # Panes of event time follow each other, so a closed one passes on only its digest. Those of other clocks overlap.
+    if settings.panes and settings.clock is Clock.EVENT:
+        panes = _digests(timed, _pane_settings(settings)).selectExpr("*", f"{origin} AS stretch")
+        of_panes = (*MERGED_COUNTS, *MERGED_SPAN, "collect_list(struct(stretch, digest)) AS digests")
+        windows = panes.groupBy("uid", time_window("window", settings.windows)).agg(*map(F.expr, of_panes))
+        return windows.withColumn("digest", F.expr(timelines.digest_of_stretches("digests", f"(entry.stretch - {origin})")))
+
     items = timed.selectExpr("*", timelines.TALLY_ITEM)
     digest = timelines.digest_of_tally("tally", origin)
     if settings.clock is Clock.EVENT and settings.windows.size <= timelines.TALLY_SECONDS:
         tallies = _aggregate_windows(items, settings, ["uid"], tally=True)
-        return tallies.selectExpr("*", f"if(clicks > 0, {digest}, NULL) AS digest")
+        return tallies.selectExpr("*", f"{digest} AS digest")
 
     # The events of such a window can lie further apart than one tally covers, so each stretch gets its own.
     items = items.selectExpr("*", f"floor(event_second / {timelines.TALLY_SECONDS}) AS stretch")
