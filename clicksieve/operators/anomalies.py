@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
-from clicksieve.functions.events import IS_CLICK
+from clicksieve.functions.events import IS_CLICK, MERGED_COUNTS
 from clicksieve.functions.measures import CLICK_RATE
 from clicksieve.functions.rules import active_rules, needed_measures
-from clicksieve.operators.skew import join_salted
-from clicksieve.operators.sliding import pane_start, panes_of_window
-from clicksieve.operators.summaries import BY_USER, plain_summaries, summaries_for
+from clicksieve.operators.skew import join_lookup, join_salted
+from clicksieve.operators.sliding import Blocks, pane_start, panes_of_window
+from clicksieve.operators.summaries import BY_USER, count_per_pane, summaries_for
 from clicksieve.schemas import WINDOW_FIELDS
+from clicksieve.storage import materialize
 
 
 def detect(events: DataFrame, settings: Settings = Settings(), keys: Sequence[str] = BY_USER) -> DataFrame:
@@ -41,9 +42,11 @@ def rule_flags(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 def detect_by_address(events: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Anomalies per ``ip``, each with the exact number of distinct ``uids`` behind the address in its window."""
-    visitors = plain_summaries(events, settings.windows, keys=("ip", "uid"))
-    audiences = visitors.groupBy("ip", "window_start").agg(F.expr("count(uid) AS uids"))
-    anomalies = detect(events, settings, keys=("ip",))
+    anomalies = materialize(detect(events, settings, keys=("ip",)))
+    panes = count_per_pane(events, settings.windows, keys=("ip", "uid"))
+    blocks = Blocks(("ip", "uid"), settings.windows)
+    suspect = blocks.gather(join_lookup(panes, anomalies.select("ip").distinct(), ["ip"], "left_semi"))
+    audiences = blocks.aggregate(suspect, MERGED_COUNTS).groupBy("ip", "window_start").agg(F.expr("count(uid) AS uids"))
     return anomalies.join(audiences, ["ip", "window_start"]).select(*anomalies.columns, "uids")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import Settings
 from clicksieve.functions.events import IS_CLICK
 from clicksieve.functions.times import DAY, floor_to
-from clicksieve.operators.skew import join_lookup, join_salted, with_running
+from clicksieve.operators.skew import join_lookup, with_running
 from clicksieve.operators.sliding import Blocks, pane_start
 from clicksieve.operators.summaries import BY_USER, DISPLAY_SECOND, count_per_second
 from clicksieve.schemas import USER_WINDOW_FIELDS
@@ -26,10 +26,9 @@ def impression_delays(events: DataFrame) -> DataFrame:
 
     Most impressions are never clicked, and drop out before anything is put in order.
     """
-    known = events.where("impression_id IS NOT NULL")
-    clicks, displays = known.where(IS_CLICK), known.where(f"NOT {IS_CLICK}")
-    answered = join_salted(displays, clicks.select(*BY_IMPRESSION).distinct(), BY_IMPRESSION, "left_semi")
-    seconds = materialize(count_per_second(clicks.unionByName(answered), BY_IMPRESSION))
+    counted = materialize(count_per_second(events.where("impression_id IS NOT NULL"), BY_IMPRESSION))
+    clicked = counted.where("clicks > 0").select(*BY_IMPRESSION).distinct()
+    seconds = materialize(join_lookup(counted, clicked, BY_IMPRESSION, "left_semi"))
     marked = seconds.selectExpr("*", f"{DISPLAY_SECOND} AS shown", f"{floor_to('second', DAY)} AS day")
     return (
         with_running(marked, "max", ["shown"], order="second", chunk="day", keys=BY_IMPRESSION)
