@@ -17,8 +17,21 @@ from clicksieve.config import ALL_KINDS, Clock, RollingPolicy, Settings, Thresho
 from clicksieve.plans.detection import replay_dumps
 from clicksieve.plans.files import compact_anomaly_files, import_anomaly_lines
 from clicksieve.session import build_session
-from clicksieve.sources.topics import Broker, stream_messages
+from clicksieve.sources.topics import Broker
 from clicksieve.streaming.detector import INVALID_POLICIES, start_detection
+from clicksieve.streaming.takeover import follow_topics
+
+# What only some jobs take: the type and the meaning of each option.
+_JOB_OPTIONS = {
+    "output": (str, "folder for what the job stores"),
+    "group": (str, "consumer group, for the takeover and the jobs on offsets"),
+    "models": (str, "folder of stored models, for stored_model_scores"),
+    "rollup": (str, "folder of a stored rollup, for rollup_window_measures"),
+    "quarantined": (str, "folder of a stored quarantine, for repair_quarantined_messages"),
+    "batch_seconds": (int, "arrival time that one batch covers, for late_event_stream"),
+    "horizon": (int, "seconds for which dedupe_events_stream remembers an event"),
+    "retention": (int, "seconds for which impression_match_stream remembers an event"),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -46,21 +59,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _detect(spark: SparkSession, arguments: Namespace) -> None:
-    if arguments.broker:
-        extra_options = dict(option.split("=", 1) for option in arguments.broker_option)
-        messages = Broker(arguments.broker, extra_options=extra_options).stream(spark)
-    else:
-        messages = stream_messages(spark, arguments.data)
+    options = dict(option.split("=", 1) for option in arguments.broker_option)
+    source = Broker(arguments.broker, extra_options=options) if arguments.broker else arguments.data
+    partitions = {topic: int(count) for topic, count in (given.split("=") for given in arguments.partitions)}
+    messages = follow_topics(spark, source, arguments.output, arguments.group, arguments.commits, partitions)
     settings, rolling = _settings(arguments, Settings()), _adjusted(RollingPolicy(), arguments)
-    job = start_detection(messages, arguments.output, settings, rolling, arguments.every, arguments.on_invalid).wait()
-    if late_rows := job.late_rows():
+    running = _given(arguments, "every", "on_invalid", "escape")
+    if late_rows := start_detection(messages, arguments.output, settings, rolling, **running).wait().late_rows():
         print(f"dropped {late_rows} late updates to windows that had closed")
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     job = jobs()[arguments.job]
     defaults = _defaults(job)
-    options = _given(arguments, "output", "group", "models")
+    options = _given(arguments, *_JOB_OPTIONS, "escape")
     if "windows" in defaults:
         options["windows"] = _adjusted(defaults["windows"], arguments)
     settings = _settings(arguments, defaults.get("settings", Settings(options.get("windows", Windows()))))
@@ -80,7 +92,7 @@ def _replay(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return import_anomaly_lines(spark, arguments.lines, arguments.rejects)
+    return import_anomaly_lines(spark, arguments.lines, arguments.rejects, bool(arguments.escape))
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -114,16 +126,21 @@ def _parser() -> ArgumentParser:
         rules.add_argument(f"--{threshold.name.replace('_', '-')}", type=float, help=f"default {threshold.default}")
     result = ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+    text = ArgumentParser(add_help=False)
+    text.add_argument("--escape", action="store_const", const=True, help="line breaks in uids are spelled out in files")
 
     parser = ArgumentParser(prog="clicksieve", description=clicksieve.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' can start")
 
-    detect = commands.add_parser("detect", parents=[rules], help="run the streaming detector")
+    detect = commands.add_parser("detect", parents=[rules, text], help="run the streaming detector")
     source = detect.add_mutually_exclusive_group(required=True)
     source.add_argument("--broker", help="Kafka bootstrap servers")
     source.add_argument("--data", help="folder with the message tables")
     detect.add_argument("--broker-option", action="append", default=[], metavar="KEY=VALUE")
+    detect.add_argument("--group", help="at the first start, begin where this consumer group stopped")
+    detect.add_argument("--commits", help="folder with the commit table, if it is not the one of --data")
+    detect.add_argument("--partitions", action="append", default=[], metavar="TOPIC=COUNT", help="for a takeover")
     detect.add_argument("--output", required=True, help="folder for results and checkpoints; reuse it to resume")
     detect.add_argument("--every", type=int, help="trigger interval in seconds; without it, catch up and end")
     detect.add_argument("--lateness", type=int, help="seconds that a window stays open past its end")
@@ -133,12 +150,11 @@ def _parser() -> ArgumentParser:
     detect.add_argument("--max-file-bytes", dest="max_bytes", type=int)
     detect.set_defaults(action=_detect)
 
-    run = commands.add_parser("run", parents=[rules, result], help="run a ready-made job on a data folder")
+    run = commands.add_parser("run", parents=[rules, result, text], help="run a ready-made job on a data folder")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the tables")
-    run.add_argument("--output", help="folder for what the job stores")
-    run.add_argument("--group", help="consumer group, for the jobs on offsets")
-    run.add_argument("--models", help="folder of stored models, for stored_model_scores")
+    for name, (kind, meaning) in _JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
     run.set_defaults(action=_run)
 
     replay = commands.add_parser("replay", parents=[rules, result], help="detect anomalies in JSON-lines dumps")
@@ -146,7 +162,7 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--rejects", required=True, help="new folder for lines that cannot be decoded")
     replay.set_defaults(action=_replay)
 
-    reader = commands.add_parser("import", parents=[result], help="sum up anomaly lines per user")
+    reader = commands.add_parser("import", parents=[result, text], help="sum up anomaly lines per user")
     reader.add_argument("lines", help="folder of anomaly lines")
     reader.add_argument("--rejects", required=True, help="new folder for malformed lines")
     reader.set_defaults(action=_import)

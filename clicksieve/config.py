@@ -80,15 +80,13 @@ class Settings:
 class RollingPolicy:
     """When an anomaly file is closed: after 10 minutes, after 5 idle minutes or at 1 GiB.
 
-    A live job meets both time limits by closing its files at every trigger. A job that catches up covers
-    hours in one trigger and, to keep files few, only applies the size limit; with ``cut_backlog`` it also
-    cuts them by the time at which their lines fell due.
+    Every trigger closes the files that it has written, so a live job meets both time limits by triggering at
+    least that often. Within a trigger, files roll over by size.
     """
 
     max_age: int = 600
     max_idle: int = 300
     max_bytes: int = 1024**3
-    cut_backlog: bool = False
 
     def __post_init__(self) -> None:
         if min(self.max_age, self.max_idle, self.max_bytes) <= 0:

@@ -13,8 +13,20 @@ LINE_PATTERN = r"(?s)\A\((.*),(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\)\z"
 
 
 def on_one_line(line: str) -> Column:
-    """Spell out line breaks as ``\\n`` and ``\\r``, so that a client cannot forge lines through its uid."""
-    return F.replace(F.replace(line, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    r"""Write line breaks as ``\n`` and ``\r`` and double each backslash, so that no uid can forge a line or a uid."""
+    escaped = F.col(line)
+    for character, spelling in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        escaped = F.replace(escaped, F.lit(character), F.lit(spelling))
+    return escaped
+
+
+def unescaped(line: str) -> Column:
+    """The inverse of ``on_one_line``."""
+
+    def with_line_breaks(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(line, r"\\\\"), with_line_breaks), "\\")
 
 
 def is_anomaly_line(line: str) -> Column:

@@ -7,7 +7,7 @@ they are strings.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, digits
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ MEMBERS = {
 
 # The usual layout has just these members, with plain values, and is always valid. A class of listed characters
 # is matched by a table lookup, which is faster than several ranges.
-_PLAIN_STRING = f'"([{ascii_lowercase}{digits}.:-]*)"'
+_PLAIN_STRING = f'"([{ascii_letters}{digits}._:-]*)"'
 _PLAIN_SECOND = "(1[0-9]{9}|20[0-9]{8})"
 _USUAL_MEMBERS = (f'"{member}": ?{_PLAIN_SECOND if member == "timestamp" else _PLAIN_STRING}' for member in MEMBERS)
 _USUAL_LAYOUT = rf"\A\{{{', ?'.join(_USUAL_MEMBERS)}\}}\z"
@@ -34,6 +34,7 @@ _IS_USUAL = f"usual[{list(MEMBERS).index('timestamp')}] != ''"
 # The payload is then parsed as the first item of a list whose second item has a name without the underscore:
 # no payload can forge that seal, and it is only found if the payload is a single value.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"?|(-?[0-9][-+.0-9eE]*+)'
 _BEFORE_PAYLOAD, _AFTER_PAYLOAD = '{"items":[', ',{"seal":true}]}'
 _ITEM = f"struct<{', '.join(f'_{member} string' for member in MEMBERS)}, seal boolean>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
@@ -83,14 +84,22 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return parse(unusual).where("reason IS NOT NULL").select(*messages.columns, "reason")
 
 
+def timestamp_as_written(payload: str) -> Column:
+    """For a payload that is a JSON object, the ``text`` of its timestamp, digit for digit, and if it ``is_string``."""
+    marked = F.get(_sealed_parse(F.col(payload).cast("string"), quote_numbers=True)["items"], 0)["_timestamp"]
+    return F.struct(F.regexp_replace(marked, r"\A_", "").alias("text"), marked.startswith("_").alias("is_string"))
+
+
 def _usual_values(text: Column) -> Column:
     """The five values of a text in the usual layout, and five empty strings for any other."""
     groups = ",".join(f"${number}" for number in range(1, len(MEMBERS) + 1))
     return F.split(F.regexp_replace(text, rf"{_USUAL_LAYOUT}|\A(?s:.*)", groups), ",")
 
 
-def _sealed_parse(text: Column) -> Column:
+def _sealed_parse(text: Column, quote_numbers: bool = False) -> Column:
     marked = F.regexp_replace(text, _STRING_TOKEN, '"_$1')
+    if quote_numbers:
+        marked = F.regexp_replace(marked, _STRING_OR_NUMBER, '"$1$2"')
     sealed = F.concat(F.lit(_BEFORE_PAYLOAD), marked, F.lit(_AFTER_PAYLOAD))
     return F.from_json(sealed, F.lit(f"items array<{_ITEM}>, bad string"), _STANDARD_JSON)
 

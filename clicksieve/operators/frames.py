@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -13,6 +14,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` none of the ``others`` has. Nulls are equal."""
+    same_key = F.expr(" AND ".join(f"own.{key} <=> other.{key}" for key in keys))
+    return rows.alias("own").join(others.alias("other"), same_key, "left_anti")
+
+
 def total_rows(rows: DataFrame, totals: Iterable[str]) -> DataFrame:
     """One row for each SQL list of aggregates in ``totals``, from a single pass, even over no rows."""
     structs = ", ".join(f"struct({aggregates})" for aggregates in totals)

@@ -30,10 +30,15 @@ def committed_positions(commits: DataFrame, group: str) -> DataFrame:
     )
 
 
+def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages, stored or streamed, from their partition's position on; all of a partition that has none."""
+    placed = messages.join(broadcast_if_small(positions), BY_PARTITION, "left")
+    return placed.where("nvl(log_offset >= next_offset, true)").select(*messages.columns)
+
+
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Every message from its partition's position on, once and decoded; invalid ones have null fields."""
-    placed = messages.join(broadcast_if_small(positions), BY_PARTITION, "left")
-    waiting = placed.where("nvl(log_offset >= next_offset, true)")
+    waiting = from_positions(messages, positions)
     fields = (f"if(reason IS NULL, {field}, NULL) AS {field}" for field in ("uid", "event_type", "event_second"))
     return parse(waiting.select(*POSITION_FIELDS, "payload")).selectExpr(*POSITION_FIELDS, *fields).distinct()
 

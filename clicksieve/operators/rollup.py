@@ -12,6 +12,10 @@ from clicksieve.operators.summaries import BY_USER, GAP_SQUARE_SUM, ordered_summ
 from clicksieve.schemas import WINDOW_FIELDS
 
 SLOT_SECONDS = 300
+SLOT = (
+    "uid string, slot_start bigint, clicks bigint, displays bigint, first_click bigint, last_click bigint, "
+    "first_display bigint, last_display bigint, gap_square_sum bigint"
+)
 
 
 def roll_up(events: DataFrame, slot: int = SLOT_SECONDS) -> DataFrame:

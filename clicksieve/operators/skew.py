@@ -66,15 +66,20 @@ def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
 
 
-def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Save work for a later join to ``users`` by dropping the events of most other uids at the scan.
+def of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Save work for a later join to ``wanted`` by dropping the rows of most other keys at the scan.
 
-    With more than ``limit`` users that would cost a shuffle of its own, and all events are kept.
+    With more than ``limit`` wanted rows that would cost a shuffle of its own, and all rows are kept.
     """
-    if users.count() > limit:
-        return events
-    hashes = F.broadcast(users.selectExpr("xxhash64(uid) AS uid_hash"))
-    return events.join(hashes, F.expr("xxhash64(uid) = uid_hash"), "left_semi")
+    if wanted.count() > limit:
+        return rows
+    key_hash = _key_hash(wanted, keys)
+    hashes = F.broadcast(wanted.select(key_hash.alias("wanted_hash")))
+    return rows.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
+
+
+def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    return of_keys(events, users, ["uid"], limit)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

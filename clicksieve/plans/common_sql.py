@@ -32,6 +32,11 @@ PARSED_MESSAGES = f"""
 
 MESSAGE_EVENTS = f"SELECT * EXCLUDE (payload, reason) FROM ({PARSED_MESSAGES}) WHERE reason IS NULL"
 
+POSITIONS = """
+    SELECT topic, partition_no, next_offset FROM offset_commits WHERE group_id = 'test'
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no ORDER BY committed_at DESC, next_offset DESC) = 1"""
+UNREAD = "next_offset IS NULL OR log_offset >= next_offset"
+
 RECEIVED_SECOND = "floor(epoch_us(received_at) / 1e6)::BIGINT"
 
 RULES = {

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.config import RollingPolicy, Settings
-from clicksieve.functions.times import hour_bucket
+from clicksieve.functions.times import floor_to, hour_bucket
 from clicksieve.operators import impressions, spacing
 from clicksieve.operators.anomalies import detect, detect_by_address, mark_clicks
 from clicksieve.operators.archive import distinct_events
 from clicksieve.operators.decode import decode, invalid_messages
+from clicksieve.operators.sliding import last_closed_start
 from clicksieve.sinks.lines import FOLDER_FIELDS, as_lines, write_anomaly_lines
 from clicksieve.sinks.tables import read_table, replace_partitions
 from clicksieve.sources.tables import read_events
@@ -31,10 +33,25 @@ def anomaly_backfill(
     settings: Settings = Settings(),
     variance: bool = True,
 ) -> DataFrame:
-    """Store the archive's anomalies by kind and hour. Another run replaces the partitions that it fills."""
+    """Store the archive's anomalies by kind and hour. Another run replaces all kinds in the hours that it covers.
+
+    An hour is covered if a window of any event ends in it, whether or not that window is anomalous.
+    """
+
+    @cache
+    def covered_hours() -> set[str]:
+        windows = settings.windows
+        first = f"{last_closed_start('event_second', windows)} + {windows.slide} AS first"
+        spans = read_events(spark, data_dir).selectExpr(first, f"{floor_to('event_second', windows.slide)} AS last")
+        starts = spans.distinct().selectExpr(f"explode(sequence(first, last, {windows.slide}L)) AS start")
+        return {bucket for (bucket,) in starts.selectExpr(hour_bucket(f"start + {windows.size}")).distinct().collect()}
+
+    def is_covered(partition: str) -> bool:
+        return partition.rpartition("=")[2] in covered_hours()
+
     anomalies = archive_anomalies(spark, data_dir, settings.with_variance() if variance else settings)
     bucketed = anomalies.selectExpr("*", f"{hour_bucket('window_end')} AS bucket")
-    return replace_partitions(bucketed, output or new_folder(spark, "backfill"), FOLDER_FIELDS)
+    return replace_partitions(bucketed, output or new_folder(spark, "backfill"), FOLDER_FIELDS, is_covered)
 
 
 def anomaly_text_export(
@@ -43,14 +60,18 @@ def anomaly_text_export(
     output: str | None = None,
     settings: Settings = Settings(),
     rolling: RollingPolicy = RollingPolicy(),
+    escape: bool = False,
 ) -> DataFrame:
-    """Write the archive's anomalies as "(uid,value)" lines into a new folder, by kind and hour."""
+    """Write the archive's anomalies as "(uid,value)" lines into a new folder, by kind and hour.
+
+    The files hold exactly the lines returned. A uid is written verbatim, line breaks too, unless ``escape`` is set.
+    """
     output = output or new_folder(spark, "export")
     if StoragePath(spark, output).exists():
         raise FileExistsError(f"an export needs a new folder, but {output} exists")
     anomalies = materialize(archive_anomalies(spark, data_dir, settings))
-    write_anomaly_lines(anomalies, output, batch_id=0, rolling=rolling)
-    return as_lines(anomalies).select(*FOLDER_FIELDS, "line")
+    write_anomaly_lines(anomalies, output, batch_id=0, rolling=rolling, escape=escape)
+    return as_lines(anomalies, escape).select(*FOLDER_FIELDS, "line")
 
 
 def replay_dumps(

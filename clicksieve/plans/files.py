@@ -7,18 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.lines import line_fields
+from clicksieve.functions.lines import line_fields, unescaped
 from clicksieve.operators.reports import line_totals
 from clicksieve.sinks.compaction import compact_lines
 from clicksieve.sinks.lines import FOLDER_FIELDS
 from clicksieve.sources.text import list_files, read_lines, split_anomaly_lines
 
 
-def import_anomaly_lines(spark: SparkSession, root: str, rejects: str) -> DataFrame:
-    """Sum up the "(uid,value)" lines under ``root`` per user. Other lines go to the new folder ``rejects``."""
+def import_anomaly_lines(spark: SparkSession, root: str, rejects: str, escape: bool = False) -> DataFrame:
+    """Sum up the "(uid,value)" lines under ``root`` per user. Other lines go to the new folder ``rejects``.
+
+    ``escape`` says that the lines were written with that option.
+    """
     anomalies, malformed = split_anomaly_lines(read_lines(spark, root))
     malformed.write.parquet(rejects)
-    return line_totals(anomalies)
+    return line_totals(anomalies.withColumn("uid", unescaped("uid")) if escape else anomalies)
 
 
 def compact_anomaly_files(
@@ -39,9 +42,12 @@ def compact_anomaly_files(
 
 
 def list_anomaly_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per finished file under ``root``, with its numbers of lines and bytes."""
+    """One row per finished file under ``root``: its lines and bytes, and when and by which trigger it was closed."""
+    file = [*FOLDER_FIELDS, "file_name"]
     return (
         read_lines(spark, root)
-        .groupBy("kind", "bucket", "file_name")
+        .groupBy(*file)
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line) + 1) AS bytes"))
+        .join(list_files(spark, root), file)
+        .selectExpr("*", "try_cast(split_part(file_name, '-', 2) AS bigint) AS trigger_no")
     )

@@ -8,7 +8,7 @@ from clicksieve.config import Settings, Windows
 from clicksieve.functions.measures import CLICK_RATE, GAP_SPREAD, MEAN_DELAY, MEAN_GAP
 from clicksieve.functions.times import DAY, HOUR, utc_date
 from clicksieve.operators import evidence
-from clicksieve.operators.rollup import measures_from_slots, roll_up
+from clicksieve.operators.rollup import SLOT, measures_from_slots, roll_up
 from clicksieve.operators.summaries import all_measures, one_measure, plain_summaries
 from clicksieve.schemas import USER_WINDOW_FIELDS
 from clicksieve.sinks.tables import read_table, write_partitioned
@@ -58,10 +58,14 @@ def five_minute_rollup(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def rollup_window_measures(
-    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = SHIFT_WINDOWS
+    spark: SparkSession, data_dir: str, rollup: str | None = None, windows: Windows = SHIFT_WINDOWS
 ) -> DataFrame:
-    """Click rate, spacing and variance over six hours, read from the stored rollup, to expose slow bots."""
-    return measures_from_slots(five_minute_rollup(spark, data_dir, output), windows)
+    """Click rate, spacing and variance over six hours, read from the stored rollup, to expose slow bots.
+
+    ``rollup`` is the folder that ``five_minute_rollup`` wrote. Only without it are the events read, to build one.
+    """
+    slots = read_table(spark, SLOT, rollup).drop("date") if rollup else five_minute_rollup(spark, data_dir)
+    return measures_from_slots(slots, windows)
 
 
 def site_event_measures(spark: SparkSession, data_dir: str, windows: Windows = SITE_WINDOWS) -> DataFrame:

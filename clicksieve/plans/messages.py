@@ -9,7 +9,9 @@ from clicksieve import schemas
 from clicksieve.functions.events import IS_CLICK
 from clicksieve.operators import offsets
 from clicksieve.operators.decode import decode, invalid_messages
-from clicksieve.schemas import POSITION_FIELDS
+from clicksieve.operators.repair import repair_timestamps
+from clicksieve.schemas import EVENT_FIELDS, POSITION_FIELDS
+from clicksieve.sinks.events import store_events
 from clicksieve.sinks.quarantine import quarantine, read_quarantine
 from clicksieve.sinks.tables import read_table
 from clicksieve.sources.tables import read_offset_commits
@@ -38,6 +40,25 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     return stored.selectExpr(*POSITION_FIELDS, "reason", "bigint(length(payload)) AS payload_bytes")
 
 
+def repair_quarantined_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantined: str | None = None
+) -> DataFrame:
+    """Recover the quarantined events whose timestamp was only written in another form.
+
+    ``quarantined`` is a stored quarantine table; only without it are the topics read. Repaired events join the
+    table ``events`` in ``output``, which may be the folder of the ingestion stream, and the other messages go to
+    ``unrepaired`` as they are. Neither table takes a message twice.
+    """
+    output = output or new_folder(spark, "repair")
+    if not quarantined:
+        quarantined = f"{output}/quarantine"
+        quarantine(invalid_messages(read_messages(spark, data_dir)), quarantined)
+    outcomes = materialize(repair_timestamps(read_quarantine(spark, quarantined)))
+    store_events(outcomes.where("repaired"), f"{output}/events")
+    quarantine(outcomes.where("NOT repaired").drop("repaired", *EVENT_FIELDS), f"{output}/unrepaired")
+    return outcomes.select(*POSITION_FIELDS, "repaired", "uid", "event_type", "event_second")
+
+
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where strict reading would halt in each partition, and how many messages would wait behind that point."""
     return offsets.stopping_points(read_messages(spark, data_dir))

@@ -6,30 +6,61 @@ Each returns what it has stored. Run again on the same ``output``, it continues
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import CLICK_DELAY, CLICK_GAP, CTR, GAP_VARIANCE, Clock, RollingPolicy, Settings
-from clicksieve.functions.times import DAY
+from clicksieve.functions.times import HOUR
 from clicksieve.plans.files import list_anomaly_files
-from clicksieve.sinks.lines import with_file_times
-from clicksieve.sources.topics import stream_messages
+from clicksieve.sources.topics import DETECTOR_GROUP, stream_messages
 from clicksieve.storage import new_folder
 from clicksieve.streaming.alerts import read_alerts, start_alerts
 from clicksieve.streaming.detector import read_anomalies, start_detection
-from clicksieve.streaming.ingest import read_distinct_events, read_ingested, start_deduplication, start_ingest
+from clicksieve.streaming.ingest import HORIZON, read_distinct_events, read_ingested, start_deduplication, start_ingest
 from clicksieve.streaming.live import live_measures_table, start_live_measures
-from clicksieve.streaming.matches import read_matches, start_matching
+from clicksieve.streaming.matches import RETENTION, read_matches, start_matching
 from clicksieve.streaming.registry import registry_table, start_registry
+from clicksieve.streaming.replay import replay_by_arrival
+from clicksieve.streaming.takeover import follow_topics
 
 
 def anomaly_detection_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = Settings(),
+    group: str | None = None,
 ) -> DataFrame:
     """The whole job: both topics in, a folder per kind of anomaly out, and invalid messages set aside."""
     output = output or new_folder(spark, "detection")
-    start_detection(stream_messages(spark, data_dir), output, settings).wait()
+    start_detection(follow_topics(spark, data_dir, output, group), output, settings).wait()
+    return read_anomalies(spark, output).drop("run_no")
+
+
+def group_takeover_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = Settings(),
+    group: str = DETECTOR_GROUP,
+) -> DataFrame:
+    """The whole job from where a consumer group stopped, to replace its detector without reporting history again."""
+    return anomaly_detection_stream(spark, data_dir, output, settings, group)
+
+
+def late_event_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = Settings(),
+    batch_seconds: int = HOUR,
+) -> DataFrame:
+    """The whole job fed batch by batch in order of arrival, so that windows close on the way and late events drop."""
+    output = output or new_folder(spark, "detection")
+    start = partial(start_detection, output=output, settings=settings, every=0, on_invalid="skip")
+    replay_by_arrival(stream_messages(spark, data_dir), f"{output}/replay", batch_seconds, start)
     return read_anomalies(spark, output).drop("run_no")
 
 
@@ -96,11 +127,15 @@ def anomaly_file_rolling(
     output: str | None = None,
     settings: Settings = Settings(),
     rolling: RollingPolicy = RollingPolicy(),
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The whole job with files cut by age, idleness and size; lists the finished files with their times."""
+    """The whole job, listing the finished anomaly files: each was closed by the end of a trigger or by its size.
+
+    Triggers follow each other at once until the backlog is worked off; ``files_per_trigger`` keeps them short.
+    """
     output = output or new_folder(spark, "rolling")
-    start_detection(stream_messages(spark, data_dir), output, settings, replace(rolling, cut_backlog=True)).wait()
-    return with_file_times(list_anomaly_files(spark, f"{output}/lines"))
+    start_detection(stream_messages(spark, data_dir, files_per_trigger), output, settings, rolling).wait()
+    return list_anomaly_files(spark, f"{output}/lines")
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,7 +152,7 @@ def ingest_events_stream(spark: SparkSession, data_dir: str, output: str | None
 
 
 def dedupe_events_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = DAY
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """The topics' events without redelivered and re-sent copies, remembered for ``horizon`` seconds."""
     output = output or new_folder(spark, "dedupe")
@@ -125,10 +160,15 @@ def dedupe_events_stream(
     return read_distinct_events(spark, output)
 
 
-def impression_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each click with the displays of its impression in the half hour before it, and the delay."""
+def impression_match_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, retention: int = RETENTION
+) -> DataFrame:
+    """Each click with the displays of its impression in the half hour before it, and the delay.
+
+    Across triggers and runs, the two may reach the broker up to ``retention`` seconds apart.
+    """
     output = output or new_folder(spark, "matches")
-    start_matching(stream_messages(spark, data_dir), output).wait()
+    start_matching(stream_messages(spark, data_dir), output, retention=retention).wait()
     return read_matches(spark, output)
 
 

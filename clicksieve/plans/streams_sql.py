@@ -1,7 +1,7 @@
 """DuckDB definitions of the jobs in ``streams``, for message tables that are read as one backlog."""
 
 from clicksieve.plans import common_sql as sql
-from clicksieve.plans.common_sql import IS_CLICK, MESSAGE_EVENTS, RECEIVED_SECOND
+from clicksieve.plans.common_sql import IS_CLICK, MESSAGE_EVENTS, POSITIONS, RECEIVED_SECOND, UNREAD
 
 _ALL_WINDOWS = sql.windowed(MESSAGE_EVENTS)
 _CLOSED_WINDOWS = f"SELECT * FROM ({_ALL_WINDOWS}) QUALIFY window_end <= max(event_second) OVER () - 5"
@@ -9,6 +9,16 @@ _CLOSED_WINDOWS = f"SELECT * FROM ({_ALL_WINDOWS}) QUALIFY window_end <= max(eve
 ANOMALY_DETECTION_STREAM = sql.anomalies(_CLOSED_WINDOWS)
 ANOMALY_DETECTION_PANES = sql.anomalies(_CLOSED_WINDOWS, *sql.RULES)
 
+_UNREAD_EVENTS = f"SELECT * FROM ({MESSAGE_EVENTS}) LEFT JOIN ({POSITIONS}) USING (topic, partition_no) WHERE {UNREAD}"
+GROUP_TAKEOVER_STREAM = sql.anomalies(
+    f"SELECT * FROM ({sql.windowed(_UNREAD_EVENTS)}) QUALIFY window_end <= max(event_second) OVER () - 5"
+)
+
+_EARLIER_HOURS = f"ORDER BY {sql.floor_to(RECEIVED_SECOND, 3600)} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+LATE_EVENT_STREAM = sql.anomalies(
+    f"{_CLOSED_WINDOWS} AND coalesce(window_end > max(event_second) OVER ({_EARLIER_HOURS}) - 5, true)"
+)
+
 ANOMALY_DETECTION_ARRIVAL_TIME = sql.anomalies(
     f"""SELECT * FROM ({sql.windowed(MESSAGE_EVENTS, clock=RECEIVED_SECOND)})
         QUALIFY window_end <= max({RECEIVED_SECOND}) OVER ()"""

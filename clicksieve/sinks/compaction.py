@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.config import RollingPolicy
 from clicksieve.session import listing_defaults
-from clicksieve.sinks.lines import file_stem, write_lines
-from clicksieve.sources.text import stream_lines
-from clicksieve.storage import StoragePath, cached
+from clicksieve.sinks.lines import FOLDER_FIELDS, file_stem, write_lines
+from clicksieve.sources.text import read_lines, stream_lines
+from clicksieve.storage import StoragePath, cached, folders_under, switch_in
 from clicksieve.streaming.runner import run_each_batch
 
 
 def compact_lines(spark: SparkSession, source: str, target: str, max_bytes: int = RollingPolicy().max_bytes) -> None:
     """Copy the lines under ``source`` to ``target``, with one file per kind and bucket up to ``max_bytes``.
 
-    The source is read as a stream, whose checkpoint remembers the files taken. An interrupted compaction
-    therefore carries on where it stopped, and a later one only picks up files that have appeared since.
-    The source is left as it is, so its readers are never disturbed.
+    The source is read as a stream, whose checkpoint remembers the files taken, and is left as it is. A bucket that
+    has new files is rewritten as a whole, together with what the target holds of it, and then switched in. All
+    rewritten buckets are staged by one rename, so an interrupted compaction only has to finish switching.
     """
+    table = StoragePath(spark, target)
 
-    def merge(lines: DataFrame, batch_id: int) -> None:
-        named = lines.selectExpr(file_stem(f"'{batch_id:06}'"), "line", "xxhash64(file_name) AS salt")
-        with cached(named):
-            write_lines(named, target, batch_id, max_bytes)
+    def with_earlier_lines(lines: DataFrame) -> DataFrame:
+        compacted = set(folders_under(table, len(FOLDER_FIELDS)))
+        touched = map("/".join, lines.select(*FOLDER_FIELDS).distinct().collect()) if compacted else ()
+        grown = [table / bucket for bucket in compacted.intersection(touched)]
+        return lines.unionByName(read_lines(lines.sparkSession, *grown)) if grown else lines
 
-    StoragePath(spark, target).make_folder()
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        staged = table / f"_staged/{batch_id}"
+        if not staged.exists():
+            with cached(lines), table.draft() as draft:
+                stem, salt = file_stem(f"'{batch_id:06}'"), "xxhash64(file_name) AS salt"
+                write_lines(with_earlier_lines(lines).selectExpr(stem, "line", salt), str(draft), batch_id, max_bytes)
+                draft.move_to(staged)
+        switch_in(staged, table, folders_under(staged, len(FOLDER_FIELDS)))
+
+    table.make_folder()
     with listing_defaults(spark):
         run_each_batch(stream_lines(spark, source), merge, f"{target}/_checkpoint").wait()

@@ -7,13 +7,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clicksieve.operators.frames import without_keys
 from clicksieve.sinks.tables import read_table, write_partitioned
 from clicksieve.storage import StoragePath
 
-USER_SHARDS = 16
-
+_VERSIONS = "_versions"
 _CONTENTS = "_partitions.json"
 
 
@@ -26,24 +25,19 @@ class Layout:
     partition_name: str
     partition_value: str
 
-    @classmethod
-    def by_user(cls, schema: str, *keys: str) -> Layout:
-        """For keys without a time: partitions by a hash of the uid. Large ones are written as several files."""
-        return cls(schema, keys, "shard", f"pmod(xxhash64(uid), {USER_SHARDS})")
-
 
 class KeyedTable:
     """A table with one row per key and one writer at a time.
 
-    An upsert rewrites only the partitions that it touches, into ``version=<n>/<partition>``. That folder also
-    lists the version in which each partition currently lies, and appears by a single rename, so readers see
-    all of an upsert or none of it.
+    An upsert rewrites only the partitions that it touches, into ``_versions/version=<n>/<partition>``. That
+    folder also lists the version in which each partition currently lies, and appears by a single rename, so
+    ``read`` sees all of an upsert or none of it. Plain readers skip the versions, and so cannot mix old and new.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
         self._spark = spark
         self._layout = layout
-        self._root = StoragePath(spark, folder)
+        self._root = StoragePath(spark, folder) / _VERSIONS
         self.version = max((int(name.removeprefix("version=")) for name in self._root.names()), default=-1)
         self._versions: dict[str, int] = {}
         self._written_here: dict[int, StoragePath] = {}
@@ -81,9 +75,7 @@ class KeyedTable:
                     return
             rows = changes.where(f"({delete_where}) IS NOT TRUE")
             if touched:
-                same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self._layout.keys))
-                kept = self._read(touched).alias("old").join(changes.alias("new"), same_key, "left_anti")
-                rows = kept.unionByName(rows)
+                rows = without_keys(self._read(touched), changes, self._layout.keys).unionByName(rows)
 
             staged, name = draft / "rows", self._layout.partition_name
             write_partitioned(rows.selectExpr("*", f"{self._layout.partition_value} AS {name}"), staged, [name])

@@ -16,42 +16,30 @@ from clicksieve.functions.lines import ANOMALY_LINE, on_one_line
 from clicksieve.functions.times import hour_bucket
 from clicksieve.operators.skew import join_lookup
 from clicksieve.session import shuffle_partitions
-from clicksieve.storage import StoragePath, for_each_name
+from clicksieve.storage import StoragePath, for_each
 
 FOLDER_FIELDS = ["kind", "bucket"]
 
 _LINE_BYTES = "(octet_length(line) + 1L)"
-_TIMED_FILE = r"^part-\d+-(-?\d+)-(-?\d+)-\d+-\d+\.txt$"
 
 
-def as_lines(anomalies: DataFrame) -> DataFrame:
-    """Add each anomaly's hourly ``bucket`` and its ``line``."""
-    return anomalies.selectExpr("*", f"{hour_bucket('window_end')} AS bucket", f"{ANOMALY_LINE} AS line")
+def as_lines(anomalies: DataFrame, escape: bool = False) -> DataFrame:
+    """Add each anomaly's hourly ``bucket`` and its ``line``, with the uid verbatim unless told to ``escape`` it."""
+    lines = anomalies.selectExpr("*", f"{hour_bucket('window_end')} AS bucket", f"{ANOMALY_LINE} AS line")
+    return lines.withColumn("line", on_one_line("line")) if escape else lines
 
 
-def file_stem(*labels: str) -> str:
-    """The path that the files of one series share, from ``kind``, ``bucket`` and SQL expressions for its name."""
-    return f"concat_ws('/', kind, bucket, concat_ws('-', 'part', {', '.join(labels)})) AS stem"
+def file_stem(label: str) -> str:
+    """The path that the files of one series share, from ``kind``, ``bucket`` and a SQL expression for its name."""
+    return f"concat_ws('/', kind, bucket, concat('part-', {label})) AS stem"
 
 
 def write_anomaly_lines(
-    anomalies: DataFrame, root: str, batch_id: int, rolling: RollingPolicy = RollingPolicy()
+    anomalies: DataFrame, root: str, batch_id: int, rolling: RollingPolicy = RollingPolicy(), escape: bool = False
 ) -> None:
     """Append one batch of stored anomalies as ``(uid,value)`` lines. Repeating a batch adds nothing."""
-    lines = as_lines(anomalies).withColumn("line", on_one_line("line"))
-    labels = [f"'{batch_id:06}'"]
-    if rolling.cut_backlog:
-        lines = join_lookup(lines, _file_times(lines, rolling), [*FOLDER_FIELDS, "window_end"])
-        labels += ["string(opened)", "string(closed)"]
-    write_lines(lines.selectExpr(file_stem(*labels), "line", "window_end AS salt"), root, batch_id, rolling.max_bytes)
-
-
-def with_file_times(files: DataFrame) -> DataFrame:
-    """Add ``opened`` and ``closed`` from the ``file_name`` of files that were cut by time; null for others."""
-    times = {"opened": 1, "closed": 2}
-    return files.withColumns(
-        {name: F.regexp_extract("file_name", _TIMED_FILE, group).try_cast("bigint") for name, group in times.items()}
-    )
+    lines = as_lines(anomalies, escape).selectExpr(file_stem(f"'{batch_id:06}'"), "line", "window_end AS salt")
+    write_lines(lines, root, batch_id, rolling.max_bytes)
 
 
 def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> None:
@@ -72,7 +60,7 @@ def write_lines(lines: DataFrame, root: str, batch_id: int, max_bytes: int) -> N
         for name in (staged / partition).names():
             (staged / partition / name).move_to(output / unquote(partition.removeprefix("file=")))
 
-    for_each_name(staged, publish)
+    for_each(staged.names(), publish)
     if is_new:
         staged.discard()
 
@@ -97,24 +85,3 @@ def _assign_files(lines: DataFrame, max_bytes: int) -> DataFrame:
     roll = f"if(shards = 1, 0, ({written} - {_LINE_BYTES}) div roll_at)"
     file = f"concat(stem, '-', string(shard), '-', string({roll}), '.txt') AS file"
     return sharded.repartition(tasks, "stem", "shard").selectExpr(file, "line")
-
-
-def _file_times(lines: DataFrame, rolling: RollingPolicy) -> DataFrame:
-    """For each time at which lines fall due, the end of their window, when their file is opened and closed.
-
-    A bucket is one hour, so it has at most 3600 such times.
-    """
-    open_file = "try_element_at(files, -1)"
-    fits = f"due - {open_file}.opened < {rolling.max_age} AND due - {open_file}.window_end <= {rolling.max_idle}"
-    opened = f"if({fits}, {open_file}.opened, due)"
-    files = f"""aggregate(
-        sort_array(collect_set(window_end)),
-        CAST(array() AS array<struct<window_end bigint, opened bigint>>),
-        (files, due) -> array_append(files, struct(due AS window_end, {opened} AS opened)))"""
-    last_line = "max(window_end) OVER (PARTITION BY kind, bucket, opened)"
-    return (
-        lines.groupBy(*FOLDER_FIELDS)
-        .agg(F.expr(f"{files} AS files"))
-        .selectExpr(*FOLDER_FIELDS, "inline(files)")
-        .selectExpr("*", f"least(opened + {rolling.max_age}, {last_line} + {rolling.max_idle}) AS closed")
-    )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicksieve.operators.frames import no_rows
+from clicksieve.operators.frames import no_rows, without_keys
+from clicksieve.operators.skew import of_keys
 from clicksieve.session import listing_defaults, session_defaults
-from clicksieve.storage import StoragePath, cached, for_each_name
+from clicksieve.storage import StoragePath, cached, folders_under, for_each, switch_in
 
 # Opening a file costs more than filling a small one, so even little data is worth writing from many tasks.
 _PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -24,21 +25,27 @@ def read_table(spark: SparkSession, schema: StructType | str, *folders: str | St
         return spark.read.schema(schema).parquet(*map(str, folders))
 
 
-def write_partitioned(rows: DataFrame, folder: str | StoragePath, by: Sequence[str], mode: str = "error") -> None:
-    """Write few files per partition: small partitions share a task, and a large one is split over several."""
-    with session_defaults(rows.sparkSession, _PARALLEL_WRITES):
-        writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode(mode).partitionBy(*by).parquet(str(folder))
+def write_partitioned(rows: DataFrame, folder: str | StoragePath, by: Sequence[str], gather: bool = True) -> None:
+    """Write a new table. To ``gather`` costs a shuffle: small partitions then share a task, and large ones split."""
+    with session_defaults(rows.sparkSession, _PARALLEL_WRITES if gather else {}):
+        (rows.hint("rebalance", *by) if gather else rows).write.partitionBy(*by).parquet(str(folder))
 
 
-def replace_partitions(rows: DataFrame, folder: str, by: Sequence[str]) -> DataFrame:
-    """Store rows in place of the partitions that they fall in, leave the others alone, and return the table."""
-    StoragePath(rows.sparkSession, folder).make_folder()
-    write_partitioned(rows, folder, by, mode="overwrite")
+def replace_partitions(rows: DataFrame, folder: str, by: Sequence[str], is_covered: Callable[[str], bool]) -> DataFrame:
+    """Store rows in place of the partitions that they fall in, and return the table.
+
+    Of the other partitions, those whose path ``is_covered`` become empty, and the rest are left alone.
+    """
+    table = StoragePath(rows.sparkSession, folder)
+    with table.draft() as draft:
+        write_partitioned(rows, draft, by)
+        switch_in(draft, table, {*folders_under(draft, len(by)), *filter(is_covered, folders_under(table, len(by)))})
     return read_table(rows.sparkSession, rows.schema, folder).select(*rows.columns)
 
 
-def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: str, time_column: str) -> None:
+def append_missing(
+    rows: DataFrame, folder: str, keys: Sequence[str], by_date: str, time_column: str, gather: bool = True
+) -> None:
     """Add the rows whose ``keys`` a table partitioned ``by_date`` does not hold yet.
 
     This makes any retry harmless, even after half of an earlier attempt has landed. Copies must agree in their
@@ -47,7 +54,7 @@ def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: s
     table = StoragePath(rows.sparkSession, folder)
     partitions = set(table.names())
     if not partitions:
-        _append(rows, table, by_date)
+        append(rows, table, by_date, gather)
         return
     with cached(rows):
         # Arrow keeps the time zone of instants, which would be ambiguous as local times.
@@ -56,14 +63,14 @@ def append_missing(rows: DataFrame, folder: str, keys: Sequence[str], by_date: s
         if dates:
             overlap = sorted(partitions & {f"{by_date}={date}" for date in dates})
             stored = read_table(rows.sparkSession, rows.schema, *(table / name for name in overlap))
-            nearby = stored.where(F.col(time_column).between(first, last))
-            _append(rows.join(nearby, list(keys), "left_anti").select(*rows.columns), table, by_date)
+            nearby = of_keys(stored.where(F.col(time_column).between(first, last)), rows, keys)
+            append(without_keys(rows, nearby, keys), table, by_date, gather)
 
 
-def _append(rows: DataFrame, table: StoragePath, by: str) -> None:
+def append(rows: DataFrame, table: StoragePath, by: str, gather: bool = True) -> None:
     """Write aside and move the files in. Spark's own append would also commit what a killed attempt left behind."""
     with table.draft() as draft:
-        write_partitioned(rows, draft, [by])
+        write_partitioned(rows, draft, [by], gather)
 
         def publish(partition: str) -> None:
             if (table / partition).exists():
@@ -72,7 +79,7 @@ def _append(rows: DataFrame, table: StoragePath, by: str) -> None:
             else:
                 (draft / partition).move_to(table / partition)
 
-        for_each_name(draft, publish)
+        for_each(draft.names(), publish)
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> str | None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve.functions.lines import is_anomaly_line, line_fields
 from clicksieve.session import listing_defaults
+from clicksieve.storage import StoragePath
 
 _FILE_NAMES = (
     "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS kind",
@@ -23,22 +24,23 @@ def read_dumps(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return lines.selectExpr("_metadata.file_path AS file", "binary(value) AS payload")
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` of the files ``<root>/<kind>/<bucket>/<file_name>``, with those three names."""
+def read_lines(spark: SparkSession, *folders: str | StoragePath) -> DataFrame:
+    """Every ``line`` of the files ``<kind>/<bucket>/<file_name>`` below the folders, with those three names."""
     with listing_defaults(spark):
-        return _lines_under(spark.read, root)
+        return _lines_under(spark.read, list(map(str, folders)))
 
 
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like ``read_lines``, following the folder as files appear."""
     with listing_defaults(spark):
-        return _lines_under(spark.readStream, root)
+        return _lines_under(spark.readStream, str(root))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``kind``, ``bucket`` and ``file_name`` of every file under ``root``, without opening any."""
+    """The ``kind``, ``bucket``, ``file_name`` and ``closed_at`` of every file under ``root``, without opening any."""
     with listing_defaults(spark):
-        return spark.read.load(str(root), format="binaryFile", recursiveFileLookup=True).selectExpr(*_FILE_NAMES)
+        files = spark.read.load(str(root), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(*_FILE_NAMES, "modificationTime AS closed_at")
 
 
 def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,5 +50,5 @@ def split_anomaly_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.select("kind", "bucket", "fields.*"), lines.where(~well_formed)
 
 
-def _lines_under(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    return reader.text(str(root), lineSep="\n", recursiveFileLookup=True).selectExpr(*_FILE_NAMES, "value AS line")
+def _lines_under(reader: DataFrameReader | DataStreamReader, folders: str | list[str]) -> DataFrame:
+    return reader.text(folders, lineSep="\n", recursiveFileLookup=True).selectExpr(*_FILE_NAMES, "value AS line")

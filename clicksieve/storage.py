@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from copy import copy
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,10 +96,32 @@ class StoragePath:
         self._fs.delete(self._path, True)
 
 
-def for_each_name(folder: StoragePath, action: Callable[[str], None]) -> None:
-    """Run a file-system action on every entry of a folder, several at a time: each mostly waits on storage."""
+def for_each(names: Iterable[str], action: Callable[[str], None]) -> None:
+    """Run a file-system action for every name, several at a time: each mostly waits on storage."""
     with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
-        list(pool.map(action, folder.names()))
+        list(pool.map(action, names))
+
+
+def folders_under(root: StoragePath, depth: int) -> list[str]:
+    """The relative paths of what lies exactly ``depth`` levels below a folder."""
+    if depth == 1:
+        return root.names()
+    return [f"{name}/{below}" for name in root.names() for below in folders_under(root / name, depth - 1)]
+
+
+def switch_in(staged: StoragePath, table: StoragePath, partitions: Iterable[str]) -> None:
+    """Make these partitions of a table what they are in ``staged``, where they may also be missing.
+
+    Nothing is deleted. What they held before stays in the table's folder ``_replaced``, which readers skip.
+    """
+    kept = table / f"_replaced/{datetime.now(UTC):%Y-%m-%d--%H%M%S}-{uuid4().hex}"
+
+    def switch(partition: str) -> None:
+        for origin, destination in ((table, kept), (staged, table)):
+            if (origin / partition).exists():
+                (origin / partition).move_to(destination / partition)
+
+    for_each(partitions, switch)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -12,14 +12,18 @@ from clicksieve.config import CTR, Settings
 from clicksieve.functions.times import DAY, floor_to
 from clicksieve.operators.decode import decode
 from clicksieve.operators.frames import no_rows
-from clicksieve.sinks.keyed import KeyedTable, Layout
 from clicksieve.sinks.tables import append_batch, read_table
+from clicksieve.sinks.totals import Totals, TotalsTable
 from clicksieve.storage import StoragePath, materialize
 from clicksieve.streaming.detector import store_anomalies
 from clicksieve.streaming.runner import Job
 
 ALERT = f"{schemas.WINDOW_VALUE}, alert_no int"
-LAST_ALERTS = Layout.by_user("uid string, window_end bigint, alert_no int", "uid")
+LAST_ALERTS = Totals(
+    schema="uid string, window_end bigint, alert_no int",
+    keys=("uid",),
+    merges=("max(window_end) AS window_end", "max(alert_no) AS alert_no"),
+)
 
 # A long backlog is worked off this many days at a time, which bounds the windows listed for one uid.
 DAYS_PER_STEP = 32
@@ -31,16 +35,12 @@ def pick_alerts(anomalies: DataFrame, earlier: DataFrame, days_per_step: int = D
     days = sorted(start for (start,) in anomalies.select(day).distinct().collect())
     alerts = no_rows(anomalies.sparkSession, ALERT)
     for step in batched(days, days_per_step):
-        previous = last_alerts(earlier.unionByName(alerts, allowMissingColumns=True))
+        previous = LAST_ALERTS.merged(earlier.unionByName(alerts, allowMissingColumns=True))
         picked = _pick(anomalies.where(day.between(step[0], step[-1])), previous)
         alerts = alerts.unionByName(picked if step[-1] == days[-1] else materialize(picked))
     return alerts
 
 
-def last_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("uid").agg(F.expr("max(window_end) AS window_end"), F.expr("max(alert_no) AS alert_no"))
-
-
 def _pick(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
     quiet_until = "coalesce(try_element_at(raised, -1).window_end, window_end)"
     raised = f"""aggregate(
@@ -58,12 +58,12 @@ def _pick(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
 def start_alerts(messages: DataFrame, output: str, settings: Settings = Settings(), every: int | None = None) -> Job:
     """Append click-through alerts to ``alerts``. Each uid's last one is kept in ``last_alerts`` for restarts."""
     spark = messages.sparkSession
-    latest = KeyedTable(spark, f"{output}/last_alerts", LAST_ALERTS)
+    latest = TotalsTable(spark, f"{output}/last_alerts", LAST_ALERTS)
 
     def raise_alerts(anomalies: DataFrame, batch_id: int) -> None:
-        alerts = pick_alerts(anomalies, latest.read_near(anomalies))
+        alerts = pick_alerts(anomalies, latest.read(of=anomalies))
         if stored := append_batch(alerts, f"{output}/alerts", batch_id):
-            latest.upsert(last_alerts(read_table(spark, ALERT, stored)), batch_id)
+            latest.add(read_table(spark, ALERT, stored), batch_id)
 
     StoragePath(spark, f"{output}/alerts").make_folder()
     return store_anomalies(decode(messages), output, settings.only(CTR), raise_alerts, every)

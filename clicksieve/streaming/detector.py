@@ -36,22 +36,24 @@ def start_detection(
     every: int | None = None,
     on_invalid: str = "quarantine",
     drain: bool = False,
+    escape: bool = False,
 ) -> Job:
     """Run the detector on a stream of messages, from a broker or from files.
 
     ``every`` is the trigger interval of a live run; without it the job works off what is waiting and ends.
     ``on_invalid`` is ``quarantine``, ``skip`` or ``fail``. ``drain`` makes this the last run of a wall-clock job:
-    it closes all windows after one micro-batch, so the source must not limit what a trigger takes.
+    it closes all windows after one micro-batch, so the source must not limit what a trigger takes. ``escape``
+    keeps each anomaly on one line of text even if its uid holds line breaks.
     """
     if on_invalid not in INVALID_POLICIES:
         raise ValueError(f"on_invalid must be one of {INVALID_POLICIES}, got {on_invalid!r}")
     if every and every > rolling.interval:
         raise ValueError(f"a trigger every {every} seconds cannot close files within {rolling.interval} seconds")
-    if every and drain:
+    if every is not None and drain:
         raise ValueError("only a run that ends can be drained")
 
     def write_lines(anomalies: DataFrame, batch_id: int) -> None:
-        write_anomaly_lines(anomalies, f"{output}/lines", batch_id, rolling)
+        write_anomaly_lines(anomalies, f"{output}/lines", batch_id, rolling, escape)
 
     StoragePath(messages.sparkSession, f"{output}/lines").make_folder()
     events = decode(messages, strict=on_invalid == "fail")

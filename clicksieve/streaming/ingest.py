@@ -1,4 +1,7 @@
-"""Landing the topics in typed tables, with repeats removed by position or by content."""
+"""Landing the topics in typed tables, with repeats removed by position or by content.
+
+Repeats are recognised in the tables themselves. These streams have no watermark, so nothing is ever late.
+"""
 
 from __future__ import annotations
 
@@ -6,58 +9,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve import schemas
-from clicksieve.config import Settings
-from clicksieve.functions.times import DAY, utc_date
-from clicksieve.operators.decode import decode
-from clicksieve.schemas import EVENT_FIELDS, POSITION_FIELDS
-from clicksieve.sinks.tables import append_batch, append_missing, read_table
-from clicksieve.storage import StoragePath
-from clicksieve.streaming.clock import with_clock
-from clicksieve.streaming.detector import start_quarantine
+from clicksieve.functions.times import DAY
+from clicksieve.operators.decode import decode, parse
+from clicksieve.operators.frames import without_keys
+from clicksieve.schemas import EVENT_FIELDS
+from clicksieve.sinks.events import read_stored_events, store_events
+from clicksieve.sinks.ledger import Ledger
+from clicksieve.sinks.quarantine import quarantine
+from clicksieve.sinks.tables import read_table
+from clicksieve.storage import StoragePath, cached
 from clicksieve.streaming.runner import Job, run_each_batch
 
+HORIZON = 7 * DAY
 
-def start_ingest(messages: DataFrame, output: str, every: int | None = None) -> Job:
-    """Store every valid message once in ``events``, partitioned by event date, and quarantine the others.
 
-    Redeliveries are recognised in the table itself, so there is no state to expire and nothing is ever late.
-    """
+def start_ingest(messages: DataFrame, output: str, every: int | None = None) -> Job:
+    """Store every valid message once in ``events`` and the others in ``quarantine``, reading and parsing once."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.distinct().selectExpr("*", f"{utc_date('event_second')} AS event_date")
-        append_missing(dated, f"{output}/events", POSITION_FIELDS, by_date="event_date", time_column="received_at")
+        with cached(batch):
+            store_events(batch.where("reason IS NULL"), f"{output}/events")
+            quarantine(batch.where("reason IS NOT NULL").drop(*EVENT_FIELDS), f"{output}/quarantine")
 
-    StoragePath(messages.sparkSession, f"{output}/events").make_folder()
-    job = run_each_batch(decode(messages), store, f"{output}/checkpoints/events", every)
-    return job + start_quarantine(messages, output, every)
+    for table in ("events", "quarantine"):
+        StoragePath(messages.sparkSession, f"{output}/{table}").make_folder()
+    parsed = parse(messages).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    return run_each_batch(parsed, store, f"{output}/checkpoints/events", every)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    return read_table(spark, f"{schemas.POSITION}, {schemas.ARCHIVED_EVENT}, event_date date", f"{output}/events")
+    return read_stored_events(spark, f"{output}/events")
 
 
-def first_sightings(events: DataFrame, horizon: int = DAY) -> DataFrame:
-    """For update mode: each distinct event once, in the micro-batch that first brings it.
+def start_deduplication(messages: DataFrame, output: str, horizon: int = HORIZON, every: int | None = None) -> Job:
+    """Append each distinct event once to ``distinct_events``, whether it was redelivered or sent again.
 
-    Events more than ``horizon`` seconds behind the newest are forgotten, and dropped should they still arrive.
-    Unlike ``dropDuplicates`` an aggregate combines copies before the shuffle, so a flood of one event does not
-    land on one task.
+    A new event is always stored, whatever its time. An event is forgotten ``horizon`` seconds after the broker
+    first received it, so a copy that is sent even later counts as new.
     """
-    # In a stream the current timestamp is that of the micro-batch, and is the same when the batch is replayed.
-    timed = with_clock(events.selectExpr(*EVENT_FIELDS, "current_timestamp() AS seen"), Settings(lateness=horizon))
-    seen = timed.groupBy(*EVENT_FIELDS, "clock").agg(F.expr("min(seen) AS first_seen"))
-    return seen.where("first_seen = current_timestamp()").select(*EVENT_FIELDS)
-
-
-def start_deduplication(messages: DataFrame, output: str, horizon: int = DAY, every: int | None = None) -> Job:
-    """Append each distinct event once to ``distinct_events``, whether it was redelivered or sent again."""
+    seen = Ledger(messages.sparkSession, f"{output}/distinct_events", schemas.ARCHIVED_EVENT, horizon)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{output}/distinct_events", batch_id)
+        with cached(batch.groupBy(*EVENT_FIELDS).agg(F.expr("min(received_at) AS received_at"))) as events:
+            seen.add(without_keys(events, seen.recall(events, EVENT_FIELDS), EVENT_FIELDS))
 
-    StoragePath(messages.sparkSession, f"{output}/distinct_events").make_folder()
-    events = first_sightings(decode(messages), horizon)
-    return run_each_batch(events, store, f"{output}/checkpoints/distinct_events", every, output_mode="update")
+    events = decode(messages).select(*EVENT_FIELDS, "received_at")
+    return run_each_batch(events, store, f"{output}/checkpoints/distinct_events", every)
 
 
 def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:

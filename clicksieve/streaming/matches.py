@@ -1,50 +1,64 @@
-"""Pairing clicks with the displays of their impression as both arrive, in either order."""
+"""Pairing clicks with the displays of their impression as both arrive, in either order.
+
+A *sighting* is a second in which an impression was shown or clicked, however often. Only new sightings make pairs,
+so a replayed click costs a lookup and nothing more.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.config import Settings, Windows
 from clicksieve.functions.events import IS_CLICK
-from clicksieve.functions.times import HOUR, utc_date
+from clicksieve.functions.times import DAY, MINUTE, floor_to, utc_date
 from clicksieve.operators.decode import decode
+from clicksieve.operators.frames import without_keys
+from clicksieve.operators.impressions import BY_IMPRESSION
+from clicksieve.session import shuffle_partitions
+from clicksieve.sinks.ledger import Ledger
 from clicksieve.sinks.tables import append_missing, read_table
-from clicksieve.storage import StoragePath
-from clicksieve.streaming.clock import with_clock
+from clicksieve.storage import StoragePath, cached
 from clicksieve.streaming.runner import Job, run_each_batch
-from clicksieve.streaming.windows import time_window
 
 MAX_DELAY = 1800
-MATCH_LATENESS = 2 * HOUR
+RETENTION = 7 * DAY
 
-MATCH_FIELDS = ("uid", "impression_id", "display_second", "click_second")
+MATCH_FIELDS = (*BY_IMPRESSION, "display_second", "click_second")
 MATCH = "uid string, impression_id string, display_second bigint, click_second bigint, delay bigint"
+SIGHTING_FIELDS = (*BY_IMPRESSION, "is_click", "event_second")
+SIGHTING = "uid string, impression_id string, is_click boolean, event_second bigint, received_at timestamp"
 
 
-def impression_matches(events: DataFrame, max_delay: int = MAX_DELAY, lateness: int = MATCH_LATENESS) -> DataFrame:
-    """For update mode: all matches of the impressions that a micro-batch touches, earlier ones included.
+def new_matches(sightings: DataFrame, known: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:
+    """The matches that ``sightings`` add to those among the ``known`` ones.
 
-    A click matches a display of the same uid and impression up to ``max_delay`` seconds before it. State is the
-    distinct seconds of each impression per window of twice that length: displays of the first half, and all
-    clicks. So a replayed impression stays small, where a join of two streams would keep and pair every copy.
-    A window is forgotten when the watermark passes it.
+    A click matches a display of the same uid and impression up to ``max_delay`` seconds before it.
     """
-    settings = Settings(windows=Windows(2 * max_delay, max_delay), lateness=lateness)
-    seconds = (
-        with_clock(events, settings, keep="impression_id IS NOT NULL")
-        .select("*", time_window("clock", settings.windows))
-        .where(f"{IS_CLICK} OR unix_seconds(clock) < unix_seconds(window.start) + {max_delay}")
-        .groupBy("impression_id", "uid", "window")
-        .agg(
-            F.expr(f"collect_set(if({IS_CLICK}, event_second, NULL)) AS clicks"),
-            F.expr(f"collect_set(if({IS_CLICK}, NULL, event_second)) AS displays"),
-        )
+    new = without_keys(sightings, known, SIGHTING_FIELDS)
+    return _pairs(new, new.unionByName(known), max_delay).unionByName(_pairs(known, new, max_delay))
+
+
+def _pairs(clicking: DataFrame, showing: DataFrame, max_delay: int) -> DataFrame:
+    """Join lists of seconds, and only then list the pairs: each minute of an impression's clicks in its own task."""
+    span = max(max_delay, MINUTE)
+    spans = f"sequence({floor_to(f'minute - {max_delay}', span)}, minute + {MINUTE - 1}, {span}L)"
+    clicks = (
+        clicking.where("is_click")
+        .groupBy(*BY_IMPRESSION, F.expr(f"{floor_to('event_second', MINUTE)} AS minute"))
+        .agg(F.expr("collect_list(event_second) AS clicks"))
+        .selectExpr("*", f"explode({spans}) AS span")
+    )
+    displays = (
+        showing.where("NOT is_click")
+        .groupBy(*BY_IMPRESSION, F.expr(f"{floor_to('event_second', span)} AS span"))
+        .agg(F.expr("collect_list(event_second) AS displays"))
     )
     shown = f"filter(displays, shown -> click_second - shown BETWEEN 0 AND {max_delay})"
     return (
-        seconds.selectExpr("uid", "impression_id", "displays", "explode(clicks) AS click_second")
-        .selectExpr("uid", "impression_id", f"explode({shown}) AS display_second", "click_second")
+        clicks.join(displays, [*BY_IMPRESSION, "span"])
+        .repartition(shuffle_partitions(clicks.sparkSession), *BY_IMPRESSION, "minute")
+        .selectExpr(*BY_IMPRESSION, "displays", "explode(clicks) AS click_second")
+        .selectExpr(*BY_IMPRESSION, f"explode({shown}) AS display_second", "click_second")
         .selectExpr("*", "click_second - display_second AS delay")
     )
 
@@ -53,18 +67,27 @@ def start_matching(
     messages: DataFrame,
     output: str,
     max_delay: int = MAX_DELAY,
-    lateness: int = MATCH_LATENESS,
+    retention: int = RETENTION,
     every: int | None = None,
 ) -> Job:
-    """Append each distinct match once to ``matches``, as soon as both of its events have arrived."""
+    """Append each distinct match once to ``matches``, as soon as both of its events have arrived.
+
+    An event waits for its partner for ``retention`` seconds by the broker's clock, and is then forgotten. No event
+    is too old to be matched itself, and no client's clock affects what is remembered.
+    """
+    ledger = Ledger(messages.sparkSession, f"{output}/sightings", SIGHTING, retention)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.selectExpr("*", f"{utc_date('click_second')} AS click_date")
-        append_missing(dated, f"{output}/matches", MATCH_FIELDS, by_date="click_date", time_column="click_second")
+        distinct = batch.groupBy(*SIGHTING_FIELDS).agg(F.expr("min(received_at) AS received_at"))
+        with cached(distinct) as sightings, cached(ledger.recall(sightings, BY_IMPRESSION, max_delay)) as known:
+            matches = new_matches(sightings, known, max_delay).withColumn("click_date", F.expr(utc_date("click_second")))
+            append_missing(matches, f"{output}/matches", MATCH_FIELDS, "click_date", "click_second", gather=False)
+            # Sightings go last: a batch that is replayed before they are stored finds its matches again.
+            ledger.add(without_keys(sightings, known, SIGHTING_FIELDS))
 
     StoragePath(messages.sparkSession, f"{output}/matches").make_folder()
-    matches = impression_matches(decode(messages), max_delay, lateness)
-    return run_each_batch(matches, store, f"{output}/checkpoints/matches", every, output_mode="update")
+    events = decode(messages).where("impression_id IS NOT NULL").withColumn("is_click", F.expr(IS_CLICK))
+    return run_each_batch(events.select(*SIGHTING_FIELDS, "received_at"), store, f"{output}/checkpoints/matches", every)
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:

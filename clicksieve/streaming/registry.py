@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
 from clicksieve.operators.decode import decode
-from clicksieve.sinks.keyed import KeyedTable, Layout
+from clicksieve.sinks.totals import Totals, TotalsTable
 from clicksieve.streaming.detector import store_anomalies
 from clicksieve.streaming.runner import Job
 
-LAYOUT = Layout.by_user("uid string, kind string, anomalies bigint, first_seen bigint, last_seen bigint", "uid", "kind")
+SUSPECTS = Totals(
+    schema="uid string, kind string, anomalies bigint, first_seen bigint, last_seen bigint",
+    keys=("uid", "kind"),
+    merges=("sum(anomalies) AS anomalies", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"),
+)
 
 _ONE_WINDOW = ("1L AS anomalies", "window_end AS first_seen", "window_end AS last_seen")
-_MERGED = ("sum(anomalies) AS anomalies", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
 
 
-def registry_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/registry", LAYOUT)
+def registry_table(spark: SparkSession, output: str) -> TotalsTable:
+    return TotalsTable(spark, f"{output}/registry", SUSPECTS)
 
 
 def start_registry(messages: DataFrame, output: str, settings: Settings = Settings(), every: int | None = None) -> Job:
@@ -26,8 +28,6 @@ def start_registry(messages: DataFrame, output: str, settings: Settings = Settin
     table = registry_table(messages.sparkSession, output)
 
     def register(anomalies: DataFrame, batch_id: int) -> None:
-        found = anomalies.selectExpr(*LAYOUT.keys, *_ONE_WINDOW)
-        known = table.read_near(found).join(found, list(LAYOUT.keys), "left_semi")
-        table.upsert(known.unionByName(found).groupBy(*LAYOUT.keys).agg(*map(F.expr, _MERGED)), batch_id)
+        table.add(anomalies.selectExpr(*SUSPECTS.keys, *_ONE_WINDOW), batch_id)
 
     return store_anomalies(decode(messages), output, settings, register, every)

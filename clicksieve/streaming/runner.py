@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Event
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from clicksieve.session import is_local, listing_defaults, session_defaults
 
+logger = logging.getLogger(__name__)
+
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 _RENAMING_FILE_MANAGER = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_REPORT_SECONDS = 10
 
 # State lives outside the heap and only its changes are uploaded. Aggregates with object buffers would start
 # sorting their input after 128 groups; their buffers here are small, so many more may stay in a hash map.
@@ -24,14 +31,38 @@ STREAM_DEFAULTS = {
 }
 
 
+class LateRows(StreamingQueryListener):
+    """Counts and logs, trigger by trigger, the rows that the query of one ``name`` drops as late."""
+
+    def __init__(self, spark: SparkSession):
+        self.name, self.total, self.ended = f"clicksieve-{uuid4().hex}", 0, Event()
+        self._spark, self._run_id = spark, None
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self.name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        dropped = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+        if dropped and event.progress.name == self.name:
+            self.total += dropped
+            logger.warning("trigger %d dropped %d late updates, %d so far", event.progress.batchId, dropped, self.total)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self._spark.streams.removeListener(self)
+            self.ended.set()
+
+
 @dataclass(frozen=True)
 class Job:
     """One or more running queries. ``first + second`` joins two jobs."""
 
     queries: tuple[StreamingQuery, ...]
+    counters: tuple[LateRows, ...]
 
     def __add__(self, other: Job) -> Job:
-        return Job(self.queries + other.queries)
+        return Job(self.queries + other.queries, self.counters + other.counters)
 
     def wait(self) -> Job:
         """Block until every query has ended. If one fails, stop the others and raise its error."""
@@ -43,14 +74,23 @@ class Job:
             self.stop()
         return self
 
+    def catch_up(self) -> None:
+        """Block until the live queries have worked off all that their sources hold now."""
+        for query in self.queries:
+            # The first wait can be ended by a trigger that looked at the source before this call.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
     def stop(self) -> None:
+        """End the queries, and give their last progress reports a moment to arrive."""
         for query in self.queries:
             query.stop()
+        for counter in self.counters:
+            counter.ended.wait(_REPORT_SECONDS)
 
     def late_rows(self) -> int:
-        """How many pre-aggregated rows recent triggers dropped because their window had closed."""
-        reports = (report for query in self.queries for report in query.recentProgress)
-        return sum(state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators)
+        """How many pre-aggregated rows all triggers of this run have dropped because their window had closed."""
+        return sum(counter.total for counter in self.counters)
 
 
 def run_each_batch(
@@ -65,10 +105,12 @@ def run_each_batch(
     With ``every`` the query triggers at that interval until stopped; without, it takes what is there and ends.
     """
     spark = stream.sparkSession
-    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{every} seconds"} if every is not None else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    counter = LateRows(spark)
+    spark.streams.addListener(counter)
     with session_defaults(spark, STREAM_DEFAULTS | _local_defaults(spark)), listing_defaults(spark):
-        return Job((writer.trigger(**trigger).start(),))
+        return Job((writer.queryName(counter.name).trigger(**trigger).start(),), (counter,))
 
 
 def _local_defaults(spark: SparkSession) -> dict[str, str]:

@@ -81,19 +81,33 @@ def test_a_broker_takes_over_at_the_committed_positions(spark):
     assert json.loads(options["startingOffsets"]) == {"clicks": {"0": -2, "1": 40}, "displays": {"0": -2}}
 
 
-def test_the_detector_runs_on_kafka_records(spark, tmp_path, output):
-    """Made-up records in a folder stand in for the broker."""
+@pytest.fixture
+def kafka(spark, tmp_path, monkeypatch):
+    """A stream reader behind which made-up records in a folder stand in for the broker."""
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     payloads = [event.payload for event in visit("bot", [0], [0]) + visit("other", displays=[305])] + [b"junk"]
     records = [(None, payload, "clicks", 3, offset, instant(9)) for offset, payload in enumerate(payloads, 40)]
     spark.createDataFrame(records, schema).write.parquet(f"{tmp_path}/records")
-    session = Mock()
-    reader = session.readStream.format.return_value
-    reader.options.return_value.load.return_value = spark.readStream.schema(schema).parquet(f"{tmp_path}/records")
+    reader = Mock()
+    stand_in = spark.readStream.schema(schema).parquet(f"{tmp_path}/records")
+    reader.format.return_value.options.return_value.load.return_value = stand_in
+    monkeypatch.setattr(type(spark), "readStream", reader)
+    return reader
 
+
+def test_the_detector_takes_its_starting_offsets_from_the_commit_table(spark, kafka, tmp_path, output):
+    commits = [("old", "clicks", 1, 40, instant(1)), ("other group", "clicks", 2, 9, instant(1))]
+    flags = "--broker broker.example:9092 --group old --partitions displays=2 --kinds ctr --on-invalid skip".split()
+    main(["detect", "--output", output, "--commits", write_tables(tmp_path, offset_commits=commits), *flags], spark)
+    offsets = json.loads(kafka.format.return_value.options.call_args.kwargs["startingOffsets"])
+    assert offsets == {"clicks": {"0": -2, "1": 40, "2": -2}, "displays": {"0": -2, "1": -2}}
+
+
+def test_the_detector_runs_on_kafka_records(spark, kafka, output):
+    reader = kafka.format.return_value
     flags = "--broker broker.example:9092 --broker-option startingOffsets=latest --kinds ctr".split()
-    main(["detect", "--output", output, *flags], session)
-    session.readStream.format.assert_called_once_with("kafka")
+    main(["detect", "--output", output, *flags], spark)
+    kafka.format.assert_called_once_with("kafka")
     assert reader.options.call_args.kwargs["startingOffsets"] == "latest"
     assert all_lines(f"{output}/lines") == ["(bot,1.0)"]
     quarantined = spark.read.parquet(f"{output}/quarantine")

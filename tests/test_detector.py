@@ -7,13 +7,15 @@ from collections import Counter
 from dataclasses import replace
 from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicksieve import Clock, Settings, Thresholds, Windows
+from clicksieve import Clock, RollingPolicy, Settings, Thresholds, Windows
 from clicksieve.config import ALL_KINDS
 from clicksieve.functions.timelines import TALLY, TALLY_ITEM, TALLY_SECONDS
 from clicksieve.plans import streams
+from clicksieve.session import session_defaults
 from clicksieve.sinks.quarantine import read_quarantine
 from clicksieve.sources.topics import stream_messages
 from clicksieve.streaming.detector import read_anomalies, start_detection
@@ -22,6 +24,7 @@ from tests.support import (
     MIDNIGHT,
     Event,
     all_lines,
+    arrow_table,
     assert_same_rows,
     failing_rename,
     file_states,
@@ -182,11 +185,56 @@ def test_wall_clock_windows_close_without_further_messages_also_after_a_restart(
     assert all_lines(f"{output}/lines") == ["(bot,1.0)"] * 2
 
 
-def test_rolling_closes_files_after_ten_minutes_or_five_idle_ones(spark, inbox, output):
-    inbox.deliver([*visit("bot", [0], [300]), MUCH_LATER])
-    files = streams.anomaly_file_rolling(spark, inbox.path, output)
-    timed = files.selectExpr(f"opened - {MIDNIGHT}", "closed - opened", "line_count", "bytes")
-    assert rows_of(timed) == [(600, 600, 2, 20), (1200, 600, 2, 20), (1800, 300, 1, 10)]
+def test_files_are_closed_by_each_trigger_and_by_their_size(spark, inbox, output):
+    inbox.deliver(visit("bot", [0], [0]) + visit("other", displays=[305]))
+    inbox.deliver(visit("other", displays=[905]))
+    inbox.deliver([MUCH_LATER])
+    files = streams.anomaly_file_rolling(spark, inbox.path, output, CTR_ONLY, RollingPolicy(max_bytes=25), 1)
+    assert rows_of(files.groupBy("trigger_no").sum("line_count")) == [(1, 1), (2, 2), (3, 3)]
+    listed = rows_of(files.select("closed_at", "trigger_no", "bytes"))
+    assert [row[1] for row in listed] == sorted(row[1] for row in listed)
+    assert max(row[2] for row in listed) <= 25
+
+
+def test_the_late_count_covers_all_triggers(spark, inbox, output, caplog):
+    inbox.deliver([MUCH_LATER])
+    for second in range(4):
+        inbox.deliver(visit("late", displays=[second]))
+    with session_defaults(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        job = start_detection(stream_messages(spark, inbox.path, 1), output, CTR_ONLY, on_invalid="skip").wait()
+    assert job.late_rows() == 18
+    assert caplog.messages[-1] == "trigger 4 dropped 6 late updates, 18 so far"
+
+
+def test_a_replay_drops_what_came_too_late_and_resumes_with_its_next_batch(spark, inbox, output):
+    def arriving(second, uid, **events):
+        return visit(uid, **events, received_at=instant(MIDNIGHT + second))
+
+    def replay():
+        return streams.late_event_stream(spark, inbox.path, output, CTR_ONLY, batch_seconds=600)
+
+    inbox.deliver(arriving(1200, "bot", clicks=[2]) + arriving(600, "bot", clicks=[1]), topic="clicks")
+    inbox.deliver(arriving(1199, "other", displays=[1205]) + arriving(0, "other", displays=[605]))
+    inbox.deliver(arriving(599, "bot", clicks=[0], displays=[0]))
+    with failing_rename("anomalies/batch=", after=1), pytest.raises(StreamingQueryException):
+        replay()
+    assert [row[-1] for row in rows_of(replay())] == [1.0, 1.0, 2.0, 2.0]
+    inbox.deliver([MUCH_LATER])
+    assert [row[-1] for row in rows_of(replay())] == [1.0, 1.0, 2.0, 2.0, 3.0, 3.0]
+    assert len(all_lines(f"{output}/lines")) == 6
+
+
+def test_a_takeover_starts_at_the_groups_position_and_then_keeps_its_own(spark, inbox, output):
+    def take_over(next_offset):
+        commits = arrow_table("offset_commits", [("old", "displays", 0, next_offset, instant(next_offset))])
+        pq.write_table(commits, f"{inbox.path}/offset_commits.parquet")
+        return streams.group_takeover_stream(spark, inbox.path, output, CTR_ONLY, group="old")
+
+    inbox.deliver(visit("consumed", [0], [0]) + visit("unread", [0], [0]))
+    inbox.deliver(visit("never committed", [0], [0]), topic="clicks")
+    take_over(2)
+    inbox.deliver([*visit("after the restart", [0], [0]), MUCH_LATER])
+    assert Counter(row.uid for row in take_over(99).collect()) == {"unread": 6, "never committed": 6, "after the restart": 6}
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clicksieve import RollingPolicy, schemas
@@ -11,7 +12,8 @@ from clicksieve.plans.files import import_anomaly_lines
 from clicksieve.sinks.compaction import compact_lines
 from clicksieve.sinks.keyed import KeyedTable, Layout
 from clicksieve.sinks.lines import write_anomaly_lines
-from clicksieve.sources.text import read_lines, split_anomaly_lines
+from clicksieve.sinks.totals import Totals, TotalsTable
+from clicksieve.sources.text import read_lines
 from clicksieve.storage import StoragePath
 from tests.brute_force import ODD_UIDS
 from tests.support import MIDNIGHT, all_lines, failing_rename, file_states, rows_of, text_files
@@ -46,14 +48,14 @@ class TestLines:
         write_anomaly_lines(anomalies(spark, [("u", 0, float(text)) for text in texts]), output, batch_id=0)
         assert all_lines(output) == sorted(f"(u,{text})" for text in texts)
 
-    def test_lines_read_back_exactly_except_that_line_breaks_are_spelled_out(self, spark, output):
-        rows = [(uid, 0, (number - 4) / 7e3) for number, uid in enumerate(ODD_UIDS)]
-        write_anomaly_lines(anomalies(spark, rows), output, batch_id=0)
-        typed, malformed = split_anomaly_lines(read_lines(spark, output))
-        assert rows_of(typed) == sorted(
-            ("ctr", "2025-03-13--00", uid.replace("\n", "\\n"), value) for uid, _, value in rows
-        )
-        assert malformed.isEmpty()
+    def test_escaped_lines_read_back_exactly(self, spark, output):
+        uids = [*ODD_UIDS, r"two\nlines", "two\\\nlines", r"two\\nlines", "\r", r"\r"]
+        rows = [(uid, 0, (number - 4) / 7e3) for number, uid in enumerate(uids)]
+        write_anomaly_lines(anomalies(spark, rows), f"{output}/lines", batch_id=0, escape=True)
+        assert len(all_lines(f"{output}/lines")) == len(uids)
+        totals = import_anomaly_lines(spark, f"{output}/lines", f"{output}/rejects", escape=True)
+        assert rows_of(totals) == sorted((uid, 1, value, "2025-03-13--00", "2025-03-13--00") for uid, _, value in rows)
+        assert spark.read.parquet(f"{output}/rejects").isEmpty()
 
     def test_a_repeated_batch_adds_nothing_and_a_new_one_does(self, spark, output):
         for batch_id in (0, 0, 1):
@@ -69,14 +71,6 @@ class TestLines:
         assert [size for name, size in sizes.items() if "--01/" in name] == [1000]
         assert all_lines(output) == sorted(f"({uid},1.0)" for uid, _, _ in crowded + fitting)
 
-    def test_a_backlog_is_cut_by_age_and_idleness(self, spark, output):
-        files = [[0, 200, 400, 599], [600, 900], [1201, 1300], [3500], [3600]]
-        rows = [(str(due), due, 1.0) for file in files for due in file]
-        write_anomaly_lines(anomalies(spark, rows), output, 0, RollingPolicy(cut_backlog=True))
-        assert [set(lines) for lines in text_files(output).values()] == [
-            {f"({due},1.0)" for due in file} for file in files
-        ]
-
     def test_import_sets_malformed_lines_aside(self, spark, output):
         # These lines are corrupted on purpose.
         malformed = ["", "u,1.0", "(u)", "(u,)", "(u,one)", "(u,1.0) ", "(u,1.0"]
@@ -116,6 +110,46 @@ class TestCompaction:
         assert all_lines(output) == all_lines(source)
         assert max(file.stat().st_size for file in file_states(output)) <= 64
 
+    @pytest.mark.parametrize("failing", ["output/_staged", "output/_replaced", "output/ctr"])
+    def test_a_bucket_that_has_grown_becomes_one_file_again_despite_an_interruption(self, spark, source, output, failing):
+        compact_lines(spark, source, output)
+        untouched = file_states(f"{output}/click_delay")
+        write_file(f"{source}/ctr/2025-03-13--00/part-late.txt", ["(late,1.0)"])
+        with failing_rename(failing), pytest.raises(Exception, match="storage is unavailable"):
+            compact_lines(spark, source, output)
+        compact_lines(spark, source, output)
+        assert len(text_files(output)) == 6
+        assert sorted(row.line for row in read_lines(spark, output).collect()) == all_lines(source)
+        assert file_states(f"{output}/click_delay") == untouched
+
+
+class TestTotalsTable:
+    TOTALS = Totals("id bigint, visits bigint", ("id",), ("sum(visits) AS visits",))
+
+    def visits(self, spark, users):
+        return spark.range(users).selectExpr("id", "1L AS visits")
+
+    def test_a_batch_writes_only_its_own_changes(self, spark, output):
+        table = TotalsTable(spark, output, self.TOTALS)
+        table.add(self.visits(spark, 100_000), batch_id=0)
+        earlier = file_states(output)
+        table.add(self.visits(spark, 200), batch_id=1)
+        assert sum(pq.read_metadata(file).num_rows for file in file_states(output).keys() - earlier.keys()) == 200
+        assert rows_of(table.read().groupBy("visits").count()) == [(1, 99_800), (2, 200)]
+        assert rows_of(table.read(of=spark.range(199, 201))) == [(199, 2), (200, 1)]
+
+    def test_pieces_are_folded_and_no_batch_counts_twice(self, spark, output):
+        TotalsTable(spark, output, self.TOTALS).add(self.visits(spark, 1), batch_id=0)
+        table = TotalsTable(spark, output, self.TOTALS, pieces_per_fold=2)
+        with failing_rename("0-2-1"), pytest.raises(OSError):
+            table.add(self.visits(spark, 1), batch_id=2)
+        for batch_id in (2, 3, 7, 7, 8):
+            table.add(self.visits(spark, 1), batch_id)
+        assert rows_of(TotalsTable(spark, output, self.TOTALS).read()) == [(0, 5)]
+        assert sorted(piece.name for piece in Path(output, "_pieces").iterdir()) == ["0-0-0", "0-7-2", "8-8-0"]
+        with pytest.raises(ValueError, match="another history"):
+            table.add(self.visits(spark, 1), batch_id=3)
+
 
 class TestKeyedTable:
     LAYOUT = Layout("day int, name string, amount int", ("day", "name"), "part", "day")
@@ -133,7 +167,7 @@ class TestKeyedTable:
         assert rows_of(KeyedTable(spark, output, self.LAYOUT).read()) == [
             (1, "a", 1), (1, None, 2), (3, "a", 1), (4, "a", 2)
         ]
-        assert len(list(Path(output).glob("*/part=3"))) == 1
+        assert len(list(Path(output).rglob("part=3"))) == 1
 
     def test_a_replayed_version_is_ignored_and_an_older_one_refused(self, spark, output):
         table = KeyedTable(spark, output, self.LAYOUT)
@@ -148,7 +182,7 @@ class TestKeyedTable:
         table = KeyedTable(spark, output, self.LAYOUT)
         for day, amount in [(2, 1), (1, 2), (1, 3), (1, 4)]:
             self.upsert(spark, table, [(day, "a", amount)])
-        assert sorted(folder.name for folder in Path(output).iterdir()) == [
+        assert sorted(folder.name for folder in Path(output, "_versions").iterdir()) == [
             f"version={number}" for number in (0, 1, 3, 4)
         ]
         assert rows_of(table.read()) == [(1, "a", 4), (2, "a", 1)]

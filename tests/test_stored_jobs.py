@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clicksieve import Settings, Thresholds
+from clicksieve import Settings, Thresholds, Windows
 from clicksieve.operators.tuning import sweep
 from clicksieve.plans import archive, detection, measures, messages, tuning
 from tests import brute_force
@@ -53,6 +53,21 @@ def test_a_backfill_replaces_its_own_partitions_only(spark, tmp_path, output):
     ]
 
 
+def test_a_stricter_backfill_equals_a_fresh_one_even_where_it_finds_nothing(spark, tmp_path, output):
+    events = visit("mild", [3000, 3000], [3000]) + visit("wild", [9000] * 6, [9000])
+    data_dir, stricter = write_tables(tmp_path, ad_events=events), Settings(thresholds=Thresholds(ctr_above=5))
+    detection.anomaly_backfill(spark, data_dir, output)
+    detection.anomaly_backfill(spark, data_dir, output, stricter, variance=False)
+    stored = spark.read.parquet(output).select("uid", "window_start", "window_end", "kind", "value")
+    assert_same_rows(stored, brute_force.anomaly_rows(events, stricter))
+
+
+def test_long_windows_are_measured_from_a_stored_rollup_without_the_events(spark, tmp_path, output):
+    measures.five_minute_rollup(spark, write_tables(tmp_path, ad_events=visit("a", [0, 2, 602], [1] * 6)), output)
+    found = measures.rollup_window_measures(spark, str(tmp_path / "no tables"), output, Windows(900, 900))
+    assert_same_rows(found, [("a", MIDNIGHT, MIDNIGHT + 900, 3, 6, 0.5, 602 / 3, (2**2 + 600**2) / 3 - (602 / 3) ** 2)])
+
+
 @pytest.mark.parametrize("job, day", [(measures.window_measures, 13), (measures.five_minute_rollup, 12)])
 def test_measures_are_partitioned_by_utc_date(spark, tmp_path, output, job, day):
     job(spark, write_tables(tmp_path, ad_events=visit("a", [-1])), output)
@@ -60,9 +75,10 @@ def test_measures_are_partitioned_by_utc_date(spark, tmp_path, output, job, day)
 
 
 def test_an_export_writes_the_lines_it_returns_and_needs_a_new_folder(spark, tmp_path, output):
-    data_dir = write_tables(tmp_path, ad_events=visit('a,"b"', [1, 2], [0, 3, 4]))
+    data_dir = write_tables(tmp_path, ad_events=visit('a,"b"\\n\n', [1, 2], [0, 3, 4]))
     exported = detection.anomaly_text_export(spark, data_dir, output)
-    assert all_lines(output) == sorted(row.line for row in exported.collect()) != []
+    assert all_lines(output) == sorted(part for row in exported.collect() for part in row.line.split("\n")) != []
+    assert all(row.line.startswith('(a,"b"\\n\n,') for row in exported.collect())
     with pytest.raises(FileExistsError):
         detection.anomaly_text_export(spark, data_dir, output)
 
@@ -115,7 +131,7 @@ def test_a_merge_only_rewrites_the_dates_it_changes(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, ad_events=visit("a", [-DAY, 0]), click_messages=as_messages(visit("a", [0, DAY])))
     merged = rows_of(archive.merge_messages_into_archive(spark, data_dir, output))
     assert [row[-1] for row in merged] == ["archive", "both", "messages"]
-    assert folders(output, "version=1/event_date=*") == [f"version=1/event_date=2025-03-{day}" for day in (13, 14)]
+    assert folders(f"{output}/_versions/version=1", "event_date=*") == [f"event_date=2025-03-{day}" for day in (13, 14)]
     files = file_states(output)
     assert rows_of(archive.merge_messages_into_archive(spark, data_dir, output)) == merged
     assert file_states(output) == files

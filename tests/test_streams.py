@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from clicksieve import Settings, schemas
 from clicksieve.plans import streams
 from clicksieve.sinks.quarantine import read_quarantine
+from clicksieve.sources.topics import stream_messages
 from clicksieve.streaming.alerts import LAST_ALERTS, pick_alerts
+from clicksieve.streaming.ingest import start_ingest
+from clicksieve.streaming.matches import new_matches
 from tests import brute_force
-from tests.support import MIDNIGHT, Event, assert_same_rows, failing_rename, file_states, rows_of, visit
+from tests.support import MIDNIGHT, Event, assert_same_rows, failing_rename, file_states, instant, rows_of, visit
 
 DAY = 86400
 
@@ -22,10 +26,6 @@ def run_until_rename_fails(job, spark, inbox, output, target, after=0):
         job(spark, inbox.path, output)
 
 
-def uids_in_state(spark, checkpoint) -> set[str]:
-    return {uid for (uid,) in spark.read.format("statestore").load(checkpoint).select("key.uid").collect()}
-
-
 def test_ingest_stores_each_message_once_however_late_it_is_redelivered(spark, inbox, output):
     first = inbox.deliver([*visit("a", clicks=[0, 0], displays=[-DAY]), b"made-up junk"])
     run_until_rename_fails(streams.ingest_events_stream, spark, inbox, output, "events/event_date", after=1)
@@ -43,25 +43,43 @@ def test_ingest_stores_each_message_once_however_late_it_is_redelivered(spark, i
     assert rows_of(read_quarantine(spark, f"{output}/quarantine").select("payload")) == [(b"made-up junk",)]
 
 
+def test_ingest_reads_the_topics_once(spark, inbox, output):
+    inbox.deliver([*visit("a", clicks=[0, 1]), b"made-up junk"])
+    (query,) = start_ingest(stream_messages(spark, inbox.path), output).wait().queries
+    assert sum(report.numInputRows for report in query.recentProgress) == 3
+
+
 def test_deduplication_remembers_events_up_to_its_horizon(spark, inbox, output):
-    old, new, newest = Event("old", "click", 0, None, None), Event("new", "click", 50), Event("newest", "click", 120)
+    old, new = Event("old", "click", 0, received_at=instant(0)), Event("new", "click", 0, None, None, instant(50))
     inbox.deliver([old, old, new])
     streams.dedupe_events_stream(spark, inbox.path, output, horizon=100)
-    inbox.deliver([old, new, newest, newest], topic="clicks")
+    inbox.deliver([event._replace(received_at=instant(120)) for event in (old, old, new)], topic="clicks")
     found = streams.dedupe_events_stream(spark, inbox.path, output, horizon=100)
-    assert_same_rows(found, [event[:5] for event in (old, new, newest)])
-    assert uids_in_state(spark, f"{output}/checkpoints/distinct_events") == {"new", "newest"}
+    assert_same_rows(found, [event[:5] for event in (old, new, old)])
+
+
+@pytest.mark.parametrize("job, rows", [(streams.dedupe_events_stream, 7), (streams.impression_match_stream, 3)])
+def test_no_clock_makes_a_restart_lose_rows(spark, inbox, output, job, rows):
+    inbox.deliver(visit("fast clock", displays=[300 * DAY]) + visit("waiting", displays=[0]))
+    job(spark, inbox.path, output)
+    inbox.deliver(visit("late", [-30000], [-30005]) + visit("unset clock", [9], [1], at=0) + visit("waiting", [7], [0]))
+    resumed = job(spark, inbox.path, output)
+    assert resumed.count() == rows
+    assert_same_rows(resumed, job(spark, inbox.path))
 
 
-def test_deduplication_replays_a_failed_batch(spark, inbox, output):
-    inbox.deliver(visit("a", clicks=[0, 0, 1]))
-    run_until_rename_fails(streams.dedupe_events_stream, spark, inbox, output, "distinct_events/batch=0")
-    assert streams.dedupe_events_stream(spark, inbox.path, output).count() == 2
+@pytest.mark.parametrize(
+    "job, table, rows", [(streams.dedupe_events_stream, "distinct_events", 3), (streams.impression_match_stream, "sightings", 2)]
+)
+def test_a_half_stored_batch_is_replayed(spark, inbox, output, job, table, rows):
+    inbox.deliver(visit("a", clicks=[0, 0, 1], displays=[-1]))
+    run_until_rename_fails(job, spark, inbox, output, f"{table}/hour=", after=1)
+    assert job(spark, inbox.path, output).count() == rows
 
 
 def test_matching_works_in_either_order_and_forgets_old_events(spark, inbox, output):
     def matches():
-        return rows_of(streams.impression_match_stream(spark, inbox.path, output).select("uid", "delay"))
+        return rows_of(streams.impression_match_stream(spark, inbox.path, output, DAY).select("uid", "delay"))
 
     inbox.deliver(
         visit("a", clicks=[1798, 1799, 3599, 3600]) + visit("b", [12], [10]) + visit("c", [1], [1], impression_id=None)
@@ -69,7 +87,20 @@ def test_matching_works_in_either_order_and_forgets_old_events(spark, inbox, out
     assert matches() == [("b", 2)]
     inbox.deliver(visit("a", displays=[1799, 1799]) + visit("b", [12, 13]) + visit("later", displays=[DAY]))
     assert matches() == [("a", 0), ("a", 1800), ("b", 2), ("b", 3)]
-    assert uids_in_state(spark, f"{output}/checkpoints/matches") == {"later"}
+    inbox.deliver(visit("b", [14], received_at=instant(MIDNIGHT + DAY + 1)))
+    assert matches() == [("a", 0), ("a", 1800), ("b", 2), ("b", 3)]
+
+
+def test_a_replayed_impression_is_paired_by_many_tasks_and_only_once(spark):
+    sightings = spark.range(3600).selectExpr(
+        "'bot' AS uid", "'ad' AS impression_id", "id % 2 = 0 AS is_click", "id div 2 AS event_second"
+    )
+    per_task = [rows for _, rows in rows_of(new_matches(sightings, sightings.limit(0)).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1800 * 1801 // 2 and max(per_task) < sum(per_task) / 3
+
+    click = "is_click AND event_second = 99"
+    assert new_matches(sightings.where(click), sightings).isEmpty()
+    assert new_matches(sightings.where(click), sightings.where(f"NOT ({click})")).count() == 100
 
 
 def test_live_measures_update_open_windows_and_leave_closed_hours_alone(spark, inbox, output):
@@ -77,18 +108,20 @@ def test_live_measures_update_open_windows_and_leave_closed_hours_alone(spark, i
     inbox.deliver(first)
     streams.live_measures_upsert_stream(spark, inbox.path, output)
     inbox.deliver(second)
-    run_until_rename_fails(streams.live_measures_upsert_stream, spark, inbox, output, "live_measures/version=")
+    run_until_rename_fails(streams.live_measures_upsert_stream, spark, inbox, output, "_versions/version=")
 
     found = streams.live_measures_upsert_stream(spark, inbox.path, output)
     assert_same_rows(found, [row[:7] for row in brute_force.measure_rows(first + second)])
     assert {file.parent.parent.name for file in file_states(output) if "2025-03-12--22" in str(file)} == {"version=0"}
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{output}/live_measures")
 
 
 def test_the_cooldown_and_the_alert_numbers_survive_a_restart(spark, inbox, output):
     inbox.deliver(visit("bot", [0, 900], [0, 900]))
     streams.alert_cooldown_stream(spark, inbox.path, output)
     inbox.deliver(visit("bot", [2400], [2400]))
-    run_until_rename_fails(streams.alert_cooldown_stream, spark, inbox, output, "last_alerts/version=")
+    run_until_rename_fails(streams.alert_cooldown_stream, spark, inbox, output, "last_alerts/_pieces")
     inbox.deliver(visit("other", displays=[DAY]))
 
     alerts = streams.alert_cooldown_stream(spark, inbox.path, output).select("window_start", "alert_no")
@@ -113,7 +146,7 @@ def test_the_registry_counts_each_window_once(spark, inbox, output):
     inbox.deliver(first)
     streams.suspect_registry_stream(spark, inbox.path, output)
     inbox.deliver(second + visit("other", displays=[DAY]))
-    run_until_rename_fails(streams.suspect_registry_stream, spark, inbox, output, "registry/version=")
+    run_until_rename_fails(streams.suspect_registry_stream, spark, inbox, output, "registry/_pieces")
 
     ends = {}
     for uid, _, end, kind, _ in brute_force.anomaly_rows(first + second, Settings()):
