@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from clicksieve.sources.topics import TOPIC_TABLES
 from clicksieve.storage import StoragePath
@@ -154,9 +155,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    found, expected = result.toArrow(), run_sql(data_dir, sql)
+    assert _columns_of(found) == _columns_of(expected)
+    assert_same_rows(found, expected)
+
+
+def _columns_of(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
 
 
 def _same_value(found: object, wanted: object) -> bool:
