@@ -11,9 +11,12 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimise(objective: Objective, size: int, tolerance: float = 1e-5, max_steps: int = 1000) -> np.ndarray:
-    """The ``size`` weights at which a smooth convex function, given with its gradient, is least (L-BFGS)."""
-    weights, history = np.zeros(size), deque(maxlen=10)
+def minimise(objective: Objective, size: int, tolerance: float = 1e-3, max_steps: int = 1000) -> np.ndarray:
+    """The ``size`` weights at which a smooth convex function, given with its gradient, is least (L-BFGS).
+
+    The search ends when ten steps together have gained less than the share ``tolerance`` of the function's value.
+    """
+    weights, history, losses = np.zeros(size), deque(maxlen=10), deque([np.inf], maxlen=10)
     loss, gradient = objective(weights)
     for _ in range(max_steps):
         direction = -_apply_inverse_curvature(gradient, history)
@@ -21,11 +24,12 @@ def minimise(objective: Objective, size: int, tolerance: float = 1e-5, max_steps
             new_loss, new_gradient = objective(weights + length * direction)
             if new_loss <= loss + 1e-4 * length * (gradient @ direction):
                 break
-        step, change, gain = length * direction, new_gradient - gradient, loss - new_loss
+        step, change = length * direction, new_gradient - gradient
         weights, loss, gradient = weights + step, new_loss, new_gradient
-        if gain <= tolerance * abs(loss) or step @ change <= 0:
+        if losses[0] - loss <= tolerance * abs(loss) or step @ change <= 0:
             return weights
         history.append((step, change))
+        losses.append(loss)
     warn(f"the fit was still improving after {max_steps} steps", stacklevel=2)
     return weights
 

@@ -27,7 +27,7 @@ from clicksieve.llm.words import bounds_of
 
 MAX_EXAMPLES = 2_000
 
-_PENALTY = 0.3
+_PENALTY = 2.0
 _CHUNK_BYTES = 512 << 10
 _TREE = "parents array<int>, depths array<int>, edge_kinds array<int>, features array<array<string>>"
 
@@ -51,7 +51,8 @@ class Forest:
     @classmethod
     def of(cls, trees: Mapping[str, pa.Array] | pa.Table) -> Forest:
         sizes = pc.list_value_length(trees["parents"]).to_numpy()
-        parents, depths, kinds = (pc.list_flatten(trees[name]).to_numpy() for name in ("parents", "depths", "edge_kinds"))
+        columns = (trees[name] for name in ("parents", "depths", "edge_kinds"))
+        parents, depths, kinds = (pc.list_flatten(column).to_numpy() for column in columns)
         levels = np.split(np.argsort(depths, kind="stable"), np.bincount(depths).cumsum()[:-1])
         return cls(parents + np.repeat(bounds_of(sizes)[:-1], sizes), kinds, levels)
 
@@ -146,7 +147,7 @@ def _fit(trees: pa.Table) -> ContentModel:
         loss = found.log_partition - weights @ observed + _PENALTY / 2 * (weights @ weights)
         return loss, expected - observed + _PENALTY * weights
 
-    weights = minimise(objective, len(observed), tolerance=1e-4)
+    weights = minimise(objective, len(observed))
     return ContentModel(encoded.dictionary.to_pylist(), weights[:size], weights[size:].reshape(-1, 2, 2))
 
 

@@ -19,8 +19,9 @@ _MARGIN_WORDS = re.compile(
     r"|trending|widgets?)\b"
 )
 _MARGIN_TITLE = re.compile(
-    r"(?:\d+ |reader |user )?(?:[ck]omm?ent(?:s|are|aires|arios)?|replies|responses|leave a (?:comment|reply)|advertisement"
-    r"|sponsored|most (?:popular|read)|(?:more|related|recommended)(?: articles| news| posts| stories)?)(?: \(\d+\)|:)?",
+    r"(?:\d+ |reader |user )?(?:[ck]omm?ent(?:s|are|aires|arios)?|replies|responses|leave a (?:comment|reply)"
+    r"|advertisement|sponsored|most (?:popular|read)|(?:more|related|recommended)(?: articles| news| posts| stories)?)"
+    r"(?: \(\d+\)|:)?",
     re.IGNORECASE,
 )
 _WRAPPER_TAGS = {"article", "div", "form", "section", "table", "td"}
@@ -59,8 +60,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     in_body, in_opening, in_headline = (_within(nodes, {node}) for node in (body, opening, headline))
     zones_with_prose = {zone for zone, length in zip(zones, prose) if length}
     marked = next((zone for zone in ("story", "main") if zone in zones_with_prose), "")
-    # An element that begins with the headline is likely to end with the article.
-    fit = "none" if not opening else "loose" if any(n.text for n in nodes[opening.number : headline.number]) else "tight"
+    fit = _fit(nodes, opening, headline, chars[opening.number] - links[opening.number]) if opening else "none"
 
     features, edges = [], []
     for at, node in enumerate(nodes):
@@ -71,7 +71,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         if node.text:
             around = (block.parent or block).number
             observed = [
-                f"text in {block.tag}",
+                f"text in {block.tag}/{lead is not None and block.tag == lead.parent.tag:d}",
                 f"text zone={zone}/{marked}",
                 f"text zone={zone}/{place}/{block.tag in HEADINGS:d}",
                 f"text size={min(chars[at].bit_length() // 2, 4)}/{zone == 'story':d}{in_opening[at] or in_body[at]:d}",
@@ -79,6 +79,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
                 f"text item={in_item[at]:d}/{zone == 'story':d}{in_opening[at]:d}",
                 f"text where={where}/{in_body[at]:d}",
                 f"text where={where}/{zone}",
+                f"text leads={node is lead:d}/{fit}/{in_body[at]:d}",
                 f"text where={where}/{_kinship(paragraphs[at], paragraphs[lead.number]) if lead else 'no lead'}",
             ]
         else:
@@ -147,9 +148,9 @@ def _headline(page: Page, zones: list[str]) -> Node | None:
     """The heading that is most likely the article's own."""
 
     def merit(leaf: Node) -> int:
-        in_title = leaf.text[:40] in page.title[:400]
-        zone = {"margin": -4, "head": -3, "": 0}.get(zones[leaf.number], 1)
-        return 3 * (leaf.parent.tag == "h1") + 2 * in_title + page.title.startswith(leaf.text[:40]) + zone
+        start, title = leaf.text[:40], page.title[:400]
+        likeness = (start in title) * (2 + title.startswith(start) + (2 * len(leaf.text) > len(title)))
+        return 3 * (leaf.parent.tag == "h1") + likeness + {"margin": -4, "head": -2, "": 0}.get(zones[leaf.number], 1)
 
     best = max((node for node in page.nodes if node.text and node.parent.tag in HEADINGS), key=merit, default=None)
     return best.parent if best and merit(best) > 1 + 2 * (best.link_chars > 0) else None
@@ -224,6 +225,13 @@ def _common_ancestor(first: Node | None, second: Node | None) -> Node | None:
     return next((node for node in _ancestors(second) if node in above_first), None)
 
 
+def _fit(nodes: list[Node], opening: Node, headline: Node, unlinked_chars: int) -> str:
+    """An element that begins with the headline is likely to end with the article, unless it only has a motto."""
+    if any(node.text for node in nodes[opening.number : headline.number]):
+        return "loose"
+    return "tight" if unlinked_chars > 120 else "thin"
+
+
 def _kinship(paragraph: Node, lead: Node) -> str:
     """How close a paragraph's place in the tree is to that of the leading one, and whether it is set like prose."""
     own, leads = paragraph.parent, lead.parent

@@ -80,9 +80,11 @@ class _Layout:
                 head = self._part("story head", head + self._sometimes(0.5, f"<div>{self._words(2, 5)}</div>"))
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>"])
         sections = [self._section(paragraph, number > 0) for number in range(self._random.choice([1, 1, 1, 2, 4]))]
-        body = "".join(map(self._random.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"]).format, sections))
+        section = self._random.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"])
+        body = "".join(map(section.format, sections))
         if self._chance(0.15):
-            return self._random.choice([head, self._part("", head)]) + self._random.choice([body, self._part("story", body)])
+            head = self._random.choice([head, self._part("", head)])
+            return head + self._random.choice([body, self._part("story", body)])
         return self._part("story", head + body + self._sometimes(0.15, self._comments()))
 
     def _section(self, paragraph: str, titled: bool) -> str:
@@ -110,7 +112,8 @@ class _Layout:
                 others = ["<h3>{}</h3>", "<h4>{}</h4>", "<figure><figcaption>{}</figcaption></figure>", "{}<hr>"]
                 return self._random.choice(quotes + others).format(self._line(2, 25))
             case "advert":
-                return self._blurb(self._random.choice(["advert", "byline"]), self._random.choice(["semantic", "named"]))
+                style = self._random.choice(["semantic", "named"])
+                return self._blurb(self._random.choice(["advert", "byline"]), style)
         return self._links("related")
 
     def _line(self, least: int, most: int) -> str:
