@@ -28,8 +28,8 @@ def edits_within(left: np.ndarray, right: np.ndarray, band: int) -> int | None:
         spare = band - edits
         low = max(-edits, goal - spare, -len(left)) + band + 1
         high = min(edits, goal + spare, len(right)) + band + 2
-        reach = np.maximum(np.maximum(furthest[low:high], furthest[low + 1 : high + 1]) + 1, furthest[low - 1 : high - 1])
-        reach = np.minimum(reach, ends[low:high])
+        by_insertion, by_deletion = furthest[low - 1 : high - 1], furthest[low + 1 : high + 1] + 1
+        reach = np.minimum(np.maximum(np.maximum(by_insertion, by_deletion), furthest[low:high] + 1), ends[low:high])
         furthest[low:high] = _follow_matches(padded_left, padded_right, reach, diagonals[low:high])
         if furthest[goal + band + 1] == len(left):
             return edits

@@ -106,7 +106,8 @@ def _summed(cells: Column) -> Column:
             return F.coalesce(F.get(ordered, at)["place"] != F.get(ordered, at - 1)["place"], F.lit(True))
 
         def sum_run(start: Column, end: Column) -> Column:
-            several = F.aggregate(F.sequence(start + 1, end - 1), ordered[start], lambda sum, at: add(sum, ordered[at]))
+            others = F.sequence(start + 1, end - 1)
+            several = F.aggregate(others, ordered[start], lambda total, at: add(total, ordered[at]))
             return F.when(end == start + 1, ordered[start]).when(end.isNotNull(), several)
 
         return _let(
@@ -158,7 +159,8 @@ def _reconcile(old: Column, new: Column, width: int) -> Column:
             return _peel(_table(pair["old"]["digests"], wider), _table(pair["new"]["digests"], wider), wider)
 
         def retry(last: Column, _: Column) -> Column:
-            return F.when(_is_complete(last), last).otherwise(_let(F.shiftleft(last["width"], _GROWTH_BITS), with_width))
+            wider = F.shiftleft(last["width"], _GROWTH_BITS)
+            return F.when(_is_complete(last), last).otherwise(_let(wider, with_width))
 
         def finish(last: Column) -> Column:
             return F.when(_is_complete(last), _change(last, F.size(pair["old"]["digests"])))

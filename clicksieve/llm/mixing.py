@@ -37,7 +37,7 @@ class Mixture:
 
     def __post_init__(self) -> None:
         if min(self.weights) < 0 or min(sum(self.weights), self.budget, self.max_rate) <= 0:
-            raise ValueError("weights must not be negative; their sum, the budget and the greatest rate must be positive")
+            raise ValueError("weights cannot be negative, and their sum, the budget and max_rate must be positive")
 
 
 @dataclass(frozen=True)

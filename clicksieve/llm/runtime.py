@@ -48,8 +48,8 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        chunks = _chunks(pa.record_batch({"text": texts}), CHUNK_BYTES)
-        return pa.chunked_array([compute(chunk["text"]).cast(arrow_type) for chunk in chunks], arrow_type).combine_chunks()
+        results = [compute(chunk["text"]) for chunk in _chunks(pa.record_batch({"text": texts}), CHUNK_BYTES)]
+        return pa.chunked_array([result.cast(arrow_type) for result in results], arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, result_type)
 

@@ -82,13 +82,7 @@ def fit_chain(
     """
     flags = [f"flag_{number}" for number in range(len(categories))]
     labels = labels.select("doc_id", *(F.col(name).cast("int").alias(flag) for name, flag in zip(categories, flags)))
-    is_last = F.col(flags[-1]).eqNullSafe(1)
-    halves = [
-        sample_labels(labels.where(stratum), max_examples // 2).withColumn("weight", F.lit(max(size, max_examples // 2)))
-        for stratum, size in zip((is_last, ~is_last), labels.select(F.count_if(is_last), F.count_if(~is_last)).first())
-    ]
-    labelled = texts_of(documents).join(F.broadcast(halves[0].unionByName(halves[1])), "doc_id")
-    examples = store(labelled.groupBy("text").agg(*(F.max(name).alias(name) for name in ("doc_id", "weight", *flags))))
+    examples = store(_examples(documents, labels, flags, max_examples // 2))
     vocabulary = _telling_terms(examples, flags)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
@@ -172,16 +166,28 @@ def _evidence(features: Features, positive: np.ndarray, negative: np.ndarray) ->
     return np.maximum(log_ratio - 2 * np.sqrt(1 / inside + 1 / outside), 0)
 
 
+def _examples(documents: DataFrame, labels: DataFrame, flags: Sequence[str], per_stratum: int) -> DataFrame:
+    """Distinct labelled texts from inside and outside the last category, weighted by the labels they stand for."""
+    is_last = F.col(flags[-1]).eqNullSafe(1)
+    sizes = labels.select(F.count_if(is_last), F.count_if(~is_last)).first()
+    inside, outside = (
+        sample_labels(labels.where(stratum), per_stratum).withColumn("weight", F.lit(max(size / per_stratum, 1.0)))
+        for stratum, size in zip((is_last, ~is_last), sizes)
+    )
+    labelled = one_row_per_id(texts_of(documents)).join(F.broadcast(inside.unionByName(outside)), "doc_id")
+    return labelled.groupBy("text").agg(*(F.max(name).alias(name) for name in ("doc_id", "weight", *flags)))
+
+
 def _telling_terms(examples: DataFrame, flags: Sequence[str]) -> np.ndarray:
     """The terms that are most overrepresented in the examples of any category."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         hashes, owners, _ = _terms(chunk["text"])
         terms, numbers = np.unique(hashes, return_inverse=True)
-        owners, numbers = np.divmod(np.unique(owners * len(terms) + numbers, return_counts=True)[0], max(len(terms), 1))
-        flagged = {flag: numbers[chunk[flag].fill_null(0).to_numpy()[owners] == 1] for flag in flags}
-        counts = {name: np.bincount(held, minlength=len(terms)) for name, held in (flagged | {"texts": numbers}).items()}
-        return {"term": terms} | counts
+        pairs, _ = np.unique(owners * len(terms) + numbers, return_counts=True)
+        owners, numbers = np.divmod(pairs, max(len(terms), 1))
+        held = {"texts": numbers} | {flag: numbers[chunk[flag].fill_null(0).to_numpy()[owners] == 1] for flag in flags}
+        return {"term": terms} | {name: np.bincount(each, minlength=len(terms)) for name, each in held.items()}
 
     sums = [F.sum(name).alias(name) for name in flags]
     partial_counts = map_chunks(examples, count, f"term long, texts long, {' long, '.join(flags)} long")

@@ -62,7 +62,8 @@ def judge_urls(
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     urls = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("bad").cast("boolean"))
-    urls = store(urls.withColumn("shape", F.regexp_replace(F.regexp_replace("path", _LONG_ID, "{id}"), "[0-9]+", "{n}")))
+    shape = F.regexp_replace(F.regexp_replace("path", _LONG_ID, "{id}"), "[0-9]+", "{n}")
+    urls = store(urls.withColumn("shape", shape))
 
     judged = join_salted(urls, path_templates(urls, settings), ["host", "shape"]).withColumn("fit", _best_fit(rules))
     learned = f"if(purity >= {settings.reject_from}D, 'block', 'allow')"

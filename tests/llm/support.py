@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 
-ODD_TEXTS = [None, "", " ", " \t\r\n\x0b\x0c", "a", "a\x00b", "é 語 🙂", "non\u00a0breaking\u2003space", "x" * 70_000]
+ODD_TEXTS = [None, "", " ", " \t\r\n\x0b\x0c", "a", "a\x00b", "é 語 🙂", "two\u00a0odd\u2003gaps", "x" * 70_000]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

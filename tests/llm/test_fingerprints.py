@@ -22,7 +22,8 @@ def assert_is_change(change, old: str | None, new: str | None) -> None:
 
 
 def versions(spark, pairs):
-    return spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "id int, old string, new string")
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    return spark.createDataFrame(rows, "id int, old string, new string")
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):

@@ -64,7 +64,7 @@ def tangled_corpus() -> list[str]:
 
 
 @settings(database=None, deadline=None, max_examples=400)
-@given(st.lists(st.integers(0, 2), max_size=14), st.lists(st.integers(0, 2), max_size=14), st.integers(0, 16), st.booleans())
+@given(*[st.lists(st.integers(0, 2), max_size=14)] * 2, st.integers(0, 16), st.booleans())
 def test_banded_alignment_equals_the_full_table(left, right, band, long_match):
     left, right = ([*side[:3], *[1] * 150 * long_match, *side[3:]] for side in (left, right))
     distance = edit_distance(left, right)
@@ -111,7 +111,8 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("max_links_in_one_task", [1000, 0])
 def test_chains_and_stars_get_their_least_id(spark, max_links_in_one_task):
     chain = Random(2).sample(range(-10, 10), 20)
-    links = spark.createDataFrame([*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 140))], "a long, b long")
+    star = [(150, leaf) for leaf in range(100, 140)]
+    links = spark.createDataFrame([*zip(chain, chain[1:]), *star], "a long, b long")
     expected = dict.fromkeys(chain, -10) | dict.fromkeys([*range(100, 140), 150], 100)
     assert by_id(classes_of(links, max_links_in_one_task), "class_id") == expected
 

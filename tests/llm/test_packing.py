@@ -58,8 +58,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 
 
 def test_repeated_rows_are_all_placed_and_spread_over_shards(spark):
-    pieces = spark.range(900).selectExpr("if(id = 0, NULL, 7) AS doc_id", "5L AS length", "'own' AS shard", "-1 AS offset")
-    placed = pack(pieces, 10, pieces_per_shard=300).collect()
+    columns = ("if(id = 0, NULL, 7) AS doc_id", "5L AS length", "'own' AS shard", "-1 AS offset")
+    placed = pack(spark.range(900).selectExpr(*columns), 10, pieces_per_shard=300).collect()
     assert len(placed) == 900 and {piece["shard"] for piece in placed} == {"own"}
     assert len(fill_of_sequences(placed, 10)) <= 452
     assert max(Counter(piece["sequence_id"] >> 32 for piece in placed).values()) < 400
@@ -76,6 +76,7 @@ def test_the_job_packs_every_token_with_little_waste(spark, samples):
     encoded = library_ids(TokenizerFile.read(jobs.PACKING_TOKENIZER), [row["text"] for row in rows])
     ids = {row["doc_id"]: np.array([*tokens, 1], "<u4") for row, tokens in zip(rows, encoded)}
     pieces = jobs.sequence_packing(spark, str(samples / "sf0.01")).collect()
-    expected = [(key, at, crc32(ids[key][at : at + 4096])) for key in sorted(ids) for at in range(0, len(ids[key]), 4096)]
+    starts = [(doc_id, start) for doc_id in sorted(ids) for start in range(0, len(ids[doc_id]), 4096)]
+    expected = [(doc_id, start, crc32(ids[doc_id][start : start + 4096])) for doc_id, start in starts]
     assert sorted((piece["doc_id"], piece["start"], piece["ids_crc32"]) for piece in pieces) == expected
     assert len(fill_of_sequences(pieces, 4096)) <= ceil(sum(map(len, ids.values())) / 4096) + 2

@@ -67,7 +67,8 @@ def test_odd_long_and_flooded_texts(spark):
 def test_the_layout_around_a_cut_is_kept(spark):
     passage = " ".join(prose(Random(3), 50))
     cleaned = remove_repeated_passages(corpus(spark, [passage, f" Title\n\n{passage}\n a\tb ", f"{passage}\n"]))
-    assert by_id(cleaned, "text", "removed") == {0: (passage, []), 1: (" Title\n\na\tb ", [(1, 51)]), 2: ("", [(0, 50)])}
+    expected = {0: (passage, []), 1: (" Title\n\na\tb ", [(1, 51)]), 2: ("", [(0, 50)])}
+    assert by_id(cleaned, "text", "removed") == expected
 
 
 def test_repeated_rows_are_one_document_and_no_rows_are_none(spark):

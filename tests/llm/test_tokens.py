@@ -62,7 +62,8 @@ def test_a_vocabulary_string_that_merges_pass_by_is_not_whole():
 
 def test_every_row_is_counted_and_no_rows_give_none(spark):
     file = TokenizerFile.read(FILES[0])
-    assert [row["n_tokens"] for row in count_tokens(corpus(spark, ["the"] * 3, [1, 1, None]), file).collect()] == [1] * 3
+    counts = count_tokens(corpus(spark, ["the"] * 3, [1, 1, None]), file)
+    assert [row["n_tokens"] for row in counts.collect()] == [1] * 3
     assert count_tokens(corpus(spark, []), file).count() == 0
 
 
