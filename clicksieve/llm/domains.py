@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.corpus import one_row_per_id, sample_labels, texts_of
 from clicksieve.llm.fitting import log_softmax, minimise
 from clicksieve.llm.runtime import Columns, map_chunks
+from clicksieve.llm.tokenizer import TOKENIZER_CHUNK_BYTES, TokenizerFile, load_tokenizer
 from clicksieve.llm.words import Words, mix
 
 MAX_EXAMPLES = 5_000
@@ -32,8 +33,8 @@ class DomainClassifier:
     weights: np.ndarray
     log_prior: np.ndarray
 
-    def posteriors(self, words: Words) -> np.ndarray:
-        return np.exp(log_softmax(_features(words) @ self.weights + self.log_prior))
+    def posteriors(self, texts: pa.Array) -> np.ndarray:
+        return np.exp(log_softmax(_features(texts) @ self.weights + self.log_prior))
 
 
 def fit_domains(
@@ -47,7 +48,7 @@ def fit_domains(
     examples = one_row_per_id(texts_of(documents)).join(F.broadcast(sample), "doc_id")
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        features = pa.FixedSizeListArray.from_arrays(_features(Words.of(chunk["text"])).ravel(), _FEATURES)
+        features = pa.FixedSizeListArray.from_arrays(_features(chunk["text"]).ravel(), _FEATURES)
         return {"doc_id": chunk["doc_id"], "domain": chunk["domain"], "features": features}
 
     table = map_chunks(examples, describe, "doc_id long, domain string, features array<float>").toArrow()
@@ -60,38 +61,43 @@ def fit_domains(
         gradient = ((np.exp(logs) - targets).astype(np.float32).T @ features).T
         return _PENALTY / 2 * (flat @ flat) - (targets * logs).sum(), gradient.ravel() + _PENALTY * flat
 
-    weights = minimise(objective, _FEATURES * len(domains), tolerance=1e-4).reshape(_FEATURES, -1)
+    weights = minimise(objective, _FEATURES * len(domains)).reshape(_FEATURES, -1)
     possible = targets.any(axis=0) | (len(targets) == 0)
     return DomainClassifier(tuple(domains), weights.astype(np.float32), np.where(possible, 0, -np.inf))
 
 
-def domain_memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """Each ``doc_id`` with ``n_tokens``, here its words, and its ``posteriors`` in the order of the domains.
+def domain_memberships(documents: DataFrame, classifier: DomainClassifier, tokenizer: TokenizerFile) -> DataFrame:
+    """Each ``doc_id`` with its ``n_tokens`` and its ``posteriors`` in the order of the domains.
 
     A null text is empty. Rows without an id are left out, rows that share one count once (see ``one_row_per_id``),
     and other columns are ignored.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def classify(chunk: pa.RecordBatch) -> Columns:
-        words = Words.of(chunk["text"])
-        posteriors = pa.FixedSizeListArray.from_arrays(classifier.posteriors(words).ravel(), len(classifier.domains))
-        return {"doc_id": chunk["doc_id"], "n_tokens": words.counts, "posteriors": posteriors}
+        posteriors = classifier.posteriors(chunk["text"])
+        return {
+            "doc_id": chunk["doc_id"],
+            "n_tokens": load_tokenizer(shared.value).ids(chunk["text"]).value_lengths(),
+            "posteriors": pa.FixedSizeListArray.from_arrays(posteriors.ravel(), len(classifier.domains)),
+        }
 
     schema = "doc_id long, n_tokens long, posteriors array<double>"
-    return map_chunks(one_row_per_id(texts_of(documents)), classify, schema)
+    return map_chunks(one_row_per_id(texts_of(documents)), classify, schema, TOKENIZER_CHUNK_BYTES)
 
 
-def _features(words: Words) -> np.ndarray:
+def _features(texts: pa.Array) -> np.ndarray:
     """Roots of the shares of hashed byte pairs, the share of words that echo the one before, and a constant."""
-    sizes, texts = np.diff(words.text_bounds), len(words.counts)
+    words = Words.of(texts)
+    sizes = np.diff(words.text_bounds)
     buckets = _BUCKET_OF_PAIR[np.roll(words.data, 1).astype(np.uint16) << 8 | words.data]
-    buckets += np.repeat(np.arange(texts, dtype=np.int32) * _FEATURES, sizes)
-    features = np.zeros(texts * _FEATURES, np.float32)
+    buckets += np.repeat(np.arange(len(texts), dtype=np.int32) * _FEATURES, sizes)
+    features = np.zeros(len(texts) * _FEATURES, np.float32)
     np.add.at(features, buckets, np.float32(1))
-    features = np.sqrt(features.reshape(texts, _FEATURES) / sizes[:, None].astype(np.float32))
+    features = np.sqrt(features.reshape(-1, _FEATURES) / sizes[:, None].astype(np.float32))
 
     hashes = words.hashes(first_bytes=8)
     echoes = (hashes == np.roll(hashes, 1)) & (words.positions > 0)
-    features[:, -2] = np.bincount(words.owners[echoes], minlength=texts) / np.maximum(words.counts, 1)
+    features[:, -2] = np.bincount(words.owners[echoes], minlength=len(texts)) / np.maximum(words.counts, 1)
     features[:, -1] = 1
     return features

@@ -87,13 +87,15 @@ def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.select("doc_id", likeliest.alias("domain"), "n_tokens", "rate", "copies", *shares)
 
 
-def mixture_rates(documents: DataFrame, data_dir: str, mixture: Mixture) -> DataFrame:
+def mixture_rates(documents: DataFrame, data_dir: str, mixture: Mixture, tokenizer_dir: str | None = None) -> DataFrame:
     """Rates for ``documents``, with the domains learned from the rated documents of the data folder."""
     spark = documents.sparkSession
     corpus = read_documents(spark, data_dir)
     rated = read_labels(spark, data_dir).where("junk IS NOT NULL").join(corpus.select("doc_id", "lang"), "doc_id")
     labels = rated.selectExpr("doc_id", "if(junk, 'junk', lang) AS domain")
-    return fit_rates(domain_memberships(documents, fit_domains(corpus, labels, list(DOMAIN_WEIGHTS))), mixture)
+    classifier = fit_domains(corpus, labels, list(DOMAIN_WEIGHTS))
+    tokenizer = TokenizerFile.read(COUNTING_TOKENIZER, tokenizer_dir)
+    return fit_rates(domain_memberships(documents, classifier, tokenizer), mixture)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,17 @@ import pytest
 from clicksieve.llm import jobs
 from clicksieve.llm.domains import domain_memberships, fit_domains
 from clicksieve.llm.mixing import Mixture, fit_rates, resample
+from clicksieve.llm.tokenizer import TokenizerFile
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_rows, with_clashing_columns
 
 MEMBERSHIPS = "doc_id long, n_tokens long, posteriors array<double>"
 
 
+@pytest.fixture
+def tokenizer():
+    return TokenizerFile.read(jobs.COUNTING_TOKENIZER)
+
+
 def test_expected_tokens_meet_the_targets_under_soft_membership(spark):
     random = np.random.default_rng(0)
     tokens, posteriors = random.integers(0, 500, 6000), random.dirichlet([0.6, 0.2, 0.1], 6000)
@@ -31,11 +37,12 @@ def test_a_target_beyond_the_supply_is_reported(spark):
     assert by_id(fitted, "rate") == pytest.approx({0: 0.5, 1: 2, 2: 1})
 
 
-def test_odd_documents_are_drawn_as_often_as_their_copies_say(spark):
+@pytest.mark.filterwarnings("ignore:after .* passes")
+def test_odd_documents_are_drawn_as_often_as_their_copies_say(spark, tokenizer):
     texts = ["aaa aab aba"] * 6 + ["zzz zyz"] * 3 + ODD_TEXTS
     documents = with_clashing_columns(corpus(spark, [*texts, texts[0], "nameless"], [*range(len(texts)), 0, None]))
     labels = spark.createDataFrame([(0, "a"), (6, "z"), (9, None), (None, "a"), (7, "?")], "doc_id long, domain string")
-    memberships = domain_memberships(documents, fit_domains(documents, labels, ["a", "z", "unseen"]))
+    memberships = domain_memberships(documents, fit_domains(documents, labels, ["a", "z", "unseen"]), tokenizer)
     rates = fit_rates(memberships, Mixture([1, 2, 0]))
     found = by_id(rates, "copies", "posteriors")
     assert len(found) == len(texts)
@@ -45,10 +52,11 @@ def test_odd_documents_are_drawn_as_often_as_their_copies_say(spark):
     assert by_id(drawn.groupBy("doc_id").count(), "count") == {key: row[0] for key, row in found.items() if row[0]}
 
 
-def test_no_documents_and_no_labels(spark):
+def test_no_documents_and_no_labels(spark, tokenizer):
     documents = corpus(spark, [])
     classifier = fit_domains(documents, spark.createDataFrame([], "doc_id long, domain string"), ["a", "b"])
-    assert resample(documents, fit_rates(domain_memberships(documents, classifier), Mixture([1, 1]))).count() == 0
+    rates = fit_rates(domain_memberships(documents, classifier, tokenizer), Mixture([1, 1]))
+    assert resample(documents, rates).count() == 0
 
 
 def test_the_job_reaches_its_weights_and_knows_unrated_documents(spark, samples):
