@@ -96,10 +96,8 @@ def fast_clocks(events: DataFrame, settings: Settings = Settings()) -> DataFrame
     ahead = events.selectExpr("*", f"{lead} AS lead").where(f"lead > {settings.lateness}")
     first_sender = F.expr("min(struct(received_at, uid)).uid AS uid")
     senders = ahead.groupBy(F.expr("event_second AS newest_before")).agg(first_sender)
-    really, anyway = (
-        _windows_lost(f"{newest} - {settings.lateness}", settings.windows) for newest in ("newest_before", "newest_sound")
-    )
-    lost = f"{really} - {anyway}"
+    lost_anyway = _windows_lost(f"newest_sound - {settings.lateness}", settings.windows)
+    lost = f"{_windows_lost(f'newest_before - {settings.lateness}', settings.windows)} - {lost_anyway}"
     damage = (
         with_newest_before(events, newest_sound=f"if({lead} > {settings.lateness}, {EARLIEST_SECOND}L, event_second)")
         .groupBy("newest_before")

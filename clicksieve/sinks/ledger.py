@@ -36,7 +36,8 @@ class Ledger:
         stored = set(self._root.names())
         if not stored:
             return read_table(self._spark, self._schema)
-        around = f"explode(sequence({floor_to(f'event_second - {reach}', HOUR)}, event_second + {reach}, {HOUR}L)) AS hour"
+        first_hour = floor_to(f"event_second - {reach}", HOUR)
+        around = f"explode(sequence({first_hour}, event_second + {reach}, {HOUR}L)) AS hour"
         extent = f"collect_set(concat('hour=', {hour_bucket('hour')}))", "nvl(unix_seconds(min(received_at)), 0)"
         hours, first_arrival = rows.selectExpr(around, "received_at").selectExpr(*extent).first()
         nearby = read_table(self._spark, self._schema, *(self._root / hour for hour in sorted(stored & set(hours))))

@@ -80,8 +80,8 @@ def start_matching(
     def store(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*SIGHTING_FIELDS).agg(F.expr("min(received_at) AS received_at"))
         with cached(distinct) as sightings, cached(ledger.recall(sightings, BY_IMPRESSION, max_delay)) as known:
-            matches = new_matches(sightings, known, max_delay).withColumn("click_date", F.expr(utc_date("click_second")))
-            append_missing(matches, f"{output}/matches", MATCH_FIELDS, "click_date", "click_second", gather=False)
+            dated = new_matches(sightings, known, max_delay).withColumn("click_date", F.expr(utc_date("click_second")))
+            append_missing(dated, f"{output}/matches", MATCH_FIELDS, "click_date", "click_second", gather=False)
             # Sightings go last: a batch that is replayed before they are stored finds its matches again.
             ledger.add(without_keys(sightings, known, SIGHTING_FIELDS))
 

@@ -75,7 +75,8 @@ def _digests(timed: DataFrame, settings: Settings) -> DataFrame:
         panes = _digests(timed, _pane_settings(settings)).selectExpr("*", f"{origin} AS stretch")
         of_panes = (*MERGED_COUNTS, *MERGED_SPAN, "collect_list(struct(stretch, digest)) AS digests")
         windows = panes.groupBy("uid", time_window("window", settings.windows)).agg(*map(F.expr, of_panes))
-        return windows.withColumn("digest", F.expr(timelines.digest_of_stretches("digests", f"(entry.stretch - {origin})")))
+        combined = timelines.digest_of_stretches("digests", offset=f"(entry.stretch - {origin})")
+        return windows.selectExpr("*", f"{combined} AS digest")
 
     items = timed.selectExpr("*", timelines.TALLY_ITEM)
     digest = timelines.digest_of_tally("tally", origin)

@@ -234,7 +234,8 @@ def test_a_takeover_starts_at_the_groups_position_and_then_keeps_its_own(spark,
     inbox.deliver(visit("never committed", [0], [0]), topic="clicks")
     take_over(2)
     inbox.deliver([*visit("after the restart", [0], [0]), MUCH_LATER])
-    assert Counter(row.uid for row in take_over(99).collect()) == {"unread": 6, "never committed": 6, "after the restart": 6}
+    found = Counter(row.uid for row in take_over(99).collect())
+    assert found == {"unread": 6, "never committed": 6, "after the restart": 6}
 
 
 @pytest.mark.parametrize(

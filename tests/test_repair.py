@@ -27,7 +27,8 @@ TIMESTAMPS = {
 }
 BEYOND_REPAIR = [
     *("999999999999", "2147483648", "-2147483648.5", "-1741860000000", "1e999", "null", "true", "[5]", '{"a": 5}'),
-    *('""', '" 5"', '"-5"', '"5.5"', '"1e3"', r'"5\n"', '"٥"', '"_5"', '"2025-02-29T00:00:00Z"', '"2040-01-01T00:00:00Z"'),
+    *('""', '" 5"', '"-5"', '"5.5"', '"1e3"', r'"5\n"', '"٥"', '"_5"'),
+    *('"2025-02-29T00:00:00Z"', '"2040-01-01T00:00:00Z"'),
     *('"2025-03-13T24:00:00Z"', '"2025-03-13T23:59:60Z"', '"2025-03-13 08:05:09Z"', '"2025-03-13T08:05:09"', "05.5"),
 ]
 
@@ -57,6 +58,7 @@ def test_a_stored_quarantine_is_worked_off_once_despite_an_interruption(spark, t
     with failing_rename("events/event_date", after=1), pytest.raises(OSError):
         repair()
     assert repair() == repair()
-    events = spark.read.parquet(f"{output}/events").selectExpr("log_offset", "event_second", "ip", "unix_seconds(received_at)")
+    columns = ("log_offset", "event_second", "ip", "unix_seconds(received_at)")
+    events = spark.read.parquet(f"{output}/events").selectExpr(*columns)
     assert rows_of(events) == [(1, 5, "::1", 1), (2, MIDNIGHT, "::1", 2)]
     assert rows_of(spark.read.parquet(f"{output}/unrepaired").select("payload")) == [messages[2][-1:]]

@@ -111,7 +111,7 @@ class TestCompaction:
         assert max(file.stat().st_size for file in file_states(output)) <= 64
 
     @pytest.mark.parametrize("failing", ["output/_staged", "output/_replaced", "output/ctr"])
-    def test_a_bucket_that_has_grown_becomes_one_file_again_despite_an_interruption(self, spark, source, output, failing):
+    def test_a_grown_bucket_becomes_one_file_again_despite_an_interruption(self, spark, source, output, failing):
         compact_lines(spark, source, output)
         untouched = file_states(f"{output}/click_delay")
         write_file(f"{source}/ctr/2025-03-13--00/part-late.txt", ["(late,1.0)"])

@@ -69,7 +69,8 @@ def test_no_clock_makes_a_restart_lose_rows(spark, inbox, output, job, rows):
 
 
 @pytest.mark.parametrize(
-    "job, table, rows", [(streams.dedupe_events_stream, "distinct_events", 3), (streams.impression_match_stream, "sightings", 2)]
+    "job, table, rows",
+    [(streams.dedupe_events_stream, "distinct_events", 3), (streams.impression_match_stream, "sightings", 2)],
 )
 def test_a_half_stored_batch_is_replayed(spark, inbox, output, job, table, rows):
     inbox.deliver(visit("a", clicks=[0, 0, 1], displays=[-1]))
@@ -95,7 +96,8 @@ def test_a_replayed_impression_is_paired_by_many_tasks_and_only_once(spark):
     sightings = spark.range(3600).selectExpr(
         "'bot' AS uid", "'ad' AS impression_id", "id % 2 = 0 AS is_click", "id div 2 AS event_second"
     )
-    per_task = [rows for _, rows in rows_of(new_matches(sightings, sightings.limit(0)).groupBy(F.spark_partition_id()).count())]
+    pairs = new_matches(sightings, sightings.limit(0))
+    per_task = [rows for _, rows in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 1800 * 1801 // 2 and max(per_task) < sum(per_task) / 3
 
     click = "is_click AND event_second = 99"

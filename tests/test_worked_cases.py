@@ -59,7 +59,10 @@ TOPICS = {
 CASES = {
     reports.anomaly_episodes: (
         {"ad_events": visit("a", [0, 900, 4200], [0, 4200])},
-        [("a", "ctr", MIDNIGHT - 1500, MIDNIGHT + 1800, 6, 2.0), ("a", "ctr", MIDNIGHT + 2700, MIDNIGHT + 6000, 6, 1.0)],
+        [
+            ("a", "ctr", MIDNIGHT - 1500, MIDNIGHT + 1800, 6, 2.0),
+            ("a", "ctr", MIDNIGHT + 2700, MIDNIGHT + 6000, 6, 1.0),
+        ],
     ),
     reports.anomaly_kind_overlap: (
         USERS,
@@ -85,8 +88,8 @@ CASES = {
         [(1, "ctr", 6, 3), (1, "click_delay", 4, 2), (2, "ctr", 0, 0), (2, "avg_time_diff", 1, 1)],
     ),
     detection.ip_anomalies: (
-        {"ad_events": visit("a", [9], ip="x") + visit(None, [], [0], ip="x") + visit("b", [], [1], ip="x") + visit("c", [0])},
-        [("x", *window, "ctr", 0.5, 2) for window in windows()],
+        {"ad_events": visit("a", [9]) + visit(None, [], [0]) + visit("b", [], [1]) + visit("c", [0], ip="::1")},
+        [("192.0.2.1", *window, "ctr", 0.5, 2) for window in windows()],
     ),
     detection.deduplicated_anomalies: (
         {"ad_events": visit("retry", [9] * 5, range(4)) + visit("a", [9], [0, 0]) + visit("a", [9], ip=None) * 2},
@@ -97,7 +100,12 @@ CASES = {
         [("a", *window, 2, 0.5) for window in windows()],
     ),
     detection.clicks_without_display: (
-        {"ad_events": visit("a", [0, 5], [5]) + visit("a", [1], impression_id=None) + visit("b", [9, 9]) + visit("c", [1], [0])},
+        {
+            "ad_events": visit("a", [0, 5], [5])
+            + visit("a", [1], impression_id=None)
+            + visit("b", [9, 9])
+            + visit("c", [1], [0])
+        },
         [("a", 3, 1, 0, 1), ("b", 2, 0, 2, 0)],
     ),
     measures.window_event_timelines: (
@@ -121,7 +129,10 @@ CASES = {
             ("displays", "click", 2, 2, "click", True),
         ],
     ),
-    messages.topic_offset_audit: (TOPICS, [("clicks", 0, 3, 70, 3, 1, 65, 4, 2), ("displays", 1, 0, 1, 2, 0, 0, None, 2)]),
+    messages.topic_offset_audit: (
+        TOPICS,
+        [("clicks", 0, 3, 70, 3, 1, 65, 4, 2), ("displays", 1, 0, 1, 2, 0, 0, None, 2)],
+    ),
     messages.strict_decode_gate: (TOPICS, [("clicks", 0, 4, 1, 2, 1), ("displays", 1, None, 2, 0, 0)]),
     archive.archive_quality_report: (
         {"ad_events": [*visit("a", [5, 6, 6], [-5, -6]), Event(None, "Click", None), *arriving(-0.5, "a", clicks=[5])]},
@@ -133,7 +144,8 @@ CASES = {
     ),
     lateness.watermark_delay_tradeoff: (
         ARRIVALS,
-        [(0, 9, 5, 1, 14), (5, 9, 5, 1, 14), (30, 9, 5, 1, 10), (300, 9, 5, 1, 10), (1800, 9, 1, 1, 6), (7200, 9, 1, 0, 2)],
+        [(0, 9, 5, 1, 14), (5, 9, 5, 1, 14), (30, 9, 5, 1, 10), (300, 9, 5, 1, 10)]
+        + [(1800, 9, 1, 1, 6), (7200, 9, 1, 0, 2)],
     ),
     lateness.late_drop_ctr_impact: (
         ARRIVALS,
