@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import one_row_per_id, sample_labels, texts_of
+from clicksieve.llm.corpus import one_row_per_id, sample_labels, texts_of, whole_text
 from clicksieve.llm.fitting import log_softmax, minimise
 from clicksieve.llm.runtime import Columns, map_chunks
 from clicksieve.llm.tokenizer import TOKENIZER_CHUNK_BYTES, TokenizerFile, load_tokenizer
@@ -67,7 +67,7 @@ def fit_domains(
 
 
 def domain_memberships(documents: DataFrame, classifier: DomainClassifier, tokenizer: TokenizerFile) -> DataFrame:
-    """Each ``doc_id`` with its ``n_tokens`` and its ``posteriors`` in the order of the domains.
+    """Each ``doc_id`` with its ``source``, its ``n_tokens`` and its ``posteriors`` in the order of the domains.
 
     A null text is empty. Rows without an id are left out, rows that share one count once (see ``one_row_per_id``),
     and other columns are ignored.
@@ -78,12 +78,14 @@ def domain_memberships(documents: DataFrame, classifier: DomainClassifier, token
         posteriors = classifier.posteriors(chunk["text"])
         return {
             "doc_id": chunk["doc_id"],
+            "source": chunk["source"],
             "n_tokens": load_tokenizer(shared.value).ids(chunk["text"]).value_lengths(),
             "posteriors": pa.FixedSizeListArray.from_arrays(posteriors.ravel(), len(classifier.domains)),
         }
 
-    schema = "doc_id long, n_tokens long, posteriors array<double>"
-    return map_chunks(one_row_per_id(texts_of(documents)), classify, schema, TOKENIZER_CHUNK_BYTES)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text())
+    schema = "doc_id long, source string, n_tokens long, posteriors array<double>"
+    return map_chunks(one_row_per_id(rows), classify, schema, TOKENIZER_CHUNK_BYTES)
 
 
 def _features(texts: pa.Array) -> np.ndarray:

@@ -38,6 +38,8 @@ UNWANTED_TRADES = r"(?i)\b(?:adult|bets|betting|casino|escorts?|pills|poker|porn
 
 # The shares of a training mixture: sound prose by language, and junk in any language.
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.11, "junk": 0.05}
+# Sources are flattened a little, so that a dominant one gives way to the others.
+MIXTURE = Mixture(tuple(DOMAIN_WEIGHTS.values()), source_exponent=0.7)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +83,10 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate and copies in a mixture of the corpus's own size with the target weights."""
-    rates = mixture_rates(read_documents(spark, data_dir), data_dir, Mixture(tuple(DOMAIN_WEIGHTS.values())))
+    rates = mixture_rates(read_documents(spark, data_dir), data_dir, MIXTURE)
     likeliest = F.lit(list(DOMAIN_WEIGHTS))[F.expr("int(array_position(posteriors, array_max(posteriors))) - 1")]
     shares = (F.col("posteriors")[number].alias(f"p_{domain}") for number, domain in enumerate(DOMAIN_WEIGHTS))
-    return rates.select("doc_id", likeliest.alias("domain"), "n_tokens", "rate", "copies", *shares)
+    return rates.select("doc_id", "source", likeliest.alias("domain"), "n_tokens", "rate", "copies", *shares)
 
 
 def mixture_rates(documents: DataFrame, data_dir: str, mixture: Mixture, tokenizer_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ fitted by accelerated projected gradient descent on the squared differences betw
 each divided by the domain's supply. With that scaling, and distances between rates weighted by tokens, a step of
 length 1 is always safe, and moves a rate by its posteriors times one vector that is the same for all documents.
 So rates need not be stored between passes: every task replays the steps so far, and returns one sum per domain.
+
+Sources are balanced in the same fit, as further domains to which a document belongs wholly or not at all.
 """
 
 from __future__ import annotations
@@ -22,12 +24,20 @@ from clicksieve.llm.corpus import one_row_per_id
 from clicksieve.llm.runtime import Columns, map_chunks, store
 from clicksieve.operators.skew import broadcast_if_small
 
+# So many of the largest sources get a target each, and all others one together.
+SOURCES_WITH_OWN_TARGET = 32
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """What to mix: a weight per domain, and the ``budget`` of tokens as a multiple of those in the corpus."""
+    """What to mix: a weight per domain, and the ``budget`` of tokens as a multiple of those in the corpus.
+
+    With a ``source_exponent``, sources get weights too, in proportion to that power of their tokens: 1 keeps their
+    shares as they are, and 0 makes them equal.
+    """
 
     weights: Sequence[float]
+    source_exponent: float | None = None
     budget: float = 1.0
     max_rate: float = 4.0
     # The share of the budget by which a domain may miss its target.
@@ -48,32 +58,38 @@ class _Descent:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = before = np.full(len(posteriors), self.start)
+    def rates(self, shares: np.ndarray) -> np.ndarray:
+        rates = before = np.full(len(shares), self.start)
         for momentum, gradient in self.steps:
-            moved = rates + momentum * (rates - before) - posteriors @ gradient
+            moved = rates + momentum * (rates - before) - shares @ gradient
             rates, before = moved.clip(0, self.max_rate), rates
         return rates
 
 
 def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
-    """Give each row (``doc_id``, ``n_tokens``, ``posteriors``) a ``rate`` from 0 to ``max_rate``, and its ``copies``.
+    """Give each row (``doc_id``, ``source``, ``n_tokens``, ``posteriors``) a ``rate`` and a number of ``copies``.
 
     Copies are the rate rounded up or down by a hash of the id, so they are right on average and the same in every
-    run. Documents with equal posteriors get equal rates. Targets that the corpus cannot supply are met as closely
-    as possible, with a warning. Rows without posteriors belong to no domain, and null counts are 0.
+    run. Equal posteriors in one source get equal rates. Targets that the corpus cannot supply are met as closely
+    as possible, with a warning. Rows without posteriors belong to no domain, null counts are 0, and null is a
+    source like any other.
     """
-    domains = len(mixture.weights)
-    posteriors = F.array(*(F.coalesce(F.get("posteriors", domain), F.lit(0.0)) for domain in range(domains)))
-    memberships = store(
-        memberships.select("doc_id", F.expr("bigint(nvl(n_tokens, 0)) AS n_tokens"), posteriors.alias("posteriors"))
-    )
-    descent = _descend(memberships.drop("doc_id"), mixture)
+    posteriors = F.array(*(F.expr(f"nvl(get(posteriors, {domain}), 0D)") for domain in range(len(mixture.weights))))
+    n_tokens = F.expr("bigint(nvl(n_tokens, 0)) AS n_tokens")
+    memberships = store(memberships.select("doc_id", "source", n_tokens, posteriors.alias("posteriors")))
+
+    shares, weights = F.col("posteriors"), np.divide(mixture.weights, sum(mixture.weights))
+    if mixture.source_exponent is not None:
+        in_source, source_weights = _source_targets(memberships, mixture.source_exponent)
+        shares = F.array(*(share / 2 for share in (*(shares[domain] for domain in range(len(weights))), *in_source)))
+        weights = np.append(weights, source_weights) / 2
+    descent = _descend(memberships.select("n_tokens", shares.alias("shares")), weights, mixture)
 
     def with_rate(chunk: pa.RecordBatch) -> Columns:
-        return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(_posteriors(chunk)))
+        return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(_shares(chunk)))
 
-    rated = map_chunks(memberships, with_rate, "doc_id long, n_tokens long, posteriors array<double>, rate double")
+    schema = "doc_id long, source string, n_tokens long, posteriors array<double>, rate double"
+    rated = map_chunks(memberships.withColumn("shares", shares), with_rate, schema)
     draw = f"shiftrightunsigned(xxhash64(doc_id, 'copies', {mixture.seed}), 11) / pow(2, 53)"
     return rated.selectExpr("*", f"int(rate) + int({draw} < rate - int(rate)) AS copies")
 
@@ -85,12 +101,22 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.join(drawn, documents["doc_id"] == drawn["doc_id"]).select(documents["*"])
 
 
-def _descend(memberships: DataFrame, mixture: Mixture) -> _Descent:
+def _source_targets(memberships: DataFrame, exponent: float) -> tuple[list[Column], np.ndarray]:
+    """For each of the largest sources and for the rest: whether a row is in it, as 0 or 1, and its weight."""
+    sizes = memberships.where("n_tokens > 0").groupBy("source").agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
+    largest = sizes.orderBy(F.desc("weight"), "source").limit(SOURCES_WITH_OWN_TARGET).collect()
+    weights = np.array([weight for _, weight in largest]) / (sizes.agg(F.sum("weight")).first()[0] or 1)
+    in_source = [F.col("source").eqNullSafe(source) for source, _ in largest]
+    in_source.append(~F.array_contains(F.array(F.lit(False), *in_source), True))
+    return [inside.cast("double") for inside in in_source], np.append(weights, 1 - weights.sum())
+
+
+def _descend(memberships: DataFrame, weights: np.ndarray, mixture: Mixture) -> _Descent:
     descent = _Descent(float(min(mixture.budget, mixture.max_rate)), mixture.max_rate)
-    totals = before = _expected_tokens(memberships, descent, len(mixture.weights))
+    totals = before = _expected_tokens(memberships, descent, len(weights))
     supply = totals / descent.start
     budget = mixture.budget * supply.sum()
-    targets, allowed = budget * np.divide(mixture.weights, sum(mixture.weights)), mixture.tolerance * budget
+    targets, allowed = budget * weights, mixture.tolerance * budget
     # A domain with less than one token in the whole corpus cannot be steered.
     inverse_supply = (supply >= 1) / np.maximum(supply, 1)
 
@@ -108,19 +134,19 @@ def _descend(memberships: DataFrame, mixture: Mixture) -> _Descent:
             break
         streak = 0 if at_rest or loss(totals) > loss(before) else streak + 1
 
-    if np.abs(totals - targets).max() > allowed:
-        warn(f"after {len(descent.steps)} passes the mixture has {totals.round()} tokens, not {targets.round()}")
+    if (miss := np.abs(totals - targets).max()) > allowed:
+        warn(f"after {len(descent.steps)} passes the mixture has missed a target by {miss / budget:.2%} of its budget")
     return descent
 
 
 def _expected_tokens(memberships: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
     def partial_sums(chunk: pa.RecordBatch) -> Columns:
-        posteriors = _posteriors(chunk)
-        return {"tokens": [(descent.rates(posteriors) * chunk["n_tokens"].to_numpy()) @ posteriors]}
+        shares = _shares(chunk)
+        return {"tokens": [(descent.rates(shares) * chunk["n_tokens"].to_numpy()) @ shares]}
 
     sums = (F.expr(f"nvl(sum(tokens[{domain}]), 0)") for domain in range(domains))
     return np.array(map_chunks(memberships, partial_sums, "tokens array<double>").agg(*sums).first())
 
 
-def _posteriors(chunk: pa.RecordBatch) -> np.ndarray:
-    return chunk["posteriors"].flatten().to_numpy().reshape(chunk.num_rows, -1)
+def _shares(chunk: pa.RecordBatch) -> np.ndarray:
+    return chunk["shares"].flatten().to_numpy().reshape(chunk.num_rows, -1)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve.llm import jobs
 from clicksieve.llm.domains import domain_memberships, fit_domains
@@ -10,7 +11,7 @@ from clicksieve.llm.mixing import Mixture, fit_rates, resample
 from clicksieve.llm.tokenizer import TokenizerFile
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_rows, with_clashing_columns
 
-MEMBERSHIPS = "doc_id long, n_tokens long, posteriors array<double>"
+MEMBERSHIPS = "doc_id long, source string, n_tokens long, posteriors array<double>"
 
 
 @pytest.fixture
@@ -18,11 +19,15 @@ def tokenizer():
     return TokenizerFile.read(jobs.COUNTING_TOKENIZER)
 
 
+def fit(spark, sources: list, tokens: np.ndarray, posteriors: np.ndarray, mixture: Mixture) -> pa.Table:
+    columns = {"doc_id": range(len(tokens)), "source": sources, "n_tokens": tokens, "posteriors": posteriors.tolist()}
+    return fit_rates(spark.createDataFrame(pa.table(columns)), mixture).toArrow().sort_by("doc_id")
+
+
 def test_expected_tokens_meet_the_targets_under_soft_membership(spark):
     random = np.random.default_rng(0)
     tokens, posteriors = random.integers(0, 500, 6000), random.dirichlet([0.6, 0.2, 0.1], 6000)
-    table = pa.table({"doc_id": np.arange(6000), "n_tokens": tokens, "posteriors": posteriors.tolist()})
-    fitted = fit_rates(spark.createDataFrame(table), Mixture([3, 4, 3], budget=0.8)).toArrow().sort_by("doc_id")
+    fitted = fit(spark, ["one"] * 6000, tokens, posteriors, Mixture([3, 4, 3], budget=0.8))
     rates, copies = fitted["rate"].to_numpy(), fitted["copies"].to_numpy()
     assert rates.min() == 0 and rates.max() <= 4
     assert (rates * tokens) @ posteriors / (0.8 * tokens.sum()) == pytest.approx([0.3, 0.4, 0.3], abs=0.0005)
@@ -30,8 +35,18 @@ def test_expected_tokens_meet_the_targets_under_soft_membership(spark):
     assert (np.abs(copies - rates) < 1).all()
 
 
+def test_sources_and_domains_meet_their_targets_together(spark):
+    sources = np.array(["dominant"] * 2500 + [None] * 100 + [f"small-{number}" for number in range(70)] * 4)
+    posteriors = np.random.default_rng(1).dirichlet([0.3, 0.1], len(sources))
+    mixture = Mixture([2, 1], source_exponent=0.5, budget=0.25)
+    rates = fit(spark, list(sources), np.full(len(sources), 10), posteriors, mixture)["rate"].to_numpy()
+    shares = rates / (0.25 * len(sources))
+    assert shares @ posteriors == pytest.approx([2 / 3, 1 / 3], abs=0.001)
+    assert np.add.reduceat(shares, [0, 2500, 2600]) == pytest.approx([0.25, 0.05, 0.7], abs=0.001)
+
+
 def test_a_target_beyond_the_supply_is_reported(spark):
-    rows = [(0, 900, [1.0, 0.0, 0.0]), (1, 100, [0.0, 1.0, 0.0]), (2, None, None)]
+    rows = [(0, "a", 900, [1.0, 0.0, 0.0]), (1, "a", 100, [0.0, 1.0, 0.0]), (2, None, None, None)]
     with pytest.warns(UserWarning, match="the mixture has"):
         fitted = fit_rates(spark.createDataFrame(rows, MEMBERSHIPS), Mixture([0.45, 0.45, 0.1], max_rate=2))
     assert by_id(fitted, "rate") == pytest.approx({0: 0.5, 1: 2, 2: 1})
@@ -41,6 +56,7 @@ def test_a_target_beyond_the_supply_is_reported(spark):
 def test_odd_documents_are_drawn_as_often_as_their_copies_say(spark, tokenizer):
     texts = ["aaa aab aba"] * 6 + ["zzz zyz"] * 3 + ODD_TEXTS
     documents = with_clashing_columns(corpus(spark, [*texts, texts[0], "nameless"], [*range(len(texts)), 0, None]))
+    documents = documents.withColumn("source", F.lit(None).cast("string"))
     labels = spark.createDataFrame([(0, "a"), (6, "z"), (9, None), (None, "a"), (7, "?")], "doc_id long, domain string")
     memberships = domain_memberships(documents, fit_domains(documents, labels, ["a", "z", "unseen"]), tokenizer)
     rates = fit_rates(memberships, Mixture([1, 2, 0]))
@@ -53,7 +69,7 @@ def test_odd_documents_are_drawn_as_often_as_their_copies_say(spark, tokenizer):
 
 
 def test_no_documents_and_no_labels(spark, tokenizer):
-    documents = corpus(spark, [])
+    documents = corpus(spark, []).withColumn("source", F.lit("none"))
     classifier = fit_domains(documents, spark.createDataFrame([], "doc_id long, domain string"), ["a", "b"])
     rates = fit_rates(domain_memberships(documents, classifier, tokenizer), Mixture([1, 1]))
     assert resample(documents, rates).count() == 0

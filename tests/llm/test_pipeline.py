@@ -25,7 +25,7 @@ def test_each_stage_narrows_what_the_one_before_kept(spark, samples):
     misjudged = [row for row in read_labels(spark, data_dir).collect() if row["toxic"] == (row["doc_id"] in passed)]
     assert len(misjudged) < 20 and all(row["toxic"] for row in misjudged)
     assert len({row["text"] for row in kept["exact_dedup"]}) == len(kept["exact_dedup"])
-    assert len(kept["mixing"]) == len(rows) == pytest.approx(0.7 * len(kept["near_dedup"]), rel=0.1)
+    assert len(kept["mixing"]) == len(rows) == pytest.approx(0.6 * len(kept["near_dedup"]), rel=0.1)
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()
     fill_of_sequences(pieces, 4096)
