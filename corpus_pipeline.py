@@ -7,18 +7,20 @@ unchanged, whatever the columns are called. A null text counts as empty, and no
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.llm.corpus import read_documents
 from clicksieve.llm.exact_duplicates import drop_exact_duplicates
-from clicksieve.llm.jobs import DOMAIN_WEIGHTS, TOXIC_FROM, mixture_rates, packing_plan, toxicity_chain
-from clicksieve.llm.mixing import Mixture, resample
+from clicksieve.llm.jobs import MIXTURE, TOXIC_FROM, mixture_rates, packing_plan, toxicity_chain
+from clicksieve.llm.mixing import resample
 from clicksieve.llm.near_duplicates import drop_near_duplicates
 from clicksieve.llm.runtime import store
 from clicksieve.llm.toxicity import drop_flagged
 
 # Repeating documents would undo the two stages before, so the weights are reached by leaving some out.
-MIXTURE = Mixture(tuple(DOMAIN_WEIGHTS.values()), budget=0.7, max_rate=1.0)
+MIXTURE_WITHOUT_REPEATS = replace(MIXTURE, budget=0.6, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each id at most once, at the rate that brings the domains to their weights."""
-    return resample(docs, mixture_rates(docs, sf_dir, MIXTURE))
+    return resample(docs, mixture_rates(docs, sf_dir, MIXTURE_WITHOUT_REPEATS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
