@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,6 @@ from clicksieve.llm.corpus import one_row_per_id, texts_of, with_ids
 from clicksieve.llm.runtime import store
 from clicksieve.operators.skew import broadcast_if_small, join_salted
 
-# The text of a group's keeper is sent out once for so many of its copies.
-COPIES_PER_SALT = 64
-
 
 def first_128_bits(sha256: Column) -> Column:
     return F.unhex(F.left(sha256, F.lit(32)))
@@ -29,26 +25,25 @@ def exact_duplicate_groups(
     every ``doc_id`` with that ``keep_id``, the ``group_size``, whether it is ``kept``, and ``text_sha256``, the
     digest of its text without white space.
 
-    Groups are formed on a ``content_hash`` taken from that digest, without moving any text. Each copy is then
-    compared with its keeper byte by byte; those that differ have only collided, and are grouped again.
+    Groups are formed on a ``content_hash`` taken from that digest, without moving any text. The bytes within each
+    group are then compared, and a group that turns out to hold different texts is split by them.
 
     A null text is empty, and all blank texts are one group. Rows without an id are left out, rows that share one
     count once (see ``one_row_per_id``), and other columns are ignored.
     """
     texts = one_row_per_id(texts_of(documents))
-    digests = texts.select("doc_id", F.length("text").alias("n_chars"), F.sha2(_content(), 256).alias("text_sha256"))
-    pending = store(digests.withColumn("hash", content_hash(F.col("text_sha256"))))
-
-    settled = []
-    while True:
-        grouped = store(_with_keepers(pending))
-        collided = store(_unlike_their_keepers(grouped, texts))
-        if collided.count() == 0:
-            break
-        settled.append(_with_keepers(pending.join(collided, "doc_id", "left_anti")))
-        pending = store(pending.join(collided, "doc_id", "left_semi"))
-
-    groups = reduce(DataFrame.unionByName, settled, grouped)
+    n_chars = F.length("text").alias("n_chars")
+    digests = texts.select("doc_id", n_chars, F.sha2(_content(), 256).alias("text_sha256"))
+    groups = store(_with_keepers(store(digests.withColumn("key", content_hash(F.col("text_sha256"))))))
+
+    members = broadcast_if_small(groups.where("group_size > 1").select("doc_id", "keep_id"))
+    contents = texts.join(members, "doc_id").select("doc_id", "keep_id", n_chars, _content().alias("key"))
+    # Each task passes on a text only once, however many copies of it the task has read.
+    variants = contents.select("keep_id", "key").distinct().groupBy("keep_id").count()
+    collided = store(variants.where("count > 1").select("keep_id"))
+    if collided.count():
+        suspects = contents.join(collided, "keep_id", "left_semi").withColumn("text_sha256", F.sha2("key", 256))
+        groups = groups.join(collided, "keep_id", "left_anti").unionByName(_with_keepers(suspects.drop("keep_id")))
     return groups.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
 
 
@@ -64,19 +59,7 @@ def _content() -> Column:
 
 def _with_keepers(digests: DataFrame) -> DataFrame:
     keeper = F.expr("min(struct(-n_chars AS shortness, doc_id)).doc_id AS keep_id")
-    groups = digests.groupBy("hash").agg(keeper, F.expr("count(*) AS group_size")).where("group_size > 1")
-    return join_salted(digests, groups, ["hash"], "left").selectExpr(
+    groups = digests.groupBy("key").agg(keeper, F.expr("count(*) AS group_size")).where("group_size > 1")
+    return join_salted(digests, groups, ["key"], "left").selectExpr(
         "doc_id", "text_sha256", "nvl(keep_id, doc_id) AS keep_id", "nvl(group_size, 1) AS group_size"
     )
-
-
-def _unlike_their_keepers(grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ids of copies whose bytes differ from their keeper's. A large group is compared by many tasks."""
-    members = grouped.where("group_size > 1").selectExpr(
-        "doc_id", "keep_id", f"ceil(group_size / {COPIES_PER_SALT}) AS salts"
-    )
-    salts = "if(doc_id = keep_id, sequence(0L, salts - 1), array(pmod(xxhash64(doc_id), salts)))"
-    salted = members.selectExpr("doc_id", "keep_id", f"explode({salts}) AS salt")
-    contents = texts.join(broadcast_if_small(salted), "doc_id").select(*salted.columns, _content().alias("content"))
-    keepers_content = "first(content) OVER (PARTITION BY keep_id, salt ORDER BY doc_id != keep_id)"
-    return contents.selectExpr("doc_id", f"content != {keepers_content} AS differs").where("differs").select("doc_id")
