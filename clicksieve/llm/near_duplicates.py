@@ -2,7 +2,7 @@
 
 Documents with an equal sketch form a bucket, and the buckets that have the same least document, their pivot, form
 a circle. Circles are examined in tiles of bounded size, each of which reports only the links that join two classes.
-Most circles are one tile. A crowded one is cut into tiles that all hold the pivot, which connects a flood of near
+Most circles are one tile. A crowded one is dealt into tiles that overlap a little, which connects a flood of near
 copies in linear time. What that leaves apart is then examined exhaustively, so no candidate is ever passed over.
 """
 
@@ -30,6 +30,9 @@ from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salt
 
 WORDS_PER_TILE = 50_000
 
+# A tile has about so many members even if they are very long, and so many that are in a second tile too.
+_LEAST_MEMBERS, _SHARED_MEMBERS = 4, 8
+
 # Keeps a similarity that is exactly the threshold from being rounded below it.
 _SLACK = 1e-9
 
@@ -65,14 +68,12 @@ def near_duplicate_classes(
     sketched = store(map_chunks(texts, partial(_sketch, nearness), schema))
     circles = store(_circles(sketched, words_per_tile))
 
-    way = "if(doc_id = pivot, sequence(0L, ways - 1), array(pmod(xxhash64(doc_id, pivot), ways)))"
-    tiles = circles.selectExpr("doc_id", "doc_id AS class_id", "pivot", f"explode({way}) AS tile")
-    links = _links_in_tiles(tiles, texts, nearness)
+    links = _links_in_tiles(_overlapping_tiles(circles), texts, nearness)
     classes = store(classes_of(links))
 
     undecided = _undecided(circles, classes, sketched, texts, nearness)
     if undecided is not None:
-        more_links = _links_in_tiles(store(_all_tiles(undecided, 4 * words_per_tile)), texts, nearness)
+        more_links = _links_in_tiles(store(_all_tiles(undecided, words_per_tile // 2)), texts, nearness)
         classes = classes_of(links.unionByName(more_links))
 
     firsts = sketched.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -88,7 +89,7 @@ def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness())
 
 
 def _circles(sketched: DataFrame, words_per_tile: int) -> DataFrame:
-    """Each ``doc_id`` of a circle with its ``size``, the circle's ``pivot`` and its number of tiles, ``ways``."""
+    """Each ``doc_id`` of a circle with its ``size``, and the circle's ``pivot``, ``members`` and ``tiles``."""
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
     )
@@ -96,8 +97,16 @@ def _circles(sketched: DataFrame, words_per_tile: int) -> DataFrame:
     buckets = entries.groupBy("sketch").agg(F.min("doc_id").alias("pivot"), F.count("size").alias("members"))
     shared = join_lookup(entries, buckets.where("members > 1").select("sketch", "pivot"), ["sketch"])
     members = store(shared.select("pivot", "doc_id", "size").distinct())
-    ways = members.groupBy("pivot").agg(F.expr(f"least(ceil(sum(size) / {words_per_tile}), count(*) - 1) AS ways"))
-    return join_lookup(members, ways, ["pivot"])
+    tiles = f"ceil(least(sum(size) / {words_per_tile}, count(*) / {_LEAST_MEMBERS})) AS tiles"
+    return join_lookup(members, members.groupBy("pivot").agg(F.expr("count(*) AS members"), F.expr(tiles)), ["pivot"])
+
+
+def _overlapping_tiles(circles: DataFrame) -> DataFrame:
+    """Deal each circle's members at random, some twice: the tiles then hang together though no document is a hub."""
+    first, second = (f"pmod(xxhash64(doc_id, pivot, {deal}), tiles)" for deal in (1, 2))
+    is_shared = f"pmod(xxhash64(doc_id, pivot), members) < {_SHARED_MEMBERS} * tiles"
+    tile = f"explode(array_distinct(array({first}, if({is_shared}, {second}, {first})))) AS tile"
+    return circles.selectExpr("doc_id", "doc_id AS class_id", "pivot", tile)
 
 
 def _undecided(
@@ -108,7 +117,7 @@ def _undecided(
     A common passage crowds a circle with documents that are otherwise unlike. Most of them have too many shingles
     of their own to be linked to anything, which one linear pass shows.
     """
-    crowded = circles.where("ways > 1")
+    crowded = circles.where("tiles > 1")
     if crowded.count() == 0:
         return None
     members = crowded.join(broadcast_if_small(classes), "doc_id", "left")
@@ -120,8 +129,15 @@ def _undecided(
 
     shingles = map_chunks(with_ids(texts, members), partial(_shingle_occurrences, nearness), OCCURRENCE)
     shared = recurring(shingles).groupBy("doc_id").agg(F.count("*").alias("shared"))
-    linkable = shared.join(sketched, "doc_id").where(f"shared >= {nearness.shingle_similarity - _SLACK}D * shingles")
-    return store(members.join(linkable, "doc_id", "left_semi"))
+    least_share = f"{nearness.shingle_similarity - _SLACK}D"
+    counted = shared.join(sketched.select("doc_id", "shingles"), "doc_id").where(f"shared >= {least_share} * shingles")
+    members = store(members.join(counted, "doc_id"))
+
+    # Any partner adds to the union the shingles that only it has, and all that it has beyond the shared ones.
+    least = members.groupBy("pivot").agg(F.expr("min(shingles - shared) AS own"), F.expr("min(shingles) AS total"))
+    return join_lookup(members, least, ["pivot"]).where(
+        f"shared >= {least_share} * (shingles + greatest(own, total - shared))"
+    )
 
 
 def _all_tiles(members: DataFrame, words_per_block: int) -> DataFrame:
