@@ -171,11 +171,13 @@ class _PieceTokenizer(Tokenizer):
 class _JsonTokenizer(Tokenizer):
     """The tokenizers library. Texts are cut at those common word boundaries where it splits them itself."""
 
-    # The characters before and after each kind of boundary.
+    # The characters before and after each kind of boundary. Cuts go by bytes, so the accented letters and the wide
+    # spaces stand for all characters that end in the same byte as they do.
     _BOUNDARIES = (
         (ascii_letters + digits + punctuation, " "),
         (ascii_letters + digits + punctuation, "\n"),
         (ascii_letters, ".,"),
+        ([*map(chr, range(0xC0, 0x100)), *filter(str.isspace, map(chr, range(0x80, 0x3001)))], " "),
     )
 
     def __init__(self, content: bytes):
@@ -188,10 +190,10 @@ class _JsonTokenizer(Tokenizer):
         texts = _awkward_texts()
         expected = self.encode(texts)
         for before, after in self._BOUNDARIES:
-            cuts = np.zeros((256, 256), bool)
+            split, joined = np.zeros((2, 256, 256), bool)
             for left, right in product(before, after):
-                cuts[ord(left), ord(right)] = self._splits_between(left, right)
-            self._adopt_if_harmless(cuts, texts, expected)
+                (split if self._splits_between(left, right) else joined)[left.encode()[-1], ord(right)] = True
+            self._adopt_if_harmless(split & ~joined, texts, expected)
 
     def encode(self, pre_tokens: list[str]) -> list[list[int]]:
         return [found.ids for found in self._library.encode_batch_fast(pre_tokens, add_special_tokens=False)]
@@ -202,7 +204,8 @@ class _JsonTokenizer(Tokenizer):
         return [space + token.removesuffix(suffix) for token in spelled for space in ("", " ")] if suffix else spelled
 
     def _splits_between(self, left: str, right: str) -> bool:
-        added = self._library.get_added_tokens_decoder().values()
-        if not self._library.pre_tokenizer or any(token.rstrip or left + right in token.content for token in added):
+        added, pre_tokenizer = self._library.get_added_tokens_decoder().values(), self._library.pre_tokenizer
+        pair = (left + right).encode()[-2:]
+        if not pre_tokenizer or any(token.rstrip or pair in token.content.encode() for token in added):
             return False
-        return all(start > 0 or end <= 1 for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(left + right))
+        return all(start > 0 or end <= 1 for _, (start, end) in pre_tokenizer.pre_tokenize_str(left + right))
