@@ -58,7 +58,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     lead = _lead(nodes, headline or body, prose)
     opening = _common_ancestor(headline, lead)
     in_body, in_opening, in_headline = (_within(nodes, {node}) for node in (body, opening, headline))
-    zones_with_prose = {zone for zone, length in zip(zones, prose) if length}
+    all_prose, zones_with_prose = sum(prose), {zone for zone, length in zip(zones, prose) if length}
     marked = next((zone for zone in ("story", "main") if zone in zones_with_prose), "")
     fit = _fit(nodes, opening, headline, chars[opening.number] - links[opening.number]) if opening else "none"
 
@@ -69,18 +69,23 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         where = f"{place}/{fit}/{in_opening[at]:d}"
         linked = 3 * links[at] // (chars[at] + 1)
         if node.text:
+            is_apart = not lead or zone == "margin" or fit == "tight" and not in_opening[at]
+            kinship = "none" if is_apart else _kinship(paragraphs[at], paragraphs[lead.number])
             around = (block.parent or block).number
             observed = [
                 f"text in {block.tag}/{lead is not None and block.tag == lead.parent.tag:d}",
+                f"text zone={zone}",
                 f"text zone={zone}/{marked}",
                 f"text zone={zone}/{place}/{block.tag in HEADINGS:d}",
                 f"text size={min(chars[at].bit_length() // 2, 4)}/{zone == 'story':d}{in_opening[at] or in_body[at]:d}",
                 f"text links={linked}{3 * links[around] // (chars[around] + 1)}/{block.tag == 'p':d}",
                 f"text item={in_item[at]:d}/{zone == 'story':d}{in_opening[at]:d}",
-                f"text where={where}/{in_body[at]:d}",
+                f"text where={where}/{in_body[at]:d}{in_opening[body.number]:d}",
                 f"text where={where}/{zone}",
+                f"text alone={0 < prose[at] == all_prose:d}",
                 f"text leads={node is lead:d}/{fit}/{in_body[at]:d}",
-                f"text where={where}/{_kinship(paragraphs[at], paragraphs[lead.number]) if lead else 'no lead'}",
+                f"text where={where}/{kinship}",
+                f"text kinship={kinship}/{place}/{at == len(nodes) - 1:d}",
             ]
         else:
             observed = [f"block role={roles[at]}", f"block links={linked}/{len(node.children) > 1:d}{chars[at] > 0:d}"]

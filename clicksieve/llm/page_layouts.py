@@ -53,15 +53,18 @@ class _Layout:
         self._styles = random.choice([["semantic"], ["named"], ["plain"], ["semantic", "named", "plain"]])
 
     def page(self) -> tuple[str, str]:
+        if self._chance(0.08):
+            return self._fragment()
         site, headline = self._words(1, 3), self._words(2, 10)
         name = self._random.choice(["<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<p>{}</p>"])
         header = self._part("header", name.format(site) + self._sometimes(0.4, f"<p>{self._words(3, 14)}</p>"))
         top = self._some_of(header, self._links("menu"), self._blurb("notice"), self._blurb("advert"))
-        middle = self._article(headline) if self._chance(0.95) else ""
+        middle = self._article(headline) if "plain" in self._styles or self._chance(0.9) else ""
         middle += self._some_of(self._comments(), self._links("related"), self._form(), self._blurb("advert"))
         if self._chance(0.5):
             middle = self._part("main", middle)
-        columns = [middle, self._sometimes(0.6, self._part("sidebar", self._teaser() + self._links("")))]
+        side = self._words(3, 30) if self._chance(0.2) else self._teaser() + self._links("")
+        columns = [middle, self._sometimes(0.7, self._part("sidebar", side))]
         self._random.shuffle(columns)
         footer = self._part("footer", self._sometimes(0.5, self._links("")) + self._blurb(""))
         bottom, frame = self._some_of(footer, self._blurb("notice")), self._random.choice(_FRAMES)
@@ -71,6 +74,13 @@ class _Layout:
         body = frame.format(top, *columns, bottom)
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n".join(self._lines)
 
+    def _fragment(self) -> tuple[str, str]:
+        """A page that is one line of text, with a menu at most."""
+        block = self._random.choice(["{}", "<p>{}</p>", "<div>{}</div>", "<h1>{}</h1>", "<ul><li>{}</ul>"])
+        line = self._words(1, self._random.choice([3, 40]))
+        frame = self._random.choice(["{}", "{}", "<body>{}</body>", "<article>{}</article>", "<main>{}</main>"])
+        return self._sometimes(0.3, self._links("menu")) + frame.format(block.format(line)), line
+
     def _article(self, headline: str) -> str:
         head = ""
         if self._chance(0.85):

@@ -92,6 +92,11 @@ def test_hand_written_layouts(spark, model):
     assert extracted(spark, model, pages) == [ARTICLE] * len(pages)
 
 
+def test_a_page_of_one_short_line_is_its_own_article(spark, model):
+    frames = ["{}", "<p>{}", "<div>{}</div>", "<article><h1>{}</h1></article>", "<nav>Home</nav><main>{}</main>"]
+    assert extracted(spark, model, [frame.format("Closed today") for frame in frames]) == ["Closed today"] * 5
+
+
 def test_held_out_accuracy(spark, model):
     pages = starter_pages(spark, 300, seed=1).collect()
     texts = extracted(spark, model, [page["html"] for page in pages])
