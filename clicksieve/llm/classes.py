@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.runtime import Columns, map_groups, store
+from clicksieve.llm.corpus import store
+from clicksieve.llm.runtime import Columns, map_groups
 from clicksieve.operators.links import components
 from clicksieve.operators.skew import join_salted
 

@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import one_row_per_id, texts_of, with_ids
-from clicksieve.llm.runtime import store
+from clicksieve.llm.corpus import one_row_per_id, store, texts_of, with_ids
 from clicksieve.operators.skew import broadcast_if_small, join_salted
 
 

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import one_row_per_id
-from clicksieve.llm.runtime import Columns, map_chunks, store
+from clicksieve.llm.corpus import one_row_per_id, store
+from clicksieve.llm.runtime import Columns, map_chunks
 from clicksieve.operators.skew import broadcast_if_small
 
 # So many of the largest sources get a target each, and all others one together.

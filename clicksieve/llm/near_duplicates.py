@@ -21,10 +21,10 @@ from xxhash import xxh3_128_digest
 
 from clicksieve.llm.alignment import edits_within
 from clicksieve.llm.classes import classes_of
-from clicksieve.llm.corpus import one_row_per_id, texts_of, with_ids
+from clicksieve.llm.corpus import one_row_per_id, store, texts_of, with_ids
 from clicksieve.llm.order_minhash import Shingles, labelled_shingles, sketches
 from clicksieve.llm.recurrence import OCCURRENCE, occurrences, recurring
-from clicksieve.llm.runtime import Columns, map_chunks, map_groups, store
+from clicksieve.llm.runtime import Columns, map_chunks, map_groups
 from clicksieve.llm.words import Words, owners_of
 from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salted
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import texts_of
-from clicksieve.llm.runtime import Columns, map_chunks, map_groups, store
+from clicksieve.llm.corpus import store, texts_of
+from clicksieve.llm.runtime import Columns, map_chunks, map_groups
 from clicksieve.llm.tokenizer import TOKENIZER_CHUNK_BYTES, TokenizerFile, load_tokenizer
 from clicksieve.llm.words import bounds_of, owners_of
 

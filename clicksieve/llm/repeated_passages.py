@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import one_row_per_id, texts_of
+from clicksieve.llm.corpus import one_row_per_id, store, texts_of
 from clicksieve.llm.recurrence import OCCURRENCE, occurrences, recurring, salt
-from clicksieve.llm.runtime import Columns, map_chunks, store
+from clicksieve.llm.runtime import Columns, map_chunks
 from clicksieve.llm.words import Words, combine, covered_by, mix, run_hashes, strings
 
 _CLEANED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"

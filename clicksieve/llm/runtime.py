@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code over a corpus in chunks of bounded size, and storing what it finds."""
+"""Running NumPy and Arrow code over a corpus in chunks of bounded size."""
 
 from __future__ import annotations
 
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from clicksieve.session import session_defaults
-from clicksieve.storage import StoragePath, materialize, new_folder
+from clicksieve.storage import StoragePath, new_folder
 
 CHUNK_BYTES = 2 << 20
 
@@ -61,12 +60,6 @@ def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], sche
     return groups.applyInArrow(lambda group: pa.Table.from_pydict(compute(group), arrow_schema), schema)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage and read them back. The shuffle files that led to them are released at once."""
-    with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
-
-
 def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.corpus import one_row_per_id, sample_labels, texts_of, whole_text
+from clicksieve.llm.corpus import one_row_per_id, sample_labels, store, texts_of, whole_text
 from clicksieve.llm.fitting import minimise, sigmoid
-from clicksieve.llm.runtime import Columns, map_chunks, store, text_function
+from clicksieve.llm.runtime import Columns, map_chunks, text_function
 from clicksieve.llm.words import Words, combine, mix
 
 MAX_EXAMPLES = 20_000

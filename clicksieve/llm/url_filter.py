@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.runtime import store
+from clicksieve.llm.corpus import store
 from clicksieve.operators.skew import join_salted
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"

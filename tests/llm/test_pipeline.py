@@ -3,8 +3,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from clicksieve.llm.corpus import read_documents, read_labels
-from clicksieve.llm.runtime import store
+from clicksieve.llm.corpus import read_documents, read_labels, store
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing_columns
 from tests.llm.test_packing import fill_of_sequences
 
