@@ -11,12 +11,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.llm.corpus import read_documents
+from clicksieve.llm.corpus import read_documents, store
 from clicksieve.llm.exact_duplicates import drop_exact_duplicates
 from clicksieve.llm.jobs import MIXTURE, TOXIC_FROM, mixture_rates, packing_plan, toxicity_chain
 from clicksieve.llm.mixing import resample
 from clicksieve.llm.near_duplicates import drop_near_duplicates
-from clicksieve.llm.runtime import store
 from clicksieve.llm.toxicity import drop_flagged
 
 # Repeating documents would undo the two stages before, so the weights are reached by leaving some out.
