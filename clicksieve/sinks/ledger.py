@@ -20,7 +20,7 @@ from clicksieve.storage import StoragePath
 class Ledger:
     """Rows with an ``event_second`` and a ``received_at``, partitioned by the hour of the event.
 
-    A row is remembered for ``horizon`` seconds after it arrived. Beyond that, no lookup reads it.
+    A row is forgotten for a batch whose rows all arrived more than ``horizon`` seconds after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, horizon: int):

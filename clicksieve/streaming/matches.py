@@ -45,13 +45,13 @@ def _pairs(clicking: DataFrame, showing: DataFrame, max_delay: int) -> DataFrame
     clicks = (
         clicking.where("is_click")
         .groupBy(*BY_IMPRESSION, F.expr(f"{floor_to('event_second', MINUTE)} AS minute"))
-        .agg(F.expr("collect_list(event_second) AS clicks"))
+        .agg(F.expr("collect_set(event_second) AS clicks"))
         .selectExpr("*", f"explode({spans}) AS span")
     )
     displays = (
         showing.where("NOT is_click")
         .groupBy(*BY_IMPRESSION, F.expr(f"{floor_to('event_second', span)} AS span"))
-        .agg(F.expr("collect_list(event_second) AS displays"))
+        .agg(F.expr("collect_set(event_second) AS displays"))
     )
     shown = f"filter(displays, shown -> click_second - shown BETWEEN 0 AND {max_delay})"
     return (

@@ -27,20 +27,22 @@ def follow_topics(
     the job's first start, so whatever the group commits later has no effect on a restart. Kafka needs a start for
     every partition: ``partitions`` gives a topic's number where the commit table does not name its last one.
     """
-    if group is None:
-        return source.stream(spark) if isinstance(source, Broker) else stream_messages(spark, source)
-    if isinstance(source, Broker) and not commits_dir:
-        raise ValueError("taking over from a group on a broker needs the folder of the commit table")
-
-    commits = read_offset_commits(spark, commits_dir or source)
     checkpoints = StoragePath(spark, f"{output}/checkpoints")
-    if not (checkpoints / "start").exists():
-        with checkpoints.draft() as draft:
-            committed_positions(commits, group).write.parquet(str(draft))
-            draft.move_to(checkpoints / "start")
-    positions = spark.read.parquet(str(checkpoints / "start"))
-
-    if not isinstance(source, Broker):
-        return from_positions(stream_messages(spark, source), positions)
-    named = dict(commits.groupBy("topic").agg(F.max("partition_no") + 1).collect())
-    return source.starting_at(positions, dict.fromkeys(source.topics, 1) | named | dict(partitions or {})).stream(spark)
+    start, on_broker = checkpoints / "start", isinstance(source, Broker)
+    if group is not None:
+        if on_broker and not commits_dir:
+            raise ValueError("taking over from a group on a broker needs the folder of the commit table")
+        commits = read_offset_commits(spark, commits_dir or source)
+        if not checkpoints.names():
+            with checkpoints.draft() as draft:
+                committed_positions(commits, group).write.parquet(str(draft))
+                draft.move_to(start)
+        if on_broker and start.exists():
+            named = dict(commits.groupBy("topic").agg(F.max("partition_no") + 1).collect())
+            counts = dict.fromkeys(source.topics, 1) | named | dict(partitions or {})
+            source = source.starting_at(spark.read.parquet(str(start)), counts)
+
+    if on_broker:
+        return source.stream(spark)
+    messages = stream_messages(spark, source)
+    return from_positions(messages, spark.read.parquet(str(start))) if start.exists() else messages
