@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm.corpus import one_row_per_id, store, texts_of
 from clicksieve.llm.recurrence import OCCURRENCE, occurrences, recurring, salt
 from clicksieve.llm.runtime import Columns, map_chunks
-from clicksieve.llm.words import Words, combine, covered_by, mix, run_hashes, strings
+from clicksieve.llm.words import Words, bounds_of, combine, covered_by, mix, run_hashes, strings
 
 _CLEANED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
@@ -58,9 +58,10 @@ def remove_repeated_passages(
     anchors = map_chunks(texts, partial(_anchors, window, cover), OCCURRENCE)
     anchored = texts.join(_positions_by_document(recurring(anchors)), "doc_id")
 
-    windows = map_chunks(anchored, partial(_extend, window, cover), f"{OCCURRENCE}, check long")
+    windows = map_chunks(anchored, partial(_extend, window, cover), f"{OCCURRENCE}, check long, echoes array<int>")
     ranked = windows.selectExpr("*", "min(doc_id) OVER (PARTITION BY key, check) AS earliest")
-    repeats = _positions_by_document(ranked.where("settled OR earliest < doc_id"))
+    with_echoes = "explode(array_append(nvl(echoes, array()), position)) AS position"
+    repeats = _positions_by_document(ranked.where("settled OR earliest < doc_id").selectExpr("doc_id", with_echoes))
 
     return map_chunks(texts.join(repeats, "doc_id", "left"), partial(_cut, window), _CLEANED)
 
@@ -78,7 +79,10 @@ def _anchors(window: int, cover: DifferenceCover, chunk: pa.RecordBatch) -> Colu
 
 
 def _extend(window: int, cover: DifferenceCover, chunk: pa.RecordBatch) -> Columns:
-    """Hash each window that holds a recurring anchor. It is settled if an earlier document of the chunk has it."""
+    """Hash each window that holds a recurring anchor. It is settled if an earlier document of the chunk has it.
+
+    Where the chunk's earliest document has a window several times, one row lists the other positions as ``echoes``.
+    """
     words = Words.of(chunk["text"])
     anchors = _listed_words(words, chunk["positions"])
     reach = np.minimum(words.positions[anchors], cover.period - 1)
@@ -92,14 +96,20 @@ def _extend(window: int, cover: DifferenceCover, chunk: pa.RecordBatch) -> Colum
     np.minimum.at(earliest, numbers, doc_ids)
     later = earliest[numbers] < doc_ids
     witness[numbers[~later]] = np.flatnonzero(~later)
-    settled = later & (keys == keys[witness[numbers]])
-    return {
+    witness = witness[numbers]
+    is_copy = (keys == keys[witness]) & (witness != np.arange(len(starts)))
+    settled, is_echo = is_copy & later, is_copy & ~later
+    echo_counts = np.bincount(witness[is_echo], minlength=len(starts))[~is_echo]
+    echoes = positions[is_echo][np.argsort(witness[is_echo], kind="stable")]
+    rows = {
         "key": salt(keys, settled, doc_ids, positions // window),
         "check": np.where(settled, 0, checks.view(np.int64)),
         "doc_id": doc_ids,
         "position": positions,
         "settled": settled,
     }
+    lists = pa.ListArray.from_arrays(bounds_of(echo_counts), echoes, mask=pa.array(echo_counts == 0))
+    return {name: column[~is_echo] for name, column in rows.items()} | {"echoes": lists}
 
 
 def _cut(window: int, chunk: pa.RecordBatch) -> Columns:
