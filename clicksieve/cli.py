@@ -121,6 +121,7 @@ def _parser() -> ArgumentParser:
     rules = ArgumentParser(add_help=False)
     rules.add_argument("--window", dest="size", type=int, help="window length in seconds")
     rules.add_argument("--slide", type=int, help="seconds between window starts")
+    rules.add_argument("--lateness", type=int, help="seconds that a window stays open past its end")
     rules.add_argument("--kinds", type=lambda text: tuple(text.split(",")), help=f"some of {','.join(ALL_KINDS)}")
     for threshold in fields(Thresholds):
         rules.add_argument(f"--{threshold.name.replace('_', '-')}", type=float, help=f"default {threshold.default}")
@@ -143,7 +144,6 @@ def _parser() -> ArgumentParser:
     detect.add_argument("--partitions", action="append", default=[], metavar="TOPIC=COUNT", help="for a takeover")
     detect.add_argument("--output", required=True, help="folder for results and checkpoints; reuse it to resume")
     detect.add_argument("--every", type=int, help="trigger interval in seconds; without it, catch up and end")
-    detect.add_argument("--lateness", type=int, help="seconds that a window stays open past its end")
     detect.add_argument("--clock", type=Clock, metavar="|".join(clock.value for clock in Clock))
     detect.add_argument("--panes", action="store_const", const=True, help="for dense, punctual traffic")
     detect.add_argument("--on-invalid", choices=INVALID_POLICIES, default="quarantine")

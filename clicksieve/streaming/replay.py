@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 
 from clicksieve.functions.times import RECEIVED_SECOND, floor_to
+from clicksieve.operators.frames import no_rows
 from clicksieve.sinks.tables import write_partitioned
 from clicksieve.storage import StoragePath
 from clicksieve.streaming.runner import Job, run_each_batch
@@ -38,6 +39,9 @@ def replay_by_arrival(messages: DataFrame, folder: str, batch_seconds: int, star
     delivered.make_folder()
     job = start(spark.readStream.schema(messages.schema).parquet(str(delivered), recursiveFileLookup=True))
     try:
+        if delivered.names():
+            # After a restart Spark waits for input before it closes the windows that the last batch left due.
+            _deliver_nothing(no_rows(spark, messages.schema), delivered)
         job.catch_up()
         for batch in _in_order(waiting):
             (waiting / batch).move_to(delivered / batch)
@@ -47,6 +51,12 @@ def replay_by_arrival(messages: DataFrame, folder: str, batch_seconds: int, star
     return job
 
 
+def _deliver_nothing(empty: DataFrame, delivered: StoragePath) -> None:
+    with delivered.draft() as draft:
+        empty.write.parquet(str(draft))
+        draft.move_to(delivered / f"restart-{len(delivered.names())}")
+
+
 def _in_order(waiting: StoragePath) -> Iterator[str]:
     for backlog in sorted(waiting.names(), key=int):
         for name in sorted((waiting / backlog).names(), key=lambda name: int(name.removeprefix("arrival="))):

@@ -224,6 +224,14 @@ def test_a_replay_drops_what_came_too_late_and_resumes_with_its_next_batch(spark
     assert len(all_lines(f"{output}/lines")) == 6
 
 
+def test_a_replay_that_stopped_just_before_closing_windows_closes_them_first(spark, inbox, output):
+    inbox.deliver(visit("bot", [0], [0]) + visit("other", displays=[605]))
+    with session_defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert streams.late_event_stream(spark, inbox.path, output, CTR_ONLY).isEmpty()
+    inbox.deliver(visit("bot", clicks=[1]))
+    assert [row.value for row in streams.late_event_stream(spark, inbox.path, output, CTR_ONLY).collect()] == [1.0] * 2
+
+
 def test_a_takeover_starts_at_the_groups_position_and_then_keeps_its_own(spark, inbox, output):
     def take_over(next_offset):
         commits = arrow_table("offset_commits", [("old", "displays", 0, next_offset, instant(next_offset))])
