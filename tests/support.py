@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -123,8 +124,11 @@ class Inbox:
         return rows
 
     def redeliver(self, rows: Iterable[tuple], topic: str = "displays") -> None:
-        table = TOPIC_TABLES[topic]
-        pq.write_table(arrow_table(table, rows), f"{self.path}/{table}.parquet/{next(self._files)}.parquet")
+        table, number = TOPIC_TABLES[topic], next(self._files)
+        file = f"{self.path}/{table}.parquet/{number}.parquet"
+        pq.write_table(arrow_table(table, rows), file)
+        # A stream takes files in the order of their times, which must not tie.
+        os.utime(file, (MIDNIGHT + number,) * 2)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
