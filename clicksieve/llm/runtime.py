@@ -23,6 +23,10 @@ from clicksieve.storage import StoragePath, new_folder
 
 CHUNK_BYTES = 2 << 20
 
+# What the JVM hands to Python at once. Both sides hold a few copies of it outside the heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -30,20 +34,21 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Apply ``compute`` to chunks of whole rows: at most ``chunk_bytes`` of text, plus one row."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch, chunk_bytes):
                 yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(over_partition, schema)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """A function of a text column, computed in chunks. The other columns of a row never leave the JVM."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_batch(texts: pa.Array) -> pa.Array:
@@ -55,7 +60,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
 def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``compute`` to each group, which the caller has cut to a bounded size."""
-    _ship_library(groups.session.sparkContext)
+    _prepare(groups.session)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return groups.applyInArrow(lambda group: pa.Table.from_pydict(compute(group), arrow_schema), schema)
 
@@ -70,6 +75,13 @@ def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]
         yield batch.slice(start, end - start)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Results are computed later, so the size of batches is set for good, unless the session has its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let the executors import this library without having it installed."""

@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 import tokenizers
 from sentencepiece import SentencePieceProcessor
 
+from clicksieve.llm.runtime import BATCH_BYTES
 from clicksieve.llm.words import strings, utf8
 
-# Chunks are larger than usual, because each is compared with all remembered pre-tokens.
-TOKENIZER_CHUNK_BYTES = 6 << 20
-MEMO_BYTES = 48 << 20
+# Chunks are whole batches, because each is compared with all remembered pre-tokens.
+TOKENIZER_CHUNK_BYTES = BATCH_BYTES
+MEMO_BYTES = 32 << 20
 
 _ENCODE_AT_ONCE = 4096
 _IDS = pa.list_(pa.int32())
