@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clicksieve.llm import jobs
+from clicksieve.llm import jobs, near_duplicates
 from clicksieve.llm.alignment import edits_within
 from clicksieve.llm.classes import classes_of
 from clicksieve.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -87,6 +87,22 @@ def test_classes_equal_brute_force_whatever_the_size_of_a_tile(spark, words_per_
     assert by_id(found, "class_id") == classes_by_brute_force(texts)
 
 
+def test_a_flood_of_near_copies_is_connected_by_one_pass_over_small_tiles(spark, monkeypatch):
+    random, passes, links_in_tiles = Random(3), [], near_duplicates._links_in_tiles
+    original = prose(random, 100)
+    texts = [" ".join(original + prose(random, 1)) for _ in range(3000)]
+
+    def recording(tiles, *arguments):
+        passes.append([row["count"] for row in tiles.groupBy("pivot", "tile").count().collect()])
+        return links_in_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", recording)
+    found = near_duplicate_classes(corpus(spark, texts), words_per_tile=5000)
+    assert by_id(found, "class_id") == dict.fromkeys(range(3000), 0)
+    (members_per_tile,) = passes
+    assert max(members_per_tile) < 100 and sum(members_per_tile) < 3 * 3000
+
+
 def test_the_threshold_is_inclusive_and_moved_halves_do_not_align(spark):
     first, second, third = (prose(Random(seed), 104) for seed in range(3))
     texts = [first, first[:84], second, second[:83], third, third[35:] + third[:35]]
