@@ -18,7 +18,10 @@ from clicksieve.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from clicksieve.storage import materialize, new_folder
 
 # Stored pairs are sorted by so many shards of their key, which lets a lookup skip most of their files.
-SHARDS = 4096
+SHARDS = 1024
+
+# Up to so many bridges, keeping track of those crossed would cost more than it saves.
+FEW_BRIDGES = 100_000
 
 
 def click_addresses(events: DataFrame) -> DataFrame:
@@ -77,13 +80,13 @@ def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search over the addresses, which runs until no new one is reached. Only *bridges*, the users of
     several shared addresses, can lead on, so the search never sees the others: they take their distance from
-    their addresses at the end. Whenever half of the bridges have been crossed, these are dropped.
+    their addresses at the end.
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs)
     of_sources = materialize(join_lookup(pairs, sources.select("uid"), ["uid"], "left_semi"))
     shared = materialize(join_lookup(pairs, _repeated(pairs, "ip"), ["ip"]))
-    bridges, crossed = _Bridges(join_lookup(shared, _repeated(shared, "uid"), ["uid"])), []
+    bridges = _Bridges(join_lookup(shared, _repeated(shared, "uid"), ["uid"]))
 
     folder, schema = new_folder(spark, "hops"), "ip string, nearest string"
     level = of_sources.groupBy("ip").agg(F.expr("min(uid) AS nearest"))
@@ -92,12 +95,9 @@ def hops_from(pairs: DataFrame, sources: DataFrame) -> DataFrame:
         addresses = _Frontier.of(spark.read.schema(schema).parquet(f"{folder}/hops={hops}"), "ip")
         if not addresses.size:
             break
-        crossed.append(_Frontier.of(materialize(bridges.step(addresses)), "uid"))
         # Links go both ways, so an address is new unless it lies in this level or the one before.
         known = spark.read.schema(schema).parquet(*{f"{folder}/hops={back}" for back in (hops, max(hops - 1, 1))})
-        level = bridges.step(crossed[-1]).join(known, "ip", "left_anti")
-        if 2 * sum(users.size for users in crossed) > bridges.size:
-            bridges, crossed = bridges.without(crossed), []
+        level = bridges.cross(addresses).join(known, "ip", "left_anti")
 
     reached = spark.read.schema(f"{schema}, hops int").parquet(folder)
     routes = join_lookup(shared, reached, ["ip"]).unionByName(of_sources.selectExpr("*", "uid AS nearest", "0 AS hops"))
@@ -113,35 +113,50 @@ def _shard(key: str) -> str:
 
 
 class _Frontier(NamedTuple):
-    """Stored uids or ips, as ``key`` says, each with its ``nearest`` source."""
+    """At most ``size`` uids or ips, as ``key`` says, each with its ``nearest`` source, and the shards they lie in."""
 
     rows: DataFrame
     key: str
     size: int
-    shards: list[int]
+    in_shards: str = "true"
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> _Frontier:
-        return cls(rows, key, *rows.selectExpr("count(*)", f"collect_set({_shard(key)})").first())
+    def of(cls, stored: DataFrame, key: str) -> _Frontier:
+        size, shards = stored.selectExpr("count(*)", f"collect_set({_shard(key)})").first()
+        return cls(stored, key, size, f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
 
 
 class _Bridges:
-    """Pairs stored twice, in the order of their uids' shards and of their addresses' shards."""
+    """Pairs stored twice, in the order of their uids' shards and of their addresses' shards.
+
+    A step reads only the shards of its frontier. Whenever half of the users have been crossed, these are dropped.
+    """
 
     def __init__(self, pairs: DataFrame):
-        self._by = {}
+        self._store(pairs)
+
+    def cross(self, addresses: _Frontier) -> DataFrame:
+        """The addresses of all who use one of the given ones, each with its least source."""
+        if self._size <= FEW_BRIDGES:
+            return self._step(_Frontier(self._step(addresses), "uid", self._size))
+        self._crossed.append(_Frontier.of(materialize(self._step(addresses)), "uid"))
+        beyond = self._step(self._crossed[-1])
+        if 2 * sum(users.size for users in self._crossed) > self._size:
+            crossed = reduce(DataFrame.union, (users.rows.select("uid") for users in self._crossed))
+            self._store(join_lookup(self._by["uid"], crossed, ["uid"], "left_anti"))
+        return beyond
+
+    def _store(self, pairs: DataFrame) -> None:
+        self._by, self._crossed = {}, []
         for key in ("uid", "ip"):
             sharded = pairs.selectExpr("uid", "ip", f"{_shard(key)} AS shard")
             self._by[key] = pairs = materialize(sharded.hint("rebalance", "shard").sortWithinPartitions("shard"))
-        self.size = self._by["uid"].select("uid").distinct().count()
-
-    def step(self, frontier: _Frontier) -> DataFrame:
-        """The other ends of the frontier's pairs, each with its least source. Only the frontier's shards are read."""
-        pairs = self._by[frontier.key].where(f"shard IN ({', '.join(map(str, frontier.shards)) or 'NULL'})")
-        small = frontier.size <= MAX_BROADCAST_ROWS
-        joined = join_lookup(pairs, F.broadcast(frontier.rows) if small else frontier.rows, [frontier.key])
+        self._size = pairs.select("uid").distinct().count()
+
+    def _step(self, frontier: _Frontier) -> DataFrame:
+        pairs = self._by[frontier.key].where(frontier.in_shards)
+        if frontier.size <= MAX_BROADCAST_ROWS:
+            joined = pairs.join(F.broadcast(frontier.rows), frontier.key)
+        else:
+            joined = join_lookup(pairs, frontier.rows, [frontier.key])
         return joined.groupBy("ip" if frontier.key == "uid" else "uid").agg(F.expr("min(nearest) AS nearest"))
-
-    def without(self, crossed: list[_Frontier]) -> _Bridges:
-        users = reduce(DataFrame.union, (frontier.rows.select("uid") for frontier in crossed))
-        return _Bridges(join_lookup(self._by["uid"], users, ["uid"], "left_anti"))

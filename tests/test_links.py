@@ -30,6 +30,7 @@ def test_hops_cross_a_crowded_address_and_a_chain_without_any_broadcast(spark, m
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(links, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(links, "FEW_BRIDGES", 0)
     crowd = [(f"crowd-{number:04}", "chain-ip-2") for number in range(5000)]
     found = hops_from(pairs(session, chain("chain", 9) + crowd), frame(session, [("chain-0000",)], "uid_reviews"))
     expected = [(f"chain-{hops:04}", hops) for hops in range(9)] + [(uid, 2) for uid, _ in crowd]
