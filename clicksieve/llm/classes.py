@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.corpus import store
-from clicksieve.llm.runtime import Columns, map_groups
+from clicksieve.llm.runtime import Columns, map_chunks
 from clicksieve.operators.links import components
-from clicksieve.operators.skew import join_salted
+from clicksieve.operators.skew import join_lookup, join_salted
 
-MAX_LINKS_IN_ONE_TASK = 500_000
 
+def classes_of(links: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of the links (``a``, ``b``) with the least id connected to it, as ``class_id``.
 
-def classes_of(links: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
-    """Each ``doc_id`` of the stored links (``a``, ``b``) with the least id connected to it, as ``class_id``.
-
-    The graph is contracted in distributed passes. One that a count shows to be a few megabytes is not worth them.
+    Before anything is shuffled, each batch of links is reduced to the least id of every piece that it connects, the
+    piece's root. A document in several pieces ties their roots together, and only this much smaller graph is
+    contracted in distributed passes. No task holds more than a batch, however large a class is.
     """
-    if links.count() <= max_links_in_one_task:
-        whole = links.withColumn("graph", F.lit(0)).coalesce(1).groupBy("graph")
-        return map_groups(whole, _least_connected_ids, "doc_id long, class_id long")
-    labels = store(components(links))
-    least = labels.groupBy("label").agg(F.min("node").alias("class_id"))
-    return join_salted(labels, least, ["label"]).selectExpr("node AS doc_id", "class_id")
+    pieces = store(map_chunks(links, _roots, "doc_id long, root long"))
+    members = store(pieces.groupBy("doc_id").agg(F.min("root").alias("node")))
+    ties = join_lookup(pieces, members, ["doc_id"]).where("node < root").selectExpr("node AS a", "root AS b")
+    labels = store(components(store(ties.distinct())))
+    classes = join_lookup(labels, labels.groupBy("label").agg(F.min("node").alias("class_id")), ["label"])
+    return join_salted(members, classes, ["node"], "left").selectExpr("doc_id", "nvl(class_id, node) AS class_id")
 
 
-def _least_connected_ids(links: pa.Table) -> Columns:
+def _roots(links: pa.RecordBatch) -> Columns:
     ids, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(ids))
     while ends.size:
@@ -37,4 +37,4 @@ def _least_connected_ids(links: pa.Table) -> Columns:
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return {"doc_id": ids, "class_id": ids[roots]}
+    return {"doc_id": ids, "root": ids[roots]}

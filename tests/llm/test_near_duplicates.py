@@ -124,13 +124,13 @@ def test_no_documents(spark):
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [1000, 0])
-def test_chains_and_stars_get_their_least_id(spark, max_links_in_one_task):
+@pytest.mark.parametrize("batches", [1, 30])
+def test_chains_and_stars_get_their_least_id(spark, batches):
     chain = Random(2).sample(range(-10, 10), 20)
     star = [(150, leaf) for leaf in range(100, 140)]
     links = spark.createDataFrame([*zip(chain, chain[1:]), *star], "a long, b long")
     expected = dict.fromkeys(chain, -10) | dict.fromkeys([*range(100, 140), 150], 100)
-    assert by_id(classes_of(links, max_links_in_one_task), "class_id") == expected
+    assert by_id(classes_of(links.repartition(batches)), "class_id") == expected
 
 
 def test_the_job_equals_brute_force(spark, samples):
