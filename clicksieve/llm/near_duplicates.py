@@ -2,8 +2,9 @@
 
 Documents with an equal sketch form a bucket, and the buckets that have the same least document, their pivot, form
 a circle. Circles are examined in tiles of bounded size, each of which reports only the links that join two classes.
-Most circles are one tile. A crowded one is dealt into tiles that overlap a little, which connects a flood of near
-copies in linear time. What that leaves apart is then examined exhaustively, so no candidate is ever passed over.
+Most circles are one tile. A crowded one is dealt into tiles that overlap a little and that all hold its centre, the
+member whose sketches are the most common. That connects a flood of near copies in linear time, whether they resemble
+each other or only their original. What is left apart is then examined exhaustively, so no candidate is passed over.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ from clicksieve.llm.order_minhash import Shingles, labelled_shingles, sketches
 from clicksieve.llm.recurrence import OCCURRENCE, occurrences, recurring
 from clicksieve.llm.runtime import Columns, map_chunks, map_groups
 from clicksieve.llm.words import Words, owners_of
-from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salted
+from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salted, repeat_rows
 
 WORDS_PER_TILE = 50_000
 
 # A tile has about so many members even if they are very long, and so many that are in a second tile too.
 _LEAST_MEMBERS, _SHARED_MEMBERS = 4, 8
 
+# One task sends the text of a centre to at most so many tiles.
+_TILES_PER_SENDER = 256
+
 # Keeps a similarity that is exactly the threshold from being rounded below it.
 _SLACK = 1e-9
 
@@ -68,13 +72,13 @@ def near_duplicate_classes(
     sketched = store(map_chunks(texts, partial(_sketch, nearness), schema))
     circles = store(_circles(sketched, words_per_tile))
 
-    links = _links_in_tiles(_overlapping_tiles(circles), texts, nearness)
+    links = _links_in_tiles(_overlapping_tiles(circles, texts), nearness)
     classes = store(classes_of(links))
 
     undecided = _undecided(circles, classes, sketched, texts, nearness)
     if undecided is not None:
-        more_links = _links_in_tiles(store(_all_tiles(undecided, words_per_tile // 2)), texts, nearness)
-        classes = classes_of(links.unionByName(more_links))
+        tiles = _with_texts(store(_all_tiles(undecided, words_per_tile // 2)), texts)
+        classes = classes_of(links.unionByName(_links_in_tiles(tiles, nearness)))
 
     firsts = sketched.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     by_digest = firsts.join(classes.toDF("first_id", "class_id"), "first_id", "left")
@@ -89,24 +93,37 @@ def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness())
 
 
 def _circles(sketched: DataFrame, words_per_tile: int) -> DataFrame:
-    """Each ``doc_id`` of a circle with its ``size``, and the circle's ``pivot``, ``members`` and ``tiles``."""
+    """Each member's ``doc_id`` and ``size``, with the circle's ``pivot``, ``centre``, ``members`` and ``tiles``."""
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches")
     )
     entries = distinct.selectExpr("doc_id", "size", "explode(sketches) AS sketch")
     buckets = entries.groupBy("sketch").agg(F.min("doc_id").alias("pivot"), F.count("size").alias("members"))
-    shared = join_lookup(entries, buckets.where("members > 1").select("sketch", "pivot"), ["sketch"])
-    members = store(shared.select("pivot", "doc_id", "size").distinct())
-    tiles = f"ceil(least(sum(size) / {words_per_tile}, count(*) / {_LEAST_MEMBERS})) AS tiles"
-    return join_lookup(members, members.groupBy("pivot").agg(F.expr("count(*) AS members"), F.expr(tiles)), ["pivot"])
+    shared = join_lookup(entries, buckets.where("members > 1"), ["sketch"])
+    by_document = shared.groupBy("doc_id", "size").agg(
+        F.sum("members").alias("company"), F.collect_set("pivot").alias("pivots")
+    )
+    members = store(by_document.selectExpr("explode(pivots) AS pivot", "doc_id", "size", "company"))
+    layouts = members.groupBy("pivot").agg(
+        F.expr("max(struct(company, doc_id)).doc_id AS centre"),
+        F.expr("count(*) AS members"),
+        F.expr(f"ceil(least(sum(size) / {words_per_tile}, count(*) / {_LEAST_MEMBERS})) AS tiles"),
+    )
+    return join_lookup(members.drop("company"), layouts, ["pivot"])
 
 
-def _overlapping_tiles(circles: DataFrame) -> DataFrame:
-    """Deal each circle's members at random, some twice: the tiles then hang together though no document is a hub."""
+def _overlapping_tiles(circles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal the texts of each circle at random, some of them twice, and its centre into every tile."""
+    is_everywhere = F.expr("doc_id = centre AND tiles > 1")
+    centres = _with_texts(circles.where(is_everywhere).select("doc_id", "pivot", "tiles"), texts)
+    copies = repeat_rows(centres, "tiles", _TILES_PER_SENDER)
+    copies = copies.selectExpr("doc_id", "text", "pivot", "copy_no - 1 AS tile")
+
     first, second = (f"pmod(xxhash64(doc_id, pivot, {deal}), tiles)" for deal in (1, 2))
     is_shared = f"pmod(xxhash64(doc_id, pivot), members) < {_SHARED_MEMBERS} * tiles"
     tile = f"explode(array_distinct(array({first}, if({is_shared}, {second}, {first})))) AS tile"
-    return circles.selectExpr("doc_id", "doc_id AS class_id", "pivot", tile)
+    others = _with_texts(circles.where(~is_everywhere).selectExpr("doc_id", "pivot", tile), texts)
+    return others.unionByName(copies).withColumn("class_id", F.col("doc_id"))
 
 
 def _undecided(
@@ -160,9 +177,12 @@ def _all_tiles(members: DataFrame, words_per_block: int) -> DataFrame:
     return placed.selectExpr("doc_id", "class_id", "pivot", tile)
 
 
-def _links_in_tiles(tiles: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
-    filled = texts.join(broadcast_if_small(tiles), "doc_id").groupBy("pivot", "tile")
-    return store(map_groups(filled, partial(_connect, nearness), "a long, b long"))
+def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(stored), "doc_id")
+
+
+def _links_in_tiles(tiles: DataFrame, nearness: Nearness) -> DataFrame:
+    return store(map_groups(tiles.groupBy("pivot", "tile"), partial(_connect, nearness), "a long, b long"))
 
 
 def _read(texts: pa.Array, nearness: Nearness) -> tuple[list[np.ndarray], Shingles]:

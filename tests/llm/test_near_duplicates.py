@@ -87,10 +87,22 @@ def test_classes_equal_brute_force_whatever_the_size_of_a_tile(spark, words_per_
     assert by_id(found, "class_id") == classes_by_brute_force(texts)
 
 
-def test_a_flood_of_near_copies_is_connected_by_one_pass_over_small_tiles(spark, monkeypatch):
-    random, passes, links_in_tiles = Random(3), [], near_duplicates._links_in_tiles
+def copies_near_each_other(random: Random, count: int) -> list[list[str]]:
     original = prose(random, 100)
-    texts = [" ".join(original + prose(random, 1)) for _ in range(3000)]
+    return [original + prose(random, 1) for _ in range(count)]
+
+
+def copies_near_only_their_original(random: Random, count: int) -> list[list[str]]:
+    original = prose(random, 100)
+    copies = [original + prose(random, 18) for _ in range(count - 1)]
+    copies.insert(count // 2, original)
+    return copies
+
+
+@pytest.mark.parametrize(("flood", "deals"), [(copies_near_each_other, 3), (copies_near_only_their_original, 6)])
+def test_a_flood_of_near_copies_is_connected_by_one_pass_over_small_tiles(spark, monkeypatch, flood, deals):
+    passes, links_in_tiles = [], near_duplicates._links_in_tiles
+    texts = list(map(" ".join, flood(Random(3), 3000)))
 
     def recording(tiles, *arguments):
         passes.append([row["count"] for row in tiles.groupBy("pivot", "tile").count().collect()])
@@ -100,7 +112,7 @@ def test_a_flood_of_near_copies_is_connected_by_one_pass_over_small_tiles(spark,
     found = near_duplicate_classes(corpus(spark, texts), words_per_tile=5000)
     assert by_id(found, "class_id") == dict.fromkeys(range(3000), 0)
     (members_per_tile,) = passes
-    assert max(members_per_tile) < 100 and sum(members_per_tile) < 3 * 3000
+    assert max(members_per_tile) < 100 and sum(members_per_tile) < deals * 3000
 
 
 def test_the_threshold_is_inclusive_and_moved_halves_do_not_align(spark):
