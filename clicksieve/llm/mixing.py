@@ -6,7 +6,8 @@ each divided by the domain's supply. With that scaling, and distances between ra
 length 1 is always safe, and moves a rate by its posteriors times one vector that is the same for all documents.
 So rates need not be stored between passes: every task replays the steps so far, and returns one sum per domain.
 
-Sources are balanced in the same fit, as further domains to which a document belongs wholly or not at all.
+Every source, however many there are, starts at the rate that gives it exactly its weight. The fit then holds the
+sources there as further domains, to which a document belongs wholly or not at all.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.corpus import one_row_per_id, store
 from clicksieve.llm.runtime import Columns, map_chunks
-from clicksieve.operators.skew import broadcast_if_small
+from clicksieve.operators.skew import broadcast_if_small, join_salted
 
-# So many of the largest sources get a target each, and all others one together.
-SOURCES_WITH_OWN_TARGET = 32
+# While domains are steered, so many of the largest sources are held to their weights one by one, the rest in sum.
+SOURCES_HELD_SINGLY = 32
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,12 @@ class Mixture:
 class _Descent:
     """The steps so far, each a momentum and a gradient per domain, from which any document's rate follows."""
 
-    start: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, shares: np.ndarray) -> np.ndarray:
-        rates = before = np.full(len(shares), self.start)
+    def rates(self, chunk: pa.RecordBatch) -> np.ndarray:
+        shares = _shares(chunk)
+        rates = before = chunk["start"].to_numpy()
         for momentum, gradient in self.steps:
             moved = rates + momentum * (rates - before) - shares @ gradient
             rates, before = moved.clip(0, self.max_rate), rates
@@ -79,17 +80,21 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     memberships = store(memberships.select("doc_id", "source", n_tokens, posteriors.alias("posteriors")))
 
     shares, weights = F.col("posteriors"), np.divide(mixture.weights, sum(mixture.weights))
+    start = F.lit(float(mixture.budget))
     if mixture.source_exponent is not None:
-        in_source, source_weights = _source_targets(memberships, mixture.source_exponent)
+        sources = _weighted_sources(memberships, mixture.source_exponent)
+        memberships, start = _with_boost(memberships, sources), start * F.col("boost")
+        in_source, source_weights = _source_targets(sources)
         shares = F.array(*(share / 2 for share in (*(shares[domain] for domain in range(len(weights))), *in_source)))
         weights = np.append(weights, source_weights) / 2
-    descent = _descend(memberships.select("n_tokens", shares.alias("shares")), weights, mixture)
+    memberships = memberships.withColumns({"shares": shares, "start": F.least(start, F.lit(mixture.max_rate))})
+    descent = _descend(memberships.select("n_tokens", "shares", "start"), weights, mixture)
 
     def with_rate(chunk: pa.RecordBatch) -> Columns:
-        return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(_shares(chunk)))
+        return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(chunk))
 
     schema = "doc_id long, source string, n_tokens long, posteriors array<double>, rate double"
-    rated = map_chunks(memberships.withColumn("shares", shares), with_rate, schema)
+    rated = map_chunks(memberships, with_rate, schema)
     draw = f"shiftrightunsigned(xxhash64(doc_id, 'copies', {mixture.seed}), 11) / pow(2, 53)"
     return rated.selectExpr("*", f"int(rate) + int({draw} < rate - int(rate)) AS copies")
 
@@ -101,20 +106,36 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.join(drawn, documents["doc_id"] == drawn["doc_id"]).select(documents["*"])
 
 
-def _source_targets(memberships: DataFrame, exponent: float) -> tuple[list[Column], np.ndarray]:
+def _weighted_sources(memberships: DataFrame, exponent: float) -> DataFrame:
+    """Each ``source`` that has tokens, with its ``weight`` and its ``boost``: that weight over its present share."""
+    sizes = store(memberships.where("n_tokens > 0").groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
+    power = F.pow("tokens", exponent)
+    all_powers, all_tokens = sizes.agg(F.sum(power), F.sum("tokens")).first()
+    weight = power / all_powers
+    return sizes.select("source", weight.alias("weight"), (weight * all_tokens / F.col("tokens")).alias("boost"))
+
+
+def _with_boost(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the ``boost`` of each row's source. Inside an array, a null source matches itself."""
+    key = F.array("source").alias("source_key")
+    boosted = join_salted(memberships.select("*", key), sources.select(key, "boost"), ["source_key"], "left")
+    return store(boosted.drop("source_key").fillna({"boost": 1.0}))
+
+
+def _source_targets(sources: DataFrame) -> tuple[list[Column], np.ndarray]:
     """For each of the largest sources and for the rest: whether a row is in it, as 0 or 1, and its weight."""
-    sizes = memberships.where("n_tokens > 0").groupBy("source").agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
-    largest = sizes.orderBy(F.desc("weight"), "source").limit(SOURCES_WITH_OWN_TARGET).collect()
-    weights = np.array([weight for _, weight in largest]) / (sizes.agg(F.sum("weight")).first()[0] or 1)
+    largest = sources.select("source", "weight").orderBy(F.desc("weight"), "source").take(SOURCES_HELD_SINGLY)
+    weights = np.array([weight for _, weight in largest])
     in_source = [F.col("source").eqNullSafe(source) for source, _ in largest]
     in_source.append(~F.array_contains(F.array(F.lit(False), *in_source), True))
     return [inside.cast("double") for inside in in_source], np.append(weights, 1 - weights.sum())
 
 
 def _descend(memberships: DataFrame, weights: np.ndarray, mixture: Mixture) -> _Descent:
-    descent = _Descent(float(min(mixture.budget, mixture.max_rate)), mixture.max_rate)
+    descent = _Descent(mixture.max_rate)
     totals = before = _expected_tokens(memberships, descent, len(weights))
-    supply = totals / descent.start
+    supplies = (F.expr(f"nvl(sum(n_tokens * shares[{domain}]), 0)") for domain in range(len(weights)))
+    supply = np.array(memberships.agg(*supplies).first())
     budget = mixture.budget * supply.sum()
     targets, allowed = budget * weights, mixture.tolerance * budget
     # A domain with less than one token in the whole corpus cannot be steered.
@@ -141,8 +162,7 @@ def _descend(memberships: DataFrame, weights: np.ndarray, mixture: Mixture) -> _
 
 def _expected_tokens(memberships: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
     def partial_sums(chunk: pa.RecordBatch) -> Columns:
-        shares = _shares(chunk)
-        return {"tokens": [(descent.rates(shares) * chunk["n_tokens"].to_numpy()) @ shares]}
+        return {"tokens": [(descent.rates(chunk) * chunk["n_tokens"].to_numpy()) @ _shares(chunk)]}
 
     sums = (F.expr(f"nvl(sum(tokens[{domain}]), 0)") for domain in range(domains))
     return np.array(map_chunks(memberships, partial_sums, "tokens array<double>").agg(*sums).first())

@@ -45,6 +45,13 @@ def test_sources_and_domains_meet_their_targets_together(spark):
     assert np.add.reduceat(shares, [0, 2500, 2600]) == pytest.approx([0.25, 0.05, 0.7], abs=0.001)
 
 
+def test_each_of_very_many_sources_gets_its_own_weight(spark):
+    tokens = np.arange(100, 1100)
+    sources, posteriors = [None, *map(str, tokens[1:])], np.full((1000, 2), 0.5)
+    rates = fit(spark, sources, tokens, posteriors, Mixture([1, 1], source_exponent=0.5))["rate"].to_numpy()
+    assert rates * tokens / tokens.sum() == pytest.approx(np.sqrt(tokens) / np.sqrt(tokens).sum())
+
+
 def test_a_target_beyond_the_supply_is_reported(spark):
     rows = [(0, "a", 900, [1.0, 0.0, 0.0]), (1, "a", 100, [0.0, 1.0, 0.0]), (2, None, None, None)]
     with pytest.warns(UserWarning, match="the mixture has"):
