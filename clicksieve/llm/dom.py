@@ -34,6 +34,7 @@ _MARKUP = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_NOT_TYPED_INTO = re.compile(r"""type\s*+=\s*+["']?(?:checkbox|hidden|radio)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -47,6 +48,7 @@ class Node:
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    has_input: bool = False
     children: list[Node] = field(default_factory=list, repr=False)
 
 
@@ -114,6 +116,8 @@ class _TreeBuilder:
             self.end("a")
         elif tag == "br":
             self.add_text(" ")
+        elif tag == "input" and not _NOT_TYPED_INTO.search(attributes):
+            self._open[-1].block.has_input = True
         if tag in _VOID or tag not in _BLOCKS and attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
 

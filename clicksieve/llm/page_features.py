@@ -16,7 +16,8 @@ _MARGIN_WORDS = re.compile(
     r"|foot|footer|gdpr|legal|login|menus?|menubar|meta|modal|nav|navbar|navigation|newsletter|notice|notification"
     r"|overlay|pager|pagination|paywall|popular|popup|promo\w*|rail|recommend\w*|related|repl(?:y|ies)|respon(?:d|ses?)"
     r"|search|shar(?:e|ing)|side|sidebar|signup|skip|social|sponsor\w*|subscri\w+|tags|teasers?|toolbar|topbar"
-    r"|trending|widgets?)\b"
+    r"|trending|widgets?"
+    r"|anuncios?|anzeigen?|comentarios?|commentaires?|kommentare?|publicidad|publicite|werbung)\b"
 )
 _MARGIN_TITLE = re.compile(
     r"(?:\d+ |reader |user )?(?:[ck]omm?ent(?:s|are|aires|arios)?|replies|responses|leave a (?:comment|reply)"
@@ -36,6 +37,9 @@ _WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _FLOW = HEADINGS | {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "text", "ul"}
 _LISTINGS = _FLOW | {"table", "tbody", "td", "th", "thead", "tr"}
 
+# A block around an input field is taken for a form if it has fewer characters.
+_FORM_CHARS = 400
+
 EDGE_KINDS = 4
 
 
@@ -44,9 +48,12 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     nodes = page.nodes
     chars = _totals(nodes, [len(node.text) for node in nodes])
     links = _totals(nodes, [node.link_chars for node in nodes])
-    roles = ["margin" if _has_margin_title(node) else _role(node.tag, node.names) for node in nodes]
+    roles = [
+        "margin" if _has_margin_title(node) or _works_as_form(node, length) else _role(node.tag, node.names)
+        for node, length in zip(nodes, chars)
+    ]
     headline = _headline(page, _zones(nodes, roles))
-    zones = _zones(nodes, _roles_around(headline, nodes, roles, chars))
+    zones = _zones(nodes, _roles_around(headline, nodes, roles))
 
     in_item = _within(nodes, _repeated_items(nodes, chars) - set(_ancestors(headline)))
     prose = [
@@ -108,10 +115,25 @@ def _role(tag: str, names: str) -> str:
     return "main" if tag == "main" or _MAIN_WORDS.search(words) else ""
 
 
-def _has_margin_title(node: Node) -> bool:
+def _title(node: Node) -> Node | None:
+    """The text of the heading with which an element begins."""
     first = node.children[0] if node.children and node.tag not in ("root", "body") else None
-    title = first.children[0].text if first and first.tag in HEADINGS and first.children else ""
-    return bool(title and _MARGIN_TITLE.fullmatch(title))
+    return first.children[0] if first and first.tag in HEADINGS and first.children else None
+
+
+def _has_margin_title(node: Node) -> bool:
+    title = _title(node)
+    return bool(title and _MARGIN_TITLE.fullmatch(title.text))
+
+
+def _works_as_form(node: Node, chars: int) -> bool:
+    return node.has_input and node.tag in ("div", "section") and chars < _FORM_CHARS
+
+
+def _teasers(articles: set[Node]) -> set[Node]:
+    """The articles whose titles lead to other pages, if there are several."""
+    linked = {node for node in articles if (title := _title(node)) and 2 * title.link_chars > len(title.text)}
+    return linked if len(linked) > 1 else set()
 
 
 def _zones(nodes: list[Node], roles: list[str]) -> list[str]:
@@ -161,14 +183,16 @@ def _headline(page: Page, zones: list[str]) -> Node | None:
     return best.parent if best and merit(best) > 1 + 2 * (best.link_chars > 0) else None
 
 
-def _roles_around(headline: Node | None, nodes: list[Node], roles: list[str], chars: list[int]) -> list[str]:
+def _roles_around(headline: Node | None, nodes: list[Node], roles: list[str]) -> list[str]:
     """The roles once the headline is known.
 
-    What encloses the article is no margin whatever it is called, such as a form around a whole page. And if the
-    headline is in an ``article`` element, the other ones are teasers or replies.
+    What encloses the headline and most text outside the other margins is no margin whatever it is called, such as a
+    form around a whole page. And if the headline is in an ``article`` element, the other ones are teasers or replies.
     """
     roles, above, around_article = list(roles), _ancestors(headline), False
     wrappers = _ancestors(next((node for node in nodes if node.tag == "main"), None))
+    in_margin = _within(nodes, {node for node, role in zip(nodes, roles) if role == "margin"}.difference(above))
+    chars = _totals(nodes, [0 if aside else len(node.text) for node, aside in zip(nodes, in_margin)])
     for node in above:
         around_article |= node.tag == "article"
         if around_article or 2 * chars[node.number] > chars[0]:
@@ -176,7 +200,8 @@ def _roles_around(headline: Node | None, nodes: list[Node], roles: list[str], ch
     for node in wrappers:
         if roles[node.number] in ("margin", "head") and node.tag in _WRAPPER_TAGS:
             roles[node.number] = "story" if node.tag == "article" else ""
-    for node in {node for node in nodes if around_article and node.tag == "article"}.difference(above):
+    others = {node for node in nodes if headline and node.tag == "article"}.difference(above)
+    for node in others if around_article else _teasers(others):
         roles[node.number] = "margin"
     return roles
 

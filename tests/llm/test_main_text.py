@@ -45,6 +45,11 @@ LAYOUTS = [
     <div><h1>Flood</h1><div><div>{FIRST}</div><div>Yes.</div><div>{LAST}</div></div></div></div>""",
     f"""<main><h1>Flood</h1><section>{BODY}</section><section><h2>Comments (1)</h2><p>{OTHER}</p></section></main>""",
     f"""<article><h1>Flood</h1>{BODY}</article><article><h2><a href="/x">Drought</a></h2><p>{OTHER}</p></article>""",
+    f"""<article><h2><a href="/x">Drought</a></h2><p>{OTHER}</p></article>""" * 3 + f"<div><h1>Flood</h1>{BODY}</div>",
+    f"""<div class="layout-sidebar"><div><h1>Flood</h1>{BODY}</div><div class="sidebar"><p>{OTHER}</p></div></div>
+    <div id="comments"><p>{OTHER * 9}</p></div>""",
+    f"""<article><h1>Flood</h1>{BODY}<div><p>Get our letter every morning</p><input type="email"></div></article>""",
+    f"""<div><h1>Flood</h1>{BODY}<div class="werbung">Buy boots</div><div id="commentaires">{OTHER}</div></div>""",
 ]
 
 
