@@ -7,7 +7,8 @@ length 1 is always safe, and moves a rate by its posteriors times one vector tha
 So rates need not be stored between passes: every task replays the steps so far, and returns one sum per domain.
 
 Every source, however many there are, starts at the rate that gives it exactly its weight. The fit then holds the
-sources there as further domains, to which a document belongs wholly or not at all.
+sources there as further domains, to which a document belongs wholly or not at all. As every token then counts twice,
+steps are half as long. The sums and steps of the sources stay in a table, which each pass joins to the documents.
 """
 
 from __future__ import annotations
@@ -18,15 +19,14 @@ from warnings import warn
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clicksieve.llm.corpus import one_row_per_id, store
 from clicksieve.llm.runtime import Columns, map_chunks
-from clicksieve.operators.skew import broadcast_if_small, join_salted
+from clicksieve.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, join_salted
 
-# While domains are steered, so many of the largest sources are held to their weights one by one, the rest in sum.
-SOURCES_HELD_SINGLY = 32
+_SOURCES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,12 @@ class Mixture:
     source_exponent: float | None = None
     budget: float = 1.0
     max_rate: float = 4.0
-    # The share of the budget by which a domain may miss its target.
+    # The share of the budget by which a domain or a source may miss its target.
     tolerance: float = 0.0005
     max_passes: int = 100
     seed: int = 0
+    # The share of its own target by which a source may miss it, so that small sources count too.
+    source_tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         if min(self.weights) < 0 or min(sum(self.weights), self.budget, self.max_rate) <= 0:
@@ -53,20 +55,48 @@ class Mixture:
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps so far, each a momentum and a gradient per domain, from which any document's rate follows."""
+    """The steps so far, each a momentum and a gradient per domain. With those of its source, they give a row's rate."""
 
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
     def rates(self, chunk: pa.RecordBatch) -> np.ndarray:
-        shares = _shares(chunk)
+        posteriors = _matrix(chunk["posteriors"])
         rates = before = chunk["start"].to_numpy()
-        for momentum, gradient in self.steps:
-            moved = rates + momentum * (rates - before) - shares @ gradient
+        for (momentum, gradient), source_gradient in zip(self.steps, _matrix(chunk["gradients"]).T, strict=True):
+            moved = rates + momentum * (rates - before) - posteriors @ gradient - source_gradient
             rates, before = moved.clip(0, self.max_rate), rates
         return rates
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The rows, with the tokens that each domain and source has, and its quota: its target at a budget of 1."""
+
+    memberships: DataFrame
+    supply: np.ndarray
+    quotas: np.ndarray
+    sources: DataFrame
+    n_sources: int
+
+    @classmethod
+    def of(cls, memberships: DataFrame, mixture: Mixture) -> _Corpus:
+        weights = np.divide(mixture.weights, sum(mixture.weights))
+        supplies = (F.expr(f"nvl(sum(n_tokens * posteriors[{domain}]), 0)") for domain in range(len(weights)))
+        supply = np.array(memberships.agg(*supplies).first())
+        sources = _weighted_sources(memberships, mixture.source_exponent)
+        return cls(memberships, supply, weights * supply.sum(), sources, sources.count())
+
+    def with_steps(self, sources: DataFrame, descent: _Descent) -> DataFrame:
+        """Each row with the ``start`` and ``gradients`` of its source. Inside an array, null matches itself."""
+        key = F.array("source").alias("source_key")
+        rows, lookup = self.memberships.select("*", key), sources.select(key, "start", "gradients")
+        # Four gradients take the room of one short row.
+        if self.n_sources * (1 + len(descent.steps) / 4) <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(lookup), "source_key").drop("source_key")
+        return join_salted(rows, lookup, ["source_key"]).drop("source_key")
+
+
 def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     """Give each row (``doc_id``, ``source``, ``n_tokens``, ``posteriors``) a ``rate`` and a number of ``copies``.
 
@@ -79,22 +109,14 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     n_tokens = F.expr("bigint(nvl(n_tokens, 0)) AS n_tokens")
     memberships = store(memberships.select("doc_id", "source", n_tokens, posteriors.alias("posteriors")))
 
-    shares, weights = F.col("posteriors"), np.divide(mixture.weights, sum(mixture.weights))
-    start = F.lit(float(mixture.budget))
-    if mixture.source_exponent is not None:
-        sources = _weighted_sources(memberships, mixture.source_exponent)
-        memberships, start = _with_boost(memberships, sources), start * F.col("boost")
-        in_source, source_weights = _source_targets(sources)
-        shares = F.array(*(share / 2 for share in (*(shares[domain] for domain in range(len(weights))), *in_source)))
-        weights = np.append(weights, source_weights) / 2
-    memberships = memberships.withColumns({"shares": shares, "start": F.least(start, F.lit(mixture.max_rate))})
-    descent = _descend(memberships.select("n_tokens", "shares", "start"), weights, mixture)
+    corpus = _Corpus.of(memberships, mixture)
+    descent, sources = _descend(corpus, mixture)
 
     def with_rate(chunk: pa.RecordBatch) -> Columns:
         return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(chunk))
 
     schema = "doc_id long, source string, n_tokens long, posteriors array<double>, rate double"
-    rated = map_chunks(memberships, with_rate, schema)
+    rated = map_chunks(corpus.with_steps(sources, descent), with_rate, schema)
     draw = f"shiftrightunsigned(xxhash64(doc_id, 'copies', {mixture.seed}), 11) / pow(2, 53)"
     return rated.selectExpr("*", f"int(rate) + int({draw} < rate - int(rate)) AS copies")
 
@@ -106,67 +128,92 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.join(drawn, documents["doc_id"] == drawn["doc_id"]).select(documents["*"])
 
 
-def _weighted_sources(memberships: DataFrame, exponent: float) -> DataFrame:
-    """Each ``source`` that has tokens, with its ``weight`` and its ``boost``: that weight over its present share."""
-    sizes = store(memberships.where("n_tokens > 0").groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
-    power = F.pow("tokens", exponent)
+def _weighted_sources(memberships: DataFrame, exponent: float | None) -> DataFrame:
+    """Each ``source`` with its ``tokens`` and its ``quota``, which is null without tokens or without an exponent."""
+    sizes = store(memberships.groupBy("source").agg(F.expr("sum(n_tokens) FILTER (WHERE n_tokens > 0) AS tokens")))
+    power = F.pow("tokens", F.lit(exponent).cast("double"))
     all_powers, all_tokens = sizes.agg(F.sum(power), F.sum("tokens")).first()
-    weight = power / all_powers
-    return sizes.select("source", weight.alias("weight"), (weight * all_tokens / F.col("tokens")).alias("boost"))
-
-
-def _with_boost(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the ``boost`` of each row's source. Inside an array, a null source matches itself."""
-    key = F.array("source").alias("source_key")
-    boosted = join_salted(memberships.select("*", key), sources.select(key, "boost"), ["source_key"], "left")
-    return store(boosted.drop("source_key").fillna({"boost": 1.0}))
-
+    return sizes.withColumn("quota", power / all_powers * all_tokens)
 
-def _source_targets(sources: DataFrame) -> tuple[list[Column], np.ndarray]:
-    """For each of the largest sources and for the rest: whether a row is in it, as 0 or 1, and its weight."""
-    largest = sources.select("source", "weight").orderBy(F.desc("weight"), "source").take(SOURCES_HELD_SINGLY)
-    weights = np.array([weight for _, weight in largest])
-    in_source = [F.col("source").eqNullSafe(source) for source, _ in largest]
-    in_source.append(~F.array_contains(F.array(F.lit(False), *in_source), True))
-    return [inside.cast("double") for inside in in_source], np.append(weights, 1 - weights.sum())
 
-
-def _descend(memberships: DataFrame, weights: np.ndarray, mixture: Mixture) -> _Descent:
-    descent = _Descent(mixture.max_rate)
-    totals = before = _expected_tokens(memberships, descent, len(weights))
-    supplies = (F.expr(f"nvl(sum(n_tokens * shares[{domain}]), 0)") for domain in range(len(weights)))
-    supply = np.array(memberships.agg(*supplies).first())
-    budget = mixture.budget * supply.sum()
-    targets, allowed = budget * weights, mixture.tolerance * budget
+def _descend(corpus: _Corpus, mixture: Mixture) -> tuple[_Descent, DataFrame]:
+    """The steps of the domains, and the table with those of the sources."""
+    descent, budget = _Descent(mixture.max_rate), float(mixture.budget)
+    start = F.least(budget * F.expr("nvl(quota / tokens, 1)"), F.lit(mixture.max_rate))
+    no_steps = F.array().cast("array<double>")
+    sources = corpus.sources.withColumns({"start": start, "gradients": no_steps, "total": F.lit(0.0)})
+    length = 1 if mixture.source_exponent is None else 0.5
     # A domain with less than one token in the whole corpus cannot be steered.
-    inverse_supply = (supply >= 1) / np.maximum(supply, 1)
-
-    def loss(expected: np.ndarray) -> float:
-        return (expected - targets) ** 2 @ inverse_supply
+    inverse_supply = (corpus.supply >= 1) / np.maximum(corpus.supply, 1)
+
+    totals, streak = np.zeros(len(corpus.supply)), 0
+    while True:
+        targets = budget * corpus.quotas
+        allowed = mixture.tolerance * targets.sum()
+        sources = _expected_tokens(corpus, sources, descent)
+        found = _summary(sources, budget, allowed, mixture)
+        totals, before = np.array(found["totals"]), totals
+        miss = max(np.abs(totals - targets).max(), found["miss"])
+        if miss <= allowed and not found["off_target"]:
+            return descent, sources
+        if len(descent.steps) >= mixture.max_passes:
+            break
+        if descent.steps:
+            at_rest = np.abs(totals - before).max() <= allowed / 100 and not found["moving"]
+            if at_rest and streak == 0:
+                break
+            added_loss = ((totals - targets) ** 2 - (before - targets) ** 2) @ inverse_supply + found["added_loss"]
+            streak = 0 if at_rest or added_loss > 0 else streak + 1
 
-    streak = 0
-    while np.abs(totals - targets).max() > allowed and len(descent.steps) < mixture.max_passes:
         momentum = streak / (streak + 3)
-        gradient = (totals + momentum * (totals - before) - targets) * inverse_supply
+        gradient = length * (totals + momentum * (totals - before) - budget * corpus.quotas) * inverse_supply
         descent = replace(descent, steps=(*descent.steps, (momentum, gradient)))
-        totals, before = _expected_tokens(memberships, descent, len(targets)), totals
-        at_rest = np.abs(totals - before).max() <= allowed / 100
-        if at_rest and streak == 0:
-            break
-        streak = 0 if at_rest or loss(totals) > loss(before) else streak + 1
+        source_gradient = f"{length}D * (total + {momentum}D * (total - before) - {budget}D * quota) / tokens"
+        sources = sources.withColumn("gradients", F.expr(f"array_append(gradients, nvl({source_gradient}, 0))"))
 
-    if (miss := np.abs(totals - targets).max()) > allowed:
-        warn(f"after {len(descent.steps)} passes the mixture has missed a target by {miss / budget:.2%} of its budget")
-    return descent
+    warn(
+        f"after {len(descent.steps)} passes the mixture has missed a target by {miss / targets.sum():.2%} of its "
+        f"budget, and {found['off_target']} of {corpus.n_sources} sources are off their targets"
+    )
+    return descent, sources
 
 
-def _expected_tokens(memberships: DataFrame, descent: _Descent, domains: int) -> np.ndarray:
-    def partial_sums(chunk: pa.RecordBatch) -> Columns:
-        return {"tokens": [(descent.rates(chunk) * chunk["n_tokens"].to_numpy()) @ _shares(chunk)]}
-
-    sums = (F.expr(f"nvl(sum(tokens[{domain}]), 0)") for domain in range(domains))
-    return np.array(map_chunks(memberships, partial_sums, "tokens array<double>").agg(*sums).first())
+def _expected_tokens(corpus: _Corpus, sources: DataFrame, descent: _Descent) -> DataFrame:
+    """One pass: ``sources`` with each one's expected tokens, in ``total`` and ``by_domain``, and those ``before``."""
 
-
-def _shares(chunk: pa.RecordBatch) -> np.ndarray:
-    return chunk["shares"].flatten().to_numpy().reshape(chunk.num_rows, -1)
+    def partial_sums(chunk: pa.RecordBatch) -> Columns:
+        names = chunk["source"].dictionary_encode(null_encoding="encode")
+        owners, expected = names.indices.to_numpy(), descent.rates(chunk) * chunk["n_tokens"].to_numpy()
+        by_domain = np.column_stack([np.bincount(owners, expected * share) for share in _matrix(chunk["posteriors"]).T])
+        return {
+            "source": names.dictionary,
+            "total": np.bincount(owners, expected),
+            "by_domain": pa.FixedSizeListArray.from_arrays(by_domain.ravel(), by_domain.shape[1]),
+        }
+
+    schema = "source string, total double, by_domain array<double>"
+    parts = map_chunks(corpus.with_steps(sources, descent).drop("doc_id"), partial_sums, schema)
+    known = sources.selectExpr("source", "tokens", "quota", "start", "gradients", "total AS before")
+    carried = (F.first(column, ignorenulls=True).alias(column) for column in known.columns[1:])
+    by_domain = F.array(*(F.sum(F.col("by_domain")[domain]) for domain in range(len(corpus.supply))))
+    sums = (F.sum("total").alias("total"), by_domain.alias("by_domain"))
+    summed = parts.unionByName(known, allowMissingColumns=True).groupBy("source").agg(*carried, *sums)
+    return store(summed.coalesce(1 + corpus.n_sources // _SOURCES_PER_TASK))
+
+
+def _summary(sources: DataFrame, budget: float, allowed: float, mixture: Mixture) -> Row:
+    """The ``totals`` of the domains after a pass, and how the sources stand to their targets."""
+    target = f"{budget}D * quota"
+    leeway = f"least({allowed}D, {float(mixture.source_tolerance)}D * {target})"
+    totals = ", ".join(f"nvl(sum(by_domain[{domain}]), 0)" for domain in range(len(mixture.weights)))
+    return sources.selectExpr(
+        f"array({totals}) AS totals",
+        f"nvl(max(abs(total - {target})), 0) AS miss",
+        f"count_if(abs(total - {target}) > {leeway}) AS off_target",
+        f"count_if(quota IS NOT NULL AND abs(total - before) > {leeway} / 100) AS moving",
+        f"nvl(sum((pow(total - {target}, 2) - pow(before - {target}, 2)) / tokens), 0) AS added_loss",
+    ).first()
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.llm import jobs
+from clicksieve.llm import jobs, mixing
 from clicksieve.llm.domains import domain_memberships, fit_domains
 from clicksieve.llm.mixing import Mixture, fit_rates, resample
 from clicksieve.llm.tokenizer import TokenizerFile
@@ -52,6 +52,27 @@ def test_each_of_very_many_sources_gets_its_own_weight(spark):
     assert rates * tokens / tokens.sum() == pytest.approx(np.sqrt(tokens) / np.sqrt(tokens).sum())
 
 
+@pytest.mark.filterwarnings("error:after .* passes")
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_many_sources_with_different_domains_all_keep_their_weights(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 0)
+    random, owners = np.random.default_rng(2), np.repeat(np.arange(120), 40)
+    blends = random.dirichlet([4, 2, 2], 120)
+    tokens, posteriors = random.integers(20, 200, 4800), np.array([random.dirichlet(blends[n] / 4) for n in owners])
+    sources = [f"source-{number}" if number else None for number in owners]
+    rates = fit(spark, sources, tokens, posteriors, Mixture([5, 4, 1], source_exponent=0.7))["rate"].to_numpy()
+    shares, weights = rates * tokens / tokens.sum(), np.bincount(owners, tokens) ** 0.7
+    assert np.bincount(owners, shares) == pytest.approx(weights / weights.sum(), rel=0.01)
+    assert shares @ posteriors == pytest.approx([0.5, 0.4, 0.1], abs=0.0005)
+
+
+def test_a_small_source_that_misses_its_target_is_reported(spark):
+    tokens = np.array([10_000] * 100 + [10])
+    with pytest.warns(UserWarning, match="1 of 101 sources"):
+        fit(spark, list(map(str, range(101))), tokens, np.full((101, 2), 0.5), Mixture([1, 1], source_exponent=0.7))
+
+
 def test_a_target_beyond_the_supply_is_reported(spark):
     rows = [(0, "a", 900, [1.0, 0.0, 0.0]), (1, "a", 100, [0.0, 1.0, 0.0]), (2, None, None, None)]
     with pytest.warns(UserWarning, match="the mixture has"):
