@@ -9,6 +9,9 @@ So rates need not be stored between passes: every task replays the steps so far,
 Every source, however many there are, starts at the rate that gives it exactly its weight. The fit then holds the
 sources there as further domains, to which a document belongs wholly or not at all. As every token then counts twice,
 steps are half as long. The sums and steps of the sources stay in a table, which each pass joins to the documents.
+
+The largest budget that meets the targets is approached from above. Read as prices, each step gives a ceiling: no
+mixture is worth more than all documents of positive worth at the highest rate, so neither can its targets be.
 """
 
 from __future__ import annotations
@@ -27,19 +30,24 @@ from clicksieve.llm.runtime import Columns, map_chunks
 from clicksieve.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, join_salted
 
 _SOURCES_PER_TASK = 1000
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to mix: a weight per domain, and the ``budget`` of tokens as a multiple of those in the corpus.
 
+    A budget of None is the largest at which rates up to ``max_rate`` meet the targets. Strays do not hold it down:
+    a domain with under ``stray_share`` of the tokens, and the smallest sources that together have no more. If the
+    targets contradict each other, it is what the scarcest domain or source can fill. Either way a miss is reported.
+
     With a ``source_exponent``, sources get weights too, in proportion to that power of their tokens: 1 keeps their
     shares as they are, and 0 makes them equal.
     """
 
     weights: Sequence[float]
     source_exponent: float | None = None
-    budget: float = 1.0
+    budget: float | None = 1.0
     max_rate: float = 4.0
     # The share of the budget by which a domain or a source may miss its target.
     tolerance: float = 0.0005
@@ -47,9 +55,13 @@ class Mixture:
     seed: int = 0
     # The share of its own target by which a source may miss it, so that small sources count too.
     source_tolerance: float = 0.01
+    stray_share: float = 0.01
+    # Takes the place of max_passes while the budget is sought: with most rates at a bound, steps achieve less.
+    max_search_passes: int = 500
 
     def __post_init__(self) -> None:
-        if min(self.weights) < 0 or min(sum(self.weights), self.budget, self.max_rate) <= 0:
+        budget = self.max_rate if self.budget is None else self.budget
+        if min(self.weights) < 0 or min(sum(self.weights), budget, self.max_rate) <= 0:
             raise ValueError("weights cannot be negative, and their sum, the budget and max_rate must be positive")
 
 
@@ -68,6 +80,13 @@ class _Descent:
             rates, before = moved.clip(0, self.max_rate), rates
         return rates
 
+    def worth(self, chunk: pa.RecordBatch) -> np.ndarray:
+        """Each row's tokens times the rise of its rate that the last gradient asks for, if it asks for one."""
+        if not self.steps:
+            return np.zeros(chunk.num_rows)
+        fall = _matrix(chunk["posteriors"]) @ self.steps[-1][1] + _matrix(chunk["gradients"])[:, -1]
+        return np.maximum(-fall, 0) * chunk["n_tokens"].to_numpy()
+
 
 @dataclass(frozen=True)
 class _Corpus:
@@ -110,7 +129,7 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> DataFrame:
     memberships = store(memberships.select("doc_id", "source", n_tokens, posteriors.alias("posteriors")))
 
     corpus = _Corpus.of(memberships, mixture)
-    descent, sources = _descend(corpus, mixture)
+    descent, sources = _largest_mixture(corpus, mixture) if mixture.budget is None else _descend(corpus, mixture)
 
     def with_rate(chunk: pa.RecordBatch) -> Columns:
         return dict(zip(chunk.column_names, chunk.columns), rate=descent.rates(chunk))
@@ -136,8 +155,35 @@ def _weighted_sources(memberships: DataFrame, exponent: float | None) -> DataFra
     return sizes.withColumn("quota", power / all_powers * all_tokens)
 
 
-def _descend(corpus: _Corpus, mixture: Mixture) -> tuple[_Descent, DataFrame]:
-    """The steps of the domains, and the table with those of the sources."""
+def _largest_mixture(corpus: _Corpus, mixture: Mixture) -> tuple[_Descent, DataFrame]:
+    """Descend from the budget that the scarcest domain or source can fill, strays apart."""
+    wanted = corpus.quotas > 0
+    room = mixture.max_rate * corpus.supply[wanted] / corpus.quotas[wanted]
+    stray = corpus.supply[wanted] < mixture.stray_share * corpus.supply.sum()
+    corpus, budget = _within_sources(corpus, float(room[~stray].min(initial=mixture.max_rate)), mixture)
+    return _descend(corpus, replace(mixture, budget=budget), search=bool((room >= budget).all()))
+
+
+def _within_sources(corpus: _Corpus, budget: float, mixture: Mixture) -> tuple[_Corpus, float]:
+    """Lower the budget to what the sources can fill. Strays owe no more than they have; the others make up for it."""
+    most, quota = mixture.max_rate * F.col("tokens"), F.col("quota")
+    room, weighted = most / quota, corpus.sources.where(quota.isNotNull())
+    level = weighted.agg(F.least(F.percentile(room, float(mixture.stray_share), F.col("tokens")), F.lit(budget)))
+    level = level.first()[0]
+    n_short, given = weighted.where(room < level).agg(F.count("*"), F.sum(most)).first()
+    if not n_short:
+        return corpus, level
+
+    warn(f"{n_short} of {corpus.n_sources} sources are too small for their weights, which are cut to what they have")
+    least_room, other_quotas = weighted.where(room >= level).agg(F.min(room), F.sum(quota)).first()
+    all_quotas = weighted.agg(F.sum(quota)).first()[0]
+    budget = min(budget, (given + least_room * other_quotas) / all_quotas)
+    owed = F.when(room < level, most).otherwise(quota * (budget * all_quotas - given) / other_quotas)
+    return replace(corpus, sources=corpus.sources.withColumn("quota", owed / budget)), budget
+
+
+def _descend(corpus: _Corpus, mixture: Mixture, search: bool = False) -> tuple[_Descent, DataFrame]:
+    """The steps of the domains, and the table with those of the sources. A ``search`` lowers the budget as it must."""
     descent, budget = _Descent(mixture.max_rate), float(mixture.budget)
     start = F.least(budget * F.expr("nvl(quota / tokens, 1)"), F.lit(mixture.max_rate))
     no_steps = F.array().cast("array<double>")
@@ -156,10 +202,17 @@ def _descend(corpus: _Corpus, mixture: Mixture) -> tuple[_Descent, DataFrame]:
         miss = max(np.abs(totals - targets).max(), found["miss"])
         if miss <= allowed and not found["off_target"]:
             return descent, sources
-        if len(descent.steps) >= mixture.max_passes:
+        if len(descent.steps) >= (mixture.max_search_passes if search else mixture.max_passes):
             break
         if descent.steps:
-            at_rest = np.abs(totals - before).max() <= allowed / 100 and not found["moving"]
+            worth_of_quotas = found["worth_of_quotas"] - descent.steps[-1][1] @ corpus.quotas
+            if search and worth_of_quotas > _ROUNDING * corpus.quotas.sum():
+                ceiling = mixture.max_rate * found["worth"] / worth_of_quotas
+                if ceiling <= mixture.stray_share:
+                    return _descend(corpus, mixture)
+                budget = min(budget, ceiling)
+            # However slowly it moves, a search ends by meeting its targets or lowering them.
+            at_rest = not search and np.abs(totals - before).max() <= allowed / 100 and not found["moving"]
             if at_rest and streak == 0:
                 break
             added_loss = ((totals - targets) ** 2 - (before - targets) ** 2) @ inverse_supply + found["added_loss"]
@@ -188,15 +241,16 @@ def _expected_tokens(corpus: _Corpus, sources: DataFrame, descent: _Descent) ->
         return {
             "source": names.dictionary,
             "total": np.bincount(owners, expected),
+            "worth": np.bincount(owners, descent.worth(chunk)),
             "by_domain": pa.FixedSizeListArray.from_arrays(by_domain.ravel(), by_domain.shape[1]),
         }
 
-    schema = "source string, total double, by_domain array<double>"
+    schema = "source string, total double, worth double, by_domain array<double>"
     parts = map_chunks(corpus.with_steps(sources, descent).drop("doc_id"), partial_sums, schema)
     known = sources.selectExpr("source", "tokens", "quota", "start", "gradients", "total AS before")
     carried = (F.first(column, ignorenulls=True).alias(column) for column in known.columns[1:])
     by_domain = F.array(*(F.sum(F.col("by_domain")[domain]) for domain in range(len(corpus.supply))))
-    sums = (F.sum("total").alias("total"), by_domain.alias("by_domain"))
+    sums = (F.sum("total").alias("total"), F.sum("worth").alias("worth"), by_domain.alias("by_domain"))
     summed = parts.unionByName(known, allowMissingColumns=True).groupBy("source").agg(*carried, *sums)
     return store(summed.coalesce(1 + corpus.n_sources // _SOURCES_PER_TASK))
 
@@ -212,6 +266,8 @@ def _summary(sources: DataFrame, budget: float, allowed: float, mixture: Mixture
         f"count_if(abs(total - {target}) > {leeway}) AS off_target",
         f"count_if(quota IS NOT NULL AND abs(total - before) > {leeway} / 100) AS moving",
         f"nvl(sum((pow(total - {target}, 2) - pow(before - {target}, 2)) / tokens), 0) AS added_loss",
+        "nvl(sum(worth), 0) AS worth",
+        "nvl(-sum(try_element_at(gradients, -1) * quota), 0) AS worth_of_quotas",
     ).first()
 
 

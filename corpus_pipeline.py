@@ -18,8 +18,8 @@ from clicksieve.llm.mixing import resample
 from clicksieve.llm.near_duplicates import drop_near_duplicates
 from clicksieve.llm.toxicity import drop_flagged
 
-# Repeating documents would undo the two stages before, so the weights are reached by leaving some out.
-MIXTURE_WITHOUT_REPEATS = replace(MIXTURE, budget=0.6, max_rate=1.0)
+# Repeating documents would undo the two stages before, so the weights are reached by leaving out as little as they allow.
+MIXTURE_WITHOUT_REPEATS = replace(MIXTURE, budget=None, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,9 +11,11 @@ from clicksieve.llm import jobs, mixing
 from clicksieve.llm.domains import domain_memberships, fit_domains
 from clicksieve.llm.mixing import Mixture, fit_rates, resample
 from clicksieve.llm.tokenizer import TokenizerFile
+from corpus_pipeline import MIXTURE_WITHOUT_REPEATS
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_rows, with_clashing_columns
 
 MEMBERSHIPS = "doc_id long, source string, n_tokens long, posteriors array<double>"
+EVEN_WITHOUT_REPEATS = replace(MIXTURE_WITHOUT_REPEATS, weights=[1, 1])
 
 
 @pytest.fixture
@@ -73,6 +77,36 @@ def test_a_small_source_that_misses_its_target_is_reported(spark):
         fit(spark, list(map(str, range(101))), tokens, np.full((101, 2), 0.5), Mixture([1, 1], source_exponent=0.7))
 
 
+@pytest.mark.filterwarnings("error:after .* passes")
+@pytest.mark.parametrize(
+    ("sources", "tokens", "posteriors", "largest"),
+    [
+        ("aa", [500, 500], [[1.0, 0.0], [0.0, 1.0]], 1.0),
+        ("aa", [800, 200], [[1.0, 0.0], [0.0, 1.0]], 0.4),
+        ("aa", [800, 200], [[0.9, 0.1], [0.1, 0.9]], 0.4),
+        ("ab", [900, 100], [[0.5, 0.5], [0.5, 0.5]], 0.1 * (1 + 9**0.7)),
+    ],
+)
+def test_without_repeats_as_much_is_kept_as_the_weights_allow(spark, sources, tokens, posteriors, largest):
+    tokens, posteriors = np.array(tokens), np.array(posteriors)
+    kept = fit(spark, list(sources), tokens, posteriors, EVEN_WITHOUT_REPEATS)["rate"].to_numpy() * tokens
+    assert (kept <= tokens).all() and kept.sum() / tokens.sum() == pytest.approx(largest, abs=0.002)
+    assert kept @ posteriors / kept.sum() == pytest.approx([0.5, 0.5], abs=0.001)
+
+
+def test_a_stray_source_does_not_hold_the_budget_down(spark):
+    with pytest.warns(UserWarning, match="1 of 2 sources are too small"):
+        fitted = fit(spark, ["large", None], np.array([100_000, 50]), np.full((2, 2), 0.5), EVEN_WITHOUT_REPEATS)
+    assert fitted["rate"].to_numpy() == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize(("sources", "tokens"), [("aa", [999, 1]), ("ab", [800, 200])])
+def test_a_stray_domain_or_contradicting_targets_do_not_empty_the_corpus(spark, sources, tokens):
+    with pytest.warns(UserWarning, match="the mixture has"):
+        fitted = fit(spark, list(sources), np.array(tokens), np.eye(2), EVEN_WITHOUT_REPEATS)
+    assert fitted["rate"].to_numpy() @ tokens > 399
+
+
 def test_a_target_beyond_the_supply_is_reported(spark):
     rows = [(0, "a", 900, [1.0, 0.0, 0.0]), (1, "a", 100, [0.0, 1.0, 0.0]), (2, None, None, None)]
     with pytest.warns(UserWarning, match="the mixture has"):
