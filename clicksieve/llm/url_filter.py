@@ -21,6 +21,8 @@ from clicksieve.operators.skew import join_salted
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LONG_ID = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
+# Stands for a host and template in rows per segment, where long paths would take room by the square of their length.
+_FAMILY = "unhex(sha2(concat(host, template), 256)) AS family"
 
 
 class Rule(NamedTuple):
@@ -40,8 +42,8 @@ class TemplateSettings:
     # A branch merges if it and its siblings have so many labels, and their bad shares are within so many deviations.
     min_labels: int = 5
     max_deviations: float = 2.0
-    # Below this level, the rest of a path is one segment.
-    levels: int = 6
+    # If set, the rest of a path is one segment from this level on.
+    levels: int | None = None
     # How many labels the prior is worth, and the smoothed share of bad URLs from which a template is rejected.
     smoothing: float = 2.0
     reject_from: float = 0.8
@@ -74,11 +76,14 @@ def judge_urls(
 def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` and its ``purity`` for each ``host`` and ``shape``, a path with wildcards for its numbers."""
     counts = (F.expr("count(*) AS urls"), F.expr("count(bad) AS labels"), F.expr("count_if(bad) AS bad"))
-    segments = f"split(substr(shape, 2), '/', {settings.levels}) AS segments"
-    shapes = store(urls.groupBy("host", "shape").agg(*counts).selectExpr("*", segments, "'' AS template"))
-    depth, overall = shapes.selectExpr("nvl(max(size(segments)), 0)", "nvl(sum(bad) / (sum(labels) + 1), 0)").first()
-    for level in range(depth):
-        shapes = store(_grow(shapes, level, settings))
+    segments = f"split(substr(shape, 2), '/', {settings.levels or -1}) AS segments"
+    roots = urls.groupBy("host", "shape").agg(*counts).selectExpr("*", segments, "'' AS template")
+    growing = store(roots.selectExpr("*", "monotonically_increasing_id() AS shape_id", _FAMILY))
+    overall = growing.selectExpr("nvl(sum(bad) / (sum(labels) + 1), 0)").first()[0]
+    shapes = growing.limit(0)
+    while not growing.isEmpty():
+        grown = store(_grow(growing, settings))
+        shapes, growing = shapes.unionByName(grown.where("size(segments) = 0")), grown.where("size(segments) > 0")
 
     templates = shapes.groupBy("host", "template").agg(*_sums("labels", "bad"))
     hosts = shapes.groupBy("host").agg(*_sums("labels", "bad", prefix="host_"))
@@ -90,13 +95,16 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return join_salted(shapes.select("host", "shape", "template"), purities, ["host", "template"])
 
 
-def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by the name or wildcard of its next segment."""
-    parent = ["host", "template"]
-    at_level = shapes.withColumn("segment", F.get("segments", level))
-    deeper = at_level.where("segment IS NOT NULL")
-    branches = deeper.groupBy(*parent, "segment").agg(*_sums("urls", "labels", "bad"))
-    families = deeper.groupBy(*parent).agg(*_sums("labels", "bad", prefix="family_"))
+def _grow(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move ``segments`` into each template, as names or wildcards, up to and including its family's next fork.
+
+    The shapes with one template stay siblings until a named branch parts them, so all levels down to there are
+    judged at once. A path thus costs a pass per fork, however deep it is.
+    """
+    parent = ["family", "level"]
+    steps = shapes.selectExpr("shape_id", "family", "urls", "labels", "bad", "posexplode(segments) AS (level, segment)")
+    branches = store(steps.groupBy(*parent, "segment").agg(*_sums("urls", "labels", "bad")))
+    families = branches.groupBy(*parent).agg(*_sums("urls", "labels", "bad", prefix="family_"))
 
     # A two-proportion test of a branch against all its siblings together.
     others, pooled = "(family_labels - labels)", "(family_bad / family_labels)"
@@ -104,12 +112,17 @@ def _grow(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFram
     deviation = f"sqrt({pooled} * (1 - {pooled}) * (1 / labels + 1 / {others}))"
     distinct = f"abs({difference}) > {float(settings.max_deviations)}D * {deviation}"
     named = join_salted(branches.where(f"urls >= {settings.min_urls}"), families, parent)
-    named = named.where(f"if(least(labels, {others}) < {max(settings.min_labels, 1)}, true, {distinct})")
-
-    names = named.selectExpr(*parent, "segment", "segment AS name")
-    extended = "if(segment IS NULL, template, concat(template, '/', nvl(name, '*')))"
-    grown = join_salted(at_level, names, [*parent, "segment"], "left").withColumn("template", F.expr(extended))
-    return grown.select(*shapes.columns)
+    named = store(named.where(f"if(least(labels, {others}) < {max(settings.min_labels, 1)}, true, {distinct})"))
+    forks = named.where("urls < family_urls").groupBy("family").agg(F.min("level").alias("fork"))
+
+    steps = join_salted(steps, named.selectExpr(*parent, "segment", "segment AS name"), [*parent, "segment"], "left")
+    names = steps.groupBy("shape_id").agg(F.expr("sort_array(collect_list((level, nvl(name, '*') AS name))) AS names"))
+    grown = join_salted(shapes, forks, ["family"], "left").join(names, "shape_id")
+    taken = "nvl(fork + 1, size(segments))"
+    template = F.expr(f"concat_ws('/', template, slice(names.name, 1, {taken}))")
+    rest = F.expr(f"slice(segments, {taken} + 1, size(segments))")
+    grown = grown.withColumns({"template": template, "segments": rest})
+    return grown.select(*shapes.columns).drop("family").selectExpr("*", _FAMILY)
 
 
 def _sums(*columns: str, prefix: str = "") -> list[Column]:

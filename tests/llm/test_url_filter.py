@@ -55,6 +55,18 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark):
     assert [found[number] for number in range(len(expected))] == list(expected.values())
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    slugs = [first + second for first in "ghij" for second in "klmno"]
+    stems = ["/a/b/c/d/e", "/a/b/c/d/e" + "/f" * 2000]
+    verdicts = {"bad": "block", "good": "allow"}
+    branches = [(f"{stem}/{part}", verdict) for stem in stems for part, verdict in verdicts.items()]
+    unseen = [(f"http://a.test{branch}/unseen", None) for branch, _ in branches]
+    labelled = [(f"http://a.test{branch}/{slug}", verdict == "block") for branch, verdict in branches for slug in slugs]
+    found = by_id(judge_urls(pages(spark, unseen + labelled)), "template", "verdict")
+    assert [found[number][1] for number in range(4)] == ["block", "allow"] * 2
+    assert found[0][0] == "/a/b/c/d/e/bad/*" and found[2][0] == "/a/b/c/d/e/*" + "/f" * 1999 + "/bad/*"
+
+
 def test_repeated_rows_tied_rules_and_no_pages(spark):
     one = pages(spark, [("http://a.test/", None)])
     judged = judge_urls(one.union(one), [Rule("block", "a.test"), Rule("allow", "a.test")])
