@@ -9,6 +9,8 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _lock = Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -29,7 +31,21 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def partitions_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions for a block. A new stream that starts in it keeps that number."""
+    own = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(partitions, shuffle_partitions(spark)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, own)
 
 
 @contextmanager

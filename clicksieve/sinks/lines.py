@@ -72,9 +72,10 @@ def _assign_files(lines: DataFrame, max_bytes: int) -> DataFrame:
     that turns out too long rolls over.
     """
     tasks = shuffle_partitions(lines.sparkSession)
-    (total_bytes,) = lines.selectExpr(f"nvl(sum({_LINE_BYTES}), 0)").first()
+    total_bytes, stems = lines.selectExpr(f"nvl(sum({_LINE_BYTES}), 0)", "approx_count_distinct(stem)").first()
     if total_bytes <= max_bytes:
-        return lines.selectExpr("concat(stem, '-0-0.txt') AS file", "line").repartition(tasks, "file")
+        writers = max(1, min(tasks, stems))
+        return lines.selectExpr("concat(stem, '-0-0.txt') AS file", "line").repartition(writers, "file")
 
     sizes = lines.groupBy("stem").agg(
         F.expr(f"ceil(sum({_LINE_BYTES}) / {max_bytes}) AS shards"),

@@ -41,9 +41,18 @@ class StoragePath:
     def _path(self):
         return self._hadoop_path(self._location)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this lies in the operating system's own file tree, on a local disk or a shared mount."""
+        return self._fs.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -7,15 +7,25 @@ to where the job is watching. A batch can thus have any number of files, and a r
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from clicksieve.functions.times import RECEIVED_SECOND, floor_to
 from clicksieve.operators.frames import no_rows
+from clicksieve.session import partitions_at_most, session_defaults
 from clicksieve.sinks.tables import write_partitioned
 from clicksieve.storage import StoragePath
 from clicksieve.streaming.runner import Job, run_each_batch
 
+# Every state store is opened and committed twice per batch, however little it holds. So there are only more
+# stores than cores if each still gets this many stored bytes of the largest batch.
+BATCH_BYTES_PER_STORE = 32 * 2**20
+
+# Small row groups, and splits as small, let many cores decode a batch that lies in a single file.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**19)}
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": str(2**19)}
+
 
 def replay_by_arrival(messages: DataFrame, folder: str, batch_seconds: int, start: Callable[[DataFrame], Job]) -> Job:
     """Give the waiting ``messages`` to the live job that ``start`` begins, in batches, and then stop that job.
@@ -30,24 +40,29 @@ def replay_by_arrival(messages: DataFrame, folder: str, batch_seconds: int, star
 
     def sort_into_batches(backlog: DataFrame, backlog_id: int) -> None:
         if not (waiting / str(backlog_id)).exists():
-            with waiting.draft() as draft:
+            with waiting.draft() as draft, session_defaults(backlog.sparkSession, _SMALL_ROW_GROUPS):
                 arrival = f"{floor_to(RECEIVED_SECOND, batch_seconds)} AS arrival"
                 write_partitioned(backlog.selectExpr("*", arrival), draft, ["arrival"])
                 draft.move_to(waiting / str(backlog_id))
 
     run_each_batch(messages, sort_into_batches, f"{folder}/checkpoint").wait()
     delivered.make_folder()
-    job = start(spark.readStream.schema(messages.schema).parquet(str(delivered), recursiveFileLookup=True))
-    try:
-        if delivered.names():
-            # After a restart Spark waits for input before it closes the windows that the last batch left due.
-            _deliver_nothing(no_rows(spark, messages.schema), delivered)
-        job.catch_up()
-        for batch in _in_order(waiting):
-            (waiting / batch).move_to(delivered / batch)
+    batches = list(_in_order(waiting))
+    largest = max(((waiting / batch).size() for batch in batches), default=0)
+    stores = max(spark.sparkContext.defaultParallelism, ceil(largest / BATCH_BYTES_PER_STORE))
+    with session_defaults(spark, _SMALL_SPLITS):
+        with partitions_at_most(spark, stores):
+            job = start(spark.readStream.schema(messages.schema).parquet(str(delivered), recursiveFileLookup=True))
+        try:
+            if delivered.names():
+                # After a restart Spark waits for input before it closes the windows that the last batch left due.
+                _deliver_nothing(no_rows(spark, messages.schema), delivered)
             job.catch_up()
-    finally:
-        job.stop()
+            for batch in batches:
+                (waiting / batch).move_to(delivered / batch)
+                job.catch_up()
+        finally:
+            job.stop()
     return job
 
 

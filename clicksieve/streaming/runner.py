@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from clicksieve.session import is_local, listing_defaults, session_defaults
+from clicksieve.storage import StoragePath
 
 logger = logging.getLogger(__name__)
 
@@ -109,15 +110,16 @@ def run_each_batch(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     counter = LateRows(spark)
     spark.streams.addListener(counter)
-    with session_defaults(spark, STREAM_DEFAULTS | _local_defaults(spark)), listing_defaults(spark):
+    defaults = STREAM_DEFAULTS | _local_defaults(spark) | _commit_defaults(StoragePath(spark, checkpoint))
+    with session_defaults(spark, defaults), listing_defaults(spark):
         return Job((writer.queryName(counter.name).trigger(**trigger).start(),), (counter,))
 
 
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
-    """One machine gets a state store per core rather than 200, and commits by its file system's plain rename."""
-    if not is_local(spark):
-        return {}
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_FILE_MANAGER,
-    }
+    """One machine gets a state store per core rather than 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def _commit_defaults(checkpoint: StoragePath) -> dict[str, str]:
+    """A mounted folder commits by its plain rename. Spark's default starts several processes per file there."""
+    return {"spark.sql.streaming.checkpointFileManagerClass": _RENAMING_FILE_MANAGER} if checkpoint.is_mounted else {}

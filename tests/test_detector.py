@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from dataclasses import replace
 from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -232,6 +233,15 @@ def test_a_replay_that_stopped_just_before_closing_windows_closes_them_first(spa
     assert [row.value for row in streams.late_event_stream(spark, inbox.path, output, CTR_ONLY).collect()] == [1.0] * 2
 
 
+def test_a_replay_of_small_batches_keeps_one_state_store_per_core(spark, inbox, output):
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    inbox.deliver(visit("bot", [0], [0]) + visit("other", displays=[605]))
+    assert [row.value for row in streams.late_event_stream(spark, inbox.path, output, CTR_ONLY).collect()] == [1.0] * 2
+    assert len(list(Path(output, "checkpoints/anomalies/state/0").glob("[0-9]*"))) == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+
+
 def test_a_takeover_starts_at_the_groups_position_and_then_keeps_its_own(spark, inbox, output):
     def take_over(next_offset):
         commits = arrow_table("offset_commits", [("old", "displays", 0, next_offset, instant(next_offset))])
