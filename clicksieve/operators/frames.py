@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark takes a source of unknown size for exabytes.
+_UNKNOWN_BYTES = 2**56
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops it from any plan."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` are computed from, as far as it is known. Nothing is read."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` none of the ``others`` has. Nulls are equal."""
     same_key = F.expr(" AND ".join(f"own.{key} <=> other.{key}" for key in keys))

@@ -11,16 +11,25 @@ its length alone, so a key with a third of all events weighs no more than any ot
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Windows
 from clicksieve.functions.times import DAY, ceil_to, floor_to
+from clicksieve.operators.frames import source_bytes
+from clicksieve.session import shuffle_partitions
 
 # A block is at least this many windows long, which limits the share of rows that go to two blocks.
 MIN_WINDOWS_PER_BLOCK = 8
 
+# A task's share of the stored input, counted once for every window that a row lies in.
+SPREAD_BYTES_PER_TASK = 32 * 2**20
+
+# More tasks than this would strain the driver, so beyond it they grow and may spill.
+MAX_TASKS = 50_000
+
 _WINDOW_STARTS = "explode(sequence(first_start, last_start, slide)) AS window_start"
 _WINDOW_END = "window_start + size AS window_end"
 
@@ -60,10 +69,20 @@ class Blocks:
         self._length = max(DAY, MIN_WINDOWS_PER_BLOCK * self._reach)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows to the blocks that need them."""
+        """Shuffle rows to the blocks that need them.
+
+        A task holds all windows of its blocks in memory. Adaptive execution sizes tasks by the shuffled rows and
+        cannot foresee how windows multiply them, so large inputs get a number of tasks that grows with both.
+        """
         first = f"floor((second - {self._reach - 1}) / {self._length})"
         last = f"floor(second / {self._length})"
-        return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block").repartition(*self._keys)
+        in_blocks = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        windows_per_row = sum(ceil(shape.size / shape.slide) for shape in self._shapes)
+        tasks = min(ceil(source_bytes(rows) * windows_per_row / SPREAD_BYTES_PER_TASK), MAX_TASKS)
+        spark = rows.sparkSession
+        if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+            return in_blocks.repartition(*self._keys)
+        return in_blocks.repartition(tasks, *self._keys)
 
     @property
     def in_time_order(self) -> str:

@@ -12,11 +12,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve import Windows
+from clicksieve.operators import sliding
 from clicksieve.operators.skew import broadcast_if_small, join_lookup, join_salted, of_users, repeat_rows, with_running
+from clicksieve.operators.summaries import ordered_summaries
 from clicksieve.plans import detection, measures, messages, reports, tuning
 from clicksieve.session import session_defaults
+from clicksieve.sources.tables import read_events
 from clicksieve.storage import materialize, new_folder
-from tests.support import frame, rows_of, visit
+from tests.support import frame, rows_of, visit, write_tables
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -66,6 +70,18 @@ def test_no_plan_needs_python_a_broadcast_or_all_pairs(large, samples, job):
     assert not re.search("Python|Broadcast|Cartesian", final_plan(job(large, str(samples / "sf0.001"))))
 
 
+def test_window_tasks_grow_with_the_input_and_with_the_windows_of_a_row(spark, tmp_path, monkeypatch):
+    visits = [event for user in range(40) for event in visit(str(user), [user + 1], [0, 99])]
+    events = read_events(spark, write_tables(tmp_path, ad_events=visits))
+    shapes = (Windows(3000, 300), Windows(600, 120))
+    expected = rows_of(ordered_summaries(events, *shapes))
+    monkeypatch.setattr(sliding, "SPREAD_BYTES_PER_TASK", (tmp_path / "ad_events.parquet").stat().st_size)
+    assert ordered_summaries(events, shapes[0]).rdd.getNumPartitions() == 10
+    assert ordered_summaries(events, *shapes).rdd.getNumPartitions() == 15
+    assert ordered_summaries(events.union(events), *shapes).rdd.getNumPartitions() == 30
+    assert rows_of(ordered_summaries(events, *shapes)) == expected
+
+
 def test_a_hot_key_is_split_when_joined_to_a_fresh_aggregate(large):
     facts = large.range(60000, numPartitions=8).selectExpr("int(if(id % 3 > 0, 0, id)) AS key", "xxhash64(id) AS noise")
     lookup = facts.groupBy(F.expr("bigint(key) AS key")).count()
