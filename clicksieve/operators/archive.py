@@ -11,6 +11,7 @@ from clicksieve.config import CTR, Settings
 from clicksieve.functions.events import MERGED_COUNTS
 from clicksieve.functions.rules import RULES
 from clicksieve.functions.times import HOUR, RECEIVED_SECOND, utc_date
+from clicksieve.operators.skew import split_by_overlap
 from clicksieve.operators.sliding import Blocks
 from clicksieve.operators.summaries import BY_USER, count_per_pane
 from clicksieve.schemas import EVENT_FIELDS, USER_WINDOW_FIELDS
@@ -67,8 +68,10 @@ def first_arrivals(events: DataFrame, origin: str) -> DataFrame:
 def arrival_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows to upsert so that ``stored`` reflects ``arrivals``; both are results of ``first_arrivals``.
 
-    These are the new events, and known ones that arrived earlier than recorded or from another origin.
+    These are the new events, and known ones that arrived earlier than recorded or from another origin. Both
+    tables are read more than once, so that only the events that they may share have to be shuffled.
     """
+    unseen, arrivals, stored = split_by_overlap(arrivals, stored, EVENT_FIELDS)
     same_event = " AND ".join(f"new.{field} <=> old.{field}" for field in EVENT_FIELDS)
     received_at = "least(old.received_at, new.received_at)"
     origin = "if(old.origin != new.origin, 'both', new.origin)"
@@ -77,6 +80,7 @@ def arrival_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         .join(stored.alias("old"), F.expr(same_event), "left")
         .where(f"NOT (old.received_at <=> {received_at} AND old.origin <=> {origin})")
         .selectExpr(*(f"new.{field}" for field in EVENT_FIELDS), f"{received_at} AS received_at", f"{origin} AS origin")
+        .unionByName(unseen)
     )
 
 

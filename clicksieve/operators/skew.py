@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.session import shuffle_partitions
+from clicksieve.storage import materialize
 
 COPIES_PER_CHUNK = 4096
 
@@ -78,6 +79,26 @@ def of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int
     return rows.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
 
 
+def split_by_overlap(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Spare a join of two stored tables with wide keys the rows that have no partner. Only hashes are shuffled.
+
+    Returns the ``rows`` whose keys are surely not among the ``others``, the remaining ``rows``, and the ``others``
+    that these may match. Nulls are equal. If more than ``limit`` rows may match, all remain.
+    """
+    key_hash = _key_hash(others, keys)
+    own_hashes, other_hashes = (side.select(key_hash.alias("shared_hash")) for side in (rows, others))
+    shared = materialize(own_hashes.join(other_hashes, "shared_hash", "left_semi"))
+    if shared.count() > limit:
+        return rows.limit(0), rows, others
+
+    def sift(side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(shared), key_hash == F.col("shared_hash"), how)
+
+    return sift(rows, "left_anti"), sift(rows, "left_semi"), sift(others, "left_semi")
+
+
 def of_users(events: DataFrame, users: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return of_keys(events, users, ["uid"], limit)
 

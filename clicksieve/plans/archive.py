@@ -43,9 +43,9 @@ def merge_messages_into_archive(spark: SparkSession, data_dir: str, output: str
     """
     table = KeyedTable(spark, output or new_folder(spark, "events"), EVENT_TABLE)
     if table.is_new:
-        table.upsert(archive.first_arrivals(read_events(spark, data_dir), "archive"))
+        table.upsert(archive.first_arrivals(read_events(spark, data_dir), "archive"), bulk=True)
     arrivals = materialize(archive.first_arrivals(decode(read_messages(spark, data_dir)), "messages"))
-    table.upsert(archive.arrival_changes(table.read_near(arrivals), arrivals))
+    table.upsert(archive.arrival_changes(table.read_near(arrivals), arrivals), bulk=True)
     return table.read()
 
 

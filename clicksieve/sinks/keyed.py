@@ -9,12 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.frames import without_keys
+from clicksieve.operators.skew import split_by_overlap
+from clicksieve.session import session_defaults
 from clicksieve.sinks.tables import read_table, write_partitioned
 from clicksieve.storage import StoragePath
 
 _VERSIONS = "_versions"
 _CONTENTS = "_partitions.json"
 
+# Keys are mostly random identifiers in text form, which Spark's default codec hardly shrinks.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+# Up to this many partitions, a task's share of a bulk write makes files of a fair size without being gathered.
+MAX_PARTITIONS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,15 +64,18 @@ class KeyedTable:
         """Just the partitions that the keys of ``rows`` fall in."""
         return self._read(self._partitions_of(rows)) if self._versions else self.read()
 
-    def upsert(self, changes: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
+    def upsert(
+        self, changes: DataFrame, version: int | None = None, delete_where: str = "false", bulk: bool = False
+    ) -> None:
         """Insert or replace rows, one per key. Changes that meet ``delete_where`` remove their key instead.
 
-        A stream passes its batch id as ``version``, so that a replayed batch changes nothing.
+        A stream passes its batch id as ``version``, so that a replayed batch changes nothing. ``bulk`` suits
+        large changes from stored tables: it reads them more often, and in return shuffles few of the rows.
         """
         version = self.version + 1 if version is None else version
         if version < self.version:
             raise ValueError(f"{self._root} is at version {self.version}; version {version} is from another history")
-        with self._root.draft() as draft:
+        with self._root.draft() as draft, session_defaults(changes.sparkSession, _COMPACT_FILES if bulk else {}):
             # Merging reads the changes several times, so they are stored first. A first load goes straight in.
             touched = set()
             if self._versions:
@@ -75,14 +86,23 @@ class KeyedTable:
                     return
             rows = changes.where(f"({delete_where}) IS NOT TRUE")
             if touched:
-                rows = without_keys(self._read(touched), changes, self._layout.keys).unionByName(rows)
+                rows = self._unchanged(touched, changes, bulk).unionByName(rows)
 
             staged, name = draft / "rows", self._layout.partition_name
-            write_partitioned(rows.selectExpr("*", f"{self._layout.partition_value} AS {name}"), staged, [name])
+            gather = not bulk or len(touched or self._partitions_of(changes)) > MAX_PARTITIONS_PER_TASK
+            write_partitioned(rows.selectExpr("*", f"{self._layout.partition_value} AS {name}"), staged, [name], gather)
             untouched = {partition: held for partition, held in self._versions.items() if partition not in touched}
             if version > self.version:
                 self._publish(staged, version, untouched | dict.fromkeys(staged.names(), version))
 
+    def _unchanged(self, partitions: Iterable[str], changes: DataFrame, bulk: bool) -> DataFrame:
+        """The stored rows of these partitions whose keys are not among the changes."""
+        stored, keys = self._read(partitions), self._layout.keys
+        if not bulk:
+            return without_keys(stored, changes, keys)
+        apart, stored, changes = split_by_overlap(stored, changes, keys)
+        return apart.unionByName(without_keys(stored, changes, keys))
+
     def _publish(self, staged: StoragePath, version: int, versions: dict[str, int]) -> None:
         """Make ``staged`` the current version, then drop this writer's own versions that nobody can still need."""
         staged.add_text_file(_CONTENTS, json.dumps(versions))
